@@ -1,0 +1,28 @@
+"""Submit independent Spark jobs together, so that none leaves the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Call every step and return the results in order. Job groups and tags carry over."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``step`` on every item and return the results in order."""
+    return run_concurrently(spark, *(partial(step, item) for item in items))

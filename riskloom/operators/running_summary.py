@@ -1,0 +1,140 @@
+"""A stored summary that absorbs new rows without reading the old ones again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.scalar import finite, number
+from riskloom.functions.sql import named, quote, text
+from riskloom.operators.columns import join_name, nan_to_null
+from riskloom.operators.joins import Lookup
+from riskloom.operators.summaries import Measures
+from riskloom.sources.change_tables import KeyedTable
+from riskloom.sources.files import Location
+
+FIRST_DELIVERY, LAST_DELIVERY = "first_delivery", "last_delivery"
+
+# The running totals of a column, as aggregates over one delivery. The distinct count is not
+# among them, since it depends on which values came before.
+_TOTALS = {
+    "rows": "count(1)",
+    "count": "count({value})",
+    "sum": "coalesce(sum(double({value})), 0D)",
+    "min": "double(min({value}))",
+    "max": "double(max({value}))",
+    "squares": "coalesce(var_pop({value}) * count({value}), 0D)",
+}
+_VARIANCE = "if({count} > 1, try_divide({squares}, {count} - 1), NULL)"
+# For each statistic, the totals that it needs and how it follows from them.
+_STATISTICS = {
+    "size": (["rows"], "{rows}"),
+    "count": (["count"], "{count}"),
+    "nunique": (["distinct"], "{distinct}"),
+    "min": (["min"], "{min}"),
+    "max": (["max"], "{max}"),
+    "sum": (["sum"], number("{sum}")),
+    "mean": (["sum", "count"], number("try_divide({sum}, {count})")),
+    "var": (["squares", "sum", "count"], finite(_VARIANCE)),
+    "std": (["squares", "sum", "count"], finite(f"sqrt({_VARIANCE})")),
+}
+
+
+class RunningSummary:
+    """What ``summarise`` would give over all deliveries so far, kept under ``root``.
+
+    Each key has a fixed set of running totals. A delivery is reduced to its own totals, merged
+    with the stored ones of the keys that it touches, and only those keys are written.
+    """
+
+    def __init__(self, root: Location, key: str, measures: Measures) -> None:
+        unsupported = {output.statistic for output in measures.outputs()} - set(_STATISTICS)
+        if unsupported or measures.where:
+            raise ValueError(f"a running summary has no segments and only {sorted(_STATISTICS)}")
+        self._root = root
+        self._key = key
+        self._measures = measures
+        self._table = KeyedTable(root / "totals", [key])
+        self._totals = list(
+            dict.fromkeys(
+                (output.column, total)
+                for output in measures.outputs()
+                for total in _STATISTICS[output.statistic][0]
+            )
+        )
+
+    def absorb(self, delivery: DataFrame, delivery_id: str) -> None:
+        """Merge a delivery in. Repeating one, also after a stop halfway, counts it once."""
+        if self._table.has(delivery_id):
+            return
+        rows = nan_to_null(delivery).where(F.col(self._key).isNotNull())
+        touched = Lookup.compute(self._reduce(rows), [self._key])
+        totals = touched.table
+        for column, total in self._totals:
+            if total == "distinct":
+                first_seen = self._count_first_seen(rows, column, touched, delivery_id)
+                totals = totals.join(first_seen, self._key, "left")
+        stamp = text(delivery_id)
+        totals = totals.select("*", *named({FIRST_DELIVERY: stamp, LAST_DELIVERY: stamp}))
+        earlier = self._table.read(only=touched) if self._table.exists() else totals.limit(0)
+        self._table.upsert(self._merge(earlier, totals), delivery_id)
+
+    def read(self) -> DataFrame:
+        """Per key, the first and last delivery that touched it and the summary's columns."""
+        columns = {}
+        for name, column, statistic in self._measures.outputs():
+            totals, sql = _STATISTICS[statistic]
+            columns[name] = sql.format(**{total: quote(_name(column, total)) for total in totals})
+        return self._table.read().select(self._key, FIRST_DELIVERY, LAST_DELIVERY, *named(columns))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        aggregates = {
+            _name(column, total): _TOTALS[total].format(value=quote(column or self._key))
+            for column, total in [(None, "rows"), *self._totals]
+            if total in _TOTALS
+        }
+        return rows.groupBy(self._key).agg(*named(aggregates))
+
+    def _count_first_seen(
+        self, rows: DataFrame, column: str, touched: Lookup, delivery_id: str
+    ) -> DataFrame:
+        """Record the values that are new to their key, one row each, and count them per key."""
+        seen = KeyedTable(self._root / f"seen_{column}", [self._key, column])
+        values = rows.select(*seen.keys).dropna().distinct()
+        if seen.exists():
+            values = values.join(seen.read(only=touched), list(seen.keys), "left_anti")
+        seen.upsert(values, delivery_id)
+        count = F.count("*").alias(_name(column, "distinct"))
+        return seen.change(delivery_id).groupBy(self._key).agg(count)
+
+    def _merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        merged = {
+            FIRST_DELIVERY: f"coalesce(old.{FIRST_DELIVERY}, new.{FIRST_DELIVERY})",
+            LAST_DELIVERY: f"new.{LAST_DELIVERY}",
+            **{_name(column, total): _merged(column, total) for column, total in self._totals},
+        }
+        both = new.alias("new").join(old.alias("old"), self._key, "left")
+        return both.select(self._key, *named(merged))
+
+
+def _name(column: str | None, total: str) -> str:
+    return join_name("total", column or "", total)
+
+
+def _merged(column: str | None, total: str) -> str:
+    """One total of the ``old`` and ``new`` rows together. ``old`` is null for a new key."""
+
+    def both(name: str) -> list[str]:
+        return [f"{side}.{quote(_name(column, name))}" for side in ("old", "new")]
+
+    old, new = both(total)
+    if total == "min":
+        return f"least({old}, {new})"
+    if total == "max":
+        return f"greatest({old}, {new})"
+    added = f"coalesce({old}, 0) + coalesce({new}, 0)"
+    if total != "squares":
+        return added
+    # The pairwise update of Chan, Golub and LeVeque, which does not cancel as raw squares do.
+    (old_sum, new_sum), (old_count, new_count) = both("sum"), both("count")
+    gap = f"try_divide({old_sum}, {old_count}) - try_divide({new_sum}, {new_count})"
+    weight = f"try_divide(double({old_count}) * {new_count}, {old_count} + {new_count})"
+    return f"{added} + coalesce(pow({gap}, 2) * {weight}, 0)"

@@ -1,0 +1,63 @@
+"""The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on a file system that the session can reach."""
+
+    spark: SparkSession = field(repr=False, compare=False)
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+    def size(self) -> int:
+        """The bytes stored here and below."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, content: str = "") -> None:
+        """Write a small new file. Fails if it exists."""
+        system, path = self._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that is removed when the application exits. Fails if it exists."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,23 @@
+"""Small tables of known size moving between Python and Spark."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of ``rows``, sent as Arrow so that reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of ``frame``. Raises, rather than truncate or exhaust memory, above ``limit``."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit:,} {what}")
+    return rows

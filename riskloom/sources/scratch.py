@@ -1,0 +1,45 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty folder that lasts until the application exits."""
+    folder = _shared_folder(spark) / f"riskloom-{purpose}-{uuid.uuid4().hex}"
+    folder.create_temporary_folder()
+    return folder
+
+
+def work_folder(spark: SparkSession, path: str | None) -> Location:
+    """Where a job keeps its outputs: ``path``, or a scratch folder if the caller names none."""
+    return scratch_folder(spark, "work") if path is None else Location(spark, path)
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the result, with no lineage behind it."""
+    return materialise_with_size(frame)[0]
+
+
+def materialise_with_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialise``, but also report the bytes that the table takes."""
+    spark = frame.sparkSession
+    table = scratch_folder(spark, "table") / "rows"
+    frame.write.parquet(table.path)
+    return spark.read.schema(frame.schema).parquet(table.path), table.size()
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return Location(spark, path)
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return Location(spark, tempfile.gettempdir())
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
