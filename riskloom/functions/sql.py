@@ -31,6 +31,11 @@ def literal(value: str | float | None) -> str:
     raise TypeError(f"no SQL constant for a {type(value).__name__}")
 
 
+def struct(fields: Mapping[str, str]) -> str:
+    """A struct with one field for each ``name: expression`` pair."""
+    return "struct(" + ", ".join(f"{sql} AS {quote(name)}" for name, sql in fields.items()) + ")"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """One aliased column for each ``name: expression`` pair."""
     return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from riskloom.sources.versions import Versions
 
 SCORE = "score"
 
-_VECTOR, _OUTPUT, _LEAVES = "_vector", "_output", "_leaves"
+_OUTPUT, _LEAVES = "_output", "_leaves"
 _PREDICTORS_FILE = "predictors.json"
 
 
@@ -30,8 +30,7 @@ class Regressor:
 
     def predict_packed(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction to rows whose predictors are packed."""
-        predicted = self.trees.transform(_with_vector(rows))
-        return predicted.drop(_VECTOR).withColumnRenamed(_OUTPUT, name)
+        return self.trees.transform(rows).withColumnRenamed(_OUTPUT, name)
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class Classifier:
     predictors: Sequence[str]
 
     def __post_init__(self) -> None:
-        self.trees.setFeaturesCol(_VECTOR).setProbabilityCol(_OUTPUT).setLeafCol(_LEAVES)
+        self.trees.setFeaturesCol(PACKED).setProbabilityCol(_OUTPUT).setLeafCol(_LEAVES)
         self.trees.setPredictionCol("").setRawPredictionCol("")
 
     @property
@@ -56,13 +55,13 @@ class Classifier:
 
     def score_packed(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of label 1 to rows whose predictors are packed."""
-        scored = self.trees.transform(_with_vector(rows))
-        return scored.withColumn(name, vector_to_array(_OUTPUT)[1]).drop(_VECTOR, _OUTPUT, _LEAVES)
+        scored = self.trees.transform(rows)
+        return scored.withColumn(name, vector_to_array(_OUTPUT)[1]).drop(_OUTPUT, _LEAVES)
 
     def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add, for packed rows, the array of the leaf that each tree sends the row to."""
-        placed = self.trees.transform(_with_vector(rows))
-        return placed.withColumn(name, vector_to_array(_LEAVES)).drop(_VECTOR, _OUTPUT, _LEAVES)
+        placed = self.trees.transform(rows)
+        return placed.withColumn(name, vector_to_array(_LEAVES)).drop(_OUTPUT, _LEAVES)
 
     def leaf_margins(self) -> list[list[float]]:
         """Per tree, what each of its leaves adds to a row's margin."""
@@ -115,26 +114,18 @@ class Classifier:
 def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
     """Grow ``boosting.rounds`` trees on the 0/1 ``label`` with logistic loss."""
     estimator = GBTClassifier(**_parameters(label, boosting))
-    return Classifier(estimator.fit(_examples(table, label)), table.predictors)
+    return Classifier(estimator.fit(table.rows), table.predictors)
 
 
 def fit_regressor(table: TrainingTable, label: str, boosting: Boosting) -> Regressor:
     """Grow ``boosting.rounds`` trees on the finite ``label`` with squared error."""
     estimator = GBTRegressor(predictionCol=_OUTPUT, **_parameters(label, boosting))
-    return Regressor(estimator.fit(_examples(table, label)))
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_VECTOR, array_to_vector(PACKED))
-
-
-def _examples(table: TrainingTable, label: str) -> DataFrame:
-    return _with_vector(table.rows).select(label, _VECTOR)
+    return Regressor(estimator.fit(table.rows))
 
 
 def _parameters(label: str, boosting: Boosting) -> dict[str, object]:
     return {
-        "featuresCol": _VECTOR,
+        "featuresCol": PACKED,
         "labelCol": label,
         "maxIter": boosting.rounds,
         "stepSize": boosting.learning_rate,

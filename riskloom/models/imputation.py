@@ -16,7 +16,11 @@ _PREDICTION = "_prediction"
 
 
 def impute(
-    frame: DataFrame, key: str, columns: Sequence[str], predictors: Sequence[str], boosting: Boosting
+    frame: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    predictors: Sequence[str],
+    boosting: Boosting,
 ) -> DataFrame:
     """Replace null and NaN in ``columns`` by predictions learned from the rows that have a value.
 
@@ -28,7 +32,7 @@ def impute(
         raise ValueError(f"columns to be imputed cannot be predictors: {', '.join(leaked)}")
     table = TrainingTable.prepare(nan_to_null(frame, columns), key, predictors, frame.columns)
     known = {name: f"{finite(quote(name))} IS NOT NULL" for name in columns}
-    checks = {name: f"bool_or({known[name]}) AND bool_or({quote(name)} IS NULL)" for name in columns}
+    checks = {name: f"any({known[name]}) AND any({quote(name)} IS NULL)" for name in columns}
     needs_model = table.rows.agg(*named(checks)).first()
     fillable = [name for name in columns if needs_model[name]]
 

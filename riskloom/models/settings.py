@@ -52,6 +52,6 @@ FULL = Training(
 # For interactive use. Every tree level is a pass over the data, and since Spark gives the first
 # tree full weight, a few rounds already rank almost as well as hundreds.
 QUICK = Training(
-    classifier=replace(FULL.classifier, rounds=15, max_depth=4),
+    classifier=replace(FULL.classifier, rounds=10, max_depth=4),
     imputer=replace(FULL.imputer, rounds=8, max_depth=3),
 )

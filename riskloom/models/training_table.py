@@ -3,16 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import equals, number
 from riskloom.functions.sql import quote
-from riskloom.operators.columns import derive
 from riskloom.operators.splits import ROLE, with_holdout
-from riskloom.sources.scratch import materialise
+from riskloom.sources.scratch import checkpoint
 
 PACKED = "_predictors"
 
+_ALL = "_all_predictors"
+# Each task of each tree level ships a full set of histograms, which few rows do not repay.
+_MIN_VALUES_PER_TASK = 2_500_000
+
 # Spark's trees reject null, NaN and infinity. Only the order of values matters to a tree, so
 # infinities move to the ends of a huge range and missing values below it, where one split can set
 # them apart. Nothing is fitted, so a row is encoded the same in training, batch and stream.
@@ -21,7 +27,7 @@ _MISSING = "-1e305"
 
 
 def pack(frame: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Add the predictors as one array of finite doubles."""
+    """Add the predictors as one vector of finite doubles."""
     kinds = dict(frame.dtypes)
     absent = [name for name in predictors if name not in kinds]
     if absent:
@@ -34,7 +40,8 @@ def pack(frame: DataFrame, predictors: Sequence[str]) -> DataFrame:
         clamped = f"least(greatest({value}, -{_EXTREME}), {_EXTREME})"
         return f"if({number(value)} IS NULL, {_MISSING}, {clamped})"
 
-    return derive(frame, {PACKED: f"array({', '.join(map(encoded, predictors))})"})
+    values = F.expr(f"array({', '.join(map(encoded, predictors))})")
+    return frame.withColumn(PACKED, array_to_vector(values))
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,9 @@ class TrainingTable:
             raise ValueError("a model needs at least one predictor")
         kept = dict.fromkeys([*keep, key, PACKED])
         packed = pack(frame, predictors).selectExpr(*map(quote, kept))
-        return cls(materialise(packed.repartition(key).sortWithinPartitions(key)), key, predictors)
+        stored = checkpoint(packed.repartition(key).sortWithinPartitions(key))
+        tasks = 1 + stored.count() * len(predictors) // _MIN_VALUES_PER_TASK
+        return cls(stored.coalesce(tasks), key, predictors)
 
     def where(self, condition: str) -> "TrainingTable":
         """The rows that meet the SQL ``condition``."""
@@ -77,6 +86,8 @@ class TrainingTable:
     def narrowed_to(self, predictors: Sequence[str]) -> "TrainingTable":
         """The same rows with only some of the predictors."""
         position = {name: index for index, name in enumerate(self.predictors)}
-        picked = ", ".join(f"{PACKED}[{position[name]}]" for name in predictors)
-        rows = materialise(derive(self.rows, {PACKED: f"array({picked})"}))
-        return TrainingTable(rows, self.key, predictors)
+        picked = [position[name] for name in predictors]
+        rows = VectorSlicer(inputCol=_ALL, outputCol=PACKED, indices=picked).transform(
+            self.rows.withColumnRenamed(PACKED, _ALL)
+        )
+        return TrainingTable(rows.drop(_ALL), self.key, predictors)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import log_cell, number
 from riskloom.functions.sql import named, quote
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.joins import Lookup, matching
 from riskloom.operators.ordering import SLICE, ordered_slices
 
 AUC = "auc"
@@ -64,7 +64,7 @@ def estimate_roc_auc(
     rough = Lookup(estimates.table.where(too_rough).select(*by), by, estimates.size_bytes)
     if rough.table.isEmpty():
         return accepted
-    return accepted.unionByName(roc_auc(attach(frame, rough, how="left_semi"), label, score, by))
+    return accepted.unionByName(roc_auc(matching(frame, rough), label, score, by))
 
 
 def _scored(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

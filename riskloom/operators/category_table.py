@@ -1,49 +1,116 @@
-"""Fitted values for the categories of several columns, held in one long table."""
+"""Fitted values for the categories of several columns, and two ways to look them up."""
 
-from collections.abc import Callable, Sequence
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import quote
-from riskloom.operators.columns import join_name
+from riskloom.functions.sql import quote, text
+from riskloom.operators.columns import derive, join_name
 from riskloom.operators.joins import Lookup, attach
-from riskloom.operators.rows import CATEGORY, COLUMN_NAME, keep_value
+from riskloom.operators.rows import CATEGORY, COLUMN_NAME, keep_value, melt_categories
+
+# Spark searches a map entry by entry, so longer tables are joined.
+MAX_INLINED_ROWS = 500
+
+Namer = Callable[[str, str], str]
 
 
 @dataclass(frozen=True)
-class CategoryTable:
-    """What an encoder learned: one row per ``column_name``, ``category`` and any further keys."""
+class CategoryTable(ABC):
+    """What an encoder learned per category of ``columns``, and per ``within`` keys if any.
+
+    ``fitted`` gives the name and SQL type of each learned number.
+    """
 
-    lookup: Lookup
     columns: Sequence[str]
+    within: Sequence[str]
+    fitted: Mapping[str, str]
 
-    @classmethod
+    @staticmethod
     def compute(
-        cls, table: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+        table: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
     ) -> "CategoryTable":
-        """Compute ``table`` once. ``within`` are its keys besides column name and category."""
-        return cls(Lookup.compute(table, [*within, COLUMN_NAME, CATEGORY]), tuple(columns))
-
-    @property
-    def fitted(self) -> list[str]:
-        """The names of the fitted values."""
-        return [name for name in self.lookup.table.columns if name not in self.lookup.keys]
+        """Compute ``table``, which has one row per ``column_name``, ``within`` and ``category``."""
+        keys = [COLUMN_NAME, *within, CATEGORY]
+        fitted = {name: kind for name, kind in table.dtypes if name not in keys}
+        as_text = derive(table, {key: f"string({quote(key)})" for key in within})
+        rows = as_text.take(MAX_INLINED_ROWS + 1)
+        if len(rows) > MAX_INLINED_ROWS:
+            return _Joined(columns, within, fitted, Lookup.compute(table, keys))
+        entries = {column: {} for column in columns}
+        for row in rows:
+            entry = entries
+            for key in keys:
+                entry = entry.setdefault(row[key], {})
+            entry.update({name: row[name] for name in fitted})
+        return _Inlined(columns, within, fitted, entries)
 
-    def attach_to(self, frame: DataFrame, name: Callable[[str, str], str] = join_name) -> DataFrame:
+    @abstractmethod
+    def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
         """Add every fitted value of every column as ``name(column, value)``.
 
         They are null where the row's category is null or was not seen when fitting.
         """
+
+    def melted_for(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The values of ``attach_to`` in long form: a row per input row and category column."""
+        return self._attach_to_melted(melt_categories(frame, self.columns, [*keep, *self.within]))
+
+    @abstractmethod
+    def _attach_to_melted(self, melted: DataFrame) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class _Inlined(CategoryTable):
+    """A short table as constant maps. One projection then does the work of a join per column."""
+
+    entries: Mapping[str, Mapping]
+
+    def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
+        found = {
+            f"_found_{index}": self._look_up(self.entries[column], [*self.within, column])
+            for index, column in enumerate(self.columns)
+        }
+        values = (
+            f"{entry}.{quote(value)} AS {quote(name(column, value))}"
+            for entry, column in zip(found, self.columns)
+            for value in self.fitted
+        )
+        return derive(frame, found).selectExpr("*", *values).drop(*found)
+
+    def _attach_to_melted(self, melted: DataFrame) -> DataFrame:
+        found = self._look_up(self.entries, [COLUMN_NAME, *self.within, CATEGORY])
+        return derive(melted, {"_found": found}).select("*", "_found.*").drop("_found")
+
+    def _look_up(self, entries: Mapping, path: Sequence[str]) -> str:
+        fields = ", ".join(f"{quote(name)}: {kind}" for name, kind in self.fitted.items())
+        kind = "map<string, " * len(path) + f"struct<{fields}>" + ">" * len(path)
+        sql = f"from_json({text(json.dumps(entries))}, {text(kind)})"
+        for key in path:
+            sql = f"try_element_at({sql}, string({quote(key)}))"
+        return sql
+
+
+@dataclass(frozen=True)
+class _Joined(CategoryTable):
+    """A table of any length, joined once per column."""
+
+    lookup: Lookup
+
+    def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
         kinds = dict(frame.dtypes)
-        within = [key for key in self.lookup.keys if key not in (COLUMN_NAME, CATEGORY)]
         lookups = []
         for column in self.columns:
             table = keep_value(self.lookup.table, COLUMN_NAME, column).selectExpr(
-                *map(quote, within),
+                *map(quote, self.within),
                 f"try_cast({CATEGORY} AS {kinds[column]}) AS {quote(column)}",
                 *(f"{quote(value)} AS {quote(name(column, value))}" for value in self.fitted),
             )
-            lookups.append(Lookup(table, [*within, column], self.lookup.size_bytes))
-        added = [name(column, value) for column in self.columns for value in self.fitted]
-        return attach(frame, *lookups).selectExpr(*map(quote, [*frame.columns, *added]))
+            lookups.append(Lookup(table, [*self.within, column], self.lookup.size_bytes))
+        return attach(frame, *lookups)
+
+    def _attach_to_melted(self, melted: DataFrame) -> DataFrame:
+        return attach(melted, self.lookup)

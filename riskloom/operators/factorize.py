@@ -1,9 +1,8 @@
 """Integer codes for categories, numbered by first appearance."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
@@ -24,13 +23,9 @@ def fit_codes(frame: DataFrame, columns: Sequence[str], order: str) -> CategoryT
     """
     melted = melt_categories(derive(frame, {_FIRST: order}), columns, [_FIRST])
     sightings = melted.dropna(subset=CATEGORY).groupBy(COLUMN_NAME, CATEGORY)
-    firsts = CategoryTable.compute(sightings.agg(F.min(_FIRST).alias(_FIRST)), columns).lookup
-    if not firsts.is_small:
-        numbered = number_rows(firsts.table, [COLUMN_NAME], _FIRST, _CODE)
-        return CategoryTable.compute(numbered.drop(_FIRST), columns)
-    place = F.row_number().over(Window.partitionBy(COLUMN_NAME).orderBy(_FIRST))
-    numbered = firsts.table.withColumn(_CODE, place - 1)
-    return CategoryTable(replace(firsts, table=numbered.drop(_FIRST)), columns)
+    firsts = sightings.agg(F.min(_FIRST).alias(_FIRST))
+    numbered = number_rows(firsts, [COLUMN_NAME], _FIRST, _CODE)
+    return CategoryTable.compute(numbered.drop(_FIRST), columns)
 
 
 def apply_codes(frame: DataFrame, codes: CategoryTable, suffix: str = "") -> DataFrame:

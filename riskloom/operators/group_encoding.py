@@ -17,29 +17,26 @@ from riskloom.operators.rows import CATEGORY, COLUMN_NAME, melt_categories
 from riskloom.operators.summaries import Measures, summarise
 
 
-def fit_group_statistic(
-    frame: DataFrame, keys: Sequence[str], column: str, statistic: str, name: str
-) -> Lookup:
-    """One ``statistic`` of ``column`` per non-null key, called ``name``."""
-    summary = summarise(frame, keys, Measures({column: [statistic]}))
-    return Lookup.compute(summary.toDF(*keys, name), keys)
-
-
 def with_group_statistic(
     frame: DataFrame, keys: Sequence[str], column: str, statistic: str, name: str
 ) -> DataFrame:
     """Give each row its own group's ``statistic`` of ``column``; null for a null key."""
-    fitted = fit_group_statistic(frame, keys, column, statistic, name)
-    return attach(frame, fitted).selectExpr(*map(quote, [*frame.columns, name]))
+    summary = summarise(frame, keys, Measures({column: [statistic]})).toDF(*keys, name)
+    return attach(frame, Lookup.compute(summary, keys))
 
 
-def peer_means(
-    frame: DataFrame, categories: Sequence[str], amounts: Sequence[str], within: Sequence[str] = ()
+def peer_statistics(
+    frame: DataFrame,
+    categories: Sequence[str],
+    amounts: Sequence[str],
+    statistic: str = "mean",
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """The mean of every amount, under its own name, for every category, in one shuffle."""
+    """The ``statistic`` of every amount, under its own name, for every category, in one shuffle."""
     keys = [*within, COLUMN_NAME, CATEGORY]
     melted = melt_categories(frame, categories, [*within, *amounts])
-    return summarise(melted, keys, Measures({}).with_means_of(amounts)).toDF(*keys, *amounts)
+    measures = Measures(dict.fromkeys(amounts, (statistic,)))
+    return summarise(melted, keys, measures).toDF(*keys, *amounts)
 
 
 def peer_ratio_names(categories: Sequence[str], amounts: Sequence[str]) -> list[str]:
@@ -48,7 +45,7 @@ def peer_ratio_names(categories: Sequence[str], amounts: Sequence[str]) -> list[
 
 
 def with_peer_ratios(frame: DataFrame, means: CategoryTable) -> DataFrame:
-    """Add ``{category}_{amount}_ratio``: the row's amount over its ``peer_means``."""
+    """Add ``{category}_{amount}_ratio``: the row's amount over the mean of its peers."""
     pairs = [(category, amount) for amount in means.fitted for category in means.columns]
     ratios = {
         _ratio_name(category, amount): ratio(quote(amount), quote(_mean_name(category, amount)))

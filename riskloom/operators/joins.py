@@ -1,13 +1,18 @@
-"""Attach keyed tables to rows without letting a heavy key overload one task."""
+"""Attach keyed tables to rows without letting a heavy key overload one task.
+
+A small lookup is broadcast and the rows stay where they are. A large one is shuffled, with the
+heavy keys of the rows, null included, salted.
+"""
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import quote
 from riskloom.sources.scratch import materialise_with_size
 
 # A lookup is broadcast only if its measured Parquet size is at most this.
@@ -19,8 +24,6 @@ MAX_SALTED_KEYS = 1000
 
 _SALT = "_salt"
 
-JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -42,35 +45,60 @@ class Lookup:
         return self.size_bytes <= MAX_BROADCAST_BYTES
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: JoinKind = "left") -> DataFrame:
-    """Join each lookup to ``rows`` on its keys. A null key matches nothing.
-
-    A small lookup is broadcast and the rows stay where they are. A large one is shuffled, with
-    the heavy keys of ``rows``, null included, salted.
-    """
-    joined = rows
+def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add the columns of each lookup to ``rows``; null where the key is null or not in it."""
+    joined, columns = rows, list(rows.columns)
     for lookup in lookups:
-        if lookup.is_small:
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
-        else:
-            joined = _salted_join(joined, lookup, _salts_per_key(rows, lookup.keys), how)
-    return joined
+        joined = _join(joined, lookup, "left", weigh_keys_in=rows)
+        columns += [name for name in lookup.table.columns if name not in lookup.keys]
+    return joined.selectExpr(*map(quote, columns))
+
+
+def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The rows whose key is in ``lookup``."""
+    return _join(rows, lookup, "left_semi", weigh_keys_in=rows)
 
 
-def side_by_side(spine: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Left-join tables that have one row per key onto ``spine``, which decides the rows.
+def not_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The rows whose key is null or not in ``lookup``."""
+    return _join(rows, lookup, "left_anti", weigh_keys_in=rows)
 
-    All joins use the same keys, so the widening side is shuffled at most once.
+
+def side_by_side(
+    tables: Sequence[DataFrame], keys: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Left-join tables that have one row per key onto the first, which decides the rows.
+
+    The result has ``columns``, by default all. The joins share their keys, so the widening side
+    is shuffled at most once. Each table crosses them as one struct, which is copied as a block of
+    bytes; hundreds of loose columns would cost several times more than the joins themselves.
     """
-    names = Counter(
-        name.lower() for table in (spine, *tables) for name in table.columns if name not in keys
-    )
-    repeated = sorted(name for name, count in names.items() if count > 1)
+    sources = [(name, index) for index, table in enumerate(tables) for name in table.columns]
+    counts = Counter(name.lower() for name, _ in sources if name not in keys)
+    repeated = sorted(name for name, count in counts.items() if count > 1)
     if repeated:
         raise ValueError(f"repeated feature names: {', '.join(repeated)}")
-    for table in tables:
-        spine = spine.join(table, list(keys), "left")
-    return spine
+    source_of = dict(sources)
+    columns = list(source_of) if columns is None else columns
+
+    bundles = []
+    for index, table in enumerate(tables):
+        own = [quote(name) for name in columns if name not in keys and source_of[name] == index]
+        bundles.append(table.selectExpr(*map(quote, keys), f"struct({', '.join(own)}) AS _{index}"))
+    joined = reduce(lambda left, right: left.join(right, list(keys), "left"), bundles)
+    return joined.selectExpr(
+        *(quote(name) if name in keys else f"_{source_of[name]}.{quote(name)}" for name in columns)
+    )
+
+
+def _join(rows: DataFrame, lookup: Lookup, how: str, weigh_keys_in: DataFrame) -> DataFrame:
+    if lookup.is_small:
+        return rows.join(F.broadcast(lookup.table), list(lookup.keys), how)
+    salts = _salts_per_key(weigh_keys_in, lookup.keys)
+    # Salting by input partition also separates identical rows, and repeats when a task is retried.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*lookup.keys, _SALT], how).drop(_SALT)
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -87,10 +115,3 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         return F.lit(1)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.when(fingerprint.isin([key for key, _ in heavy]), 4 * tasks).otherwise(1)
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, salts: Column, how: JoinKind) -> DataFrame:
-    # Salting by input partition also separates identical rows, and repeats when a task is retried.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*lookup.keys, _SALT], how).drop(_SALT)

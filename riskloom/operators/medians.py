@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import aggregate, only_where
 from riskloom.functions.scalar import log_cell, number
 from riskloom.functions.sql import named, quote
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.joins import Lookup, matching, not_matching
 from riskloom.sources.scratch import materialise
 
 # The most values of one group, over all its columns, that a single task is asked to hold.
@@ -30,8 +30,7 @@ _COLUMN, _VALUE, _WEIGHT, _CELL = "_column", "_value", "_weight", "_cell"
 def exact_medians(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Per group, the median of each ``name: SQL`` value; the mean of the middle two if even.
 
-    Null and NaN values are skipped, and rows with a null key form no group. A group without any
-    value may be absent from the result.
+    Null and NaN values are skipped, and rows with a null key form no group.
     """
     rows = frame.select(*keys, *named({name: number(sql) for name, sql in values.items()}))
     rows = rows.dropna(subset=list(keys))
@@ -42,9 +41,9 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], values: Mapping[str, st
     if over_limit.isEmpty():
         return rows.groupBy(*keys).agg(*medians)
     crowded = Lookup.compute(over_limit, keys)
-    of_small_groups = attach(rows, crowded, how="left_anti").groupBy(*keys).agg(*medians)
-    crowded_rows = attach(rows, crowded, how="left_semi")
-    return of_small_groups.unionByName(_crowded_medians(crowded_rows, keys, list(values), limit))
+    of_small_groups = not_matching(rows, crowded).groupBy(*keys).agg(*medians)
+    of_crowded_groups = _crowded_medians(matching(rows, crowded), keys, list(values), limit)
+    return of_small_groups.unionByName(crowded.table.join(of_crowded_groups, list(keys), "left"))
 
 
 def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -77,7 +76,7 @@ def _thin_out(weighted: DataFrame, group: Sequence[str], resolution: int) -> Dat
     placed = weighted.withColumn(_CELL, F.expr(log_cell(_VALUE, resolution)))
     cells = materialise(_histogram(placed, group))
     undecided = Lookup.compute(cells.where("undecided").select(*group, _CELL), [*group, _CELL])
-    kept = attach(placed, undecided, how="left_semi").drop(_CELL)
+    kept = matching(placed, undecided).drop(_CELL)
     merged = cells.where("NOT undecided").select(*group, F.col("low").alias(_VALUE), _WEIGHT)
     return kept.unionByName(merged)
 

@@ -88,7 +88,7 @@ def _count_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, dic
     counts = {column: {} for column in columns}
     if columns:
         found = melt_categories(frame, columns).groupBy(COLUMN_NAME, CATEGORY).count()
-        for column, category, rows in collect_at_most(found, MAX_LEVELS, "levels to one-hot encode"):
+        for column, category, rows in collect_at_most(found, MAX_LEVELS, "levels to encode"):
             counts[column][category] = rows
     return counts
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialise
+from riskloom.sources.scratch import materialise, materialise_with_size
 
 SLICE = "_slice"
 
+# A table whose measured Parquet size is at most this fits one task, whatever its groups are.
+MAX_UNSLICED_BYTES = 16 * 1024 * 1024
+
 
 def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into evenly sized runs along ``order`` and number the runs in ``_slice``.
@@ -21,7 +24,12 @@ def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the rows of each non-null key 0, 1, ... by ``order``, which must have no ties."""
-    sliced = materialise(ordered_slices(frame, [*keys, order]))
+    stored, size_bytes = materialise_with_size(frame)
+    if size_bytes <= MAX_UNSLICED_BYTES:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+        return stored.withColumn(name, place.cast("long") - 1)
+
+    sliced = materialise(ordered_slices(stored, [*keys, order]))
     rows_through = F.sum("count").over(Window.partitionBy(*keys).orderBy(SLICE))
     offsets = (
         sliced.groupBy(*keys, SLICE)
@@ -29,4 +37,5 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: str, name: str) ->
         .select(*keys, SLICE, (rows_through - F.col("count")).alias(name))
     )
     place = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(order))
-    return sliced.join(offsets, [*keys, SLICE]).withColumn(name, F.col(name) + place - 1).drop(SLICE)
+    numbered = sliced.join(offsets, [*keys, SLICE]).withColumn(name, F.col(name) + place - 1)
+    return numbered.drop(SLICE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import equals, number
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import quote, struct
 from riskloom.operators.columns import derive, nan_to_null
 
 COLUMN_NAME = "column_name"
@@ -47,14 +47,12 @@ def stack_tagged(frames: Mapping[str, DataFrame] | Mapping[int, DataFrame], tag:
 
 def fan_out(frame: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """Turn each row into several: ``keep`` plus the ``name: SQL`` columns of each of ``rows``."""
-    structs = (
-        "struct(" + ", ".join(f"{sql} AS {quote(name)}" for name, sql in row.items()) + ")"
-        for row in rows
-    )
-    return frame.selectExpr(*map(quote, keep), f"inline(array({', '.join(structs)}))")
+    return frame.selectExpr(*map(quote, keep), f"inline(array({', '.join(map(struct, rows))}))")
 
 
-def melt_categories(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def melt_categories(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row of ``keep``, ``column_name`` and ``category`` per input row and listed column.
 
     Grouping this by its last two columns serves all the category columns with one shuffle.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import STATISTICS, aggregate, only_where
-from riskloom.functions.sql import named, quote, text
+from riskloom.functions.sql import named, quote, struct, text
 from riskloom.operators.columns import derive, join_name, nan_to_null, numeric_columns, text_columns
 from riskloom.operators.medians import exact_medians
 from riskloom.operators.one_hot import fit_vocabulary
@@ -99,9 +99,9 @@ def summarise(frame: DataFrame, keys: Sequence[str], *blocks: Measures) -> DataF
                 mergeable[name] = aggregate(statistic, value, segment)
 
     parts = [rows.groupBy(*keys).agg(*named(part)) for part in (mergeable, distinct) if part]
-    summary, *others = parts or [rows.select(*keys).distinct()]
     if medians:
-        others.append(exact_medians(rows, keys, medians))
+        parts.append(exact_medians(rows, keys, medians))
+    summary, *others = parts or [rows.select(*keys).distinct()]
     if not others:
         return summary
     for other in others:
@@ -130,14 +130,18 @@ def with_child_summary(
     return parents.join(summarise(children, [key], measures), key, "left")
 
 
-def one_row_per_block(summary: DataFrame, keep: Sequence[str], *blocks: Measures) -> DataFrame:
-    """Reshape blocks that differ only in prefix and segment into rows, told apart by ``prefix``."""
+def one_row_per_block(
+    spine: DataFrame, summary: DataFrame, key: str, *blocks: Measures
+) -> DataFrame:
+    """Repeat each row of ``spine`` for blocks that differ only in segment and ``prefix``."""
     names = replace(blocks[0], prefix="").names
-    rows = (
-        {"prefix": text(block.prefix), **dict(zip(names, map(quote, block.names), strict=True))}
+    structs = {
+        block.prefix: struct(dict(zip(names, map(quote, block.names), strict=True)))
         for block in blocks
-    )
-    return fan_out(summary, keep, rows)
+    }
+    joined = spine.join(summary.select(key, *named(structs)), key, "left")
+    rows = ({"prefix": text(prefix), "block": quote(prefix)} for prefix in structs)
+    return fan_out(joined, spine.columns, rows).select("*", "block.*").drop("block")
 
 
 def category_shares(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import run_concurrently
 from riskloom.models.imputation import impute
 from riskloom.models.settings import QUICK, Training
+from riskloom.operators.category_table import CategoryTable
 from riskloom.operators.columns import names_matching, numeric_columns, text_columns
 from riskloom.operators.factorize import apply_codes, fit_codes
 from riskloom.operators.fill import column_means, fill_numbers
-from riskloom.operators.group_encoding import fit_group_statistic
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.group_encoding import peer_statistics
 from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.operators.row_statistics import with_row_statistics
 from riskloom.plans.applications.ratios import (
@@ -48,15 +48,16 @@ class ApplicationRecipe:
     """The choices in which the variants of the applicant table differ.
 
     ``documents`` and ``scores`` name the row statistics of the document flags and of the outside
-    scores. ``income_median_by`` is empty for no median income. With ``sum_coded_flags`` the codes
-    of car and realty ownership count towards the sum of contact flags.
+    scores. The median income is taken per kind of employer and ``income_median_within``, unless
+    that is None. With ``sum_coded_flags`` the codes of car and realty ownership count towards the
+    sum of contact flags.
     """
 
     ratios: Ratios
     documents: Mapping[str, str]
     scores: Mapping[str, str]
     score_shift: float
-    income_median_by: Sequence[str]
+    income_median_within: Sequence[str] | None
     missing_level: bool
     impute: bool
     sum_coded_flags: bool = False
@@ -67,7 +68,7 @@ STANDARD = ApplicationRecipe(
     documents={"new_doc_ind_sum": "sum", "new_doc_ind_kurt": "kurtosis"},
     scores={"sources_prod_product": "product", "ext_sources_mean": "mean", "scores_std": "std"},
     score_shift=0.1,
-    income_median_by=(SPLIT, "organization_type"),
+    income_median_within=(SPLIT,),
     missing_level=True,
     impute=True,
 )
@@ -76,13 +77,13 @@ POOLED = ApplicationRecipe(
     documents={"new_doc_ind_kurt": "kurtosis"},
     scores={"new_sources_prod": "product", "new_ext_sources_mean": "mean", "new_scores_std": "std"},
     score_shift=0.0,
-    income_median_by=("organization_type",),
+    income_median_within=(),
     missing_level=False,
     impute=False,
 )
 POOLED_IMPUTED = replace(POOLED, impute=True)
 POOLED_ALL_RATIOS = replace(
-    POOLED_IMPUTED, ratios=ALL_RATIOS, income_median_by=(), sum_coded_flags=True
+    POOLED_IMPUTED, ratios=ALL_RATIOS, income_median_within=None, sum_coded_flags=True
 )
 
 
@@ -135,22 +136,28 @@ def _encoded(applications: DataFrame, recipe: ApplicationRecipe) -> DataFrame:
         applications.sparkSession,
         lambda: fit_codes(applications, CODED_COLUMNS, order=_TRAIN_THEN_TEST),
         lambda: fit_vocabulary(applications, other_text, missing_level=recipe.missing_level),
-        lambda: _fit_income_medians(applications, recipe.income_median_by),
+        lambda: _fit_income_medians(applications, recipe),
     )
-    coded = apply_codes(attach(applications, *medians), codes)
-
-    numeric = numeric_columns(coded, exclude=() if recipe.sum_coded_flags else CODED_COLUMNS)
+    numeric = numeric_columns(applications)
     documents = names_matching(numeric, "flag_doc")
-    contacts = names_matching(numeric, "flag_", lacks=["flag_doc", "_flag_"])
-    features = with_row_statistics(with_ratios(coded, recipe.ratios), documents, recipe.documents)
-    features = with_row_statistics(features, contacts, {"new_live_ind_sum": "sum"})
-    return vocabulary.encode(features.drop(*(set(documents) - {KEPT_DOCUMENT})))
+    flags = [*numeric, *CODED_COLUMNS] if recipe.sum_coded_flags else numeric
+    contacts = names_matching(flags, "flag_", lacks=["flag_doc", "_flag_"])
 
-
-def _fit_income_medians(applications: DataFrame, keys: Sequence[str]) -> list[Lookup]:
-    if not keys:
-        return []
-    return [fit_group_statistic(applications, keys, "amt_income_total", "median", "new_inc_by_org")]
+    features = with_row_statistics(applications, documents, recipe.documents)
+    features = apply_codes(features.drop(*(set(documents) - {KEPT_DOCUMENT})), codes)
+    features = with_row_statistics(features, contacts, {"new_live_ind_sum": "sum"})
+    if medians is not None:
+        features = medians.attach_to(features, lambda *_: "new_inc_by_org")
+    return vocabulary.encode(with_ratios(features, recipe.ratios))
+
+
+def _fit_income_medians(applications: DataFrame, recipe: ApplicationRecipe) -> CategoryTable | None:
+    within = recipe.income_median_within
+    if within is None:
+        return None
+    employer = ["organization_type"]
+    medians = peer_statistics(applications, employer, ["amt_income_total"], "median", within)
+    return CategoryTable.compute(medians, employer, within)
 
 
 def _imputed(features: DataFrame, training: Training) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import text
-from riskloom.operators.columns import derive, join_name
+from riskloom.operators.category_table import CategoryTable
+from riskloom.operators.columns import derive
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, fan_out, keep_value, melt_categories
 from riskloom.operators.splits import FOLD, with_folds
 from riskloom.operators.summaries import Measures, summarise
@@ -20,6 +21,7 @@ from riskloom.plans.lender import (
     lender_tables,
 )
 from riskloom.sources.feature_store import SPLIT, TRAIN
+from riskloom.sources.tables import Tables
 
 # Statistics that describe a category by its amounts, and by its defaults.
 AMOUNT_SPEC = dict.fromkeys(AMOUNTS, ("mean", "sum", "count", "std", "var", "max", "min", "median"))
@@ -29,31 +31,29 @@ DEFAULT_RATE_SPEC = {LABEL: ("mean", "sum", "count", "std")}
 _SCORING_FOLD = 0
 
 
-def encode_amounts(train: DataFrame, applications: DataFrame) -> DataFrame:
-    """Add train's 224 ``{category}_{amount}_{statistic}`` columns to other ``applications``."""
-    return fit_target_encoding(train, PEER_CATEGORIES, AMOUNT_SPEC).attach_to(applications)
+def target_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test application with train's 224 ``{category}_{amount}_{statistic}`` columns."""
+    encoding, test = _fitted_on_train(lender_tables(spark, data_dir))
+    return encoding.attach_to(test).drop(*PEER_CATEGORIES)
 
 
-def encode_amounts_out_of_fold(train: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add a random ``fold`` and the 224 columns of ``encode_amounts``, from the other folds."""
-    dealt = with_folds(train, APPLICANT, folds)
-    numbers = range(1, folds + 1)
-    encoding = fit_out_of_fold_encoding(dealt, PEER_CATEGORIES, AMOUNT_SPEC, FOLD, numbers)
-    return encoding.attach_to(dealt)
+def target_stats_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``target_encoded_table`` in long form, with a row per application and category column."""
+    encoding, test = _fitted_on_train(lender_tables(spark, data_dir))
+    return encoding.melted_for(test, [APPLICANT])
 
 
-def target_stats_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``encode_amounts`` for test, with one row per application and category column."""
-    tables = lender_tables(spark, data_dir)
-    test = tables["application_test"].select(APPLICANT, *PEER_CATEGORIES)
-    return _one_row_per_category(encode_amounts(tables["application_train"], test))
+def oof_encoded_table(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
+    """Each train application with a random ``fold`` and the 224 columns from the other folds."""
+    encoding, train = _fitted_out_of_fold(lender_tables(spark, data_dir), folds)
+    return encoding.attach_to(train).drop(*PEER_CATEGORIES)
 
 
-def oof_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``encode_amounts_out_of_fold`` with one row per application and category column."""
-    train = lender_tables(spark, data_dir)["application_train"]
-    encoded = encode_amounts_out_of_fold(train.select(APPLICANT, *PEER_CATEGORIES, *AMOUNTS))
-    return _one_row_per_category(encoded, FOLD)
+def oof_target_encode(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
+    """``oof_encoded_table`` in long form, with a row per application and category column."""
+    encoding, train = _fitted_out_of_fold(lender_tables(spark, data_dir), folds)
+    melted = encoding.melted_for(train, [APPLICANT])
+    return melted.select(APPLICANT, COLUMN_NAME, CATEGORY, FOLD, *encoding.fitted)
 
 
 def oof_default_rate_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,13 @@ def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out(summarise(melted, keys, Measures(spec)), keys, rows)
 
 
-def _one_row_per_category(encoded: DataFrame, *repeated: str) -> DataFrame:
-    rows = (
-        {
-            COLUMN_NAME: text(column),
-            CATEGORY: column,
-            **{name: name for name in repeated},
-            **{name: join_name(column, name) for name in Measures(AMOUNT_SPEC).names},
-        }
-        for column in PEER_CATEGORIES
-    )
-    return fan_out(encoded, [APPLICANT], rows)
+def _fitted_on_train(tables: Tables) -> tuple[CategoryTable, DataFrame]:
+    encoding = fit_target_encoding(tables["application_train"], PEER_CATEGORIES, AMOUNT_SPEC)
+    return encoding, tables["application_test"].select(APPLICANT, *PEER_CATEGORIES)
+
+
+def _fitted_out_of_fold(tables: Tables, folds: int) -> tuple[CategoryTable, DataFrame]:
+    train = with_folds(tables["application_train"], APPLICANT, folds)
+    numbers = range(1, folds + 1)
+    encoding = fit_out_of_fold_encoding(train, PEER_CATEGORIES, AMOUNT_SPEC, FOLD, numbers)
+    return encoding, train.select(APPLICANT, FOLD, *PEER_CATEGORIES)

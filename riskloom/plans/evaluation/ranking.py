@@ -63,7 +63,7 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     train = with_unknowns_as_null(tables["application_train"])
     # Only the labels are joined to the histories; the wide table is read where it lies.
-    sources = [train, side_by_side(train.select(APPLICANT, LABEL), summaries, [APPLICANT])]
+    sources = [train, side_by_side([train.select(APPLICANT, LABEL), *summaries], [APPLICANT])]
     own, histories = (
         source.unpivot(LABEL, [*map(quote, predictors_of(source))], "feature", "value")
         for source in sources

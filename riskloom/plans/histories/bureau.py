@@ -16,7 +16,7 @@ from riskloom.operators.summaries import (
     summarise,
     with_child_summary,
 )
-from riskloom.plans.lender import APPLICANT, CREDIT, ROW_KEY, lender_tables, per_application
+from riskloom.plans.lender import APPLICANT, CREDIT, kept_keys, lender_tables
 from riskloom.sources.tables import Tables
 
 IS_ACTIVE = equals("credit_active", "Active")
@@ -72,8 +72,8 @@ def summarise_bureau(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau statistics of every kept application: a row each for all, active and closed."""
     tables = lender_tables(spark, data_dir)
-    group = per_application(tables, summarise_bureau(tables))
-    return one_row_per_block(group, ROW_KEY, *_blocks(FULL_SPEC))
+    summary = summarise_bureau(tables)
+    return one_row_per_block(kept_keys(tables), summary, APPLICANT, *_blocks(FULL_SPEC))
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,14 @@ def refresh_arrears(store: Location, delivery: DataFrame, delivery_id: str) -> D
     return arrears.read().select(APPLICANT, change_kind.alias("change_kind"), *ARREARS.names)
 
 
+def merge_delivered_months(
+    spark: SparkSession, data_dir: str, work_dir: str, *, delivery_id: str
+) -> DataFrame:
+    """Merge the loan months in ``data_dir`` into the arrears stored in ``work_dir``."""
+    delivery = lender_tables(spark, data_dir)["pos_cash_balance"]
+    return refresh_arrears(Location(spark, work_dir) / "arrears", delivery, delivery_id)
+
+
 def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrears statistics of every kept application."""
     tables = lender_tables(spark, data_dir)

@@ -11,7 +11,7 @@ from riskloom.operators.summaries import (
     spec_without,
     summarise_with_shares,
 )
-from riskloom.plans.lender import APPLICANT, ROW_KEY, UNKNOWN_DAY, lender_tables, per_application
+from riskloom.plans.lender import APPLICANT, UNKNOWN_DAY, kept_keys, lender_tables
 from riskloom.sources.tables import Tables
 
 # The dates of the resulting loan, which may be unknown.
@@ -54,8 +54,8 @@ def summarise_previous(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier applications of every kept application: a row each for all, approved and refused."""
     tables = lender_tables(spark, data_dir)
-    group = per_application(tables, summarise_previous(tables))
-    return one_row_per_block(group, ROW_KEY, *_blocks(FULL_SPEC))
+    summary = summarise_previous(tables)
+    return one_row_per_block(kept_keys(tables), summary, APPLICANT, *_blocks(FULL_SPEC))
 
 
 def _blocks(spec: Spec) -> list[Measures]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import quote
 from riskloom.operators.columns import nan_to_null, numeric_columns, sentinels_to_null
 from riskloom.operators.rows import exclude_value, stack_tagged
 from riskloom.plans.schemas import SCHEMAS
@@ -54,6 +53,11 @@ def kept_applications(tables: Tables) -> DataFrame:
     return without_unknown_gender(all_applications(tables))
 
 
+def kept_keys(tables: Tables) -> DataFrame:
+    """The split and id of ``kept_applications``."""
+    return kept_applications(tables).select(*ROW_KEY)
+
+
 def with_unknowns_as_null(applications: DataFrame) -> DataFrame:
     """Applications with null for NaN and for an unknown start of employment."""
     return sentinels_to_null(nan_to_null(applications), ["days_employed"], UNKNOWN_DAY)
@@ -61,9 +65,8 @@ def with_unknowns_as_null(applications: DataFrame) -> DataFrame:
 
 def per_application(tables: Tables, summary: DataFrame) -> DataFrame:
     """One row of a per-applicant summary for every kept application; null without history."""
-    spine = kept_applications(tables).select(*ROW_KEY)
-    features = [name for name in summary.columns if name != APPLICANT]
-    return spine.join(summary, APPLICANT, "left").selectExpr(*ROW_KEY, *map(quote, features))
+    joined = kept_keys(tables).join(summary, APPLICANT, "left")
+    return joined.selectExpr(SPLIT, f"* EXCEPT ({SPLIT})")
 
 
 def predictors_of(frame: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.joins import Lookup, matching
 from riskloom.operators.rows import stack_tagged
 from riskloom.sources.files import Location
 from riskloom.sources.versions import Version, Versions
@@ -99,7 +99,7 @@ class KeyedTable(_ChangeTable):
         live = self._live_versions()
         rows = stack_tagged({version.number: version.read_parquet() for version in live}, _VERSION)
         if only is not None:
-            rows = attach(rows, only, how="left_semi")
+            rows = matching(rows, only)
         if len(live) > 1:
             rows = self.newest(rows, tie_break=[_VERSION])
         return rows.drop(_VERSION)

@@ -18,7 +18,8 @@ from riskloom.functions.parsing import (
     split_fields,
     unquote,
 )
-from riskloom.functions.sql import named, quote
+from riskloom.functions.rowwise import row_count
+from riskloom.functions.sql import quote
 from riskloom.operators.columns import derive
 from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.rows import fan_out
@@ -27,6 +28,7 @@ from riskloom.sources.tables import column_types
 from riskloom.sources.versions import Versions
 
 FILE_ID, LINE_ID, LINE_TEXT, EXTRACTED_AT = "file_id", "line_id", "line_text", "extracted_at"
+LINES_SCHEMA = f"{LINE_ID} bigint, {FILE_ID} bigint, {EXTRACTED_AT} timestamp, {LINE_TEXT} string"
 REASON = "reason"
 
 
@@ -74,16 +76,17 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     split = fan_out(records, lines.columns, [{"_fields": split_fields(LINE_TEXT)}])
     texts = {name: missing_to_null(unquote(f"get(_fields, {i})")) for i, name in enumerate(kinds)}
     unquoted = fan_out(split, lines.columns, [{"_width": "size(_fields)", **texts}])
-
     typed = {name: parse_as(quote(name), kind) for name, kind in kinds.items()}
-    invalid = [f"({quote(name)} IS NOT NULL AND {sql} IS NULL)" for name, sql in typed.items()]
+    checks = {"_width": "_width", "_filled": row_count([*map(quote, kinds)])}
+    parsed = fan_out(unquoted, lines.columns, [{**checks, **typed}])
+
     absent = [f"{quote(name)} IS NULL" for name in layout.required]
     reason = (
         f"CASE WHEN NOT _width <=> {len(kinds)} THEN 'shape'"
-        f" WHEN {' OR '.join(invalid)} THEN 'type'"
+        f" WHEN {row_count([*map(quote, kinds)])} < _filled THEN 'type'"
         f" WHEN {' OR '.join(absent) or 'false'} THEN 'id' END"
     )
-    judged = fan_out(unquoted, lines.columns, [{REASON: reason, **typed}])
+    judged = derive(parsed, {REASON: reason}).drop(*checks)
     return derive(judged, {name: f"if({REASON} IS NULL, {quote(name)}, NULL)" for name in kinds})
 
 

@@ -72,14 +72,18 @@ class FeatureStore:
         half = keep_value(features, SPLIT, split)
         return half.drop(label) if split == TEST and label else half
 
-    def matrix(self, names: Sequence[str], split: str | None = None) -> DataFrame:
-        """The named groups side by side, with the rows of the first. Absent ones are built."""
+    def matrix(
+        self, names: Sequence[str], split: str | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The named groups side by side, with the rows of the first. Absent ones are built.
+
+        ``split`` and ``columns`` narrow the result to one half and to some features.
+        """
         keys = self._group(names[0]).keys
         if any(self._group(name).keys != keys for name in names):
             raise ValueError(f"the groups {', '.join(names)} do not share one key")
         self.build(names)
-        first, *others = (self.load(name, split) for name in names)
-        return side_by_side(first, others, keys)
+        return side_by_side([self.load(name, split) for name in names], keys, columns)
 
     def versions(self, name: str) -> Versions:
         """The stored builds of a group. One with halves is complete only when both are."""

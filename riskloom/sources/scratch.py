@@ -36,6 +36,17 @@ def materialise_with_size(frame: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(frame.schema).parquet(table.path), table.size()
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialise``, but in Spark's row format, which is cheaper to read whole many times.
+
+    Partitions and the order within them are kept.
+    """
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints").path)
+    return frame.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if path:

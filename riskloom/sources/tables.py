@@ -68,7 +68,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """
     multiline = spark.conf.get(MULTILINE_SETTING, "true")
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
-    fields = raw.select(*named({name.lower(): missing_to_null(quote(name)) for name in raw.columns}))
+    cleaned = {name.lower(): missing_to_null(quote(name)) for name in raw.columns}
+    fields = raw.select(*named(cleaned))
     kinds = column_types(schema) if schema else {}
     undeclared = {name: narrowest_type(quote(name)) for name in fields.columns if name not in kinds}
     if undeclared:

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.models.boosting import SCORE, Classifier, fit_classifier
 from riskloom.models.settings import QUICK, Training
 from riskloom.operators.category_table import CategoryTable
-from riskloom.operators.group_encoding import peer_means, with_peer_ratios
-from riskloom.operators.joins import Lookup
-from riskloom.operators.rows import CATEGORY, COLUMN_NAME
+from riskloom.operators.group_encoding import peer_statistics, with_peer_ratios
 from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.applications.peers import PEER_RATIOS
 from riskloom.plans.histories.installments import payment_measures, with_payment_behaviour
@@ -22,7 +20,7 @@ from riskloom.plans.modelling.scoring import prepare_matrix
 from riskloom.sources.change_tables import AppendTable
 from riskloom.sources.files import Location
 from riskloom.sources.tables import Tables
-from riskloom.sources.versions import Version, Versions
+from riskloom.sources.versions import Versions
 from riskloom.streaming.job import StreamingJob, on_each_batch
 
 PAYMENT_HISTORY = (payment_measures({}), Measures({"dpd": ["mean"]}, "instal"))
@@ -33,11 +31,9 @@ def append_peer_ratios(applications: DataFrame, tables: Tables, folder: Location
 
     def fit() -> DataFrame:
         train = without_unknown_gender(tables["application_train"])
-        return peer_means(train, PEER_CATEGORIES, AMOUNTS)
+        return peer_statistics(train, PEER_CATEGORIES, AMOUNTS)
 
-    stored = _stored_once(folder / "means", fit)
-    lookup = Lookup(stored.read_parquet(), [COLUMN_NAME, CATEGORY], stored.data.size())
-    means = CategoryTable(lookup, PEER_CATEGORIES)
+    means = CategoryTable.compute(_stored_once(folder / "means", fit), PEER_CATEGORIES)
     ratios = AppendTable(folder / "ratios")
 
     def apply(batch: DataFrame, change_id: str) -> None:
@@ -56,7 +52,7 @@ def append_scores(
         payments = with_payment_behaviour(tables["installments_payments"])
         return summarise(payments, [APPLICANT], *PAYMENT_HISTORY)
 
-    history = _stored_once(folder / "history", summarise_payments).read_parquet()
+    history = _stored_once(folder / "history", summarise_payments)
     if Versions(folder / "model").latest() is None:
         train = prepare_matrix(tables["application_train"].join(history, APPLICANT, "left"))
         fit_classifier(train, LABEL, training.classifier).save(folder / "model")
@@ -73,9 +69,9 @@ def append_scores(
     return StreamingJob(on_each_batch(applications, apply), folder, scores.read)
 
 
-def _stored_once(target: Location, build: Callable[[], DataFrame]) -> Version:
+def _stored_once(target: Location, build: Callable[[], DataFrame]) -> DataFrame:
     version = Versions(target).latest()
     if version is None:
         with Versions(target).publish() as version:
             version.write_parquet(build())
-    return version
+    return version.read_parquet()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.operators.columns import derive, nan_to_null
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.joins import Lookup
 from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.deliveries.bureau_csv import BUREAU_RECORD
 from riskloom.plans.histories.bureau import FULL_SPEC, IS_ACTIVE, MONTHS_PER_CREDIT
@@ -11,6 +11,7 @@ from riskloom.plans.lender import APPLICANT, CREDIT
 from riskloom.sources.change_tables import KeyedTable
 from riskloom.sources.csv_lines import EXTRACTED_AT, LINE_ID, REASON, parse_records
 from riskloom.sources.files import Location
+from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import column_types
 from riskloom.streaming.job import StreamingJob, on_each_batch
 
@@ -46,8 +47,7 @@ def maintain_bureau_months(reports: DataFrame, bureau: DataFrame, folder: Locati
 
     def apply(changed: DataFrame, change_id: str) -> None:
         # The batch is computed even if its change is stored, since that commits Spark's state.
-        summaries = Lookup.compute(changed, [CREDIT])
-        credits.upsert(attach(owners, summaries, how="inner"), change_id)
+        credits.upsert(owners.join(materialise(changed), CREDIT), change_id)
         touched = credits.change(change_id).select(APPLICANT).distinct()
         their_credits = credits.read(only=Lookup.compute(touched, [APPLICANT]))
         applicants.upsert(summarise(their_credits, [APPLICANT], *MONTHS_PER_APPLICANT), change_id)
