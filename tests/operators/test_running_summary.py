@@ -1,0 +1,63 @@
+import random
+from math import inf, nan
+
+import pytest
+
+from riskloom.operators.running_summary import RunningSummary
+from riskloom.operators.summaries import Measures, summarise
+from riskloom.sources.versions import Version
+from tests.support.comparison import assert_rows
+
+SCHEMA = "k string, v double"
+MEASURES = Measures(
+    {"v": ["min", "max", "mean", "sum", "var", "std", "size", "count", "nunique"]}, count=True
+)
+
+
+@pytest.fixture
+def deliveries():
+    rng = random.Random(2)
+    large = [[("large", 1e9 + rng.gauss(n, 1)) for _ in range(20)] for n in range(3)]
+    return [
+        [*large[0], ("gaps", None), ("infinite", inf), ("signs", inf), ("again", 0.0), (None, 1)],
+        [*large[1], ("gaps", nan), ("infinite", 1), ("signs", -inf), ("again", -0.0), ("once", 2)],
+        [],
+        [*large[2], ("gaps", 4), ("signs", 5), ("again", 0.0), ("again", 3), ("never", None)],
+    ]
+
+
+def assert_equals_full_rebuild(summary, frame, deliveries):
+    rebuilt = summarise(frame(sum(deliveries, []), SCHEMA), ["k"], MEASURES)
+    assert_rows(summary.read().select(*rebuilt.columns), rebuilt.collect())
+
+
+def test_deliveries_add_up_to_a_full_rebuild_and_count_once(frame, folder, deliveries):
+    summary = RunningSummary(folder, "k", MEASURES)
+    for number in [0, 1, 1, 2, 3, 0]:
+        summary.absorb(frame(deliveries[number], SCHEMA), f"d{number}")
+    assert_equals_full_rebuild(summary, frame, deliveries)
+    touched = summary.read().where("k IN ('once', 'gaps')")
+    assert_rows(touched.select("first_delivery", "last_delivery"), [("d1", "d1"), ("d0", "d3")])
+
+
+def test_a_stop_before_the_totals_are_complete_loses_nothing(frame, folder, deliveries, monkeypatch):
+    summary = RunningSummary(folder, "k", MEASURES)
+    summary.absorb(frame(deliveries[0], SCHEMA), "first")
+    write = Version.write_parquet
+
+    def stop_after_writing_totals(version, rows):
+        write(version, rows)
+        if "/totals/" in version.folder.path:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Version, "write_parquet", stop_after_writing_totals)
+        summary.absorb(frame(deliveries[1], SCHEMA), "second")
+    assert_equals_full_rebuild(summary, frame, deliveries[:1])
+    summary.absorb(frame(deliveries[1], SCHEMA), "second")
+    assert_equals_full_rebuild(summary, frame, deliveries[:2])
+
+
+def test_medians_cannot_be_kept_running(folder):
+    with pytest.raises(ValueError, match="running summary"):
+        RunningSummary(folder, "k", Measures({"v": ["median"]}))

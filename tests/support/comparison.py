@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 RELATIVE_TOLERANCE = 1e-9
@@ -38,6 +39,15 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
             assert _close(value, expectation), f"{column}: {value!r} != {expectation!r}, {row[:4]}"
 
 
+def pairwise_auc(pairs: Iterable[tuple[int, float]]) -> float | None:
+    """The AUC of ``(label, score)`` pairs, by comparing every positive with every negative."""
+    labels, scores = map(np.array, zip(*pairs))
+    positives, negatives = scores[labels == 1, None], scores[labels == 0]
+    if not positives.size or not negatives.size:
+        return None
+    return float((positives > negatives).mean() + (positives == negatives).mean() / 2)
+
+
 def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and other is not None:
         if math.isnan(value):
