@@ -114,13 +114,13 @@ class Classifier:
 def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
     """Grow ``boosting.rounds`` trees on the 0/1 ``label`` with logistic loss."""
     estimator = GBTClassifier(**_parameters(label, boosting))
-    return Classifier(estimator.fit(table.rows), table.predictors)
+    return Classifier(estimator.fit(table.examples()), table.predictors)
 
 
 def fit_regressor(table: TrainingTable, label: str, boosting: Boosting) -> Regressor:
     """Grow ``boosting.rounds`` trees on the finite ``label`` with squared error."""
     estimator = GBTRegressor(predictionCol=_OUTPUT, **_parameters(label, boosting))
-    return Regressor(estimator.fit(table.rows))
+    return Regressor(estimator.fit(table.examples()))
 
 
 def _parameters(label: str, boosting: Boosting) -> dict[str, object]:

@@ -8,49 +8,45 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalar import equals, number
+from riskloom.functions.scalar import equals
 from riskloom.functions.sql import quote
 from riskloom.operators.splits import ROLE, with_holdout
 from riskloom.sources.scratch import checkpoint
 
 PACKED = "_predictors"
 
-_ALL = "_all_predictors"
+_UNSLICED = "_all_predictors"
 # Each task of each tree level ships a full set of histograms, which few rows do not repay.
 _MIN_VALUES_PER_TASK = 2_500_000
 
 # Spark's trees reject null, NaN and infinity. Only the order of values matters to a tree, so
 # infinities move to the ends of a huge range and missing values below it, where one split can set
 # them apart. Nothing is fitted, so a row is encoded the same in training, batch and stream.
-_EXTREME = "1e300"
-_MISSING = "-1e305"
+_MADE_FINITE = """
+    x -> CASE WHEN abs(x) < 1e300 THEN x
+              WHEN x IS NULL OR isnan(x) THEN -1e305
+              ELSE signum(x) * 1e300 END
+"""
 
 
 def pack(frame: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Add the predictors as one vector of finite doubles."""
-    kinds = dict(frame.dtypes)
-    absent = [name for name in predictors if name not in kinds]
+    absent = sorted(set(predictors) - set(frame.columns))
     if absent:
         raise ValueError(f"the table lacks the predictors {', '.join(absent)}")
-
-    def encoded(name: str) -> str:
-        value = quote(name)
-        if kinds[name] not in ("double", "float"):
-            return f"coalesce(double({value}), {_MISSING})"
-        clamped = f"least(greatest({value}, -{_EXTREME}), {_EXTREME})"
-        return f"if({number(value)} IS NULL, {_MISSING}, {clamped})"
-
-    values = F.expr(f"array({', '.join(map(encoded, predictors))})")
-    return frame.withColumn(PACKED, array_to_vector(values))
+    values = ", ".join(f"double({quote(name)})" for name in predictors)
+    finite_values = F.expr(f"transform(array({values}), {_MADE_FINITE})")
+    return frame.withColumn(PACKED, array_to_vector(finite_values))
 
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Keyed rows with their predictors packed."""
+    """Keyed rows with their predictors packed. ``stored_rows`` counts them before any filter."""
 
     rows: DataFrame
     key: str
     predictors: Sequence[str]
+    stored_rows: int
 
     @classmethod
     def prepare(
@@ -66,8 +62,12 @@ class TrainingTable:
         kept = dict.fromkeys([*keep, key, PACKED])
         packed = pack(frame, predictors).selectExpr(*map(quote, kept))
         stored = checkpoint(packed.repartition(key).sortWithinPartitions(key))
-        tasks = 1 + stored.count() * len(predictors) // _MIN_VALUES_PER_TASK
-        return cls(stored.coalesce(tasks), key, predictors)
+        return cls(stored, key, predictors, stored.count())
+
+    def examples(self) -> DataFrame:
+        """The rows in no more partitions than a fit on them can keep busy."""
+        tasks = 1 + self.stored_rows * len(self.predictors) // _MIN_VALUES_PER_TASK
+        return self.rows.coalesce(tasks)
 
     def where(self, condition: str) -> "TrainingTable":
         """The rows that meet the SQL ``condition``."""
@@ -87,7 +87,6 @@ class TrainingTable:
         """The same rows with only some of the predictors."""
         position = {name: index for index, name in enumerate(self.predictors)}
         picked = [position[name] for name in predictors]
-        rows = VectorSlicer(inputCol=_ALL, outputCol=PACKED, indices=picked).transform(
-            self.rows.withColumnRenamed(PACKED, _ALL)
-        )
-        return TrainingTable(rows.drop(_ALL), self.key, predictors)
+        slicer = VectorSlicer(inputCol=_UNSLICED, outputCol=PACKED, indices=picked)
+        rows = slicer.transform(self.rows.withColumnRenamed(PACKED, _UNSLICED))
+        return replace(self, rows=rows.drop(_UNSLICED), predictors=predictors)

@@ -100,11 +100,12 @@ def _sanitise(name: str) -> str:
 def _with_usable_names(levels: Sequence[Level], reserved: Collection[str]) -> list[Level]:
     """Make the names plain identifiers that differ even when case is ignored, as Spark does.
 
-    Missing levels choose first, then names that need no change; the rest are numbered on a clash.
+    On a clash the plain name goes to the missing level, else to a name that needed no change, and
+    among those to the commonest value. The others are numbered.
     """
 
-    def precedence(level: Level) -> tuple[bool, bool]:
-        return level.category is not None, _sanitise(level.name) != level.name
+    def precedence(level: Level) -> tuple[bool, bool, int]:
+        return level.category is not None, _sanitise(level.name) != level.name, -level.row_count
 
     taken = {name.lower() for name in reserved}
     names = {}

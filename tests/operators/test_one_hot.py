@@ -33,6 +33,11 @@ def test_awkward_values_each_get_a_usable_column_of_their_own(frame):
         assert [level.category for level in vocabulary.levels if row[level.name]] == [row.c]
 
 
+def test_the_commonest_spelling_keeps_the_plain_name(frame):
+    table = frame([("ACTIVE",), ("Active",), ("Active",), ("nan",)], "c string")
+    assert fit_vocabulary(table).names == ["c_ACTIVE_2", "c_Active", "c_nan_2", "c_nan"]
+
+
 def test_prefix_and_missing_level_are_optional(frame):
     table = frame([("a", 1), (None, 2)], "c string, n int")
     vocabulary = fit_vocabulary(table, ["c", "n"], missing_level=False, prefixes={"c": "p"})
