@@ -12,7 +12,7 @@ from riskloom.models.settings import Boosting
 from riskloom.models.training_table import PACKED, TrainingTable
 from riskloom.operators.columns import derive, nan_to_null
 
-_PREDICTION = "_prediction"
+_ROW = "_row"
 
 
 def impute(
@@ -30,7 +30,9 @@ def impute(
     leaked = sorted(set(columns) & set(predictors))
     if leaked:
         raise ValueError(f"columns to be imputed cannot be predictors: {', '.join(leaked)}")
-    table = TrainingTable.prepare(nan_to_null(frame, columns), key, predictors, frame.columns)
+    # The other columns ride along as one struct, which the many passes of a fit need not decode.
+    rows = derive(nan_to_null(frame, columns), {_ROW: "struct(*)"})
+    table = TrainingTable.prepare(rows, key, predictors, keep=[*columns, _ROW])
     known = {name: f"{finite(quote(name))} IS NOT NULL" for name in columns}
     checks = {name: f"any({known[name]}) AND any({quote(name)} IS NULL)" for name in columns}
     needs_model = table.rows.agg(*named(checks)).first()
@@ -39,9 +41,10 @@ def impute(
     def fit(name: str) -> Regressor:
         return fit_regressor(table.where(known[name]), name, boosting)
 
-    filled = table.rows
+    predicted = table.rows
+    values = {name: f"{_ROW}.{quote(name)}" for name in frame.columns}
     for name, model in zip(fillable, map_concurrently(frame.sparkSession, fit, fillable)):
-        predicted = model.predict_packed(filled, _PREDICTION)
-        filled = derive(predicted, {name: f"coalesce({quote(name)}, {_PREDICTION})"})
-        filled = filled.drop(_PREDICTION)
-    return filled.drop(PACKED)
+        prediction = f"_predicted_{name}"
+        predicted = model.predict_packed(predicted, prediction)
+        values[name] = f"coalesce({quote(name)}, {quote(prediction)})"
+    return predicted.select(*named(values))

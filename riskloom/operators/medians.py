@@ -7,42 +7,54 @@ weight. That leaves the median unchanged, and only cell counts cross the network
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import aggregate, only_where
 from riskloom.functions.scalar import log_cell, number
-from riskloom.functions.sql import named, quote
+from riskloom.functions.sql import named
 from riskloom.operators.joins import Lookup, matching, not_matching
 from riskloom.sources.scratch import materialise
 
-# The most values of one group, over all its columns, that a single task is asked to hold.
+# The most values of one group, over all its medians, that a single task is asked to hold.
 MAX_VALUES_PER_GROUP = 500_000
+# Once thinning is needed at all, it is also the faster way for any group above this size.
+_ROWS_WORTH_THINNING = 10_000
 
 # Each pass cuts the remaining cells 4,096 times finer. A cell of the last grid has room for only
 # a few thousand different doubles, so no distribution needs more passes.
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
 
-_COLUMN, _VALUE, _WEIGHT, _CELL = "_column", "_value", "_weight", "_cell"
+_INDEX, _VALUE, _CELL = "_index", "_value", "_cell"
 
 
-def exact_medians(frame: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """Per group, the median of each ``name: SQL`` value; the mean of the middle two if even.
+class Median(NamedTuple):
+    """The median of the SQL ``value``, over the rows that meet ``where`` if that is given."""
+
+    value: str
+    where: str | None = None
+
+
+def exact_medians(frame: DataFrame, keys: Sequence[str], wanted: Mapping[str, Median]) -> DataFrame:
+    """Per group, each named median: the middle value, or the mean of the middle two.
 
     Null and NaN values are skipped, and rows with a null key form no group.
     """
-    rows = frame.select(*keys, *named({name: number(sql) for name, sql in values.items()}))
-    rows = rows.dropna(subset=list(keys))
-    limit = max(MAX_VALUES_PER_GROUP // len(values), 1)
-    medians = named({name: aggregate("median", quote(name)) for name in values})
-
-    over_limit = _groups_over(rows, keys, limit)
-    if over_limit.isEmpty():
-        return rows.groupBy(*keys).agg(*medians)
-    crowded = Lookup.compute(over_limit, keys)
-    of_small_groups = not_matching(rows, crowded).groupBy(*keys).agg(*medians)
-    of_crowded_groups = _crowded_medians(matching(rows, crowded), keys, list(values), limit)
+    rows = frame.dropna(subset=list(keys))
+    limit = max(MAX_VALUES_PER_GROUP // len(wanted), 1)
+    built_in = named(
+        {name: aggregate("median", number(value), where) for name, (value, where) in wanted.items()}
+    )
+    if _groups_over(rows, keys, limit).isEmpty():
+        return rows.groupBy(*keys).agg(*built_in)
+
+    crowded = Lookup.compute(_groups_over(rows, keys, min(limit, _ROWS_WORTH_THINNING)), keys)
+    of_small_groups = not_matching(rows, crowded).groupBy(*keys).agg(*built_in)
+    of_crowded_groups = _crowded_medians(matching(rows, crowded), keys, wanted, limit)
     return of_small_groups.unionByName(crowded.table.join(of_crowded_groups, list(keys), "left"))
 
 
@@ -52,42 +64,54 @@ def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 
 
 def _crowded_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Median], limit: int
 ) -> DataFrame:
-    group = [*keys, _COLUMN]
+    """Give each value a row with one weight per segment, so that segments share their passes."""
+    values = list(dict.fromkeys(median.value for median in wanted.values()))
+    segments = dict.fromkeys(median.where for median in wanted.values())
+    weights = {where: f"_weight_{index}" for index, where in enumerate(segments)}
     weighted = rows.select(
         *keys,
-        F.posexplode(F.array(*map(quote, columns))).alias(_COLUMN, _VALUE),
-        F.lit(1).cast("long").alias(_WEIGHT),
+        F.posexplode(F.expr(f"array({', '.join(map(number, values))})")).alias(_INDEX, _VALUE),
+        *named({weight: f"if({where or 'true'}, 1L, 0L)" for where, weight in weights.items()}),
     ).where(F.col(_VALUE).isNotNull())
+
+    group = [*keys, _INDEX]
     for resolution in _RESOLUTIONS:
-        weighted = materialise(_thin_out(weighted, group, resolution))
+        weighted = materialise(_thin_out(weighted, group, list(weights.values()), resolution))
         if _groups_over(weighted, group, limit).isEmpty():
             break
-    medians = {
-        name: number(f"percentile({only_where(_VALUE, f'{_COLUMN} = {index}')}, 0.5, {_WEIGHT})")
-        for index, name in enumerate(columns)
-    }
+
+    medians = {}
+    for name, (value, where) in wanted.items():
+        own_values = only_where(_VALUE, f"{_INDEX} = {values.index(value)}")
+        medians[name] = number(f"percentile({own_values}, 0.5, {weights[where]})")
     return weighted.groupBy(*keys).agg(*named(medians))
 
 
-def _thin_out(weighted: DataFrame, group: Sequence[str], resolution: int) -> DataFrame:
-    """Fewer weighted values with the same median per group."""
+def _thin_out(
+    weighted: DataFrame, group: Sequence[str], weights: Sequence[str], resolution: int
+) -> DataFrame:
+    """Fewer weighted values with the same medians."""
     placed = weighted.withColumn(_CELL, F.expr(log_cell(_VALUE, resolution)))
-    cells = materialise(_histogram(placed, group))
+    cells = materialise(_histogram(placed, group, weights))
     undecided = Lookup.compute(cells.where("undecided").select(*group, _CELL), [*group, _CELL])
-    kept = matching(placed, undecided).drop(_CELL)
-    merged = cells.where("NOT undecided").select(*group, F.col("low").alias(_VALUE), _WEIGHT)
-    return kept.unionByName(merged)
+    merged = cells.where("NOT undecided").select(*group, F.col("low").alias(_VALUE), *weights)
+    return matching(placed, undecided).drop(_CELL).unionByName(merged)
 
 
-def _histogram(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+def _histogram(placed: DataFrame, group: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Cell weights. A cell is undecided if it holds a middle rank and more than one value."""
     cells = placed.groupBy(*group, _CELL).agg(
-        F.min(_VALUE).alias("low"), F.max(_VALUE).alias("high"), F.sum(_WEIGHT).alias(_WEIGHT)
+        F.min(_VALUE).alias("low"),
+        F.max(_VALUE).alias("high"),
+        *(F.sum(weight).alias(weight) for weight in weights),
     )
     whole_group = Window.partitionBy(*group)
-    total = F.sum(_WEIGHT).over(whole_group)
-    through = F.sum(_WEIGHT).over(whole_group.orderBy(_CELL))
-    holds_middle = total.between(2 * (through - F.col(_WEIGHT)), 2 * through)
-    return cells.withColumn("undecided", holds_middle & (F.col("low") < F.col("high")))
+
+    def holds_middle(weight: str) -> Column:
+        through = F.sum(weight).over(whole_group.orderBy(_CELL))
+        return F.sum(weight).over(whole_group).between(2 * (through - F.col(weight)), 2 * through)
+
+    mixed = F.col("low") < F.col("high")
+    return cells.withColumn("undecided", mixed & reduce(or_, map(holds_middle, weights)))

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.aggregates import STATISTICS, aggregate, only_where
+from riskloom.functions.aggregates import STATISTICS, aggregate
 from riskloom.functions.sql import named, quote, struct, text
 from riskloom.operators.columns import derive, join_name, nan_to_null, numeric_columns, text_columns
-from riskloom.operators.medians import exact_medians
+from riskloom.operators.medians import Median, exact_medians
 from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, fan_out, melt_categories
 
@@ -92,7 +92,7 @@ def summarise(frame: DataFrame, keys: Sequence[str], *blocks: Measures) -> DataF
         for name, column, statistic in block.outputs():
             value = "1" if column is None else quote(column)
             if statistic == "median":
-                medians[name] = only_where(value, segment)
+                medians[name] = Median(value, segment)
             elif statistic == "nunique":
                 distinct[name] = aggregate(statistic, value, segment)
             else:

@@ -143,7 +143,9 @@ def _encoded(applications: DataFrame, recipe: ApplicationRecipe) -> DataFrame:
     flags = [*numeric, *CODED_COLUMNS] if recipe.sum_coded_flags else numeric
     contacts = names_matching(flags, "flag_", lacks=["flag_doc", "_flag_"])
 
-    features = with_row_statistics(applications, documents, recipe.documents)
+    # Imputing needs the rows partitioned by applicant; they are cheapest to move while narrow.
+    features = applications.repartition(APPLICANT) if recipe.impute else applications
+    features = with_row_statistics(features, documents, recipe.documents)
     features = apply_codes(features.drop(*(set(documents) - {KEPT_DOCUMENT})), codes)
     features = with_row_statistics(features, contacts, {"new_live_ind_sum": "sum"})
     if medians is not None:

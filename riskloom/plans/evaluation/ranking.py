@@ -1,14 +1,12 @@
 """How well single columns rank defaults, before any model is fitted."""
 
 from collections.abc import Iterable, Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import indicator
 from riskloom.functions.sql import named, quote
-from riskloom.operators.auc import ALL_FOLDS, estimate_roc_auc, roc_auc, roc_auc_per_fold
-from riskloom.operators.joins import side_by_side
+from riskloom.operators.auc import ALL_FOLDS, AUC, estimate_roc_auc, roc_auc, roc_auc_per_fold
 from riskloom.operators.splits import FOLD
 from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.evaluation.splits import FOLD_BY_ID, FOLDS
@@ -36,51 +34,58 @@ SCREENED_HISTORIES = {
     "cc_amt_balance_max": ("credit_card_balance", "amt_balance", "max"),
 }
 
+_INDEX, _SCORE = "score_index", "score"
+
 
 def roc_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each outside score in five folds, and as fold 0 over all rows."""
-    aucs = roc_auc_per_fold(_outside_risks(spark, data_dir), LABEL, "risk", FOLD, by=["score_name"])
-    groups = product(OUTSIDE_SCORES, [ALL_FOLDS, *range(1, FOLDS + 1)])
+    aucs = roc_auc_per_fold(_outside_risks(spark, data_dir), LABEL, _SCORE, FOLD, by=[_INDEX])
+    folds = [ALL_FOLDS, *range(1, FOLDS + 1)]
+    groups = [(*score, fold) for score in enumerate(OUTSIDE_SCORES) for fold in folds]
     return _for_every_group(aucs, groups, f"score_name string, {FOLD} int")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of each outside score to within 0.002, without shuffling the scores."""
-    aucs = estimate_roc_auc(_outside_risks(spark, data_dir), LABEL, "risk", by=["score_name"])
-    return _for_every_group(aucs, zip(OUTSIDE_SCORES), "score_name string")
+    aucs = estimate_roc_auc(_outside_risks(spark, data_dir), LABEL, _SCORE, by=[_INDEX])
+    return _for_every_group(aucs, enumerate(OUTSIDE_SCORES), "score_name string")
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of every numeric application column and of five history summaries, each alone."""
     tables = lender_tables(spark, data_dir)
-    summaries = [
-        summarise(
-            tables[table].select(APPLICANT, *named({name: value})),
-            [APPLICANT],
-            Measures({name: [statistic]}),
-        ).toDF(APPLICANT, name)
-        for name, (table, value, statistic) in SCREENED_HISTORIES.items()
-    ]
     train = with_unknowns_as_null(tables["application_train"])
     # Only the labels are joined to the histories; the wide table is read where it lies.
-    sources = [train, side_by_side([train.select(APPLICANT, LABEL), *summaries], [APPLICANT])]
-    own, histories = (
-        source.unpivot(LABEL, [*map(quote, predictors_of(source))], "feature", "value")
-        for source in sources
+    histories = train.select(APPLICANT, LABEL)
+    for name, (table, value, statistic) in SCREENED_HISTORIES.items():
+        values = tables[table].select(APPLICANT, *named({name: value}))
+        summary = summarise(values, [APPLICANT], Measures({name: [statistic]}))
+        histories = histories.join(summary.toDF(APPLICANT, name), APPLICANT, "left")
+
+    own = predictors_of(train)
+    scores = _one_row_per_score(train, map(quote, own)).unionByName(
+        _one_row_per_score(histories, SCREENED_HISTORIES, first_index=len(own))
     )
-    aucs = roc_auc(own.unionByName(histories), LABEL, "value", by=["feature"])
-    features = [*predictors_of(train), *SCREENED_HISTORIES]
-    return _for_every_group(aucs, zip(features), "feature string")
+    aucs = roc_auc(scores, LABEL, _SCORE, by=[_INDEX])
+    return _for_every_group(aucs, enumerate([*own, *SCREENED_HISTORIES]), "feature string")
 
 
 def _outside_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per labelled application and outside score, negated because high scores are safe."""
+    """The outside scores, negated because high ones are safe."""
     train = lender_tables(spark, data_dir)["application_train"]
-    risks = named({FOLD: FOLD_BY_ID, **{score: f"-{score}" for score in OUTSIDE_SCORES}})
-    return train.select(LABEL, *risks).unpivot([LABEL, FOLD], OUTSIDE_SCORES, "score_name", "risk")
+    return _one_row_per_score(train, (f"-{score}" for score in OUTSIDE_SCORES))
+
+
+def _one_row_per_score(train: DataFrame, scores: Iterable[str], first_index: int = 0) -> DataFrame:
+    """Scores go by number here, which is much cheaper to group and sort by than a name."""
+    listed = ", ".join(f"double({score})" for score in scores)
+    exploded = train.selectExpr(LABEL, f"{FOLD_BY_ID} AS {FOLD}", f"posexplode(array({listed}))")
+    return exploded.select(LABEL, FOLD, *named({_INDEX: f"pos + {first_index}", _SCORE: "col"}))
 
 
 def _for_every_group(aucs: DataFrame, groups: Iterable[Sequence], schema: str) -> DataFrame:
-    """Give groups without any scored row a result too: no positives, negatives or AUC."""
-    expected = local_frame(aucs.sparkSession, groups, schema)
-    return expected.join(aucs, expected.columns, "left").fillna(0, ["positives", "negatives"])
+    """Name the scores. A group without scored rows gets no positives, negatives or AUC."""
+    expected = local_frame(aucs.sparkSession, groups, f"{_INDEX} int, {schema}")
+    keys = [name for name in expected.columns if name in aucs.columns]
+    complete = expected.join(aucs, keys, "left").fillna(0, ["positives", "negatives"])
+    return complete.select(*expected.columns[1:], "positives", "negatives", AUC)

@@ -1,7 +1,9 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,7 +27,10 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Joined in the JVM, since fetching thousands of entries one call at a time is slow.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java_class("org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
     def size(self) -> int:
         """The bytes stored here and below."""
@@ -50,14 +55,26 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application exits. Fails if it exists."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make a new folder that is removed when the application exits. Fails if it exists.
+
+        The returned function removes it sooner. There is no other way to delete anything here.
+        """
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        def remove() -> None:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+        return remove
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

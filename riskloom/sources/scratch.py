@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,27 @@ from riskloom.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that lasts until the application exits."""
+    """A new, empty folder that lasts until the application exits or its ``scratch_scope`` ends."""
     folder = _shared_folder(spark) / f"riskloom-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
+    remove = folder.create_temporary_folder()
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def work_folder(spark: SparkSession, path: str | None) -> Location:
     """Where a job keeps its outputs: ``path``, or a scratch folder if the caller names none."""
     return scratch_folder(spark, "work") if path is None else Location(spark, path)

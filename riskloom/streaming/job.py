@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.sources.files import Location
+from riskloom.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -32,4 +33,9 @@ class StreamingJob:
 
 def on_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``apply`` with each batch and a change id, which is the same if the batch is redone."""
-    return stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"batch-{number}")
+
+    return stream.writeStream.foreachBatch(process)

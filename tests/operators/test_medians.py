@@ -6,6 +6,7 @@ from math import inf, nan
 import pytest
 
 from riskloom.operators import joins, medians
+from riskloom.operators.medians import Median, exact_medians
 from tests.support.plans import many_partitions
 
 
@@ -40,12 +41,13 @@ def test_medians_equal_brute_force(spark, frame, monkeypatch, limit, broadcast_b
     monkeypatch.setattr(medians, "MAX_VALUES_PER_GROUP", limit)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     groups = awkward_groups()
-    rows = [(key, value) for key, values in groups.items() for value in values]
-    table = frame(rows + [(None, 1.0)] * 200, "k string, v double")
+    rows = [(key, *item) for key, values in groups.items() for item in enumerate(values)]
+    table = frame(rows + [(None, 0, 1.0)] * 200, "k string, n int, v double")
+    wanted = {"plain": Median("v"), "size": Median("abs(v)"), "early": Median("v", "n < 99")}
     with many_partitions(spark):
-        found = medians.exact_medians(table, ["k"], {"plain": "v", "size": "abs(v)"}).collect()
+        found = exact_medians(table, ["k"], wanted).collect()
     expected = [
-        (key, brute_force(values), brute_force([value and abs(value) for value in values]))
+        (key, *map(brute_force, [values, [value and abs(value) for value in values], values[:99]]))
         for key, values in groups.items()
     ]
     assert sorted(map(tuple, found)) == sorted(expected)

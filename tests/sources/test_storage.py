@@ -4,7 +4,12 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.sources.change_tables import AppendTable, KeyedTable
-from riskloom.sources.scratch import SHARED_FOLDER_SETTING, materialise, scratch_folder
+from riskloom.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialise,
+    scratch_folder,
+    scratch_scope,
+)
 from riskloom.sources.versions import Versions
 from tests.support.comparison import assert_rows
 from tests.support.plans import shuffles
@@ -17,6 +22,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shuffles(stored) == 0
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
+def test_an_existing_folder_is_never_made_temporary(folder):
+    with pytest.raises(FileExistsError):
+        folder.create_temporary_folder()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
