@@ -27,9 +27,10 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
+        entries = system.listStatus(path)
         # Joined in the JVM, since fetching thousands of entries one call at a time is slow.
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        listing = self._java_class("org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
     def size(self) -> int:

@@ -34,10 +34,8 @@ def test_codes_follow_the_order_column_and_not_the_rows(frame):
     rng = random.Random(5)
     choices = [None, *AWKWARD_TEXTS, *map(str, range(60))]
     rows = [(place, rng.choice(choices), rng.choice("xy")) for place in range(300)]
-    codes = [
-        {value: code for code, value in enumerate(dict.fromkeys(v for v in values if v is not None))}
-        for values in list(zip(*rows))[1:]
-    ]
+    in_order = [dict.fromkeys(row[n] for row in rows if row[n] is not None) for n in (1, 2)]
+    codes = [{value: code for code, value in enumerate(values)} for values in in_order]
     rng.shuffle(rows)
     schema = "id int, a string, b string"
     fitted = fit_codes(frame(rows, schema), ["a", "b"], order="id")

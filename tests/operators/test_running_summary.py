@@ -40,7 +40,7 @@ def test_deliveries_add_up_to_a_full_rebuild_and_count_once(frame, folder, deliv
     assert_rows(touched.select("first_delivery", "last_delivery"), [("d1", "d1"), ("d0", "d3")])
 
 
-def test_a_stop_before_the_totals_are_complete_loses_nothing(frame, folder, deliveries, monkeypatch):
+def test_a_stop_while_writing_the_totals_loses_nothing(frame, folder, deliveries, monkeypatch):
     summary = RunningSummary(folder, "k", MEASURES)
     summary.absorb(frame(deliveries[0], SCHEMA), "first")
     write = Version.write_parquet

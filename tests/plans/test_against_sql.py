@@ -17,8 +17,8 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 def job_beside(statement):
     package = f"{plans.__name__}.{statement.parent.name}"
     names = (path.stem for path in statement.parent.glob("[a-z]*.py"))
-    modules = (importlib.import_module(f"{package}.{name}") for name in names)
-    return next(vars(module)[statement.stem] for module in modules if statement.stem in vars(module))
+    modules = (vars(importlib.import_module(f"{package}.{name}")) for name in names)
+    return next(module[statement.stem] for module in modules if statement.stem in module)
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])

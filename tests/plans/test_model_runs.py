@@ -17,8 +17,8 @@ GOOD_AUC = 0.75
 
 @pytest.fixture(scope="module")
 def applications(small_dir):
-    folder = Path(small_dir)
-    return {half: pd.read_parquet(folder / f"application_{half}.parquet") for half in ("train", "test")}
+    paths = {half: Path(small_dir) / f"application_{half}.parquet" for half in ("train", "test")}
+    return {half: pd.read_parquet(path) for half, path in paths.items()}
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,7 @@ _TABLES = {
     "lineitem": ({"l_orderkey"}, True),
 }
 # Made up for the tests: texts that clash as column names or could be taken for SQL.
-AWKWARD_TEXTS = ["", "nan", "NaN", "int", "a.b", "a b", "it's", "`x`", "${env:HOME}", "\\", "x\r\ny"]
+AWKWARD_TEXTS = ["", "nan", "NaN", "int", "a.b", "a b", "it's", "`x`", "${env:PWD}", "\\", "x\r\ny"]
 
 
 def read_rows(folder: str | Path, name: str) -> list[dict]:
