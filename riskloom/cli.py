@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "resume-and-validate": pooled_runs.resume_and_cross_validate,
     "holdout-score": pooled_runs.holdout_score,
     "fit-and-score": studies.fit_and_score,
+    "learning-curve": studies.early_stopping_curve,
     "fold-ensemble": studies.fold_ensemble,
     "stream": folders.run_stream,
 }
@@ -36,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # The option for each keyword argument that a job may have. Defaults come from the job.
 _OPTIONS = {
     "force": {"action": "store_true", "help": "rebuild what is already stored"},
+    "buckets": {"type": int, "help": "store groups in this many buckets, to join them in place"},
     "trial": {"action": "store_true", "help": "use only the first few thousand rows"},
     "folds": {"type": int, "help": "the number of folds (default: %(default)s)"},
     "stratified": {"action": "store_true", "help": "give every fold the same default rate"},

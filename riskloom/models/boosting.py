@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import PACKED, TrainingTable, pack
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
 from riskloom.sources.versions import Versions
 
 SCORE = "score"

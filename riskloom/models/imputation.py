@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import map_concurrently
 from riskloom.functions.scalar import finite
 from riskloom.functions.sql import named, quote
 from riskloom.models.boosting import Regressor, fit_regressor
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import TrainingTable
 from riskloom.operators.columns import derive, nan_to_null
+from riskloom.runtime.concurrency import map_concurrently
 
 _ROW = "_row"
 

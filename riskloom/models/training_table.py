@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import equals
 from riskloom.functions.sql import quote
 from riskloom.operators.splits import ROLE, with_holdout
-from riskloom.sources.scratch import checkpoint
+from riskloom.runtime.scratch import checkpoint
 
 PACKED = "_predictors"
 
@@ -50,18 +50,25 @@ class TrainingTable:
 
     @classmethod
     def prepare(
-        cls, frame: DataFrame, key: str, predictors: Sequence[str], keep: Sequence[str]
+        cls,
+        frame: DataFrame,
+        key: str,
+        predictors: Sequence[str],
+        keep: Sequence[str],
+        joined_on: Sequence[str] = (),
     ) -> "TrainingTable":
         """Store ``key``, the ``keep`` columns and the packed predictors in the shared folder.
 
         Boosting samples rows and pairs them with their residuals by position. Storing them in key
-        order makes a fit repeatable, and a lost partition is read again in the same order.
+        order makes a fit repeatable, and a lost partition is read again in the same order. If
+        ``frame`` comes from a join, giving its keys as ``joined_on`` saves a second shuffle.
         """
         if not predictors:
             raise ValueError("a model needs at least one predictor")
         kept = dict.fromkeys([*keep, key, PACKED])
         packed = pack(frame, predictors).selectExpr(*map(quote, kept))
-        stored = checkpoint(packed.repartition(key).sortWithinPartitions(key))
+        layout = joined_on or [key]
+        stored = checkpoint(packed.repartition(*layout).sortWithinPartitions(*layout))
         return cls(stored, key, predictors, stored.count())
 
     def examples(self) -> DataFrame:

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import map_concurrently
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.one_hot import Vocabulary, fit_vocabulary
-from riskloom.sources.local import local_frame
+from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.local import local_frame
 
 _REPORT_SCHEMA = (
     "column_name string, kind string, category string,"

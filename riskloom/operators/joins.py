@@ -4,6 +4,7 @@ A small lookup is broadcast and the rows stay where they are. A large one is shu
 heavy keys of the rows, null included, salted.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
-from riskloom.sources.scratch import materialise_with_size
+from riskloom.runtime.scratch import materialise_with_size
 
-# A lookup is broadcast only if its measured Parquet size is at most this.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# A lookup is broadcast only if its measured Parquet size is within this setting of the session.
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # A key with more rows than this is spread over several tasks of a shuffled join.
-HEAVY_KEY_ROWS = 100_000
+HEAVY_KEY_ROWS = 50_000
 # Keys beyond the heaviest thousand each hold under 0.1% of the rows and are joined unsalted.
 MAX_SALTED_KEYS = 1000
 
@@ -42,7 +43,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.size_bytes <= MAX_BROADCAST_BYTES
+        return self.size_bytes <= _in_bytes(self.table.sparkSession.conf.get(BROADCAST_SETTING))
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -91,6 +92,12 @@ def side_by_side(
     )
 
 
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as "10MB" or "-1"."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _join(rows: DataFrame, lookup: Lookup, how: str, weigh_keys_in: DataFrame) -> DataFrame:
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.table), list(lookup.keys), how)

@@ -18,7 +18,7 @@ from riskloom.functions.aggregates import aggregate, only_where
 from riskloom.functions.scalar import log_cell, number
 from riskloom.functions.sql import named
 from riskloom.operators.joins import Lookup, matching, not_matching
-from riskloom.sources.scratch import materialise
+from riskloom.runtime.scratch import materialise
 
 # The most values of one group, over all its medians, that a single task is asked to hold.
 MAX_VALUES_PER_GROUP = 500_000

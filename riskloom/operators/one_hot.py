@@ -11,7 +11,7 @@ from riskloom.functions.scalar import indicator
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import text_columns
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, melt_categories
-from riskloom.sources.local import collect_at_most
+from riskloom.runtime.local import collect_at_most
 
 # Every level becomes a column. Categories with more levels call for codes or target encoding.
 MAX_LEVELS = 20_000

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialise, materialise_with_size
+from riskloom.runtime.scratch import materialise, materialise_with_size
 
 SLICE = "_slice"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import equals
 from riskloom.functions.sql import quote, text
 from riskloom.operators.columns import derive
-from riskloom.sources.local import collect_at_most
+from riskloom.runtime.local import collect_at_most
 
 FOLD = "fold"
 ROLE, FIT, HOLDOUT = "role", "fit", "holdout"
@@ -33,8 +33,9 @@ FOLD_SEED = 47
 SAMPLE_SEED = 101
 
 _DRAW_BITS = 60
-_BITS_PER_PASS = 12
-_MAX_HISTOGRAM_CELLS = 256 << _BITS_PER_PASS
+_BITS_PER_PASS = 10
+_MAX_STRATA = 256
+_MAX_HISTOGRAM_CELLS = _MAX_STRATA << _BITS_PER_PASS
 
 _Histograms = Mapping[Hashable, Sequence[tuple[int, int]]]
 _CutRanks = Callable[[Sequence[int]], Sequence[Sequence[int]]]
@@ -139,7 +140,7 @@ def _deal(
 
 
 def _find_cuts(draws: DataFrame, cut_ranks: _CutRanks) -> list[_Cut]:
-    """Fix twelve more bits of every threshold per pass; a billion rows take three or four."""
+    """Fix ten more bits of every threshold per pass; a billion rows take three or four."""
     shift = _DRAW_BITS - _BITS_PER_PASS
     histograms = _histograms(draws, shift)
     strata = sorted(histograms, key=repr)

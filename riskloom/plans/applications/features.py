@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import run_concurrently
 from riskloom.models.imputation import impute
 from riskloom.models.settings import QUICK, Training
 from riskloom.operators.category_table import CategoryTable
@@ -32,6 +31,7 @@ from riskloom.plans.lender import (
     predictors_of,
     with_unknowns_as_null,
 )
+from riskloom.runtime.concurrency import run_concurrently
 from riskloom.sources.feature_store import SPLIT, TEST
 from riskloom.sources.tables import Tables
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.rows import union_by_name
 from riskloom.plans.lender import APPLICANT, CREDIT, lender_tables
 from riskloom.plans.schemas import SCHEMAS
+from riskloom.runtime.scratch import work_folder
 from riskloom.sources.csv_lines import (
     FILE_ID,
     LINE_ID,
@@ -17,7 +18,6 @@ from riskloom.sources.csv_lines import (
     ingest,
     read_lines,
 )
-from riskloom.sources.scratch import work_folder
 from riskloom.sources.tables import column_types
 
 BUREAU_RECORD = RecordLayout(SCHEMAS["bureau"], required=(CREDIT, APPLICANT))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.histories.previous import clean_previous
 from riskloom.plans.lender import lender_tables
+from riskloom.runtime.scratch import work_folder
 from riskloom.sources.csv_outputs import resume
-from riskloom.sources.scratch import work_folder
 
 
 def csv_checkpoint(

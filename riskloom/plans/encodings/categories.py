@@ -6,7 +6,7 @@ from riskloom.operators.alignment import encode_and_align
 from riskloom.operators.factorize import apply_codes, fit_codes
 from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.plans.lender import APPLICANT, LABEL, ROW_KEY, all_applications, lender_tables
-from riskloom.sources.local import local_frame
+from riskloom.runtime.local import local_frame
 
 # The categories that describe an applicant's work. They have the most levels.
 WORK_CATEGORIES = ("name_income_type", "occupation_type", "organization_type")

@@ -19,7 +19,7 @@ from riskloom.plans.lender import (
     predictors_of,
     with_unknowns_as_null,
 )
-from riskloom.sources.local import local_frame
+from riskloom.runtime.local import local_frame
 
 # One telling summary of each history: its table, the value of a row and the statistic.
 SCREENED_HISTORIES = {
@@ -53,7 +53,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of every numeric application column and of five history summaries, each alone."""
-    tables = lender_tables(spark, data_dir)
+    names = ["application_train", *(table for table, _, _ in SCREENED_HISTORIES.values())]
+    tables = lender_tables(spark, data_dir).several(names)
     train = with_unknowns_as_null(tables["application_train"])
     # Only the labels are joined to the histories; the wide table is read where it lies.
     histories = train.select(APPLICANT, LABEL)

@@ -7,8 +7,8 @@ from riskloom.functions.sql import quote, text
 from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.operators.rows import fan_out
 from riskloom.plans.lender import CREDIT, lender_tables
+from riskloom.runtime.scratch import work_folder
 from riskloom.sources.feature_store import FeatureGroup, FeatureStore
-from riskloom.sources.scratch import work_folder
 from riskloom.sources.tables import Tables
 
 _PREFIX, _STATUS_PREFIX = "avg_buro", "buro_bal_status"

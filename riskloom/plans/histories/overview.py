@@ -23,7 +23,7 @@ HISTORY_CATEGORIES = {
 
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each borrower's credits, applications and loan months in every category."""
-    tables = lender_tables(spark, data_dir)
+    tables = lender_tables(spark, data_dir).several(list(HISTORY_CATEGORIES))
     shares = {
         name: category_shares(tables[name], APPLICANT, columns)
         for name, columns in HISTORY_CATEGORIES.items()
@@ -35,7 +35,7 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each history table links to its parents: a check to run before building features."""
     tables = lender_tables(spark, data_dir)
-    histories = {name: tables[name] for name in APPLICANT_HISTORIES}
+    histories = tables.several([*APPLICANT_HISTORIES, "bureau_balance"])
+    months = {"bureau_balance": histories.pop("bureau_balance")}
     by_applicant = link_coverage(all_applications(tables), histories, APPLICANT)
-    months = {"bureau_balance": tables["bureau_balance"]}
     return by_applicant.unionByName(link_coverage(tables["bureau"], months, CREDIT))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.rows import rows_of_top_keys
-from riskloom.operators.running_summary import FIRST_DELIVERY, LAST_DELIVERY, RunningSummary
 from riskloom.operators.summaries import Measures, summarise_with_shares
 from riskloom.plans.lender import APPLICANT, LOAN, ROW_KEY, lender_tables, per_application
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
+from riskloom.sources.running_summary import FIRST_DELIVERY, LAST_DELIVERY, RunningSummary
 from riskloom.sources.tables import Tables
 
 # Statistics of an applicant's loan months.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import equals
 from riskloom.operators.summaries import Measures, summarise, with_child_summary
+from riskloom.runtime.scratch import work_folder
 from riskloom.sources.feature_store import FeatureGroup, FeatureStore
-from riskloom.sources.scratch import work_folder
 from riskloom.sources.tables import Tables
 
 CUSTOMER = "c_custkey"

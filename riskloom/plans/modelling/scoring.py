@@ -1,8 +1,9 @@
 """Steps that the model runs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import run_concurrently
 from riskloom.models.boosting import SCORE
 from riskloom.models.training_table import TrainingTable
 from riskloom.models.validation import FOLD_AUC, CrossValidation
@@ -11,14 +12,15 @@ from riskloom.operators.rows import union_by_name
 from riskloom.operators.splits import FOLD
 from riskloom.plans.lender import APPLICANT, LABEL, ROW_KEY, predictors_of
 from riskloom.plans.modelling.exports import export_scores
-from riskloom.sources.files import Location
-from riskloom.sources.scratch import materialise
+from riskloom.runtime.concurrency import run_concurrently
+from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import materialise
 
 
-def prepare_matrix(matrix: DataFrame) -> TrainingTable:
+def prepare_matrix(matrix: DataFrame, joined_on: Sequence[str] = ()) -> TrainingTable:
     """Compute a matrix once, with every numeric column but ids and label as a predictor."""
     keep = [name for name in (*ROW_KEY, LABEL) if name in matrix.columns]
-    return TrainingTable.prepare(matrix, APPLICANT, predictors_of(matrix), keep)
+    return TrainingTable.prepare(matrix, APPLICANT, predictors_of(matrix), keep, joined_on)
 
 
 def labelled(table: TrainingTable) -> TrainingTable:

@@ -16,8 +16,8 @@ from riskloom.plans.evaluation.splits import FOLDS
 from riskloom.plans.lender import APPLICANT, LABEL, ROW_KEY, all_applications, lender_tables
 from riskloom.plans.modelling.exports import export_scores
 from riskloom.plans.modelling.scoring import prepare_matrix
-from riskloom.sources.local import local_frame
-from riskloom.sources.scratch import materialise, work_folder
+from riskloom.runtime.local import local_frame
+from riskloom.runtime.scratch import materialise, work_folder
 
 _CAR_TO_EMPLOYMENT = {"new_car_to_employ_ratio": STANDARD_RATIOS["new_car_to_employ_ratio"]}
 
@@ -34,12 +34,17 @@ def fit_and_score(
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, *, training: Training = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, training: Training = QUICK
 ) -> DataFrame:
-    """The AUC on the fitted and on the held-out rows after every round, up to the stop."""
+    """The AUC on the fitted and on the held-out rows after every round, up to the stop.
+
+    With a ``work_dir``, the model as of its best round is saved to ``best_round_model``.
+    """
     boosting = training.classifier
     fit = fit_on_holdout(_train_table(spark, data_dir), LABEL, boosting)
     stopped = fit.stopped
+    if work_dir is not None:
+        stopped.model.save(work_folder(spark, work_dir) / "best_round_model")
     train_curve = auc_by_round(stopped.all_rounds, fit.table.in_role(FIT), LABEL)
     rows = (
         (round_no, *aucs, round_no == stopped.best_round, boosting.rounds)

@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path made absolute, with its file system's scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolve()

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

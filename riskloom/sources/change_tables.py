@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import Lookup, matching
 from riskloom.operators.rows import stack_tagged
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
 from riskloom.sources.versions import Version, Versions
 
 _SNAPSHOT = "snapshot"

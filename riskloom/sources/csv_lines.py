@@ -23,7 +23,7 @@ from riskloom.functions.sql import quote
 from riskloom.operators.columns import derive
 from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.rows import fan_out
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
 from riskloom.sources.tables import column_types
 from riskloom.sources.versions import Versions
 

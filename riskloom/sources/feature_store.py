@@ -1,25 +1,33 @@
 """Named feature groups that are built once, stored as Parquet and assembled on demand."""
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from riskloom.concurrency import map_concurrently
 from riskloom.operators.columns import affix_columns
 from riskloom.operators.joins import side_by_side
-from riskloom.operators.rows import keep_value
-from riskloom.sources.files import Location
-from riskloom.sources.tables import Tables
-from riskloom.sources.versions import COMPLETE, Versions
+from riskloom.operators.rows import keep_value, stack_tagged, union_by_name
+from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.files import Location
+from riskloom.sources.bucketing import read_bucketed, write_bucketed
+from riskloom.sources.versions import COMPLETE, Version, Versions
+
+logger = logging.getLogger(__name__)
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
+HALVES = (TRAIN, TEST)
 BUILT, SKIPPED = "built", "skipped"
 
+# A bucketed version is labelled with this and its number of buckets.
+_BUCKETS = "buckets-"
+
 
 @dataclass(frozen=True)
 class FeatureGroup:
-    """How to compute a table with one row per ``key``.
+    """How to compute a table with one row per ``key`` from the input tables.
 
     Its features are stored as ``{prefix}_{name}_{suffix}``; the key and ``label`` keep their
     names. A group with ``halves`` also has a ``split`` column, and one row per split and key.
@@ -27,7 +35,7 @@ class FeatureGroup:
 
     name: str
     key: str
-    build: Callable[[Tables], DataFrame]
+    build: Callable[[Mapping[str, DataFrame]], DataFrame]
     prefix: str = ""
     suffix: str = ""
     halves: bool = False
@@ -42,12 +50,20 @@ class FeatureGroup:
 class FeatureStore:
     """Feature groups kept under ``root`` and computed from ``tables``.
 
-    A stored group stays as it is when its inputs change; only ``force`` replaces it.
+    A stored group stays as it is when its inputs change; only ``force`` replaces it. Groups that
+    were built with the same number of ``buckets`` are assembled without a shuffle.
     """
 
-    def __init__(self, root: Location, tables: Tables, groups: Iterable[FeatureGroup]) -> None:
-        self.root = root
-        self.tables = tables
+    def __init__(
+        self,
+        root: Location,
+        tables: Mapping[str, DataFrame],
+        groups: Iterable[FeatureGroup],
+        buckets: int | None = None,
+    ) -> None:
+        self._root = root
+        self._tables = tables
+        self._buckets = buckets
         self._groups: dict[str, FeatureGroup] = {}
         for group in groups:
             if self._groups.setdefault(group.name, group) is not group:
@@ -57,20 +73,12 @@ class FeatureStore:
         """Build the named groups, or all, side by side. Says which were "built" or "skipped"."""
         groups = [self._group(name) for name in dict.fromkeys(names or self._groups)]
         pending = [group for group in groups if force or not self.versions(group.name).latest()]
-        map_concurrently(self.root.spark, self._write, pending)
+        map_concurrently(self._root.spark, self._write, pending)
         return {group.name: BUILT if group in pending else SKIPPED for group in groups}
 
     def load(self, name: str, split: str | None = None) -> DataFrame:
         """A stored group, or one half of it. The test half comes without the label."""
-        version = self.versions(name).latest()
-        if version is None:
-            raise FileNotFoundError(f"feature group {name!r} is not stored in {self.root.path}")
-        features = version.read_parquet()
-        if split is None:
-            return features
-        label = self._group(name).label
-        half = keep_value(features, SPLIT, split)
-        return half.drop(label) if split == TEST and label else half
+        return self._read(name, split).drop(*self._hidden_labels([name], split))
 
     def matrix(
         self, names: Sequence[str], split: str | None = None, columns: Sequence[str] | None = None
@@ -79,27 +87,74 @@ class FeatureStore:
 
         ``split`` and ``columns`` narrow the result to one half and to some features.
         """
-        keys = self._group(names[0]).keys
-        if any(self._group(name).keys != keys for name in names):
+        first = self._group(names[0])
+        if any(self._group(name).keys != first.keys for name in names):
             raise ValueError(f"the groups {', '.join(names)} do not share one key")
         self.build(names)
-        return side_by_side([self.load(name, split) for name in names], keys, columns)
+        if split is not None:
+            return self._join_half(names, split, columns).drop(*self._hidden_labels(names, split))
+        if first.halves and _buckets_of(self._latest(first.name)):
+            return union_by_name(self._join_half(names, half, columns) for half in HALVES)
+        return side_by_side([self._read(name) for name in names], first.keys, columns)
 
     def versions(self, name: str) -> Versions:
         """The stored builds of a group. One with halves is complete only when both are."""
         if not self._group(name).halves:
-            return Versions(self.root / name)
-        markers = [f"data/{SPLIT}={split}/{COMPLETE}" for split in (TRAIN, TEST)]
-        return Versions(self.root / name, markers)
+            return Versions(self._root / name)
+        return Versions(self._root / name, [f"data/{SPLIT}={half}/{COMPLETE}" for half in HALVES])
 
     def _group(self, name: str) -> FeatureGroup:
         if name not in self._groups:
             raise ValueError(f"unknown feature group {name!r}; known: {', '.join(self._groups)}")
         return self._groups[name]
 
+    def _latest(self, name: str) -> Version:
+        version = self.versions(name).latest()
+        if version is None:
+            raise FileNotFoundError(f"feature group {name!r} is not stored in {self._root.path}")
+        return version
+
+    def _hidden_labels(self, names: Sequence[str], split: str | None) -> list[str]:
+        labels = (self._group(name).label for name in names)
+        return [label for label in labels if label and split == TEST]
+
+    def _join_half(
+        self, names: Sequence[str], split: str, columns: Sequence[str] | None
+    ) -> DataFrame:
+        """Within a half the key alone identifies a row, and that is what buckets are hashed by."""
+        first, *others = (self._read(name, split) for name in names)
+        tables = [first, *(other.drop(SPLIT) for other in others)]
+        return side_by_side(tables, [self._group(names[0]).key], columns)
+
+    def _read(self, name: str, split: str | None = None) -> DataFrame:
+        group, version = self._group(name), self._latest(name)
+        buckets = _buckets_of(version)
+        if buckets is None:
+            features = version.read_parquet()
+            return features if split is None else keep_value(features, SPLIT, split)
+        if not group.halves:
+            return read_bucketed(version.data, version.schema(), group.key, buckets)
+        schema = StructType([field for field in version.schema() if field.name != SPLIT])
+        halves = {
+            half: read_bucketed(version.data / f"{SPLIT}={half}", schema, group.key, buckets)
+            for half in ([split] if split else HALVES)
+        }
+        return stack_tagged(halves, SPLIT)
+
     def _write(self, group: FeatureGroup) -> None:
         features = affix_columns(
-            group.build(self.tables), group.prefix, group.suffix, [*group.keys, group.label]
+            group.build(self._tables), group.prefix, group.suffix, [*group.keys, group.label]
         )
-        with self.versions(group.name).publish() as version:
-            version.write_parquet(features, partition_by=[SPLIT] if group.halves else [])
+        partition_by = [SPLIT] if group.halves else []
+        label = f"{_BUCKETS}{self._buckets}" if self._buckets else ""
+        with self.versions(group.name).publish(label) as version:
+            if self._buckets:
+                version.write_schema(features.schema)
+                write_bucketed(features, version.data, group.key, self._buckets, partition_by)
+            else:
+                version.write_parquet(features, partition_by)
+        logger.info("stored feature group %s in %s", group.name, version.folder.path)
+
+
+def _buckets_of(version: Version) -> int | None:
+    return int(version.label.removeprefix(_BUCKETS)) if version.label else None

@@ -8,8 +8,8 @@ from riskloom.functions.sql import named, quote, text
 from riskloom.operators.columns import join_name, nan_to_null
 from riskloom.operators.joins import Lookup
 from riskloom.operators.summaries import Measures
+from riskloom.runtime.files import Location
 from riskloom.sources.change_tables import KeyedTable
-from riskloom.sources.files import Location
 
 FIRST_DELIVERY, LAST_DELIVERY = "first_delivery", "last_delivery"
 

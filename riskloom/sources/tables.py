@@ -1,6 +1,6 @@
 """Input tables by name, from Parquet or from headed CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,15 +9,16 @@ from riskloom.functions.parsing import missing_to_null, narrowest_type
 from riskloom.functions.sql import named, quote, text
 from riskloom.operators.columns import derive
 from riskloom.operators.rows import head
-from riskloom.sources.files import Location
+from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.files import Location
 
 # Quoted text may hold line breaks, so by default each CSV file is read by one task. Set this to
 # false for large files without such text, and they are split over many tasks.
 MULTILINE_SETTING = "spark.riskloom.csv.multiLine"
 
 
-class Tables:
-    """The tables in one folder, each a file or folder called ``{name}.parquet`` or ``{name}.csv``.
+class Tables(dict[str, DataFrame]):
+    """The tables in one folder, opened on first use from ``{name}.parquet`` or ``{name}.csv``.
 
     ``schemas`` gives the DDL that CSV inputs are read with. ``max_rows`` caps every table for a
     trial run.
@@ -31,19 +32,21 @@ class Tables:
         *,
         max_rows: int | None = None,
     ) -> None:
+        super().__init__()
         self.spark = spark
         self._folder = Location(spark, folder)
         self._schemas = schemas or {}
         self._max_rows = max_rows
-        self._opened: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            table = self._open(name)
-            if self._max_rows is not None:
-                table = head(table, table.columns, self._max_rows)
-            self._opened[name] = table
-        return self._opened[name]
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self._open(name)
+        if self._max_rows is not None:
+            table = head(table, table.columns, self._max_rows)
+        return self.setdefault(name, table)
+
+    def several(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """The named tables, opened together since listing and inspecting each takes a job."""
+        return dict(zip(names, map_concurrently(self.spark, self.__getitem__, names), strict=True))
 
     def _open(self, name: str) -> DataFrame:
         parquet = self._folder / f"{name}.parquet"

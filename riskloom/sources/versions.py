@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
 
 COMPLETE = "_COMPLETE"
 

@@ -17,8 +17,8 @@ from riskloom.plans.applications.peers import PEER_RATIOS
 from riskloom.plans.histories.installments import payment_measures, with_payment_behaviour
 from riskloom.plans.lender import AMOUNTS, APPLICANT, LABEL, PEER_CATEGORIES, without_unknown_gender
 from riskloom.plans.modelling.scoring import prepare_matrix
+from riskloom.runtime.files import Location
 from riskloom.sources.change_tables import AppendTable
-from riskloom.sources.files import Location
 from riskloom.sources.tables import Tables
 from riskloom.sources.versions import Versions
 from riskloom.streaming.job import StreamingJob, on_each_batch

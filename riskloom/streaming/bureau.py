@@ -8,10 +8,10 @@ from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.deliveries.bureau_csv import BUREAU_RECORD
 from riskloom.plans.histories.bureau import FULL_SPEC, IS_ACTIVE, MONTHS_PER_CREDIT
 from riskloom.plans.lender import APPLICANT, CREDIT
+from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.change_tables import KeyedTable
 from riskloom.sources.csv_lines import EXTRACTED_AT, LINE_ID, REASON, parse_records
-from riskloom.sources.files import Location
-from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import column_types
 from riskloom.streaming.job import StreamingJob, on_each_batch
 

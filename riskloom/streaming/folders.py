@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.settings import QUICK, Training
 from riskloom.plans.lender import lender_tables
 from riskloom.plans.schemas import SCHEMAS
+from riskloom.runtime.files import Location
 from riskloom.sources.csv_lines import LINES_SCHEMA
-from riskloom.sources.files import Location
 from riskloom.streaming.applications import append_peer_ratios, append_scores
 from riskloom.streaming.bureau import maintain_bureau_months, maintain_bureau_table
 from riskloom.streaming.installments import maintain_installment_features

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.running_summary import RunningSummary
 from riskloom.plans.histories.installments import payment_measures, with_payment_behaviour
 from riskloom.plans.lender import APPLICANT
-from riskloom.sources.files import Location
+from riskloom.runtime.files import Location
+from riskloom.sources.running_summary import RunningSummary
 from riskloom.streaming.job import StreamingJob, on_each_batch
 
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.sources.files import Location
-from riskloom.sources.scratch import scratch_scope
+from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import scratch_scope
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Location
-from riskloom.sources.local import local_frame
+from riskloom.runtime.files import Location
+from riskloom.runtime.local import local_frame
 from tests.support.odd_tables import write_odd_tables
 from tests.support.session import start_session
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from riskloom.functions import scalar
 from riskloom.functions.sql import literal, named, quote
 from tests.support.odd_tables import AWKWARD_TEXTS
+from tests.support.plans import configured
 
 
 @pytest.fixture(scope="module")
@@ -21,11 +22,8 @@ def evaluate(frame):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_ratio_takes_the_numerators_sign_over_zero(spark, evaluate, ansi):
     rows = [(1, 4), (1, 0), (-1, 0), (1, -0.0), (0, 0), (None, 2), (2, None), (nan, 1), (inf, inf)]
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
-    try:
+    with configured(spark, "spark.sql.ansi.enabled", ansi):
         found = evaluate(scalar.ratio("a", "b"), rows, "a double, b double")
-    finally:
-        spark.conf.unset("spark.sql.ansi.enabled")
     assert found == [0.25, inf, -inf, inf, None, None, None, None, None]
 
 

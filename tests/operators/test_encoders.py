@@ -14,7 +14,7 @@ from riskloom.operators.group_encoding import (
 from riskloom.operators.target_encoding import fit_out_of_fold_encoding, fit_target_encoding
 from tests.support.comparison import assert_rows
 from tests.support.odd_tables import AWKWARD_TEXTS
-from tests.support.plans import many_partitions
+from tests.support.plans import broadcasts, many_partitions
 
 
 @pytest.fixture(autouse=True, params=["inlined", "broadcast", "shuffled"])
@@ -23,10 +23,9 @@ def lookup_strategy(request, spark, monkeypatch):
     if request.param != "inlined":
         monkeypatch.setattr(category_table, "MAX_INLINED_ROWS", 0)
     if request.param == "shuffled":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 1)
         monkeypatch.setattr(ordering, "MAX_UNSLICED_BYTES", 0)
-    with many_partitions(spark):
+    with many_partitions(spark), broadcasts(spark, allowed=request.param != "shuffled"):
         yield
 
 

@@ -4,17 +4,14 @@ from pyspark.sql import functions as F
 from riskloom.operators import joins
 from riskloom.operators.joins import Lookup, attach, matching, not_matching, side_by_side
 from tests.support.comparison import assert_rows
-from tests.support.plans import many_partitions, physical_plan
+from tests.support.plans import broadcasts, many_partitions, physical_plan
 
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 100)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    with many_partitions(spark):
+    with many_partitions(spark), broadcasts(spark, allowed=False):
         yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture

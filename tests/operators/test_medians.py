@@ -5,9 +5,9 @@ from math import inf, nan
 
 import pytest
 
-from riskloom.operators import joins, medians
+from riskloom.operators import medians
 from riskloom.operators.medians import Median, exact_medians
-from tests.support.plans import many_partitions
+from tests.support.plans import broadcasts, many_partitions
 
 
 def awkward_groups():
@@ -33,18 +33,17 @@ def brute_force(values):
 
 
 @pytest.mark.parametrize(
-    ("limit", "broadcast_bytes"),
-    [(10**6, 10**6), (100, 10**6), (100, 0)],
+    ("limit", "broadcast"),
+    [(10**6, True), (100, True), (100, False)],
     ids=["in one task", "thinned out", "thinned out without broadcasts"],
 )
-def test_medians_equal_brute_force(spark, frame, monkeypatch, limit, broadcast_bytes):
+def test_medians_equal_brute_force(spark, frame, monkeypatch, limit, broadcast):
     monkeypatch.setattr(medians, "MAX_VALUES_PER_GROUP", limit)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     groups = awkward_groups()
     rows = [(key, *item) for key, values in groups.items() for item in enumerate(values)]
     table = frame(rows + [(None, 0, 1.0)] * 200, "k string, n int, v double")
     wanted = {"plain": Median("v"), "size": Median("abs(v)"), "early": Median("v", "n < 99")}
-    with many_partitions(spark):
+    with many_partitions(spark), broadcasts(spark, allowed=broadcast):
         found = exact_medians(table, ["k"], wanted).collect()
     expected = [
         (key, *map(brute_force, [values, [value and abs(value) for value in values], values[:99]]))

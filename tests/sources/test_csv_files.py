@@ -6,8 +6,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.csv_outputs import read_back, resume, write_csv
-from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import Tables, read_csv
 from riskloom.sources.versions import COMPLETE, Versions
 from tests.support.comparison import assert_rows

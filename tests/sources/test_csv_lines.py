@@ -8,6 +8,7 @@ from riskloom.sources.csv_lines import (
     read_lines,
 )
 from tests.support.comparison import assert_rows
+from tests.support.plans import configured
 
 LAYOUT = RecordLayout("id bigint, note string, days int, amount double", required=["id"])
 LINES = "line_id bigint, file_id bigint, line_text string"
@@ -64,11 +65,8 @@ def test_a_folder_of_files_is_split_into_records_and_quarantine(spark, folder, t
 def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, tmp_path):
     numbers = [str(number) for number in range(5000)]
     (tmp_path / "long.csv").write_text("\n".join(numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2048"):
         lines = read_lines(spark, str(tmp_path)).select("line_id", "line_text").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [text for _, text in sorted(dict(lines).items())] == numbers
 
 

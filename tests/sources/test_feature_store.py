@@ -6,6 +6,7 @@ import pytest
 from riskloom.sources.feature_store import FeatureGroup, FeatureStore
 from riskloom.sources.versions import COMPLETE
 from tests.support.comparison import assert_rows
+from tests.support.plans import broadcasts, shuffles
 
 OWN = FeatureGroup("own", "id", lambda tables: tables["own"], halves=True, label="y")
 EXTRA = FeatureGroup("extra", "id", lambda tables: tables["extra"], "p", "v1", halves=True)
@@ -20,9 +21,9 @@ def tables(frame):
     }
 
 
-@pytest.fixture
-def store(folder, tables):
-    return FeatureStore(folder, tables, [OWN, EXTRA, replace(OWN, name="twin")])
+@pytest.fixture(params=[None, 3], ids=["plain", "bucketed"])
+def store(request, folder, tables):
+    return FeatureStore(folder, tables, [OWN, EXTRA, replace(OWN, name="twin")], request.param)
 
 
 def test_the_matrix_builds_absent_groups_and_matches_by_split_and_key(store):
@@ -32,6 +33,18 @@ def test_the_matrix_builds_absent_groups_and_matches_by_split_and_key(store):
     assert store.build() == {"own": "skipped", "extra": "skipped", "twin": "built"}
 
 
+def test_bucketed_groups_are_assembled_without_a_shuffle(spark, folder, tables):
+    whole = FeatureGroup("whole", "id", lambda tables: spark.range(9).selectExpr("id", "1 AS x"))
+    groups = [OWN, EXTRA, whole, replace(whole, name="again", prefix="p")]
+    root = folder / "it's here"
+    FeatureStore(root, tables, groups, buckets=3).build()
+    with broadcasts(spark, allowed=False):
+        for names, rows in [(["own", "extra"], 3), (["whole", "again"], 9)]:
+            matrix = FeatureStore(root, {}, groups).matrix(names)
+            assert (shuffles(matrix), matrix.count()) == (0, rows)
+    assert not spark.catalog.listTables()
+
+
 def test_the_halves_differ_only_in_the_label(store):
     train, test = (store.matrix(["own", "extra"], split) for split in ("train", "test"))
     assert [name for name in train.columns if name != "y"] == test.columns

@@ -3,8 +3,8 @@ from math import inf, nan
 
 import pytest
 
-from riskloom.operators.running_summary import RunningSummary
 from riskloom.operators.summaries import Measures, summarise
+from riskloom.sources.running_summary import RunningSummary
 from riskloom.sources.versions import Version
 from tests.support.comparison import assert_rows
 

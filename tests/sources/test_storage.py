@@ -3,13 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.sources.change_tables import AppendTable, KeyedTable
-from riskloom.sources.scratch import (
+from riskloom.runtime.scratch import (
     SHARED_FOLDER_SETTING,
     materialise,
     scratch_folder,
     scratch_scope,
 )
+from riskloom.sources.change_tables import AppendTable, KeyedTable
 from riskloom.sources.versions import Versions
 from tests.support.comparison import assert_rows
 from tests.support.plans import shuffles

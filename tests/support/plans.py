@@ -21,11 +21,20 @@ def shuffles(frame: DataFrame) -> int:
 
 
 @contextlib.contextmanager
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles spread over all partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the block."""
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.unset(setting)
+
+
+def many_partitions(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Keep small shuffles spread over all partitions, as large ones would be."""
+    return configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def broadcasts(spark: SparkSession, allowed: bool) -> contextlib.AbstractContextManager:
+    """Allow broadcasts of the tests' tables, or treat them all as too large."""
+    return configured(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB" if allowed else "-1")
