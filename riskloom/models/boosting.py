@@ -1,15 +1,17 @@
 """Boosted-tree models that know their predictors by name and accept missing values."""
 
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import PACKED, TrainingTable, pack
@@ -19,7 +21,12 @@ from riskloom.sources.versions import Versions
 SCORE = "score"
 
 _OUTPUT, _LEAVES = "_output", "_leaves"
-_PREDICTORS_FILE = "predictors.json"
+_SCORING_FILE = "scoring.json"
+
+# PySpark shows the nodes of a model only as text, with each tree's leaves in index order.
+_TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
+_SPLIT_FEATURE = re.compile(r"If \(feature (\d+) ")
+_LEAF_VALUE = re.compile(r"Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -35,14 +42,15 @@ class Regressor:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted binary classifier."""
+    """A fitted binary classifier. Its log-odds are ``intercept`` plus twice the trees' margin."""
 
     trees: GBTClassificationModel
     predictors: Sequence[str]
+    intercept: float = 0.0
 
     def __post_init__(self) -> None:
-        self.trees.setFeaturesCol(PACKED).setProbabilityCol(_OUTPUT).setLeafCol(_LEAVES)
-        self.trees.setPredictionCol("").setRawPredictionCol("")
+        self.trees.setFeaturesCol(PACKED).setRawPredictionCol(_OUTPUT).setLeafCol(_LEAVES)
+        self.trees.setPredictionCol("").setProbabilityCol("")
 
     @property
     def rounds(self) -> int:
@@ -55,29 +63,31 @@ class Classifier:
 
     def score_packed(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of label 1 to rows whose predictors are packed."""
-        scored = self.trees.transform(rows)
-        return scored.withColumn(name, vector_to_array(_OUTPUT)[1]).drop(_OUTPUT, _LEAVES)
+        log_odds = 2 * vector_to_array(_OUTPUT)[1] + self.intercept
+        scored = self.trees.transform(rows).withColumn(name, 1 / (1 + F.exp(-log_odds)))
+        return scored.drop(_OUTPUT, _LEAVES)
 
     def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add, for packed rows, the array of the leaf that each tree sends the row to."""
-        placed = self.trees.transform(rows)
-        return placed.withColumn(name, vector_to_array(_LEAVES)).drop(_OUTPUT, _LEAVES)
+        placed = self.trees.transform(rows).withColumn(name, vector_to_array(_LEAVES))
+        return placed.drop(_OUTPUT, _LEAVES)
 
     def leaf_margins(self) -> list[list[float]]:
         """Per tree, what each of its leaves adds to a row's margin."""
-        listings = re.split(r"Tree \d+ \(weight \S+\):", self.trees.toDebugString)[1:]
+        listings = _TREE_HEADING.split(self.trees.toDebugString)[1:]
         return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)]
+            [weight * float(value) for value in _LEAF_VALUE.findall(listing)]
             for listing, weight in zip(listings, self.trees.treeWeights, strict=True)
         ]
 
     def split_counts(self) -> dict[str, int]:
         """How often the trees split on each predictor, zeros included."""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.trees.toDebugString)))
+        splits = Counter(map(int, _SPLIT_FEATURE.findall(self.trees.toDebugString)))
         return {name: splits[index] for index, name in enumerate(self.predictors)}
 
     def gains(self) -> dict[str, float]:
         """Each predictor's share of the impurity that the splits remove."""
+        # A shortened model's shares end at the last predictor that it uses.
         shares = self.trees.featureImportances.toArray().tolist()
         return dict.fromkeys(self.predictors, 0.0) | dict(zip(self.predictors, shares))
 
@@ -93,13 +103,25 @@ class Classifier:
             model.trees()[:rounds],
             model.treeWeights()[:rounds],
         )
-        return Classifier(GBTClassificationModel(shorter), self.predictors)
+        return replace(self, trees=GBTClassificationModel(shorter))
+
+    def centred_on(self, table: TrainingTable, label: str) -> "Classifier":
+        """The model with an intercept that brings its mean score close to the rate of label 1.
+
+        Spark starts boosting from even odds rather than from that rate, so without this a short
+        fit overstates the chance of a rare label. The ranking of rows does not change.
+        """
+        rate, mean_score = self.score_packed(table.rows).agg(F.avg(label), F.avg(SCORE)).first()
+        if not 0 < rate < 1:
+            return self
+        return replace(self, intercept=self.intercept + _logit(rate) - _logit(mean_score))
 
     def save(self, target: Location) -> None:
         """Store everything that scoring needs as a new version under ``target``."""
+        scoring = {"predictors": list(self.predictors), "intercept": self.intercept}
         with Versions(target).publish() as version:
             self.trees.save(version.data.path)
-            (version.folder / _PREDICTORS_FILE).create(json.dumps(list(self.predictors)))
+            (version.folder / _SCORING_FILE).create(json.dumps(scoring))
 
     @classmethod
     def load(cls, target: Location) -> "Classifier":
@@ -107,22 +129,31 @@ class Classifier:
         version = Versions(target).latest()
         if version is None:
             raise FileNotFoundError(f"no model is stored in {target.path}")
-        predictors = json.loads((version.folder / _PREDICTORS_FILE).read_text())
-        return cls(GBTClassificationModel.load(version.data.path), predictors)
+        scoring = json.loads((version.folder / _SCORING_FILE).read_text())
+        return cls(GBTClassificationModel.load(version.data.path), **scoring)
 
 
-def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
+def grow_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
     """Grow ``boosting.rounds`` trees on the 0/1 ``label`` with logistic loss."""
     estimator = GBTClassifier(**_parameters(label, boosting))
     return Classifier(estimator.fit(table.examples()), table.predictors)
 
 
+def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
+    """A classifier with all of its rounds, centred on the rows that it was grown on."""
+    return grow_classifier(table, label, boosting).centred_on(table, label)
+
+
 def fit_regressor(table: TrainingTable, label: str, boosting: Boosting) -> Regressor:
     """Grow ``boosting.rounds`` trees on the finite ``label`` with squared error."""
     estimator = GBTRegressor(predictionCol=_OUTPUT, **_parameters(label, boosting))
     return Regressor(estimator.fit(table.examples()))
 
 
+def _logit(probability: float) -> float:
+    return math.log(probability / (1 - probability))
+
+
 def _parameters(label: str, boosting: Boosting) -> dict[str, object]:
     return {
         "featuresCol": PACKED,

@@ -17,6 +17,7 @@ from riskloom.operators.ordering import SLICE, ordered_slices
 
 AUC = "auc"
 ALL_FOLDS = 0
+MAX_UNSLICED_ROWS = 200_000
 
 _SCORE, _LABEL = "_score", "_label"
 _CLASS_COUNTS = {"positives": f"count_if({_LABEL} = 1)", "negatives": f"count_if({_LABEL} = 0)"}
@@ -24,23 +25,26 @@ _PAIRS = "(double(positives) * negatives)"
 _GRID_RESOLUTION = 2048
 
 
-def roc_auc(frame: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    frame: DataFrame, label: str, score: str, by: Sequence[str] = (), group_rows: int | None = None
+) -> DataFrame:
     """The exact ``auc`` with its ``positives`` and ``negatives``, per group of ``by``.
 
-    Rows whose score is null or NaN are left out. With one class only the AUC is null.
+    Rows whose score is null or NaN are left out. With one class only the AUC is null. A caller
+    that has counted its rows can give ``group_rows``, the most that any group may have; groups
+    that are known to fit one task are not sliced.
     """
     ties = _scored(frame, label, score, by).groupBy(*by, _SCORE).agg(*named(_CLASS_COUNTS))
-    runs = ordered_slices(ties, [*by, _SCORE]).withColumn("wins", F.expr(f"{_PAIRS} / 2"))
-    slices = _merge_runs(runs, [*by, SLICE], _SCORE)
+    runs = ties.withColumn("wins", F.expr(f"{_PAIRS} / 2"))
+    if group_rows is not None and group_rows <= MAX_UNSLICED_ROWS:
+        return _with_auc(_merge_runs(runs, by, _SCORE))
+    slices = _merge_runs(ordered_slices(runs, [*by, _SCORE]), [*by, SLICE], _SCORE)
     return _with_auc(_merge_runs(slices, by, SLICE))
 
 
-def roc_auc_per_fold(
-    frame: DataFrame, label: str, score: str, fold: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """``roc_auc`` per fold, and as fold ``ALL_FOLDS`` over the rows of all folds together."""
-    twice = frame.withColumn(fold, F.explode(F.array(fold, F.lit(ALL_FOLDS))))
-    return roc_auc(twice, label, score, [*by, fold])
+def with_all_folds(frame: DataFrame, fold: str) -> DataFrame:
+    """Repeat each row under the fold ``ALL_FOLDS``, so that grouping also gives a pooled result."""
+    return frame.withColumn(fold, F.explode(F.array(fold, F.lit(ALL_FOLDS))))
 
 
 def estimate_roc_auc(

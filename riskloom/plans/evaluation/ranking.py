@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import indicator
 from riskloom.functions.sql import named, quote
-from riskloom.operators.auc import ALL_FOLDS, AUC, estimate_roc_auc, roc_auc, roc_auc_per_fold
+from riskloom.operators.auc import ALL_FOLDS, AUC, estimate_roc_auc, roc_auc, with_all_folds
 from riskloom.operators.splits import FOLD
 from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.evaluation.splits import FOLD_BY_ID, FOLDS
@@ -39,7 +39,8 @@ _INDEX, _SCORE = "score_index", "score"
 
 def roc_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each outside score in five folds, and as fold 0 over all rows."""
-    aucs = roc_auc_per_fold(_outside_risks(spark, data_dir), LABEL, _SCORE, FOLD, by=[_INDEX])
+    risks = with_all_folds(_outside_risks(spark, data_dir), FOLD)
+    aucs = roc_auc(risks, LABEL, _SCORE, by=[_INDEX, FOLD])
     folds = [ALL_FOLDS, *range(1, FOLDS + 1)]
     groups = [(*score, fold) for score in enumerate(OUTSIDE_SCORES) for fold in folds]
     return _for_every_group(aucs, groups, f"score_name string, {FOLD} int")

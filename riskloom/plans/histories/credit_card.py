@@ -1,19 +1,23 @@
 """Monthly balances of earlier cards, per applicant."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote, text
 from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.operators.rows import fan_out
 from riskloom.operators.summaries import Measures, spec_for_all, summarise
 from riskloom.plans.lender import APPLICANT, LOAN, ROW_KEY, lender_tables, per_application
+from riskloom.runtime.files import Location
+from riskloom.sources.feature_store import FeatureGroup, FeatureStore
 from riskloom.sources.tables import Tables
 
 # Statistics of every card column.
 FULL_STATISTICS = ("min", "max", "mean", "sum", "var")
 LEAN_STATISTICS = ("max", "mean", "sum", "var")
+EXPOSURE = Measures({"amt_balance": ["max"]}, "cc", count=True)
 
 _TYPES_FOR_FLAGS = {"min": "int", "max": "int", "mean": "double", "sum": "bigint", "var": "double"}
 
@@ -25,6 +29,17 @@ def summarise_cards(tables: Tables, statistics: Sequence[str] = FULL_STATISTICS)
     return summarise(encoded, [APPLICANT], _of_every_number(encoded, statistics))
 
 
+def store_card_exposure(root: Location, months: DataFrame, force: bool = False) -> DataFrame:
+    """Store each holder's ``EXPOSURE`` from ``months``, unless it is stored and not forced.
+
+    Returns the stored rows with the ``status`` of this call, "built" or "skipped".
+    """
+    group = FeatureGroup("card_exposure", APPLICANT, _summarise_exposure)
+    store = FeatureStore(root, {"credit_card_balance": months}, [group])
+    status = F.lit(store.build(force=force)[group.name]).alias("status")
+    return store.load(group.name).select(APPLICANT, status, "cc_count", "cc_amt_balance_max")
+
+
 def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the numeric card columns for every kept application."""
     tables = lender_tables(spark, data_dir)
@@ -52,5 +67,9 @@ def credit_card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out(per_holder, [APPLICANT], rows)
 
 
+def _summarise_exposure(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return summarise(tables["credit_card_balance"], [APPLICANT], EXPOSURE)
+
+
 def _of_every_number(months: DataFrame, statistics: Sequence[str]) -> Measures:
     return Measures(spec_for_all(months, statistics, exclude=[APPLICANT, LOAN]), "cc", count=True)

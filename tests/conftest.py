@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime.files import Location
 from riskloom.runtime.local import local_frame
-from tests.support.odd_tables import write_odd_tables
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from tests.support.session import start_session
 
 
@@ -56,3 +56,13 @@ def odd_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     target = tmp_path_factory.mktemp("odd")
     write_odd_tables(Path(tiny_dir), target)
     return str(target)
+
+
+@pytest.fixture(scope="session")
+def no_history_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tiny labelled applications, with every other table empty."""
+    target = tmp_path_factory.mktemp("no_history")
+    write_empty_tables(Path(tiny_dir), target)
+    name = "application_train.parquet"
+    (target / name).write_bytes((Path(tiny_dir) / name).read_bytes())
+    return str(target)

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from riskloom.models.boosting import Classifier, fit_classifier
@@ -21,6 +23,13 @@ def test_missing_and_infinite_values_are_learned_from(model, examples):
     assert model.score(examples).columns == [*examples.columns, "score"]
 
 
+def test_even_one_tree_scores_the_rate_of_the_label_on_average(table, examples, boosting):
+    rare = "y = 0 OR id % 4 = 0"
+    model = fit_classifier(table.where(rare), "y", replace(boosting, rounds=1))
+    scored = model.score(examples.where(rare)).select("y", "score").toPandas()
+    assert scored.score.mean() == pytest.approx(scored.y.mean(), abs=0.01)
+
+
 def test_importances_count_every_split_and_keep_zeros(model):
     splits = model.split_counts()
     assert splits["constant"] == model.gains()["constant"] == 0

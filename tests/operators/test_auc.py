@@ -3,7 +3,7 @@ from math import inf, nan
 
 import pytest
 
-from riskloom.operators.auc import estimate_roc_auc, roc_auc, roc_auc_per_fold
+from riskloom.operators.auc import estimate_roc_auc, roc_auc, with_all_folds
 from tests.support.comparison import assert_rows, pairwise_auc
 from tests.support.plans import many_partitions
 
@@ -35,9 +35,10 @@ def test_ties_count_half(frame):
     assert_rows(roc_auc(table, "y", "s"), [(2, 2, 0.875)])
 
 
-def test_sliced_groups_equal_comparing_all_pairs(spark, scored, groups):
+@pytest.mark.parametrize("group_rows", [None, 602], ids=["sliced", "whole"])
+def test_merged_runs_equal_comparing_all_pairs(spark, scored, groups, group_rows):
     with many_partitions(spark):
-        found = {row.g: row.auc for row in roc_auc(scored, "y", "s", by=["g"]).collect()}
+        found = {row.g: row.auc for row in roc_auc(scored, "y", "s", ["g"], group_rows).collect()}
     assert found == pytest.approx({g: pairwise_auc(rows) for g, rows in groups.items()}, abs=1e-12)
 
 
@@ -48,5 +49,6 @@ def test_estimates_meet_the_tolerance_even_for_packed_scores(scored, groups):
 
 def test_the_pooled_auc_is_not_the_mean_of_the_folds(frame):
     rows = [(1, 0, 1), (1, 1, 2), (2, 0, 3), (2, 1, 4), (3, 1, 9)]
-    aucs = roc_auc_per_fold(frame(rows, "fold int, y int, s int"), "y", "s", "fold")
+    scored = with_all_folds(frame(rows, "fold int, y int, s int"), "fold")
+    aucs = roc_auc(scored, "y", "s", by=["fold"])
     assert_rows(aucs, [(1, 1, 1, 1.0), (2, 1, 1, 1.0), (3, 1, 0, None), (0, 3, 2, 5 / 6)])

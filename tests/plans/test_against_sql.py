@@ -1,4 +1,4 @@
-"""Every job that SQL can state gives DuckDB's result, on ordinary and on odd tables."""
+"""Every job that SQL can state gives DuckDB's result, on ordinary, odd and empty tables."""
 
 import importlib
 from pathlib import Path
@@ -21,7 +21,7 @@ def job_beside(statement):
     return next(module[statement.stem] for module in modules if statement.stem in module)
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir", "no_history_dir"])
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_job_matches_its_sql(spark, request, statement, tables):
     job, data_dir = job_beside(statement), request.getfixturevalue(tables)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from riskloom.models.boosting import Classifier
 from riskloom.models.settings import QUICK
 from riskloom.plans.modelling import pooled_runs, stored_runs, studies
 from tests.support.comparison import pairwise_auc
@@ -126,12 +127,14 @@ def test_fit_and_score(spark, small_dir, applications):
     assert_safer_applicants_score_lower(halves["test"], applications["test"])
 
 
-def test_early_stopping_curve(spark, small_dir):
+def test_early_stopping_curve(spark, small_dir, folder):
     impatient = replace(QUICK, classifier=replace(QUICK.classifier, rounds=40, patience=3))
-    curve = studies.early_stopping_curve(spark, small_dir, training=impatient).toPandas()
+    result = studies.early_stopping_curve(spark, small_dir, folder.path, training=impatient)
+    curve = result.toPandas()
     (best,) = curve.round_no[curve.is_best]
     assert list(curve.round_no) == list(range(1, min(best + 3, 40) + 1))
     assert curve.round_no[curve.valid_auc.idxmax()] == best
+    assert Classifier.load(folder / "best_round_model").rounds == best
     assert GOOD_AUC < curve.valid_auc.max() < curve.train_auc.max()
 
 

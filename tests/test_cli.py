@@ -1,8 +1,11 @@
+import pandas as pd
 import pytest
 
 from riskloom import cli
 from riskloom.models.settings import FULL, QUICK
+from riskloom.plans.evaluation.splits import TRIAL_ROWS
 from tests.support.exports import read_export
+from tests.support.odd_tables import read_rows
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -43,6 +46,27 @@ def test_a_delivery_is_merged_once_per_name(tiny_dir, tmp_path):
     assert len(list(tmp_path.glob("arrears/totals/*"))) == 2
 
 
+@pytest.mark.usefixtures("spark")
+def test_deliveries_can_be_a_folder_of_csv_files(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    # Made up for the test: a header, a good record and a cut line.
+    (tmp_path / "inbox" / "june.csv").write_text("sk_id_bureau,...\n1,2" + "," * 13 + "\n3,4\n")
+    cli.main(["ingest-bureau", str(tmp_path / "inbox"), str(tmp_path), "--raw-files"])
+    stored = tmp_path / "bureau_deliveries" / "000001" / "data"
+    assert list(pd.read_parquet(stored / "outcome=records").sk_id_curr) == [2]
+    assert list(pd.read_parquet(stored / "outcome=quarantine").line_text) == ["3,4"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_trial_on_a_bucketed_store_scores_the_lowest_ids(tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(TRIAL_ROWS, "test", 5)
+    cli.main(["build-features", tiny_dir, str(tmp_path), "--quick", "--buckets", "2"])
+    cli.main(["prune-and-validate", tiny_dir, str(tmp_path), "--rounds", "2", "--trial"])
+    test = read_rows(tiny_dir, "application_test")
+    kept = sorted(row["sk_id_curr"] for row in test if row["code_gender"] != "XNA")
+    assert sorted(read_export(tmp_path / "scores").sk_id_curr) == kept[:5]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_trial_exports_importances_but_no_scores(tiny_dir, tmp_path):
     options = ["--rounds", "2", "--folds", "2", "--trial", "--stratified", "--wide-installments"]
