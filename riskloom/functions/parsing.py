@@ -13,26 +13,23 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # possessive so that a long field neither backtracks nor overflows the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNQUOTE = """
+    field -> if(startswith(field, '"'), replace(substr(field, 2, len(field) - 2), '""', '"'), field)
+"""
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf)\z"
 _NUMBER_FORMATS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, still quoted; null if its quotes are malformed."""
-    quoted_fields = f"regexp_extract_all({line} || ',', {text(f'({_FIELD}),')}, 1)"
+    """The unquoted fields of a line; null if its quotes are malformed."""
+    quoted = f"regexp_extract_all({line} || ',', {text(f'({_FIELD}),')}, 1)"
     return (
         f"CASE WHEN NOT contains({line}, '\"') THEN split({line}, ',', -1)"
-        f" WHEN {line} RLIKE {text(_RECORD)} THEN {quoted_fields} END"
+        f" WHEN {line} RLIKE {text(_RECORD)} THEN transform({quoted}, {_UNQUOTE}) END"
     )
 
 
-def unquote(field: str) -> str:
-    """The content of a well-formed field."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
 def missing_to_null(value: str) -> str:
     """Null for every spelling of a missing value."""
     return f"if({value} IN ({', '.join(map(text, MISSING_SPELLINGS))}), NULL, {value})"

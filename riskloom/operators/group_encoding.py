@@ -46,13 +46,23 @@ def peer_ratio_names(categories: Sequence[str], amounts: Sequence[str]) -> list[
 
 def with_peer_ratios(frame: DataFrame, means: CategoryTable) -> DataFrame:
     """Add ``{category}_{amount}_ratio``: the row's amount over the mean of its peers."""
-    pairs = [(category, amount) for amount in means.fitted for category in means.columns]
-    ratios = {
-        _ratio_name(category, amount): ratio(quote(amount), quote(_mean_name(category, amount)))
-        for category, amount in pairs
-    }
-    with_means = means.attach_to(frame, _mean_name)
-    return derive(with_means, ratios).drop(*(_mean_name(*pair) for pair in pairs))
+    amounts = list(means.fitted)
+
+    # One division rule applied along arrays. Spelt out for every pair, the generated method would
+    # be too large for the JVM to compile.
+    def ratios_within(category: str) -> str:
+        own = ", ".join(map(quote, amounts))
+        peers = ", ".join(quote(_mean_name(category, amount)) for amount in amounts)
+        return f"zip_with(array({own}), array({peers}), (own, peer) -> {ratio('own', 'peer')})"
+
+    arrays = {f"_ratios_{category}": ratios_within(category) for category in means.columns}
+    ratios = (
+        f"{quote(array)}[{index}] AS {quote(_ratio_name(category, amount))}"
+        for index, amount in enumerate(amounts)
+        for array, category in zip(arrays, means.columns)
+    )
+    with_arrays = derive(means.attach_to(frame, _mean_name), arrays)
+    return with_arrays.selectExpr(*map(quote, frame.columns), *ratios)
 
 
 def _mean_name(category: str, amount: str) -> str:

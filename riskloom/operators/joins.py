@@ -8,7 +8,6 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +85,10 @@ def side_by_side(
     for index, table in enumerate(tables):
         own = [quote(name) for name in columns if name not in keys and source_of[name] == index]
         bundles.append(table.selectExpr(*map(quote, keys), f"struct({', '.join(own)}) AS _{index}"))
-    joined = reduce(lambda left, right: left.join(right, list(keys), "left"), bundles)
+    joined, *others = bundles
+    for other in others:
+        # Never broadcast: sparse features take many times more memory than their files suggest.
+        joined = joined.join(other.hint("merge"), list(keys), "left")
     return joined.selectExpr(
         *(quote(name) if name in keys else f"_{source_of[name]}.{quote(name)}" for name in columns)
     )

@@ -7,7 +7,7 @@ from riskloom.operators.rows import rows_of_top_keys
 from riskloom.operators.summaries import Measures, summarise_with_shares
 from riskloom.plans.lender import APPLICANT, LOAN, ROW_KEY, lender_tables, per_application
 from riskloom.runtime.files import Location
-from riskloom.sources.running_summary import FIRST_DELIVERY, LAST_DELIVERY, RunningSummary
+from riskloom.sources.running_summary import DELIVERIES, LAST_DELIVERY, RunningSummary
 from riskloom.sources.tables import Tables
 
 # Statistics of an applicant's loan months.
@@ -37,9 +37,9 @@ def refresh_arrears(store: Location, delivery: DataFrame, delivery_id: str) -> D
     arrears = RunningSummary(store, APPLICANT, ARREARS)
     arrears.absorb(delivery, delivery_id)
     change_kind = (
-        F.when(F.col(FIRST_DELIVERY) == delivery_id, "inserted")
-        .when(F.col(LAST_DELIVERY) == delivery_id, "updated")
-        .otherwise("unchanged")
+        F.when(F.col(LAST_DELIVERY) != delivery_id, "unchanged")
+        .when(F.col(DELIVERIES) == 1, "inserted")
+        .otherwise("updated")
     )
     return arrears.read().select(APPLICANT, change_kind.alias("change_kind"), *ARREARS.names)
 

@@ -11,13 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import (
-    missing_to_null,
-    narrowest_type,
-    parse_as,
-    split_fields,
-    unquote,
-)
+from riskloom.functions.parsing import missing_to_null, narrowest_type, parse_as, split_fields
 from riskloom.functions.rowwise import row_count
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import derive
@@ -74,19 +68,19 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     # Each step is a generator, not a projection, so that a later filter on the reason cannot make
     # the optimiser inline it and parse the line once per column.
     split = fan_out(records, lines.columns, [{"_fields": split_fields(LINE_TEXT)}])
-    texts = {name: missing_to_null(unquote(f"get(_fields, {i})")) for i, name in enumerate(kinds)}
-    unquoted = fan_out(split, lines.columns, [{"_width": "size(_fields)", **texts}])
+    texts = {name: missing_to_null(f"get(_fields, {index})") for index, name in enumerate(kinds)}
+    fields = fan_out(split, lines.columns, [{"_width": "size(_fields)", **texts}])
+    filled = row_count([*map(quote, kinds)])
     typed = {name: parse_as(quote(name), kind) for name, kind in kinds.items()}
-    checks = {"_width": "_width", "_filled": row_count([*map(quote, kinds)])}
-    parsed = fan_out(unquoted, lines.columns, [{**checks, **typed}])
+    parsed = fan_out(fields, [*lines.columns, "_width"], [{"_filled": filled, **typed}])
 
     absent = [f"{quote(name)} IS NULL" for name in layout.required]
     reason = (
         f"CASE WHEN NOT _width <=> {len(kinds)} THEN 'shape'"
-        f" WHEN {row_count([*map(quote, kinds)])} < _filled THEN 'type'"
+        f" WHEN {filled} < _filled THEN 'type'"
         f" WHEN {' OR '.join(absent) or 'false'} THEN 'id' END"
     )
-    judged = derive(parsed, {REASON: reason}).drop(*checks)
+    judged = derive(parsed, {REASON: reason}).drop("_width", "_filled")
     return derive(judged, {name: f"if({REASON} IS NULL, {quote(name)}, NULL)" for name in kinds})
 
 
@@ -120,11 +114,9 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     headers = Lookup.compute(first_lines, [FILE_ID])
     body = attach(lines, headers).where(f"{LINE_ID} > header_id AND {LINE_TEXT} != ''")
     split = fan_out(body, [FILE_ID, "names"], [{"fields": split_fields(LINE_TEXT)}])
-    values = (
-        split.where("size(fields) = size(names)")
-        .select(FILE_ID, F.posexplode("fields").alias("index", "field"))
-        .withColumn("value", F.expr(missing_to_null(unquote("field"))))
-    )
+    records = split.where("size(fields) = size(names)")
+    values = records.select(FILE_ID, F.posexplode("fields").alias("index", "field"))
+    values = derive(values, {"value": missing_to_null("field")})
     profiles = values.groupBy(FILE_ID, "index").agg(
         F.expr(narrowest_type("value")).alias("inferred_type"),
         F.count("*").alias("record_count"),

@@ -1,30 +1,49 @@
 """A stored summary that absorbs new rows without reading the old ones again."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import finite, number
-from riskloom.functions.sql import named, quote, text
+from riskloom.functions.sql import named, quote
 from riskloom.operators.columns import join_name, nan_to_null
 from riskloom.operators.joins import Lookup
+from riskloom.operators.rows import union_by_name
 from riskloom.operators.summaries import Measures
 from riskloom.runtime.files import Location
 from riskloom.sources.change_tables import KeyedTable
 
-FIRST_DELIVERY, LAST_DELIVERY = "first_delivery", "last_delivery"
+DELIVERIES, LAST_DELIVERY = "deliveries", "last_delivery"
+
+
+class _Total(NamedTuple):
+    """A running total, as aggregates over a delivery's rows and over an old and a new total."""
+
+    of_rows: str | None
+    merged: str
+
+
+# The pairwise update of Chan, Golub and LeVeque, which does not cancel as raw squares would.
+_MEAN = "try_divide({sum}, {count})"
+_PAIR_WEIGHT = "try_divide(double(min({count})) * max({count}), sum({count}))"
+_SQUARES_BETWEEN = f"coalesce(pow(max({_MEAN}) - min({_MEAN}), 2) * {_PAIR_WEIGHT}, 0)"
 
-# The running totals of a column, as aggregates over one delivery. The distinct count is not
-# among them, since it depends on which values came before.
 _TOTALS = {
-    "rows": "count(1)",
-    "count": "count({value})",
-    "sum": "coalesce(sum(double({value})), 0D)",
-    "min": "double(min({value}))",
-    "max": "double(max({value}))",
-    "squares": "coalesce(var_pop({value}) * count({value}), 0D)",
+    "rows": _Total("count(1)", "sum({rows})"),
+    "count": _Total("count({value})", "sum({count})"),
+    "sum": _Total("coalesce(sum(double({value})), 0D)", "sum({sum})"),
+    "min": _Total("double(min({value}))", "min({min})"),
+    "max": _Total("double(max({value}))", "max({max})"),
+    "squares": _Total(
+        "coalesce(var_pop({value}) * count({value}), 0D)", "sum({squares}) + " + _SQUARES_BETWEEN
+    ),
+    # What a delivery adds to this depends on the values before it; see _count_first_seen.
+    "distinct": _Total(None, "coalesce(sum({distinct}), 0)"),
 }
-_VARIANCE = "if({count} > 1, try_divide({squares}, {count} - 1), NULL)"
+
 # For each statistic, the totals that it needs and how it follows from them.
+_VARIANCE = "if({count} > 1, try_divide({squares}, {count} - 1), NULL)"
 _STATISTICS = {
     "size": (["rows"], "{rows}"),
     "count": (["count"], "{count}"),
@@ -32,7 +51,7 @@ _STATISTICS = {
     "min": (["min"], "{min}"),
     "max": (["max"], "{max}"),
     "sum": (["sum"], number("{sum}")),
-    "mean": (["sum", "count"], number("try_divide({sum}, {count})")),
+    "mean": (["sum", "count"], number(_MEAN)),
     "var": (["squares", "sum", "count"], finite(_VARIANCE)),
     "std": (["squares", "sum", "count"], finite(f"sqrt({_VARIANCE})")),
 }
@@ -53,13 +72,11 @@ class RunningSummary:
         self._key = key
         self._measures = measures
         self._table = KeyedTable(root / "totals", [key])
-        self._totals = list(
-            dict.fromkeys(
-                (output.column, total)
-                for output in measures.outputs()
-                for total in _STATISTICS[output.statistic][0]
-            )
-        )
+        self._totals = {
+            _name(column, total): (column, _TOTALS[total])
+            for _, column, statistic in measures.outputs()
+            for total in _STATISTICS[statistic][0]
+        }
 
     def absorb(self, delivery: DataFrame, delivery_id: str) -> None:
         """Merge a delivery in. Repeating one, also after a stop halfway, counts it once."""
@@ -67,31 +84,36 @@ class RunningSummary:
             return
         rows = nan_to_null(delivery).where(F.col(self._key).isNotNull())
         touched = Lookup.compute(self._reduce(rows), [self._key])
-        totals = touched.table
-        for column, total in self._totals:
-            if total == "distinct":
-                first_seen = self._count_first_seen(rows, column, touched, delivery_id)
-                totals = totals.join(first_seen, self._key, "left")
-        stamp = text(delivery_id)
-        totals = totals.select("*", *named({FIRST_DELIVERY: stamp, LAST_DELIVERY: stamp}))
-        earlier = self._table.read(only=touched) if self._table.exists() else totals.limit(0)
-        self._table.upsert(self._merge(earlier, totals), delivery_id)
+        parts = [touched.table]
+        for _, column, statistic in self._measures.outputs():
+            if statistic == "nunique":
+                parts.append(self._count_first_seen(rows, column, touched, delivery_id))
+        if self._table.exists():
+            parts.append(self._table.read(only=touched))
+        merged = self._merge(union_by_name(parts))
+        self._table.upsert(merged.withColumn(LAST_DELIVERY, F.lit(delivery_id)), delivery_id)
 
     def read(self) -> DataFrame:
-        """Per key, the first and last delivery that touched it and the summary's columns."""
-        columns = {}
-        for name, column, statistic in self._measures.outputs():
-            totals, sql = _STATISTICS[statistic]
-            columns[name] = sql.format(**{total: quote(_name(column, total)) for total in totals})
-        return self._table.read().select(self._key, FIRST_DELIVERY, LAST_DELIVERY, *named(columns))
+        """Per key, how many deliveries touched it, the last of them and the summary's columns."""
+        columns = {
+            name: _for_column(_STATISTICS[statistic][1], column)
+            for name, column, statistic in self._measures.outputs()
+        }
+        return self._table.read().select(self._key, DELIVERIES, LAST_DELIVERY, *named(columns))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         aggregates = {
-            _name(column, total): _TOTALS[total].format(value=quote(column or self._key))
-            for column, total in [(None, "rows"), *self._totals]
-            if total in _TOTALS
+            name: _for_column(total.of_rows, column)
+            for name, (column, total) in self._totals.items()
+            if total.of_rows
         }
-        return rows.groupBy(self._key).agg(*named(aggregates))
+        return rows.groupBy(self._key).agg(*named({DELIVERIES: "1L", **aggregates}))
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        aggregates = {DELIVERIES: f"sum({DELIVERIES})"}
+        for name, (column, total) in self._totals.items():
+            aggregates[name] = _for_column(total.merged, column)
+        return parts.groupBy(self._key).agg(*named(aggregates))
 
     def _count_first_seen(
         self, rows: DataFrame, column: str, touched: Lookup, delivery_id: str
@@ -105,36 +127,12 @@ class RunningSummary:
         count = F.count("*").alias(_name(column, "distinct"))
         return seen.change(delivery_id).groupBy(self._key).agg(count)
 
-    def _merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        merged = {
-            FIRST_DELIVERY: f"coalesce(old.{FIRST_DELIVERY}, new.{FIRST_DELIVERY})",
-            LAST_DELIVERY: f"new.{LAST_DELIVERY}",
-            **{_name(column, total): _merged(column, total) for column, total in self._totals},
-        }
-        both = new.alias("new").join(old.alias("old"), self._key, "left")
-        return both.select(self._key, *named(merged))
-
 
 def _name(column: str | None, total: str) -> str:
     return join_name("total", column or "", total)
 
 
-def _merged(column: str | None, total: str) -> str:
-    """One total of the ``old`` and ``new`` rows together. ``old`` is null for a new key."""
-
-    def both(name: str) -> list[str]:
-        return [f"{side}.{quote(_name(column, name))}" for side in ("old", "new")]
-
-    old, new = both(total)
-    if total == "min":
-        return f"least({old}, {new})"
-    if total == "max":
-        return f"greatest({old}, {new})"
-    added = f"coalesce({old}, 0) + coalesce({new}, 0)"
-    if total != "squares":
-        return added
-    # The pairwise update of Chan, Golub and LeVeque, which does not cancel as raw squares do.
-    (old_sum, new_sum), (old_count, new_count) = both("sum"), both("count")
-    gap = f"try_divide({old_sum}, {old_count}) - try_divide({new_sum}, {new_count})"
-    weight = f"try_divide(double({old_count}) * {new_count}, {old_count} + {new_count})"
-    return f"{added} + coalesce(pow({gap}, 2) * {weight}, 0)"
+def _for_column(template: str, column: str | None) -> str:
+    """Fill in ``{value}`` as the column itself and each total's placeholder as its name."""
+    totals = {total: quote(_name(column, total)) for total in _TOTALS}
+    return template.format(value=quote(column or ""), **totals)

@@ -37,7 +37,7 @@ def test_deliveries_add_up_to_a_full_rebuild_and_count_once(frame, folder, deliv
         summary.absorb(frame(deliveries[number], SCHEMA), f"d{number}")
     assert_equals_full_rebuild(summary, frame, deliveries)
     touched = summary.read().where("k IN ('once', 'gaps')")
-    assert_rows(touched.select("first_delivery", "last_delivery"), [("d1", "d1"), ("d0", "d3")])
+    assert_rows(touched.select("deliveries", "last_delivery"), [(1, "d1"), (3, "d3")])
 
 
 def test_a_stop_while_writing_the_totals_loses_nothing(frame, folder, deliveries, monkeypatch):
