@@ -15,8 +15,8 @@ from riskloom.runtime.local import collect_at_most
 
 # Every level becomes a column. Categories with more levels call for codes or target encoding.
 MAX_LEVELS = 20_000
-# Leaves room for a prefix and two statistics under the 128 characters that catalogs accept.
-MAX_NAME_LENGTH = 100
+# A name that has to be altered anyway, such as a sentence of free text, is also cut to this length.
+MAX_ALTERED_NAME_LENGTH = 100
 MISSING_LEVEL_NAME = "nan"
 
 
@@ -94,7 +94,8 @@ def _count_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, dic
 
 
 def _sanitise(name: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", name)[:MAX_NAME_LENGTH]
+    plain = re.sub(r"[^0-9A-Za-z_]", "_", name)
+    return name if plain == name else plain[:MAX_ALTERED_NAME_LENGTH]
 
 
 def _with_usable_names(levels: Sequence[Level], reserved: Collection[str]) -> list[Level]:

@@ -22,7 +22,7 @@ def test_unseen_values_set_no_level_and_null_sets_the_missing_one(frame):
 
 def test_awkward_values_each_get_a_usable_column_of_their_own(frame):
     unicode = ["\u00e9", "e\u0301", "\U0001f600", "\uff5e"]
-    values = [*AWKWARD_TEXTS, *unicode, "A_b", "a_b", "a_b_2", "x" * 300, "x" * 301]
+    values = [*AWKWARD_TEXTS, *unicode, "A_b", "a_b", "a_b_2", "x " * 150, "x " * 151]
     table = frame([(value, 0) for value in [*values, None]], "c string, c_int int")
     vocabulary = fit_vocabulary(table)
     assert [level.category for level in vocabulary.levels] == [*sorted(values), None]
@@ -38,6 +38,11 @@ def test_the_commonest_spelling_keeps_the_plain_name(frame):
     assert fit_vocabulary(table).names == ["c_ACTIVE_2", "c_Active", "c_nan_2", "c_nan"]
 
 
+def test_a_usable_name_is_kept_however_long(frame):
+    value = "x" * 300
+    assert fit_vocabulary(frame([(value,)], "c string")).names[0] == f"c_{value}"
+
+
 def test_prefix_and_missing_level_are_optional(frame):
     table = frame([("a", 1), (None, 2)], "c string, n int")
     vocabulary = fit_vocabulary(table, ["c", "n"], missing_level=False, prefixes={"c": "p"})
