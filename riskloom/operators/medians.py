@@ -29,7 +29,7 @@ _ROWS_WORTH_THINNING = 10_000
 # a few thousand different doubles, so no distribution needs more passes.
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
 
-_INDEX, _VALUE, _CELL = "_index", "_value", "_cell"
+_INDEX, _VALUE, _CELL, _ROWS = "_index", "_value", "_cell", "_rows"
 
 
 class Median(NamedTuple):
@@ -49,18 +49,18 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], wanted: Mapping[str, Me
     built_in = named(
         {name: aggregate("median", number(value), where) for name, (value, where) in wanted.items()}
     )
-    if _groups_over(rows, keys, limit).isEmpty():
+    crowded = Lookup.compute(_groups_over(rows, keys, min(limit, _ROWS_WORTH_THINNING)), keys)
+    if crowded.table.where(F.col(_ROWS) > limit).isEmpty():
         return rows.groupBy(*keys).agg(*built_in)
 
-    crowded = Lookup.compute(_groups_over(rows, keys, min(limit, _ROWS_WORTH_THINNING)), keys)
     of_small_groups = not_matching(rows, crowded).groupBy(*keys).agg(*built_in)
     of_crowded_groups = _crowded_medians(matching(rows, crowded), keys, wanted, limit)
-    return of_small_groups.unionByName(crowded.table.join(of_crowded_groups, list(keys), "left"))
+    with_valueless = crowded.table.drop(_ROWS).join(of_crowded_groups, list(keys), "left")
+    return of_small_groups.unionByName(with_valueless)
 
 
 def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > limit).select(*keys)
+    return rows.groupBy(*keys).agg(F.count("*").alias(_ROWS)).where(F.col(_ROWS) > limit)
 
 
 def _crowded_medians(

@@ -4,6 +4,7 @@ import pytest
 
 from riskloom.models.boosting import Classifier, fit_classifier
 from riskloom.models.training_table import TrainingTable
+from riskloom.runtime.scratch import materialise, scratch_scope
 from tests.support.comparison import pairwise_auc
 
 
@@ -55,6 +56,13 @@ def test_the_layout_of_the_input_does_not_change_the_model(model, examples, boos
     assert scores(again, examples) == pytest.approx(scores(model, examples))
 
 
+def test_training_rows_outlive_their_source_and_any_cache(examples, boosting):
+    with scratch_scope():
+        table = TrainingTable.prepare(materialise(examples), "id", ["signal"], ["y"])
+    assert b"ReliableCheckpointRDD" in table.rows.rdd.toDebugString()
+    assert fit_classifier(table, "y", replace(boosting, rounds=1)).split_counts()["signal"] > 0
+
+
 def test_scoring_names_the_predictors_that_are_absent(model, examples):
     with pytest.raises(ValueError, match="lacks the predictors gappy"):
         model.score(examples.drop("gappy"))

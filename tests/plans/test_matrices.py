@@ -1,5 +1,6 @@
 """The full tables behind the headline columns, and what a restart reuses."""
 
+from itertools import compress
 from pathlib import Path
 
 import pandas as pd
@@ -8,14 +9,16 @@ import pytest
 from riskloom.operators.columns import text_columns
 from riskloom.operators.summaries import Measures
 from riskloom.plans.applications import features, ratios
+from riskloom.plans.equivalent_sql import equivalent_sql
 from riskloom.plans.histories import bureau, installments, previous
 from riskloom.plans.histories.bureau_months import bureau_balance_averages
 from riskloom.plans.histories.credit_card import summarise_cards
 from riskloom.plans.lender import lender_tables
 from riskloom.plans.matrices import pooled, shop, store
 from riskloom.plans.schemas import SCHEMAS
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.versions import COMPLETE
-from tests.support.comparison import assert_rows
+from tests.support.comparison import assert_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -40,7 +43,7 @@ def test_the_stored_matrix_is_numeric_and_holds_every_kind_of_feature(spark, tin
     again = store.refresh_feature_store(spark, "/no/inputs", folder.path).toPandas()
     assert (set(first.status), set(again.status), len(again)) == ({"built"}, {"skipped"}, 14)
 
-    matrix = store.lender_store(lender_tables(spark, tiny_dir), folder).matrix(store.ALL_GROUPS)
+    matrix = store.feature_matrix(spark, "/no/inputs", folder.path, groups=store.ALL_GROUPS)
     assert text_columns(matrix) == ["split"]
     assert [name for name in matrix.columns if "flag_document" in name] == ["flag_document_3"]
     assert set(matrix.columns) > {
@@ -70,6 +73,22 @@ def test_the_pooled_applications_have_ten_ratios_and_no_missing_level(spark, tin
     assert not {"occupation_type_nan", "new_doc_ind_sum", "sources_count_na"} & set(columns)
 
 
+def test_the_wide_pooled_matrix_agrees_with_the_sql_of_its_parts(spark, odd_dir):
+    matrix = materialise(pooled.pooled_wide_matrix(spark, odd_dir))
+    assert text_columns(matrix) == ["split"]
+    assert sum(name.startswith("instal_") for name in matrix.columns) == 35 + 1
+    parts = [
+        features.application_pooled_features,
+        installments.installment_features,
+        pooled.pooled_lean_matrix,
+    ]
+    for part in parts:
+        names, rows = run_sql(equivalent_sql(part), odd_dir)
+        shared = [name in matrix.columns for name in names]
+        expected = (compress(row, shared) for row in rows)
+        assert_rows(matrix.select(*compress(names, shared)), expected)
+
+
 def test_a_stopped_staged_build_needs_no_inputs_for_its_finished_parts(spark, tiny_dir, folder):
     built = pooled.resume_staged_matrix(lender_tables(spark, tiny_dir), folder)
     assert len(set(built.columns) & set(ratios.ALL_RATIOS)) == 15

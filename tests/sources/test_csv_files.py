@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.csv_outputs import read_back, resume, write_csv
-from riskloom.sources.tables import Tables, read_csv
+from riskloom.sources.tables import MULTILINE_SETTING, Tables, read_csv
 from riskloom.sources.versions import COMPLETE, Versions
 from tests.support.comparison import assert_rows
 from tests.support.odd_tables import AWKWARD_TEXTS
+from tests.support.plans import configured
 
 # Made up for the test: the characters that CSV readers and writers treat specially.
 HOSTILE_TEXT = st.none() | st.text(alphabet=',"\\\n\r\t #\0\ufeffaé', max_size=6)
@@ -70,6 +71,15 @@ def test_csv_inputs_are_typed_by_name_and_further_columns_are_inferred(spark, tm
     assert_rows(table, [("a,\nb", 1, inf, 5, None, "1"), (None, 2, None, -6, 7.0, "x")])
 
 
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text("\n".join(["id", *map(str, range(2000))]))
+    small_blocks = configured(spark, "spark.sql.files.maxPartitionBytes", "2048")
+    with small_blocks, configured(spark, MULTILINE_SETTING, "false"):
+        loans = read_csv(spark, str(tmp_path), "id int")
+        assert loans.rdd.getNumPartitions() > 1
+        assert_rows(loans, zip(range(2000)))
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("id\nseven\n")
     with pytest.raises(Exception, match="id is not a valid int: seven"):
