@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.scalar import finite
 from riskloom.functions.sql import named, quote
 from riskloom.models.boosting import Regressor, fit_regressor
 from riskloom.models.settings import Boosting
@@ -13,6 +12,8 @@ from riskloom.operators.columns import derive, nan_to_null
 from riskloom.runtime.concurrency import map_concurrently
 
 _ROW = "_row"
+# Beyond this, and for infinities, squared errors overflow. Such values stay but teach nothing.
+_LARGEST_LEARNABLE = 1e100
 
 
 def impute(
@@ -33,7 +34,7 @@ def impute(
     # The other columns ride along as one struct, which the many passes of a fit need not decode.
     rows = derive(nan_to_null(frame, columns), {_ROW: "struct(*)"})
     table = TrainingTable.prepare(rows, key, predictors, keep=[*columns, _ROW])
-    known = {name: f"{finite(quote(name))} IS NOT NULL" for name in columns}
+    known = {name: f"abs({quote(name)}) < {_LARGEST_LEARNABLE}" for name in columns}
     checks = {name: f"any({known[name]}) AND any({quote(name)} IS NULL)" for name in columns}
     needs_model = table.rows.agg(*named(checks)).first()
     fillable = [name for name in columns if needs_model[name]]

@@ -49,6 +49,12 @@ def sentinels_to_null(frame: DataFrame, columns: Sequence[str], sentinel: float)
     return derive(frame, {name: sentinel_to_null(quote(name), sentinel) for name in columns})
 
 
+def keys_first(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move ``keys`` to the front."""
+    quoted = [quote(key) for key in keys]
+    return frame.selectExpr(*quoted, f"* EXCEPT ({', '.join(quoted)})")
+
+
 def affix_columns(
     frame: DataFrame, prefix: str = "", suffix: str = "", spare: Collection[str] = ()
 ) -> DataFrame:

@@ -57,9 +57,15 @@ class Measures:
         """The names of the block's columns, in order."""
         return [output.name for output in self.outputs()]
 
-    def with_means_of(self, columns: Sequence[str]) -> "Measures":
-        """This block plus the mean of ``columns``. The mean of a 0/1 column is its share."""
-        return replace(self, spec={**self.spec, **dict.fromkeys(columns, ("mean",))})
+
+def means_of(columns: Sequence[str], prefix: str = "") -> Measures:
+    """The mean of each of ``columns``. The mean of a 0/1 column is its share."""
+    return Measures(dict.fromkeys(columns, ("mean",)), prefix)
+
+
+def row_count_as(prefix: str, where: str | None = None) -> Measures:
+    """Only the number of rows, as ``{prefix}_count``."""
+    return Measures({}, prefix, where, count=True)
 
 
 def spec_for_all(frame: DataFrame, statistics: Sequence[str], exclude: Collection[str]) -> Spec:
@@ -116,18 +122,18 @@ def summarise_with_shares(
     """Like ``summarise``, with ``overall`` also holding the share of every text column's levels."""
     vocabulary = fit_vocabulary(frame, text_columns(frame, exclude=keys))
     encoded = vocabulary.encode(frame, keep_sources=True)
-    return summarise(encoded, keys, overall.with_means_of(vocabulary.names), *segments)
+    return summarise(encoded, keys, overall, means_of(vocabulary.names, overall.prefix), *segments)
 
 
 def with_child_summary(
-    parents: DataFrame, children: DataFrame, key: str, measures: Measures
+    parents: DataFrame, children: DataFrame, key: str, *blocks: Measures
 ) -> DataFrame:
     """Give each parent the summary of its children, null without any.
 
     This is the lower level of a two-level rollup: children are reduced before the join, and
     summarising the result weighs every parent the same however many children it has.
     """
-    return parents.join(summarise(children, [key], measures), key, "left")
+    return parents.join(summarise(children, [key], *blocks), key, "left")
 
 
 def one_row_per_block(

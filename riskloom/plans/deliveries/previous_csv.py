@@ -11,7 +11,7 @@ from riskloom.sources.csv_outputs import resume
 def csv_checkpoint(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
 ) -> DataFrame:
-    """The cleaned earlier applications from their checkpoint, written first unless complete."""
+    """Checkpoint the cleaned earlier applications as CSV, unless done, and read them back."""
     tables = lender_tables(spark, data_dir)
     target = work_folder(spark, work_dir) / "checkpoints" / "clean_previous_application"
     return resume(target, lambda: clean_previous(tables["previous_application"]), force)

@@ -11,12 +11,15 @@ from riskloom.operators.rows import fan_out
 from riskloom.operators.summaries import (
     Measures,
     Spec,
+    means_of,
     one_row_per_block,
+    row_count_as,
     spec_without,
     summarise,
     with_child_summary,
 )
 from riskloom.plans.lender import APPLICANT, CREDIT, kept_keys, lender_tables
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.sources.tables import Tables
 
 IS_ACTIVE = equals("credit_active", "Active")
@@ -55,18 +58,19 @@ def summarise_bureau(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
     Months are summarised per credit first, so a long credit weighs no more than a short one.
     """
     months = tables["bureau_balance"]
-    statuses = fit_vocabulary(months)
+    credits = derive(tables["bureau"], {"credit_active_int": indicator("credit_active", "Active")})
+    statuses, categories = map_concurrently(months.sparkSession, fit_vocabulary, [months, credits])
+    status_shares = means_of(statuses.names)
     credits = with_child_summary(
-        derive(tables["bureau"], {"credit_active_int": indicator("credit_active", "Active")}),
+        categories.encode(credits, keep_sources=True),
         statuses.encode(months),
         CREDIT,
-        MONTHS_PER_CREDIT.with_means_of(statuses.names),
+        MONTHS_PER_CREDIT,
+        status_shares,
     )
     overall, *segments = _blocks(spec)
-    categories = fit_vocabulary(tables["bureau"], reserved=credits.columns)
-    shares = [*categories.names, *Measures({}).with_means_of(statuses.names).names]
-    encoded = categories.encode(credits, keep_sources=True)
-    return summarise(encoded, [APPLICANT], overall.with_means_of(shares), *segments)
+    shares = means_of([*categories.names, *status_shares.names], overall.prefix)
+    return summarise(credits, [APPLICANT], overall, shares, *segments)
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +85,17 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = lender_tables(spark, data_dir)
     months = tables["bureau_balance"]
     statuses = fit_vocabulary(months, ["status"])
-    per_credit = Measures({}).with_means_of(statuses.names)
-    per_borrower = Measures({}, "credit", count=True).with_means_of(per_credit.names)
+    per_credit = means_of(statuses.names)
+    per_borrower = means_of(per_credit.names)
 
     reported = summarise(statuses.encode(months), [CREDIT], per_credit)
     credits = tables["bureau"].select(CREDIT, APPLICANT).join(reported, CREDIT)
     rows = (
         {"status": text(level.category), "credit_count": "credit_count", "share": quote(share)}
-        for level, share in zip(statuses.levels, per_borrower.names)
+        for level, share in zip(statuses.levels, per_borrower.names, strict=True)
     )
-    return fan_out(summarise(credits, [APPLICANT], per_borrower), [APPLICANT], rows)
+    summary = summarise(credits, [APPLICANT], per_borrower, row_count_as("credit"))
+    return fan_out(summary, [APPLICANT], rows)
 
 
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

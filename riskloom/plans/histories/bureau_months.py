@@ -45,7 +45,10 @@ AVERAGES = FeatureGroup("bureau_balance_averages", CREDIT, average_months, prefi
 def bureau_balance_averages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, force: bool = False
 ) -> DataFrame:
-    """Store ``average_months`` unless it is stored, and list it by credit and ``feature``."""
+    """Store each outside credit's mean month, month count and status shares, unless stored.
+
+    The stored table has one row per credit; the result lists it by credit and ``feature``.
+    """
     root = work_folder(spark, work_dir) / "features"
     store = FeatureStore(root, lender_tables(spark, data_dir), [AVERAGES])
     store.build(force=force)

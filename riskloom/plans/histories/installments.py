@@ -7,6 +7,7 @@ from riskloom.operators.columns import derive
 from riskloom.operators.summaries import (
     Measures,
     Spec,
+    row_count_as,
     spec_without,
     summarise,
     summarise_with_shares,
@@ -93,7 +94,7 @@ def loan_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     blocks = []
     for prefix, segment in {"loan": None, "card": equals("name_contract_type", "Card")}.items():
-        blocks += [Measures({}, prefix, segment, count=True), Measures(spec, prefix, segment)]
+        blocks += [row_count_as(prefix, segment), Measures(spec, prefix, segment)]
     return summarise(loans, [APPLICANT], *blocks)
 
 
@@ -103,7 +104,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = summarise(
         lender_tables(spark, data_dir)["installments_payments"],
         [APPLICANT],
-        payment_measures({}),
+        row_count_as("instal"),
         Measures(dict.fromkeys(columns, ("approx_nunique",))),
     )
     return estimates.withColumnsRenamed(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.columns import nan_to_null, numeric_columns, sentinels_to_null
+from riskloom.operators.columns import keys_first, nan_to_null, numeric_columns, sentinels_to_null
 from riskloom.operators.rows import exclude_value, stack_tagged
 from riskloom.plans.schemas import SCHEMAS
 from riskloom.sources.feature_store import SPLIT, TEST, TRAIN
@@ -65,8 +65,7 @@ def with_unknowns_as_null(applications: DataFrame) -> DataFrame:
 
 def per_application(tables: Tables, summary: DataFrame) -> DataFrame:
     """One row of a per-applicant summary for every kept application; null without history."""
-    joined = kept_keys(tables).join(summary, APPLICANT, "left")
-    return joined.selectExpr(SPLIT, f"* EXCEPT ({SPLIT})")
+    return keys_first(kept_keys(tables).join(summary, APPLICANT, "left"), ROW_KEY)
 
 
 def predictors_of(frame: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import equals
-from riskloom.operators.summaries import Measures, summarise, with_child_summary
+from riskloom.operators.summaries import Measures, row_count_as, summarise, with_child_summary
 from riskloom.runtime.scratch import work_folder
 from riskloom.sources.feature_store import FeatureGroup, FeatureStore
 from riskloom.sources.tables import Tables
@@ -22,7 +22,7 @@ def summarise_orders(tables: Tables) -> DataFrame:
     summary = summarise(
         orders,
         [CUSTOMER],
-        Measures({}, "order", count=True),
+        row_count_as("order"),
         Measures({"price": ["sum"]}),
         Measures({"price": ["sum"]}, "open", equals("o_orderstatus", "O")),
         Measures({"quantity_mean": ["mean"]}),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from riskloom.operators.columns import affix_columns
+from riskloom.operators.columns import affix_columns, keys_first
 from riskloom.operators.joins import side_by_side
 from riskloom.operators.rows import keep_value, stack_tagged, union_by_name
 from riskloom.runtime.concurrency import map_concurrently
@@ -130,7 +130,7 @@ class FeatureStore:
         group, version = self._group(name), self._latest(name)
         buckets = _buckets_of(version)
         if buckets is None:
-            features = version.read_parquet()
+            features = keys_first(version.read_parquet(), group.keys)
             return features if split is None else keep_value(features, SPLIT, split)
         if not group.halves:
             return read_bucketed(version.data, version.schema(), group.key, buckets)

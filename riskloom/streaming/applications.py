@@ -12,9 +12,9 @@ from riskloom.models.boosting import SCORE, Classifier, fit_classifier
 from riskloom.models.settings import QUICK, Training
 from riskloom.operators.category_table import CategoryTable
 from riskloom.operators.group_encoding import peer_statistics, with_peer_ratios
-from riskloom.operators.summaries import Measures, summarise
+from riskloom.operators.summaries import Measures, row_count_as, summarise
 from riskloom.plans.applications.peers import PEER_RATIOS
-from riskloom.plans.histories.installments import payment_measures, with_payment_behaviour
+from riskloom.plans.histories.installments import with_payment_behaviour
 from riskloom.plans.lender import AMOUNTS, APPLICANT, LABEL, PEER_CATEGORIES, without_unknown_gender
 from riskloom.plans.modelling.scoring import prepare_matrix
 from riskloom.runtime.files import Location
@@ -23,7 +23,7 @@ from riskloom.sources.tables import Tables
 from riskloom.sources.versions import Versions
 from riskloom.streaming.job import StreamingJob, on_each_batch
 
-PAYMENT_HISTORY = (payment_measures({}), Measures({"dpd": ["mean"]}, "instal"))
+PAYMENT_HISTORY = (row_count_as("instal"), Measures({"dpd": ["mean"]}, "instal"))
 
 
 def append_peer_ratios(applications: DataFrame, tables: Tables, folder: Location) -> StreamingJob:

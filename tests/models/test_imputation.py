@@ -9,7 +9,7 @@ from riskloom.models.settings import QUICK
 def test_only_gaps_are_filled_and_better_than_by_the_mean(frame):
     odd = {0: None, 1: nan}
     rows = [(n, n % 100, odd.get(n % 7, n % 100), None, 1.0) for n in range(700)]
-    rows += [(700, None, None, None, 1.0), (701, 5, inf, None, 1.0)]
+    rows += [(700, None, None, None, 1.0), (701, 5, inf, None, 1.0), (702, 6, -1e308, None, 1.0)]
     table = frame(rows, "id int, age int, follows_age double, unknown double, complete double")
     columns = ["follows_age", "unknown", "complete"]
     result = impute(table, "id", columns, ["age"], QUICK.imputer)
