@@ -1,4 +1,4 @@
-"""The command line of the jobs that store their results."""
+"""Build credit features, validate models of default and score applications on Spark."""
 
 import argparse
 import inspect
@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.settings import FULL, QUICK, Training
 from riskloom.plans.deliveries import bureau_csv, previous_csv
-from riskloom.plans.histories import bureau_months, pos_cash
+from riskloom.plans.evaluation import ranking
+from riskloom.plans.histories import bureau_months, overview, pos_cash
 from riskloom.plans.matrices import pooled, store
 from riskloom.plans.modelling import pooled_runs, stored_runs, studies
 from riskloom.streaming import folders
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "check-coverage": overview.history_coverage_report,
     "build-features": store.refresh_feature_store,
     "average-bureau-months": bureau_months.bureau_balance_averages,
     "refresh-arrears": pos_cash.merge_delivered_months,
     "build-checkpoints": pooled.checkpointed_matrix_build,
     "checkpoint-previous": previous_csv.csv_checkpoint,
     "ingest-bureau": bureau_csv.csv_ingest,
+    "infer-schemas": bureau_csv.csv_schema_inference,
+    "screen-by-auc": ranking.feature_auc_screen,
     "prune-and-validate": stored_runs.prune_and_cross_validate,
     "screen-features": stored_runs.sampled_importance_report,
     "compare-groups": stored_runs.feature_group_comparison,
@@ -50,6 +54,7 @@ _OPTIONS = {
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
+_SHOWN_ROWS = 50
 # Without this, Spark fuses wide stages into methods that the JVM refuses to compile.
 _JIT_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
@@ -63,24 +68,30 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables, as Parquet or CSV")
-        command.add_argument("work_dir", help="the folder for stored features and results")
+        command.add_argument("--output", help="write the result to this new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.name == "work_dir":
+                command.add_argument("work_dir", help="the folder for stored features and exports")
+            elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names and show the first rows of its result."""
+    """Run the job that ``argv`` names and write its result, or show its first rows."""
     options = vars(build_parser().parse_args(argv))
-    name = options.pop("job")
+    name, output = options.pop("job"), options.pop("output")
     if "quick" in options:
         options["training"] = _training(*map(options.pop, ["quick", "rounds", "patience"]))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"riskloom {name}").config(*_JIT_LIMIT).getOrCreate()
-    JOBS[name](spark, **options).show()
+    result = JOBS[name](spark, **options)
+    if output is None:
+        result.show(_SHOWN_ROWS, truncate=False)
+    else:
+        result.write.parquet(output)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

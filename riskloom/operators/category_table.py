@@ -37,7 +37,7 @@ class CategoryTable(ABC):
         keys = [COLUMN_NAME, *within, CATEGORY]
         fitted = {name: kind for name, kind in table.dtypes if name not in keys}
         as_text = derive(table, {key: f"string({quote(key)})" for key in within})
-        rows = as_text.take(MAX_INLINED_ROWS + 1)
+        rows = as_text.orderBy(*keys).take(MAX_INLINED_ROWS + 1)
         if len(rows) > MAX_INLINED_ROWS:
             return _Joined(columns, within, fitted, Lookup.compute(table, keys))
         entries = {column: {} for column in columns}

@@ -36,7 +36,7 @@ def csv_ingest(
 def csv_schema_inference(
     spark: SparkSession, data_dir: str, *, raw_files: bool = False
 ) -> DataFrame:
-    """The type of every column of every delivered file, judged by all of its records."""
+    """The type of every column of every delivered file, decided by all of its records."""
     return infer_schemas(_delivered_lines(spark, data_dir, raw_files))
 
 

@@ -80,8 +80,8 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
         f" WHEN {filled} < _filled THEN 'type'"
         f" WHEN {' OR '.join(absent) or 'false'} THEN 'id' END"
     )
-    judged = derive(parsed, {REASON: reason}).drop("_width", "_filled")
-    return derive(judged, {name: f"if({REASON} IS NULL, {quote(name)}, NULL)" for name in kinds})
+    checked = derive(parsed, {REASON: reason}).drop("_width", "_filled")
+    return derive(checked, {name: f"if({REASON} IS NULL, {quote(name)}, NULL)" for name in kinds})
 
 
 def ingest(lines: DataFrame, layout: RecordLayout, target: Location) -> Ingested:

@@ -166,3 +166,17 @@ def test_prune_unused_features(spark, small_dir):
     pruned = studies.prune_unused_features(spark, small_dir).toPandas().set_index("feature")
     assert pruned.dropped.equals(pruned.importance == 0)
     assert pruned.dropped["flag_document_12"] and not pruned.dropped["ext_source_2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (studies.fit_and_score, 280),
+        (studies.stratified_cross_validate, 240),
+        (studies.fold_ensemble, 40),
+    ],
+)
+def test_every_odd_application_gets_a_probability(spark, odd_dir, job, rows):
+    brief = replace(QUICK, classifier=replace(QUICK.classifier, rounds=2))
+    scores = job(spark, odd_dir, training=brief).toPandas().score
+    assert len(scores) == rows and scores.between(0, 1).all()

@@ -40,7 +40,7 @@ BAD = {
 }
 
 
-def test_each_line_is_judged_by_itself(frame):
+def test_each_line_is_parsed_by_itself(frame):
     texts = ["id,note,days,amount", "", *GOOD, *BAD]
     parsed = parse_records(frame([(n, 1, text) for n, text in enumerate(texts)], LINES), LAYOUT)
     assert_rows(

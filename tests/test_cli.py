@@ -12,7 +12,7 @@ from tests.support.odd_tables import read_rows
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job, "--help"])
-    assert "work_dir" in capsys.readouterr().out
+    assert "data_dir" in capsys.readouterr().out
 
 
 def test_training_is_full_unless_asked_otherwise(spark, monkeypatch):
@@ -30,6 +30,12 @@ def test_training_is_full_unless_asked_otherwise(spark, monkeypatch):
     assert (seen[2].classifier.rounds, seen[2].classifier.patience) == (7, 2)
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_report_can_be_written_out(tiny_dir, tmp_path):
+    cli.main(["check-coverage", tiny_dir, "--output", str(tmp_path / "report")])
+    assert "bureau_balance" in set(pd.read_parquet(tmp_path / "report").table_name)
+
+
 @pytest.mark.usefixtures("spark")
 def test_only_force_builds_again(tiny_dir, tmp_path):
     builds = []
@@ -58,18 +64,18 @@ def test_deliveries_can_be_a_folder_of_csv_files(tmp_path):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_trial_on_a_bucketed_store_scores_the_lowest_ids(tiny_dir, tmp_path, monkeypatch):
+def test_a_trial_on_a_bucketed_store_scores_the_lowest_ids(odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(TRIAL_ROWS, "test", 5)
-    cli.main(["build-features", tiny_dir, str(tmp_path), "--quick", "--buckets", "2"])
-    cli.main(["prune-and-validate", tiny_dir, str(tmp_path), "--rounds", "2", "--trial"])
-    test = read_rows(tiny_dir, "application_test")
+    cli.main(["build-features", odd_dir, str(tmp_path), "--quick", "--buckets", "2"])
+    cli.main(["prune-and-validate", odd_dir, str(tmp_path), "--rounds", "2", "--trial"])
+    test = read_rows(odd_dir, "application_test")
     kept = sorted(row["sk_id_curr"] for row in test if row["code_gender"] != "XNA")
     assert sorted(read_export(tmp_path / "scores").sk_id_curr) == kept[:5]
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_trial_exports_importances_but_no_scores(tiny_dir, tmp_path):
+def test_a_trial_exports_importances_but_no_scores(odd_dir, tmp_path):
     options = ["--rounds", "2", "--folds", "2", "--trial", "--stratified", "--wide-installments"]
-    cli.main(["validate-pooled", tiny_dir, str(tmp_path), *options])
+    cli.main(["validate-pooled", odd_dir, str(tmp_path), *options])
     assert set(read_export(tmp_path / "top_importances").fold) == {1, 2}
     assert not (tmp_path / "scores").exists()
