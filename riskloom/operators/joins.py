@@ -16,7 +16,9 @@ from riskloom.functions.sql import quote
 from riskloom.runtime.scratch import materialise_with_size
 
 # A lookup is broadcast only if its measured Parquet size is within this setting of the session.
+# Where that is off, usually because estimated sizes mislead, a measured megabyte still is.
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+ALWAYS_BROADCAST_BYTES = 1024 * 1024
 # A key with more rows than this is spread over several tasks of a shuffled join.
 HEAVY_KEY_ROWS = 50_000
 # Keys beyond the heaviest thousand each hold under 0.1% of the rows and are joined unsalted.
@@ -42,7 +44,8 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.size_bytes <= _in_bytes(self.table.sparkSession.conf.get(BROADCAST_SETTING))
+        allowed = _in_bytes(self.table.sparkSession.conf.get(BROADCAST_SETTING))
+        return self.size_bytes <= max(allowed, ALWAYS_BROADCAST_BYTES)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

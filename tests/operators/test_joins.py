@@ -1,10 +1,12 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import joins
 from riskloom.operators.joins import Lookup, attach, matching, not_matching, side_by_side
 from tests.support.comparison import assert_rows
-from tests.support.plans import broadcasts, many_partitions, physical_plan
+from tests.support.plans import broadcasts, configured, many_partitions, physical_plan
 
 
 @pytest.fixture
@@ -26,8 +28,15 @@ def doubles(spark):
     return Lookup.compute(spark.range(10).selectExpr("int(id) AS k", "id * 2 AS twice"), ["k"])
 
 
-def test_a_small_lookup_is_broadcast(skewed, doubles):
-    assert "BroadcastHashJoin" in physical_plan(attach(skewed, doubles))
+@pytest.mark.parametrize(
+    ("megabytes", "limit", "broadcast"),
+    [(1, "-1", True), (2, "-1", False), (9, "10485760b", True), (11, "10MB", False)],
+)
+def test_only_a_small_lookup_is_broadcast(spark, skewed, doubles, megabytes, limit, broadcast):
+    lookup = replace(doubles, size_bytes=megabytes * 2**20)
+    with configured(spark, joins.BROADCAST_SETTING, limit):
+        plan = physical_plan(attach(skewed, lookup))
+    assert "BroadcastHashJoin" in plan if broadcast else "_salt" in plan
 
 
 @pytest.mark.usefixtures("without_broadcasts")

@@ -4,9 +4,12 @@ import contextlib
 import io
 import re
 from collections.abc import Iterator
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import joins
+
 
 def physical_plan(frame: DataFrame) -> str:
     """The text that ``explain`` prints."""
@@ -35,6 +38,9 @@ def many_partitions(spark: SparkSession) -> contextlib.AbstractContextManager:
     return configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def broadcasts(spark: SparkSession, allowed: bool) -> contextlib.AbstractContextManager:
+@contextlib.contextmanager
+def broadcasts(spark: SparkSession, allowed: bool) -> Iterator[None]:
     """Allow broadcasts of the tests' tables, or treat them all as too large."""
-    return configured(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB" if allowed else "-1")
+    limit = configured(spark, joins.BROADCAST_SETTING, "10MB" if allowed else "-1")
+    with limit, mock.patch.object(joins, "ALWAYS_BROADCAST_BYTES", 0):
+        yield
