@@ -32,7 +32,7 @@ def peer_statistics(
     statistic: str = "mean",
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``statistic`` of every amount, under its own name, for every category, in one shuffle."""
+    """The ``statistic`` of every amount, under its own name, for all categories together."""
     keys = [*within, COLUMN_NAME, CATEGORY]
     melted = melt_categories(frame, categories, [*within, *amounts])
     measures = Measures(dict.fromkeys(amounts, (statistic,)))

@@ -40,6 +40,7 @@ CODED_COLUMNS = ("code_gender", "flag_own_car", "flag_own_realty")
 # The only document that is handed in often enough to be a feature by itself.
 KEPT_DOCUMENT = "flag_document_3"
 
+# The order in which codes are given out. A number aggregates by hash where a struct would sort.
 _TRAIN_THEN_TEST = f"CAST({APPLICANT} AS DECIMAL(20)) + if({SPLIT} = '{TEST}', {2**64}, 0)"
 
 
@@ -98,6 +99,7 @@ def build_applications(
     applications = with_unknowns_as_null(kept_applications(tables))
     if recipe.impute:
         return _with_score_statistics(_imputed(_encoded(applications, recipe), training), recipe)
+    # Without imputation many rows have under two scores; they get the mean spread of the others.
     scored = _with_score_statistics(applications, recipe)
     spreads = [name for name, statistic in recipe.scores.items() if statistic == "std"]
     return _encoded(fill_numbers(scored, column_means(scored, spreads)), recipe)

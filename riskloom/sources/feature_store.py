@@ -71,7 +71,8 @@ class FeatureStore:
 
     def build(self, names: Sequence[str] | None = None, force: bool = False) -> dict[str, str]:
         """Build the named groups, or all, side by side. Says which were "built" or "skipped"."""
-        groups = [self._group(name) for name in dict.fromkeys(names or self._groups)]
+        wanted = self._groups if names is None else dict.fromkeys(names)
+        groups = [self._group(name) for name in wanted]
         pending = [group for group in groups if force or not self.versions(group.name).latest()]
         map_concurrently(self._root.spark, self._write, pending)
         return {group.name: BUILT if group in pending else SKIPPED for group in groups}
