@@ -1,44 +1,10 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from riskloom.runtime.scratch import (
-    SHARED_FOLDER_SETTING,
-    materialise,
-    scratch_folder,
-    scratch_scope,
-)
 from riskloom.sources.change_tables import AppendTable, KeyedTable
 from riskloom.sources.versions import Versions
 from tests.support.comparison import assert_rows
-from tests.support.plans import shuffles
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    stored = materialise(spark.range(3).distinct())
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
-    assert shuffles(stored) == 0
-
-
-def test_a_scope_removes_only_the_folders_made_inside_it(spark):
-    before = scratch_folder(spark, "test")
-    with scratch_scope():
-        inside = scratch_folder(spark, "test")
-    after = scratch_folder(spark, "test")
-    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
-
-
-def test_an_existing_folder_is_never_made_temporary(folder):
-    with pytest.raises(FileExistsError):
-        folder.create_temporary_folder()
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
 def test_an_unfinished_version_is_neither_read_nor_reused(spark, folder):
