@@ -52,12 +52,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a small new file. Fails if it exists."""
         system, path = self._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

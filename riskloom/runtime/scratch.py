@@ -16,12 +16,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that lasts until the application exits or its ``scratch_scope`` ends."""
+def scratch_folder(spark: SparkSession, purpose: str, *, scoped: bool = True) -> Location:
+    """A new, empty folder that lasts until the application exits.
+
+    A ``scoped`` one goes sooner if it is made in a ``scratch_scope``.
+    """
     folder = _shared_folder(spark) / f"riskloom-{purpose}-{uuid.uuid4().hex}"
     remove = folder.create_temporary_folder()
     scope = _scope.get()
-    if scope is not None:
+    if scoped and scope is not None:
         scope.callback(remove)
     return folder
 
