@@ -59,6 +59,20 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], ranks
 
 
+def sorted_union(*columns: np.ndarray) -> np.ndarray:
+    """The distinct values of all columns, in order."""
+    values = np.sort(np.concatenate(columns))
+    return values[run_offsets(values)[:-1]]
+
+
+def doubling_steps(covered: int, wanted: int) -> Iterator[tuple[int, int]]:
+    """Each length on the way to ``wanted`` and the step to the next, which at most doubles it."""
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        yield covered, step
+        covered += step
+
+
 def slices_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to at most ``limit``, or that hold one larger element."""
     offsets, begin = offsets_of(sizes), 0

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import quote
+
 ROW = "row"
 TEXT_HASH = "text_hash"
 
@@ -17,8 +19,8 @@ def wrap(frame: DataFrame, **fields: Column) -> DataFrame:
 
 def unwrap(frame: DataFrame, *added: str) -> DataFrame:
     """The columns that ``wrap`` put away and the ``added`` ones, which replace their namesakes."""
-    own = [name for name in frame.schema[ROW].dataType.names if name.lower() not in added]
-    return frame.select(*(F.col(ROW)[name].alias(name) for name in own), *added)
+    own = {name.lower(): F.col(ROW)[name].alias(name) for name in frame.schema[ROW].dataType.names}
+    return frame.select(*(own | {name.lower(): F.col(quote(name)) for name in added}).values())
 
 
 def doc_id() -> Column:

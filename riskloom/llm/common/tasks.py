@@ -24,6 +24,7 @@ from riskloom.runtime.scratch import scratch_folder, scratch_scope
 # Tasks work on this much text at a time; their arrays take some tens of times more.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# Arrays or lists by column name. A column that a step leaves out is null.
 Columns = Mapping[str, Any]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -75,6 +76,15 @@ def map_slices(
     )
 
 
+def map_rows(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """The rows that ``step`` returns for each row, where every row is a large block of data."""
+    return map_partitions(
+        frame,
+        lambda batches: (step(rows[row : row + 1]) for rows in batches for row in range(len(rows))),
+        schema,
+    )
+
+
 def map_groups(
     frame: DataFrame, key: str, step: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
@@ -169,7 +179,8 @@ def _row_bytes(column: pa.Array) -> Any:
 
 
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [_as_array(columns[field.name], field.type) for field in layout]
+    nulls = pa.nulls(len(next(iter(columns.values()))))
+    arrays = [_as_array(columns.get(field.name, nulls), field.type) for field in layout]
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 

@@ -97,7 +97,7 @@ def test_a_full_cache_changes_no_id(monkeypatch):
 def test_outputs_replace_their_namesakes_without_a_shuffle(frame, encoding):
     docs = frame([(1, "hi", "old", 2, 3)], f"{DOCS}, IDS string, row int, result int")
     result = codec.round_trip(docs, encoding)
-    assert result.columns == ["doc_id", "text", "row", "result", "ids", "n_tokens", "decoded"]
+    assert result.columns == ["doc_id", "text", "ids", "row", "result", "n_tokens", "decoded"]
     assert shuffles(result) == 0
     assert result.first().decoded == b"hi"
     assert codec.round_trip(frame([], DOCS), encoding).count() == 0
