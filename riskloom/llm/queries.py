@@ -5,9 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, packing, quality, simhash
+from riskloom.llm import exact_dedup, licenses, packing, quality, simhash
 from riskloom.llm.bpe import codec
+from riskloom.llm.ngrams.model import NgramModel
+from riskloom.llm.repeats.removal import find_repeats
+from riskloom.llm.toxicity import ClassifierChain
+from riskloom.llm.warc import archives, captures
 from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import work_folder
 from riskloom.sources.tables import Tables
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -32,12 +37,54 @@ def bpe_round_trip(
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the pages to ``archives``, and report each capture as it reads back from there."""
+    folder = work_folder(spark, work_dir) / "archives"
+    written = archives.write_archives(Tables(spark, data_dir)["pages"], folder)
+    assembled = captures.assemble_captures(archives.read_records(written).drop("payload"))
+    page_id = f"fields['{archives.PAGE_ID_FIELD}']"
+    return captures.resolve_revisits(assembled).selectExpr(
+        f"bigint(metadata[0].{page_id}) AS page_id",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "coalesce(original.response, response).payload_sha256 AS payload_digest",
+        "response.record_type",
+        f"bigint(original.metadata[0].{page_id}) AS refers_to",
+        "requests[0].target_uri AS requested_uri",
+    )
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near copies."""
     groups = simhash.find_near_copies(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being junk, and from that and its words, of being toxic."""
+    docs = _documents(spark, data_dir)
+    labels = Tables(spark, data_dir)["labels"].selectExpr("doc_id", "1 - quality AS junk", "toxic")
+    scored = ClassifierChain.fit(docs, labels, ["junk", "toxic"]).score(docs)
+    return scored.selectExpr(
+        "doc_id", "toxic_probability > 0.5 AS toxic", "toxic_probability", "junk_probability"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 chance under a trigram model of four fifths of them."""
+    docs = _documents(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 1")
+    model = NgramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass the rules."""
     return quality.judge_documents(_documents(spark, data_dir), carry=["doc_id"]).select(
@@ -54,6 +101,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes repeat an earlier one, and a digest of the others."""
+    return find_repeats(_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(repeats)) AS n_spans",
+        "sha2(remaining, 256) AS kept_sha256",
+    )
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +122,17 @@ def packed_pieces(
     return packing.pack(checksummed, packing.lanes_for(docs))
 
 
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, if any, and all that it states in a paragraph or line."""
+    return licenses.scan_licenses(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "canonical_sha256",
+        "license_id",
+        "bigint(size(matches)) AS n_matches",
+        "array_join(array_sort(array_distinct(matches.license_id)), ',') AS stated_licenses",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the same text and the largest id."""
     return exact_dedup.find_copies(_documents(spark, data_dir))
