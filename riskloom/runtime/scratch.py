@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -55,6 +55,15 @@ def materialise_with_size(frame: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(frame.schema).parquet(table.path), table.size()
 
 
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and free the tables that it made on the way."""
+    table = scratch_folder(spark, "table") / "rows"
+    with scratch_scope():
+        frame = build()
+        frame.write.parquet(table.path)
+    return spark.read.schema(frame.schema).parquet(table.path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``materialise``, but in Spark's row format, which is cheaper to read whole many times.
 

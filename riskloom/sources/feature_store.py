@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -31,6 +32,7 @@ class FeatureGroup:
 
     Its features are stored as ``{prefix}_{name}_{suffix}``; the key and ``label`` keep their
     names. A group with ``halves`` also has a ``split`` column, and one row per split and key.
+    Its ``settings`` are stored with it, and reusing a build with other ones logs a warning.
     """
 
     name: str
@@ -40,6 +42,7 @@ class FeatureGroup:
     suffix: str = ""
     halves: bool = False
     label: str | None = None
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def keys(self) -> list[str]:
@@ -75,6 +78,9 @@ class FeatureStore:
         groups = [self._group(name) for name in wanted]
         pending = [group for group in groups if force or not self.versions(group.name).latest()]
         map_concurrently(self._root.spark, self._write, pending)
+        for group in groups:
+            if group.settings:
+                self._latest(group.name).warn_unless_made_with(group.settings)
         return {group.name: BUILT if group in pending else SKIPPED for group in groups}
 
     def load(self, name: str, split: str | None = None) -> DataFrame:
@@ -110,10 +116,7 @@ class FeatureStore:
         return self._groups[name]
 
     def _latest(self, name: str) -> Version:
-        version = self.versions(name).latest()
-        if version is None:
-            raise FileNotFoundError(f"feature group {name!r} is not stored in {self._root.path}")
-        return version
+        return self.versions(name).current(f"feature group {name!r}")
 
     def _hidden_labels(self, names: Sequence[str], split: str | None) -> list[str]:
         labels = (self._group(name).label for name in names)
@@ -135,7 +138,7 @@ class FeatureStore:
             return features if split is None else keep_value(features, SPLIT, split)
         if not group.halves:
             return read_bucketed(version.data, version.schema(), group.key, buckets)
-        schema = StructType([field for field in version.schema() if field.name != SPLIT])
+        schema = StructType([column for column in version.schema() if column.name != SPLIT])
         halves = {
             half: read_bucketed(version.data / f"{SPLIT}={half}", schema, group.key, buckets)
             for half in ([split] if split else HALVES)
@@ -149,6 +152,7 @@ class FeatureStore:
         partition_by = [SPLIT] if group.halves else []
         label = f"{_BUCKETS}{self._buckets}" if self._buckets else ""
         with self.versions(group.name).publish(label) as version:
+            version.write_settings(group.settings)
             if self._buckets:
                 version.write_schema(features.schema)
                 write_bucketed(features, version.data, group.key, self._buckets, partition_by)

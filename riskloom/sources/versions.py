@@ -5,19 +5,23 @@ previous version readable, and the next run writes a new one beside the unfinish
 """
 
 import json
+import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.runtime.files import Location
 
+logger = logging.getLogger(__name__)
+
 COMPLETE = "_COMPLETE"
 
-_SCHEMA = "schema.json"
+_SCHEMA, _SETTINGS = "schema.json", "settings.json"
 _FOLDER_NAME = re.compile(r"(?P<number>\d{6,})(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
 
@@ -42,6 +46,21 @@ class Version:
         """Record the schema, so that reading needs no inference and works without rows."""
         (self.folder / _SCHEMA).create(schema.json())
 
+    def settings(self) -> dict[str, Any]:
+        """The settings that the data was made with, as far as they were recorded."""
+        file = self.folder / _SETTINGS
+        return json.loads(file.read_text()) if file.exists() else {}
+
+    def write_settings(self, settings: Mapping[str, Any]) -> None:
+        """Record the settings that decide what the data holds, if there are any."""
+        if settings:
+            (self.folder / _SETTINGS).create(json.dumps(settings))
+
+    def warn_unless_made_with(self, settings: Mapping[str, Any]) -> None:
+        """Tell a caller who reuses the data if it was made with other settings than theirs."""
+        if settings and (stored := self.settings()) != settings:
+            logger.warning("reusing %s, made with %s, not %s", self.folder.path, stored, settings)
+
     def read_parquet(self) -> DataFrame:
         """The rows stored by ``write_parquet``."""
         return self.folder.spark.read.schema(self.schema()).parquet(self.data.path)
@@ -72,6 +91,13 @@ class Versions:
         """The newest complete version, or the newest with ``label``."""
         return next(self.newest_first(label), None)
 
+    def current(self, what: str) -> Version:
+        """The newest complete version. Without one, the error names ``what`` was expected."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"found no {what} in {self.root.path}")
+        return version
+
     @contextmanager
     def publish(self, label: str = "") -> Iterator[Version]:
         """Give the block a new version to fill, and mark it complete unless the block raises."""
