@@ -19,7 +19,7 @@ AUC = "auc"
 ALL_FOLDS = 0
 MAX_UNSLICED_ROWS = 200_000
 
-_SCORE, _LABEL = "_score", "_label"
+_SCORE, _LABEL, _CELL = "_score", "_label", "_cell"
 _CLASS_COUNTS = {"positives": f"count_if({_LABEL} = 1)", "negatives": f"count_if({_LABEL} = 0)"}
 _PAIRS = "(double(positives) * negatives)"
 _GRID_RESOLUTION = 2048
@@ -57,11 +57,7 @@ def estimate_roc_auc(
     a null in ``by`` form no group.
     """
     scored = _scored(frame, label, score, by).dropna(subset=list(by))
-    cells = scored.groupBy(*by, F.expr(log_cell(_SCORE, _GRID_RESOLUTION)).alias("cell")).agg(
-        *named({**_CLASS_COUNTS, "mixed": f"min({_SCORE}) < max({_SCORE})"})
-    )
-    runs = cells.selectExpr("*", f"{_PAIRS} / 2 AS wins", f"if(mixed, {_PAIRS} / 2, 0) AS doubt")
-    estimates = Lookup.compute(_merge_runs(runs, by, "cell", also_sum=["doubt"]), by)
+    estimates = Lookup.compute(_merge_cells(scored, by, log_cell(_SCORE, _GRID_RESOLUTION)), by)
 
     too_rough = F.expr(f"doubt > {tolerance} * {_PAIRS}")
     accepted = _with_auc(estimates.table.where(~too_rough).drop("doubt"))
@@ -71,6 +67,28 @@ def estimate_roc_auc(
     return accepted.unionByName(roc_auc(matching(frame, rough), label, score, by))
 
 
+def roc_auc_bounds(
+    frame: DataFrame, label: str, score: str, by: Sequence[str], cell: str
+) -> DataFrame:
+    """A ``low`` and a ``high`` bound on each group's AUC, from a histogram of its scores.
+
+    ``cell`` is SQL for a row's cell, which must never fall as the score rises.
+    """
+    scored = _scored(frame.withColumn(_CELL, F.expr(cell)), label, score, [*by, _CELL])
+    bounds = {"low": "wins - doubt", "high": "wins + doubt"}
+    shares = {name: f"try_divide({wins}, {_PAIRS})" for name, wins in bounds.items()}
+    return _merge_cells(scored, by, _CELL).select(*by, *named(shares))
+
+
+def _merge_cells(scored: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
+    """Pairs inside a cell count half; the ``doubt`` says by how many wins that can be wrong."""
+    cells = scored.groupBy(*by, F.expr(cell).alias(_CELL)).agg(
+        *named({**_CLASS_COUNTS, "mixed": f"min({_SCORE}) < max({_SCORE})"})
+    )
+    runs = cells.selectExpr("*", f"{_PAIRS} / 2 AS wins", f"if(mixed, {_PAIRS} / 2, 0) AS doubt")
+    return _merge_runs(runs, by, _CELL, also_sum=["doubt"])
+
+
 def _scored(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     columns = named({_LABEL: quote(label), _SCORE: number(quote(score))})
     return frame.select(*by, *columns).where(F.col(_SCORE).isNotNull())

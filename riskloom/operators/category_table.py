@@ -3,7 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +11,13 @@ from riskloom.functions.sql import quote, text
 from riskloom.operators.columns import derive, join_name
 from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, keep_value, melt_categories
+from riskloom.runtime.files import Location
 
 # Spark searches a map entry by entry, so longer tables are joined.
 MAX_INLINED_ROWS = 500
 
+_DESCRIPTION, _ROWS = "categories.json", "rows"
+
 Namer = Callable[[str, str], str]
 
 
@@ -36,10 +39,11 @@ class CategoryTable(ABC):
         """Compute ``table``, which has one row per ``column_name``, ``within`` and ``category``."""
         keys = [COLUMN_NAME, *within, CATEGORY]
         fitted = {name: kind for name, kind in table.dtypes if name not in keys}
-        as_text = derive(table, {key: f"string({quote(key)})" for key in within})
+        stored = Lookup.compute(table, keys)
+        as_text = derive(stored.table, {key: f"string({quote(key)})" for key in within})
         rows = as_text.orderBy(*keys).take(MAX_INLINED_ROWS + 1)
         if len(rows) > MAX_INLINED_ROWS:
-            return _Joined(columns, within, fitted, Lookup.compute(table, keys))
+            return _Joined(columns, within, fitted, stored)
         entries = {column: {} for column in columns}
         for row in rows:
             entry = entries
@@ -48,6 +52,20 @@ class CategoryTable(ABC):
             entry.update({name: row[name] for name in fitted})
         return _Inlined(columns, within, fitted, entries)
 
+    @staticmethod
+    def load(folder: Location) -> "CategoryTable":
+        """The table that was saved to ``folder``."""
+        described, rows = json.loads((folder / _DESCRIPTION).read_text()), folder / _ROWS
+        if not rows.exists():
+            return _Inlined(**described)
+        keys = [COLUMN_NAME, *described["within"], CATEGORY]
+        stored = Lookup(folder.spark.read.parquet(rows.path), keys, rows.size())
+        return _Joined(**described, lookup=stored)
+
+    @abstractmethod
+    def save(self, folder: Location) -> None:
+        """Write the table to a new folder."""
+
     @abstractmethod
     def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
         """Add every fitted value of every column as ``name(column, value)``.
@@ -69,6 +87,9 @@ class _Inlined(CategoryTable):
 
     entries: Mapping[str, Mapping]
 
+    def save(self, folder: Location) -> None:
+        (folder / _DESCRIPTION).create(json.dumps(asdict(self)))
+
     def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
         found = {
             f"_found_{index}": self._look_up(self.entries[column], [*self.within, column])
@@ -100,6 +121,11 @@ class _Joined(CategoryTable):
 
     lookup: Lookup
 
+    def save(self, folder: Location) -> None:
+        described = {"columns": self.columns, "within": self.within, "fitted": self.fitted}
+        (folder / _DESCRIPTION).create(json.dumps(described))
+        self.lookup.table.write.parquet((folder / _ROWS).path)
+
     def attach_to(self, frame: DataFrame, name: Namer = join_name) -> DataFrame:
         kinds = dict(frame.dtypes)
         lookups = []

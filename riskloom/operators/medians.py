@@ -18,7 +18,7 @@ from riskloom.functions.aggregates import aggregate, only_where
 from riskloom.functions.scalar import log_cell, number
 from riskloom.functions.sql import named
 from riskloom.operators.joins import Lookup, matching, not_matching
-from riskloom.runtime.scratch import materialise
+from riskloom.runtime.scratch import materialise, materialise_result
 
 # The most values of one group, over all its medians, that a single task is asked to hold.
 MAX_VALUES_PER_GROUP = 500_000
@@ -29,7 +29,8 @@ _ROWS_WORTH_THINNING = 10_000
 # a few thousand different doubles, so no distribution needs more passes.
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
 
-_INDEX, _VALUE, _CELL, _ROWS = "_index", "_value", "_cell", "_rows"
+GROUP_ROWS = "_rows"
+_INDEX, _VALUE, _CELL = "_index", "_value", "_cell"
 
 
 class Median(NamedTuple):
@@ -39,28 +40,38 @@ class Median(NamedTuple):
     where: str | None = None
 
 
-def exact_medians(frame: DataFrame, keys: Sequence[str], wanted: Mapping[str, Median]) -> DataFrame:
+def exact_medians(
+    frame: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, Median],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Per group, each named median: the middle value, or the mean of the middle two.
 
-    Null and NaN values are skipped, and rows with a null key form no group.
+    Null and NaN values are skipped, and rows with a null key form no group. A caller that has
+    counted each group's ``GROUP_ROWS`` saves a pass by giving them as ``sizes``.
     """
     rows = frame.dropna(subset=list(keys))
     limit = max(MAX_VALUES_PER_GROUP // len(wanted), 1)
     built_in = named(
         {name: aggregate("median", number(value), where) for name, (value, where) in wanted.items()}
     )
-    crowded = Lookup.compute(_groups_over(rows, keys, min(limit, _ROWS_WORTH_THINNING)), keys)
-    if crowded.table.where(F.col(_ROWS) > limit).isEmpty():
+    sizes = materialise(_group_sizes(rows, keys)) if sizes is None else sizes
+    if sizes.where(F.col(GROUP_ROWS) > limit).isEmpty():
         return rows.groupBy(*keys).agg(*built_in)
 
+    worth_thinning = sizes.where(F.col(GROUP_ROWS) > min(limit, _ROWS_WORTH_THINNING))
+    crowded = Lookup.compute(worth_thinning.select(*keys), keys)
     of_small_groups = not_matching(rows, crowded).groupBy(*keys).agg(*built_in)
-    of_crowded_groups = _crowded_medians(matching(rows, crowded), keys, wanted, limit)
-    with_valueless = crowded.table.drop(_ROWS).join(of_crowded_groups, list(keys), "left")
+    of_crowded_groups = materialise_result(
+        frame.sparkSession, lambda: _crowded_medians(matching(rows, crowded), keys, wanted, limit)
+    )
+    with_valueless = crowded.table.join(of_crowded_groups, list(keys), "left")
     return of_small_groups.unionByName(with_valueless)
 
 
-def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(_ROWS)).where(F.col(_ROWS) > limit)
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
 
 
 def _crowded_medians(
@@ -79,7 +90,7 @@ def _crowded_medians(
     group = [*keys, _INDEX]
     for resolution in _RESOLUTIONS:
         weighted = materialise(_thin_out(weighted, group, list(weights.values()), resolution))
-        if _groups_over(weighted, group, limit).isEmpty():
+        if _group_sizes(weighted, group).where(F.col(GROUP_ROWS) > limit).isEmpty():
             break
 
     medians = {}

@@ -1,24 +1,29 @@
 """One-hot encoding into named 0/1 columns, from a vocabulary that is fitted once."""
 
-import re
+import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import indicator
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import quote, text
 from riskloom.operators.columns import text_columns
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, melt_categories
-from riskloom.runtime.local import collect_at_most
+from riskloom.runtime.files import Location
+from riskloom.runtime.local import collect_at_most, local_frame
 
-# Every level becomes a column. Categories with more levels call for codes or target encoding.
+# Levels that become columns are limited to this many; more call for codes or target encoding.
 MAX_LEVELS = 20_000
 # A name that has to be altered anyway, such as a sentence of free text, is also cut to this length.
 MAX_ALTERED_NAME_LENGTH = 100
 MISSING_LEVEL_NAME = "nan"
 
+_TAG_DIGITS = 12
+_FILE = "vocabulary.json"
+
 
 class Level(NamedTuple):
     """One 0/1 column. ``category`` is None for the missing level."""
@@ -36,6 +41,16 @@ class Vocabulary:
     columns: Sequence[str]
     levels: Sequence[Level]
 
+    @classmethod
+    def load(cls, folder: Location) -> "Vocabulary":
+        """The vocabulary that was saved to ``folder``."""
+        stored = json.loads((folder / _FILE).read_text())
+        return cls(stored["columns"], [Level(*level) for level in stored["levels"]])
+
+    def save(self, folder: Location) -> None:
+        """Write the vocabulary to a new folder."""
+        (folder / _FILE).create(json.dumps(asdict(self)))
+
     @property
     def names(self) -> list[str]:
         """The names of the 0/1 columns, in order."""
@@ -65,57 +80,54 @@ def fit_vocabulary(
     prefixes: Mapping[str, str] | None = None,
     reserved: Collection[str] = (),
 ) -> Vocabulary:
-    """Find the levels of ``columns``, by default every text column, in one pass.
-
-    With ``missing_level`` each column gets a level for null, even if nothing is missing. Levels
-    are named ``{column}_{value}``, unless ``prefixes`` gives the column another first part. No
-    name repeats a column of ``frame`` or one of ``reserved``.
-    """
+    """The levels that ``find_levels`` gives, ready to encode with."""
     columns = text_columns(frame) if columns is None else list(columns)
-    counts = _count_categories(frame, columns)
-    levels = []
-    for column in columns:
-        prefix = (prefixes or {}).get(column, column)
-        missing_rows = counts[column].pop(None, 0)
-        for category, rows in sorted(counts[column].items()):
-            levels.append(Level(column, category, rows, f"{prefix}_{category}"))
-        if missing_level:
-            levels.append(Level(column, None, missing_rows, f"{prefix}_{MISSING_LEVEL_NAME}"))
-    return Vocabulary(columns, _with_usable_names(levels, [*frame.columns, *reserved]))
-
-
-def _count_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
-    counts = {column: {} for column in columns}
-    if columns:
-        found = melt_categories(frame, columns).groupBy(COLUMN_NAME, CATEGORY).count()
-        for column, category, rows in collect_at_most(found, MAX_LEVELS, "levels to encode"):
-            counts[column][category] = rows
-    return counts
-
+    if not columns:
+        return Vocabulary([], [])
+    found = find_levels(
+        frame, columns, missing_level=missing_level, prefixes=prefixes, reserved=reserved
+    )
+    rows = sorted(collect_at_most(found, MAX_LEVELS, "levels to encode"))
+    return Vocabulary(columns, [Level(*level) for _, *level in rows])
 
-def _sanitise(name: str) -> str:
-    plain = re.sub(r"[^0-9A-Za-z_]", "_", name)
-    return name if plain == name else plain[:MAX_ALTERED_NAME_LENGTH]
 
+def find_levels(
+    frame: DataFrame,
+    columns: Sequence[str],
+    *,
+    missing_level: bool = True,
+    prefixes: Mapping[str, str] | None = None,
+    reserved: Collection[str] = (),
+) -> DataFrame:
+    """Each level's ``order``, column, category, ``row_count`` and ``dummy_name``, however many.
 
-def _with_usable_names(levels: Sequence[Level], reserved: Collection[str]) -> list[Level]:
-    """Make the names plain identifiers that differ even when case is ignored, as Spark does.
-
-    On a clash the plain name goes to the missing level, else to a name that needed no change, and
-    among those to the commonest value. The others are numbered.
+    With ``missing_level`` each column gets a level for null, even if nothing is missing. Levels
+    are named ``{column}_{value}``, unless ``prefixes`` gives the column another first part. A name
+    that is no plain identifier, or that equals another level, a column of ``frame`` or one of
+    ``reserved`` when case is ignored, gets a tag derived from its value. No name therefore stands
+    for another value after a rebuild.
     """
-
-    def precedence(level: Level) -> tuple[bool, bool, int]:
-        return level.category is not None, _sanitise(level.name) != level.name, -level.row_count
-
-    taken = {name.lower() for name in reserved}
-    names = {}
-    for level in sorted(levels, key=precedence):
-        name = stem = _sanitise(level.name)
-        clashes = 1
-        while name.lower() in taken:
-            clashes += 1
-            name = f"{stem}_{clashes}"
-        taken.add(name.lower())
-        names[level] = name
-    return [level._replace(name=names[level]) for level in levels]
+    seen = melt_categories(frame, columns).withColumn("row_count", F.lit(1))
+    if missing_level:
+        schema = f"{COLUMN_NAME} string, {CATEGORY} string, row_count int"
+        missing = local_frame(frame.sparkSession, [(name, None, 0) for name in columns], schema)
+        seen = seen.unionByName(missing.coalesce(1))
+    else:
+        seen = seen.dropna(subset=CATEGORY)
+    counts = seen.groupBy(COLUMN_NAME, CATEGORY).agg(F.sum("row_count").alias("row_count"))
+
+    leads = (text((prefixes or {}).get(name, name)) for name in columns)
+    place = F.expr(f"array_position(array({', '.join(map(text, columns))}), {COLUMN_NAME})")
+    lead = F.element_at(F.expr(f"array({', '.join(leads)})"), place.cast("int"))
+    name = F.concat_ws("_", lead, F.coalesce(CATEGORY, F.lit(MISSING_LEVEL_NAME)))
+    namesakes = F.count("*").over(Window.partitionBy(F.lower(name)))
+    unusable = (
+        name.rlike(rf"\W|_\p{{XDigit}}{{{_TAG_DIGITS}}}\z")
+        | F.lower(name).isin([taken.lower() for taken in (*frame.columns, *reserved)])
+        | ((namesakes > 1) & F.isnotnull(CATEGORY))
+    )
+    stem = F.left(F.regexp_replace(name, r"\W", "_"), F.lit(MAX_ALTERED_NAME_LENGTH))
+    tag = F.left(F.sha2(F.concat_ws("=", COLUMN_NAME, CATEGORY), 256), F.lit(_TAG_DIGITS))
+    order = F.struct(place.alias("place"), F.isnull(CATEGORY).alias("missing"), CATEGORY)
+    dummy_name = F.when(unusable, F.concat_ws("_", stem, tag)).otherwise(name)
+    return counts.select(order.alias("order"), "*", dummy_name.alias("dummy_name"))

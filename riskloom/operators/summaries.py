@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import STATISTICS, aggregate
 from riskloom.functions.sql import named, quote, struct, text
 from riskloom.operators.columns import derive, join_name, nan_to_null, numeric_columns, text_columns
-from riskloom.operators.medians import Median, exact_medians
-from riskloom.operators.one_hot import fit_vocabulary
+from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.medians import GROUP_ROWS, Median, exact_medians
+from riskloom.operators.one_hot import Vocabulary, find_levels, fit_vocabulary
+from riskloom.operators.ordering import number_rows
 from riskloom.operators.rows import CATEGORY, COLUMN_NAME, fan_out, melt_categories
+from riskloom.runtime.scratch import materialise
 
 Spec = Mapping[str, Sequence[str]]
 """Which statistics to take of which column, such as ``{"amount": ["max", "mean"]}``."""
@@ -104,9 +107,12 @@ def summarise(frame: DataFrame, keys: Sequence[str], *blocks: Measures) -> DataF
             else:
                 mergeable[name] = aggregate(statistic, value, segment)
 
+    if medians:
+        mergeable[GROUP_ROWS] = "count(1)"
     parts = [rows.groupBy(*keys).agg(*named(part)) for part in (mergeable, distinct) if part]
     if medians:
-        parts.append(exact_medians(rows, keys, medians))
+        parts[0] = materialise(parts[0])
+        parts.append(exact_medians(rows, keys, medians, sizes=parts[0]))
     summary, *others = parts or [rows.select(*keys).distinct()]
     if not others:
         return summary
@@ -117,10 +123,17 @@ def summarise(frame: DataFrame, keys: Sequence[str], *blocks: Measures) -> DataF
 
 
 def summarise_with_shares(
-    frame: DataFrame, keys: Sequence[str], overall: Measures, *segments: Measures
+    frame: DataFrame,
+    keys: Sequence[str],
+    overall: Measures,
+    *segments: Measures,
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
-    """Like ``summarise``, with ``overall`` also holding the share of every text column's levels."""
-    vocabulary = fit_vocabulary(frame, text_columns(frame, exclude=keys))
+    """Like ``summarise``, with ``overall`` also holding the share of every level.
+
+    Without a ``vocabulary``, the levels are those of all text columns.
+    """
+    vocabulary = vocabulary or fit_vocabulary(frame, text_columns(frame, exclude=keys))
     encoded = vocabulary.encode(frame, keep_sources=True)
     return summarise(encoded, keys, overall, means_of(vocabulary.names, overall.prefix), *segments)
 
@@ -150,6 +163,25 @@ def one_row_per_block(
     return fan_out(joined, spine.columns, rows).select("*", "block.*").drop("block")
 
 
+def for_every_level(
+    groups: DataFrame, key: str, values: DataFrame, source: DataFrame, column: str
+) -> DataFrame:
+    """Repeat each key's row of ``groups`` for every level of ``column`` in ``source``, and null.
+
+    ``values`` has a row for some keys and levels; its other columns are null for the rest. Levels
+    are rows and not columns here, so there may be any number of them.
+    """
+    numbered = number_rows(find_levels(source, [column]), [], "order", "_level")
+    levels = Lookup.compute(numbered.select("_level", F.col(CATEGORY).alias(column)), ["_level"])
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(levels.table.count() - 1)))
+    # Inside a struct, the null level matches itself.
+    dense, sparse = (
+        frame.withColumn("_level", F.struct(quote(column)))
+        for frame in (attach(groups.withColumn("_level", numbers), levels), values)
+    )
+    return dense.join(sparse.drop(column), [key, "_level"], "left").drop("_level")
+
+
 def category_shares(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The ``share`` of each key's rows in every ``category`` that it has, null included.
 

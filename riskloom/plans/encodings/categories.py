@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.alignment import encode_and_align
+from riskloom.operators.columns import text_columns
 from riskloom.operators.factorize import apply_codes, fit_codes
-from riskloom.operators.one_hot import fit_vocabulary
+from riskloom.operators.one_hot import find_levels, fit_vocabulary
+from riskloom.operators.ordering import number_rows
 from riskloom.plans.lender import APPLICANT, LABEL, ROW_KEY, all_applications, lender_tables
-from riskloom.runtime.local import local_frame
 
 # The categories that describe an applicant's work. They have the most levels.
 WORK_CATEGORIES = ("name_income_type", "occupation_type", "organization_type")
@@ -14,12 +15,10 @@ WORK_CATEGORIES = ("name_income_type", "occupation_type", "organization_type")
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every level of every text column of train, with its position, row count and column name."""
-    vocabulary = fit_vocabulary(lender_tables(spark, data_dir)["application_train"])
-    return local_frame(
-        spark,
-        ((position, *level) for position, level in enumerate(vocabulary.levels)),
-        "position int, column_name string, category string, row_count bigint, dummy_name string",
-    )
+    train = lender_tables(spark, data_dir)["application_train"]
+    levels = find_levels(train, text_columns(train))
+    numbered = number_rows(levels, [], "order", "position")
+    return numbered.selectExpr("int(position) AS position", *levels.drop("order").columns)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

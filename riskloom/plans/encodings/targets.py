@@ -20,6 +20,7 @@ from riskloom.plans.lender import (
     all_applications,
     lender_tables,
 )
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.feature_store import SPLIT, TRAIN
 from riskloom.sources.tables import Tables
 
@@ -92,7 +93,8 @@ def _fitted_on_train(tables: Tables) -> tuple[CategoryTable, DataFrame]:
 
 
 def _fitted_out_of_fold(tables: Tables, folds: int) -> tuple[CategoryTable, DataFrame]:
-    train = with_folds(tables["application_train"], APPLICANT, folds)
+    narrow = tables["application_train"].select(APPLICANT, *PEER_CATEGORIES, *AMOUNTS)
+    train = materialise(with_folds(narrow, APPLICANT, folds))
     numbers = range(1, folds + 1)
     encoding = fit_out_of_fold_encoding(train, PEER_CATEGORIES, AMOUNT_SPEC, FOLD, numbers)
     return encoding, train.select(APPLICANT, FOLD, *PEER_CATEGORIES)

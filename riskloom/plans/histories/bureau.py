@@ -1,25 +1,27 @@
 """Credits with other lenders, and their monthly balances, per applicant."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import equals, indicator
-from riskloom.functions.sql import quote, text
 from riskloom.operators.columns import derive, names_matching
-from riskloom.operators.one_hot import fit_vocabulary
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
 from riskloom.operators.row_statistics import with_row_statistics
-from riskloom.operators.rows import fan_out
+from riskloom.operators.rows import CATEGORY
 from riskloom.operators.summaries import (
     Measures,
     Spec,
+    category_shares,
+    for_every_level,
     means_of,
     one_row_per_block,
-    row_count_as,
     spec_without,
     summarise,
     with_child_summary,
 )
 from riskloom.plans.lender import APPLICANT, CREDIT, kept_keys, lender_tables
-from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.concurrency import run_concurrently
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.tables import Tables
 
 IS_ACTIVE = equals("credit_active", "Active")
@@ -52,14 +54,20 @@ LEAN_SPEC = spec_without(
 )
 
 
-def summarise_bureau(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
+def summarise_bureau(
+    tables: Tables, spec: Spec = FULL_SPEC, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Per applicant: ``spec`` over all, active and closed credits, and the category shares.
 
     Months are summarised per credit first, so a long credit weighs no more than a short one.
     """
     months = tables["bureau_balance"]
     credits = derive(tables["bureau"], {"credit_active_int": indicator("credit_active", "Active")})
-    statuses, categories = map_concurrently(months.sparkSession, fit_vocabulary, [months, credits])
+    statuses, categories = run_concurrently(
+        months.sparkSession,
+        lambda: parts.vocabulary("bureau_balance", months),
+        lambda: parts.vocabulary("bureau", credits),
+    )
     status_shares = means_of(statuses.names)
     credits = with_child_summary(
         categories.encode(credits, keep_sources=True),
@@ -76,7 +84,7 @@ def summarise_bureau(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau statistics of every kept application: a row each for all, active and closed."""
     tables = lender_tables(spark, data_dir)
-    summary = summarise_bureau(tables)
+    summary = summarise_bureau(tables, parts=WITHOUT_LEVELS)
     return one_row_per_block(kept_keys(tables), summary, APPLICANT, *_blocks(FULL_SPEC))
 
 
@@ -84,18 +92,13 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borrower and monthly status, its mean share over the credits that have any months."""
     tables = lender_tables(spark, data_dir)
     months = tables["bureau_balance"]
-    statuses = fit_vocabulary(months, ["status"])
-    per_credit = means_of(statuses.names)
-    per_borrower = means_of(per_credit.names)
-
-    reported = summarise(statuses.encode(months), [CREDIT], per_credit)
-    credits = tables["bureau"].select(CREDIT, APPLICANT).join(reported, CREDIT)
-    rows = (
-        {"status": text(level.category), "credit_count": "credit_count", "share": quote(share)}
-        for level, share in zip(statuses.levels, per_borrower.names, strict=True)
+    per_credit = category_shares(months, CREDIT, ["status"]).withColumnRenamed(CATEGORY, "status")
+    shares = materialise(tables["bureau"].select(CREDIT, APPLICANT).join(per_credit, CREDIT))
+    borrowers = shares.groupBy(APPLICANT).agg(F.count_distinct(CREDIT).alias("credit_count"))
+    totals = shares.groupBy(APPLICANT, "status").agg(F.sum("share").alias("total"))
+    return for_every_level(borrowers, APPLICANT, totals, months, "status").selectExpr(
+        APPLICANT, "status", "credit_count", "coalesce(total, 0) / credit_count AS share"
     )
-    summary = summarise(credits, [APPLICANT], per_borrower, row_count_as("credit"))
-    return fan_out(summary, [APPLICANT], rows)
 
 
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

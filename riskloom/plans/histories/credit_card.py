@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import quote, text
-from riskloom.operators.one_hot import fit_vocabulary
-from riskloom.operators.rows import fan_out
-from riskloom.operators.summaries import Measures, spec_for_all, summarise
+from riskloom.functions.sql import quote
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
+from riskloom.operators.summaries import Measures, for_every_level, spec_for_all, summarise
 from riskloom.plans.lender import APPLICANT, LOAN, ROW_KEY, lender_tables, per_application
 from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.feature_store import FeatureGroup, FeatureStore
 from riskloom.sources.tables import Tables
 
@@ -19,13 +19,13 @@ FULL_STATISTICS = ("min", "max", "mean", "sum", "var")
 LEAN_STATISTICS = ("max", "mean", "sum", "var")
 EXPOSURE = Measures({"amt_balance": ["max"]}, "cc", count=True)
 
-_TYPES_FOR_FLAGS = {"min": "int", "max": "int", "mean": "double", "sum": "bigint", "var": "double"}
 
-
-def summarise_cards(tables: Tables, statistics: Sequence[str] = FULL_STATISTICS) -> DataFrame:
+def summarise_cards(
+    tables: Tables, statistics: Sequence[str] = FULL_STATISTICS, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Per applicant: the row count, and ``statistics`` of every number and every text level."""
     months = tables["credit_card_balance"]
-    encoded = fit_vocabulary(months).encode(months)
+    encoded = parts.vocabulary("credit_card_balance", months).encode(months)
     return summarise(encoded, [APPLICANT], _of_every_number(encoded, statistics))
 
 
@@ -44,27 +44,29 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the numeric card columns for every kept application."""
     tables = lender_tables(spark, data_dir)
     numeric = _of_every_number(tables["credit_card_balance"], FULL_STATISTICS)
-    group = per_application(tables, summarise_cards(tables))
+    group = per_application(tables, summarise_cards(tables, parts=WITHOUT_LEVELS))
     return group.selectExpr(*ROW_KEY, *map(quote, numeric.names))
 
 
 def credit_card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card holder and contract status, the card statistics of that status's 0/1 column."""
     months = lender_tables(spark, data_dir)["credit_card_balance"]
-    statuses = fit_vocabulary(months, ["name_contract_status"])
-    spec = dict.fromkeys(statuses.names, FULL_STATISTICS)
-    rows = (
-        {
-            "status": text(level.category),
-            **{
-                f"status_{statistic}": f"{kind}({level.name}_{statistic})"
-                for statistic, kind in _TYPES_FOR_FLAGS.items()
-            },
-        }
-        for level in statuses.levels
+    status = F.col("name_contract_status").alias("status")
+    counts = materialise(months.groupBy(APPLICANT, status).agg(F.count("*").alias("ones")))
+    holders = counts.dropna(subset=APPLICANT).groupBy(APPLICANT).agg(F.sum("ones").alias("months"))
+    return (
+        for_every_level(holders, APPLICANT, counts, counts, "status")
+        .fillna({"ones": 0})
+        .selectExpr(
+            APPLICANT,
+            "status",
+            "int(ones = months) AS status_min",
+            "int(ones > 0) AS status_max",
+            "ones / months AS status_mean",
+            "ones AS status_sum",
+            "try_divide(ones / months * (months - ones), months - 1) AS status_var",
+        )
     )
-    per_holder = summarise(statuses.encode(months), [APPLICANT], Measures(spec))
-    return fan_out(per_holder, [APPLICANT], rows)
 
 
 def _summarise_exposure(tables: Mapping[str, DataFrame]) -> DataFrame:

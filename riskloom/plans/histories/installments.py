@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import difference, equals, positive_part, ratio
 from riskloom.operators.columns import derive
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
 from riskloom.operators.summaries import (
     Measures,
     Spec,
@@ -56,16 +57,19 @@ def payment_measures(spec: Spec = FULL_SPEC) -> Measures:
     return Measures(spec, "instal", count=True)
 
 
-def summarise_installments(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
+def summarise_installments(
+    tables: Tables, spec: Spec = FULL_SPEC, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Per applicant: ``spec`` over their payments, their number and any category shares."""
     payments = with_payment_behaviour(tables["installments_payments"])
-    return summarise_with_shares(payments, [APPLICANT], payment_measures(spec))
+    levels = parts.vocabulary("installments_payments", payments)
+    return summarise_with_shares(payments, [APPLICANT], payment_measures(spec), vocabulary=levels)
 
 
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment statistics of every kept application."""
     tables = lender_tables(spark, data_dir)
-    group = per_application(tables, summarise_installments(tables))
+    group = per_application(tables, summarise_installments(tables, parts=WITHOUT_LEVELS))
     return group.select(*ROW_KEY, *payment_measures().names)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
 from riskloom.operators.rows import rows_of_top_keys
 from riskloom.operators.summaries import Measures, summarise_with_shares
 from riskloom.plans.lender import APPLICANT, LOAN, ROW_KEY, lender_tables, per_application
@@ -23,9 +24,11 @@ ARREARS = Measures(
 WORST_BORROWERS = 40
 
 
-def summarise_pos_cash(tables: Tables) -> DataFrame:
+def summarise_pos_cash(tables: Tables, parts: FittedParts = UNSAVED) -> DataFrame:
     """Per applicant: ``ARREARS`` and the share of every contract status."""
-    return summarise_with_shares(tables["pos_cash_balance"], [APPLICANT], ARREARS)
+    months = tables["pos_cash_balance"]
+    vocabulary = parts.vocabulary("pos_cash_balance", months)
+    return summarise_with_shares(months, [APPLICANT], ARREARS, vocabulary=vocabulary)
 
 
 def refresh_arrears(store: Location, delivery: DataFrame, delivery_id: str) -> DataFrame:
@@ -55,7 +58,8 @@ def merge_delivered_months(
 def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrears statistics of every kept application."""
     tables = lender_tables(spark, data_dir)
-    return per_application(tables, summarise_pos_cash(tables)).select(*ROW_KEY, *ARREARS.names)
+    summary = summarise_pos_cash(tables, WITHOUT_LEVELS)
+    return per_application(tables, summary).select(*ROW_KEY, *ARREARS.names)
 
 
 def top_k_by_mean(spark: SparkSession, data_dir: str, *, k: int = WORST_BORROWERS) -> DataFrame:

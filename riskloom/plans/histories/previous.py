@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalar import equals, ratio
 from riskloom.operators.columns import derive, nan_to_null, sentinels_to_null
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
 from riskloom.operators.summaries import (
     Measures,
     Spec,
@@ -45,16 +46,19 @@ def clean_previous(previous: DataFrame) -> DataFrame:
     return derive(known, {"app_credit_perc": ratio("amt_application", "amt_credit")})
 
 
-def summarise_previous(tables: Tables, spec: Spec = FULL_SPEC) -> DataFrame:
+def summarise_previous(
+    tables: Tables, spec: Spec = FULL_SPEC, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Per applicant: ``spec`` over all, approved and refused applications, and category shares."""
     previous = clean_previous(tables["previous_application"])
-    return summarise_with_shares(previous, [APPLICANT], *_blocks(spec))
+    vocabulary = parts.vocabulary("previous_application", previous)
+    return summarise_with_shares(previous, [APPLICANT], *_blocks(spec), vocabulary=vocabulary)
 
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier applications of every kept application: a row each for all, approved and refused."""
     tables = lender_tables(spark, data_dir)
-    summary = summarise_previous(tables)
+    summary = summarise_previous(tables, parts=WITHOUT_LEVELS)
     return one_row_per_block(kept_keys(tables), summary, APPLICANT, *_blocks(FULL_SPEC))
 
 

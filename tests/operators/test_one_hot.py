@@ -4,7 +4,7 @@ import pytest
 
 from riskloom.operators import one_hot
 from riskloom.operators.alignment import align_columns, encode_and_align
-from riskloom.operators.one_hot import fit_vocabulary
+from riskloom.operators.one_hot import Vocabulary, fit_vocabulary
 from tests.support.comparison import assert_rows
 from tests.support.odd_tables import AWKWARD_TEXTS
 
@@ -26,16 +26,29 @@ def test_awkward_values_each_get_a_usable_column_of_their_own(frame):
     table = frame([(value, 0) for value in [*values, None]], "c string, c_int int")
     vocabulary = fit_vocabulary(table)
     assert [level.category for level in vocabulary.levels] == [*sorted(values), None]
-    assert all(re.fullmatch(r"[0-9A-Za-z_]{1,110}", name) for name in vocabulary.names)
+    assert all(re.fullmatch(r"[0-9A-Za-z_]{1,113}", name) for name in vocabulary.names)
     assert len({name.lower() for name in [*vocabulary.names, "c_int"]}) == len(values) + 2
 
     for row in vocabulary.encode(table, keep_sources=True).collect():
         assert [level.category for level in vocabulary.levels if row[level.name]] == [row.c]
 
 
-def test_the_commonest_spelling_keeps_the_plain_name(frame):
-    table = frame([("ACTIVE",), ("Active",), ("Active",), ("nan",)], "c string")
-    assert fit_vocabulary(table).names == ["c_ACTIVE_2", "c_Active", "c_nan_2", "c_nan"]
+def test_no_name_changes_its_meaning_when_counts_or_levels_change(frame):
+    def meanings(*values):
+        levels = fit_vocabulary(frame(zip(values), "c string")).levels
+        return {level.name: level.category for level in levels}
+
+    names = meanings("a b", "a b", "a.b", "ON", "On", "On", "nan")
+    assert names == meanings("a b", "a.b", "a.b", "ON", "ON", "On", "nan")
+    assert names["c_nan"] is None and meanings("a.b").items() < names.items()
+    imitations = [name.removeprefix("c_") for name in names]
+    assert set(meanings(*imitations)) & set(names) <= set(meanings("nan"))
+
+
+def test_a_saved_vocabulary_is_unchanged(frame, folder):
+    vocabulary = fit_vocabulary(frame(zip(AWKWARD_TEXTS), "c string"))
+    vocabulary.save(folder)
+    assert Vocabulary.load(folder) == vocabulary
 
 
 def test_a_usable_name_is_kept_however_long(frame):
