@@ -4,6 +4,8 @@ Spark's CSV reader trims, guesses and repairs. These expressions do not, so that
 is reported instead of being silently changed.
 """
 
+from collections.abc import Sequence
+
 from riskloom.functions.sql import text
 
 # The spellings of a missing value.
@@ -30,9 +32,11 @@ def split_fields(line: str) -> str:
     )
 
 
-def missing_to_null(value: str) -> str:
+def missing_to_null(value: str, spellings: Sequence[str] = MISSING_SPELLINGS) -> str:
     """Null for every spelling of a missing value."""
-    return f"if({value} IN ({', '.join(map(text, MISSING_SPELLINGS))}), NULL, {value})"
+    if not spellings:
+        return value
+    return f"if({value} IN ({', '.join(map(text, spellings))}), NULL, {value})"
 
 
 def parse_as(value: str, kind: str) -> str:

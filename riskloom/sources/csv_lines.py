@@ -8,7 +8,7 @@ with an unclosed quote, never affects another.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import missing_to_null, narrowest_type, parse_as, split_fields
@@ -18,6 +18,7 @@ from riskloom.operators.columns import derive
 from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.rows import fan_out
 from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import materialise
 from riskloom.sources.tables import column_types
 from riskloom.sources.versions import Versions
 
@@ -43,15 +44,33 @@ class Ingested:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files, with each file's path and time of last change."""
-    # The lower 33 bits count the task's lines, of which a block has no more than it has bytes.
-    line_in_task = F.monotonically_increasing_id() % 2**33
-    return spark.read.text(path).select(
-        (F.col("_metadata.file_block_start") + line_in_task).alias(LINE_ID),
-        F.xxhash64("_metadata.file_path").alias(FILE_ID),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_modification_time").alias(EXTRACTED_AT),
-        F.col("value").alias(LINE_TEXT),
+    """The lines of a folder of CSV files, with each file's path and time of last change.
+
+    ``line_no`` counts a file's lines from 1, and ``line_id`` counts on through the files in the
+    order of their paths. Neither depends on how the files are split over tasks.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = materialise(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in (*block, "file_modification_time")),
+            F.monotonically_increasing_id().alias("counter"),
+            F.col("value").alias(LINE_TEXT),
+        )
+    )
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+    # These windows see one row per block. They say how far each block's counters are off.
+    runs = {"in_folder": Window.partitionBy(), "in_file": Window.partitionBy("file_path")}
+    shifts = (
+        (F.sum("lines").over(run.orderBy(*block)) - F.col("last")).alias(name)
+        for name, run in runs.items()
+    )
+    return attach(lines, Lookup.compute(blocks.select(*block, *shifts), block)).select(
+        (F.col("counter") + F.col("in_folder")).alias(LINE_ID),
+        F.xxhash64("file_path").alias(FILE_ID),
+        "file_path",
+        (F.col("counter") + F.col("in_file")).alias("line_no"),
+        F.col("file_modification_time").alias(EXTRACTED_AT),
+        LINE_TEXT,
     )
 
 

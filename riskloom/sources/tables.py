@@ -1,26 +1,27 @@
 """Input tables by name, from Parquet or from headed CSV."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.functions.parsing import missing_to_null, narrowest_type
+from riskloom.functions.parsing import MISSING_SPELLINGS, missing_to_null, narrowest_type
 from riskloom.functions.sql import named, quote, text
 from riskloom.operators.columns import derive
 from riskloom.operators.rows import head
 from riskloom.runtime.concurrency import map_concurrently
 from riskloom.runtime.files import Location
-
-# Quoted text may hold line breaks, so by default each CSV file is read by one task. Set this to
-# false for large files without such text, and they are split over many tasks.
-MULTILINE_SETTING = "spark.riskloom.csv.multiLine"
+from riskloom.runtime.scratch import materialise
+from riskloom.sources.versions import Versions
 
 
 class Tables(dict[str, DataFrame]):
-    """The tables in one folder, opened on first use from ``{name}.parquet`` or ``{name}.csv``.
+    """The tables in one folder, each opened on first use.
 
-    ``schemas`` gives the DDL that CSV inputs are read with. ``max_rows`` caps every table for a
+    A table is ``{name}.parquet``, the newest version under ``{name}``, or ``{name}.csv``. CSV is
+    read with the DDL in ``schemas``, and parsed only once. ``max_rows`` caps every table for a
     trial run.
     """
 
@@ -37,12 +38,11 @@ class Tables(dict[str, DataFrame]):
         self._folder = Location(spark, folder)
         self._schemas = schemas or {}
         self._max_rows = max_rows
+        self._opening: dict[str, Lock] = {}
 
     def __missing__(self, name: str) -> DataFrame:
-        table = self._open(name)
-        if self._max_rows is not None:
-            table = head(table, table.columns, self._max_rows)
-        return self.setdefault(name, table)
+        with self._opening.setdefault(name, Lock()):
+            return self[name] if name in self else self.setdefault(name, self._open(name))
 
     def several(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The named tables, opened together since listing and inspecting each takes a job."""
@@ -51,11 +51,23 @@ class Tables(dict[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         parquet = self._folder / f"{name}.parquet"
         if parquet.exists():
-            return self.spark.read.parquet(parquet.path)
-        for entry in self._folder.names():
-            if entry.lower() == f"{name}.csv":
-                return read_csv(self.spark, (self._folder / entry).path, self._schemas.get(name))
-        raise FileNotFoundError(f"no {name}.parquet or {name}.csv in {self._folder.path}")
+            table = self.spark.read.parquet(parquet.path)
+        elif version := Versions(self._folder / name).latest():
+            table = version.read_parquet()
+        else:
+            file, schema = csv_file(self._folder, name), self._schemas.get(name)
+            return materialise(read_csv(self.spark, file.path, schema, max_rows=self._max_rows))
+        if self._max_rows is None:
+            return table
+        return materialise(head(table, table.columns, self._max_rows))
+
+
+def csv_file(folder: Location, name: str) -> Location:
+    """The file ``{name}.csv`` in a folder, however its name is capitalised."""
+    for entry in folder.names():
+        if entry.lower() == f"{name}.csv":
+            return folder / entry
+    raise FileNotFoundError(f"no {name}.parquet or {name}.csv in {folder.path}")
 
 
 def column_types(schema: str) -> dict[str, str]:
@@ -63,19 +75,42 @@ def column_types(schema: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read headed CSV with lower-case column names and null for every spelling of missing.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    *,
+    missing_text: Sequence[str] = MISSING_SPELLINGS,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Read headed CSV, or its first ``max_rows`` records, with lower-case column names.
 
     Columns are matched to ``schema`` by name, and a value that does not fit its type fails the
-    job. The types of other columns are inferred from all their values, which costs one more pass.
+    job. The types of other columns are inferred from all their values. An empty field is null, and
+    so is every spelling of missing, or in a declared text column only those in ``missing_text``.
+
+    A file of declared numbers is split over many tasks. Text may hold quoted line breaks, so any
+    other file is read by one.
     """
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
-    cleaned = {name.lower(): missing_to_null(quote(name)) for name in raw.columns}
-    fields = raw.select(*named(cleaned))
     kinds = column_types(schema) if schema else {}
+    # No text equals this marker, so a quoted empty string is left to ``missing_text``.
+    reader = spark.read.options(
+        header=True, escape='"', charToEscapeQuoteEscaping='"', nullValue=uuid.uuid4().hex
+    )
+    raw = reader.csv(path, multiLine=True)
+    if max_rows is not None:
+        raw = raw.limit(max_rows)
+    elif all(kinds.get(name.lower(), "string") != "string" for name in raw.columns):
+        raw = reader.csv(path, raw.schema, multiLine=False)
+
+    def cleaned(name: str) -> str:
+        is_text = kinds.get(name.lower()) == "string"
+        return missing_to_null(quote(name), missing_text if is_text else MISSING_SPELLINGS)
+
+    fields = raw.select(*named({name.lower(): cleaned(name) for name in raw.columns}))
     undeclared = {name: narrowest_type(quote(name)) for name in fields.columns if name not in kinds}
     if undeclared:
+        fields = materialise(fields)
         kinds |= fields.agg(*named(undeclared)).first().asDict()
     return derive(fields, {name: _cast_or_fail(name, kinds[name]) for name in fields.columns})
 

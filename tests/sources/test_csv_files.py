@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.csv_outputs import read_back, resume, write_csv
-from riskloom.sources.tables import MULTILINE_SETTING, Tables, read_csv
+from riskloom.sources.tables import Tables, read_csv
 from riskloom.sources.versions import COMPLETE, Versions
 from tests.support.comparison import assert_rows
 from tests.support.odd_tables import AWKWARD_TEXTS
@@ -43,7 +43,7 @@ def test_other_tools_can_read_the_files(frame, folder):
         assert list(csv.reader(lines)) == [["id", "note"], ["1", 'say "hi",\nthen \\ go']]
 
 
-def test_only_a_complete_checkpoint_is_reused(spark, folder):
+def test_only_a_complete_checkpoint_is_reused(spark, folder, caplog):
     def build(rows):
         return lambda: spark.range(rows).selectExpr("id", "id / 2 AS half")
 
@@ -51,7 +51,10 @@ def test_only_a_complete_checkpoint_is_reused(spark, folder):
     assert resume(folder, lambda: pytest.fail("built again")).count() == 1
     (Path(Versions(folder).latest().folder.path) / COMPLETE).unlink()
     assert resume(folder, build(2)).count() == 2
-    assert resume(folder, build(3), force=True).count() == 3
+    assert resume(folder, build(3), force=True, settings={"rounds": 1}).count() == 3
+    assert not caplog.text
+    assert resume(folder, build(4), settings={"rounds": 9}).count() == 3
+    assert "made with {'rounds': 1}, not {'rounds': 9}" in caplog.text
 
 
 def test_csv_inputs_are_typed_by_name_and_further_columns_are_inferred(spark, tmp_path):
@@ -71,15 +74,27 @@ def test_csv_inputs_are_typed_by_name_and_further_columns_are_inferred(spark, tm
     assert_rows(table, [("a,\nb", 1, inf, 5, None, "1"), (None, 2, None, -6, 7.0, "x")])
 
 
-def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+def test_a_file_of_numbers_is_split_over_tasks(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("\n".join(["id", *map(str, range(2000))]))
-    small_blocks = configured(spark, "spark.sql.files.maxPartitionBytes", "2048")
-    with small_blocks, configured(spark, MULTILINE_SETTING, "false"):
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2048"):
         loans = read_csv(spark, str(tmp_path), "id int")
         assert loans.rdd.getNumPartitions() > 1
         assert_rows(loans, zip(range(2000)))
 
 
+def test_the_caller_chooses_what_is_missing_in_text(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\nNA,NA\n2,""\n3,\n4,?\n')
+    notes = read_csv(spark, str(tmp_path), "id int, note string", missing_text=["?"])
+    assert_rows(notes, [(None, "NA"), (2, ""), (3, None), (4, None)])
+
+
+def test_a_trial_parses_only_its_first_records_and_only_once(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text("id\n9\n8\nnever read\n")
+    loans = Tables(spark, str(tmp_path), {"loans": "id int"}, max_rows=2)["loans"]
+    assert_rows(loans, [(9,), (8,)])
+    assert all(file.endswith(".parquet") for file in loans.inputFiles())
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("id\nseven\n")
     with pytest.raises(Exception, match="id is not a valid int: seven"):

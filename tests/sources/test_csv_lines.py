@@ -1,5 +1,7 @@
 from math import inf
 
+import pytest
+
 from riskloom.sources.csv_lines import (
     RecordLayout,
     infer_schemas,
@@ -62,12 +64,15 @@ def test_a_folder_of_files_is_split_into_records_and_quarantine(spark, folder, t
     assert bad.file_path.endswith("a.csv")
 
 
-def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, tmp_path):
-    numbers = [str(number) for number in range(5000)]
-    (tmp_path / "long.csv").write_text("\n".join(numbers))
-    with configured(spark, "spark.sql.files.maxPartitionBytes", "2048"):
-        lines = read_lines(spark, str(tmp_path)).select("line_id", "line_text").collect()
-    assert [text for _, text in sorted(dict(lines).items())] == numbers
+@pytest.mark.parametrize("split_bytes", ["2048", "128m"])
+def test_lines_are_numbered_alike_however_many_files_are_split(spark, tmp_path, split_bytes):
+    numbers = []
+    for file in range(20):
+        numbers += (own := range(1, 3000 if file == 7 else file + 2))
+        (tmp_path / f"{file:02d}.csv").write_text("\n".join(map(str, own)))
+    with configured(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        lines = read_lines(spark, str(tmp_path)).select("line_id", "line_no", "line_text")
+    assert_rows(lines, [(line_id, n, str(n)) for line_id, n in enumerate(numbers, start=1)])
 
 
 def test_types_are_inferred_per_file_from_its_well_formed_records(frame):
