@@ -7,21 +7,27 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import PACKED, TrainingTable, pack
 from riskloom.runtime.files import Location
+from riskloom.runtime.scratch import scratch_folder, scratch_scope
 from riskloom.sources.versions import Versions
 
-SCORE = "score"
+SCORE, MARGIN = "score", "margin"
 
-_OUTPUT, _LEAVES = "_output", "_leaves"
+_OUTPUT, _LEAVES, _WATCHED = "_output", "_leaves", "_watched"
 _SCORING_FILE = "scoring.json"
+# Calibration never reverses or erases the order in which the trees rank rows.
+_MIN_SLOPE = 0.01
+# A regressor holds out one row in so many, and stops once a round lowers their error by less than
+# this share. At a rate of 0.05, all further rounds together would gain about ten times as much.
+_WATCH_ONE_IN, _MIN_ERROR_GAIN = 8, 0.001
 
 # PySpark shows the nodes of a model only as text, with each tree's leaves in index order.
 _TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
@@ -35,6 +41,15 @@ class Regressor:
 
     trees: GBTRegressionModel
 
+    @classmethod
+    def load(cls, folder: Location) -> "Regressor":
+        """The model that was saved to ``folder``."""
+        return cls(GBTRegressionModel.load(folder.path))
+
+    def save(self, folder: Location) -> None:
+        """Write the model to a new folder."""
+        self.trees.save(folder.path)
+
     def predict_packed(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction to rows whose predictors are packed."""
         return self.trees.transform(rows).withColumnRenamed(_OUTPUT, name)
@@ -42,11 +57,12 @@ class Regressor:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted binary classifier. Its log-odds are ``intercept`` plus twice the trees' margin."""
+    """A fitted binary classifier. Its log-odds are a straight line over the trees' margin."""
 
     trees: GBTClassificationModel
     predictors: Sequence[str]
     intercept: float = 0.0
+    slope: float = 2.0
 
     def __post_init__(self) -> None:
         self.trees.setFeaturesCol(PACKED).setRawPredictionCol(_OUTPUT).setLeafCol(_LEAVES)
@@ -63,10 +79,15 @@ class Classifier:
 
     def score_packed(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of label 1 to rows whose predictors are packed."""
-        log_odds = 2 * vector_to_array(_OUTPUT)[1] + self.intercept
+        log_odds = self.slope * vector_to_array(_OUTPUT)[1] + self.intercept
         scored = self.trees.transform(rows).withColumn(name, 1 / (1 + F.exp(-log_odds)))
         return scored.drop(_OUTPUT, _LEAVES)
 
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add, for packed rows, the ``margin``: the weighted sum of the trees' outputs."""
+        summed = self.trees.transform(rows).withColumn(MARGIN, vector_to_array(_OUTPUT)[1])
+        return summed.drop(_OUTPUT, _LEAVES)
+
     def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add, for packed rows, the array of the leaf that each tree sends the row to."""
         placed = self.trees.transform(rows).withColumn(name, vector_to_array(_LEAVES))
@@ -83,6 +104,8 @@ class Classifier:
     def split_counts(self) -> dict[str, int]:
         """How often the trees split on each predictor, zeros included."""
         splits = Counter(map(int, _SPLIT_FEATURE.findall(self.trees.toDebugString)))
+        if self.rounds + 2 * splits.total() != self.trees.totalNumNodes:
+            raise RuntimeError("this version of Spark lists its trees in an unknown way")
         return {name: splits[index] for index, name in enumerate(self.predictors)}
 
     def gains(self) -> dict[str, float]:
@@ -91,34 +114,55 @@ class Classifier:
         shares = self.trees.featureImportances.toArray().tolist()
         return dict.fromkeys(self.predictors, 0.0) | dict(zip(self.predictors, shares))
 
+    def smallest_gain(self) -> float | None:
+        """The lowest gain of any split, from the model's saved node table; None without splits."""
+        spark = SparkSession.active()
+        with scratch_scope():
+            saved = scratch_folder(spark, "model") / "trees"
+            self.trees.save(saved.path)
+            splits = spark.read.parquet((saved / "data").path).where("nodeData.leftChild >= 0")
+            return splits.agg(F.min("nodeData.gain")).first()[0]
+
     def first_rounds(self, rounds: int) -> "Classifier":
         """The model as it stood after ``rounds`` trees."""
-        if rounds >= self.rounds:
-            return self
+        return self if rounds >= self.rounds else self.rounds_between(0, rounds)
+
+    def rounds_between(self, after: int, through: int) -> "Classifier":
+        """The trees of the rounds that follow ``after``, up to ``through``."""
         # The JVM model has a public constructor from trees and weights, which PySpark lacks.
         model = self.trees._java_obj
         shorter = GBTClassificationModel._new_java_obj(
             model.getClass().getName(),
             model.uid(),
-            model.trees()[:rounds],
-            model.treeWeights()[:rounds],
+            model.trees()[after:through],
+            model.treeWeights()[after:through],
         )
         return replace(self, trees=GBTClassificationModel(shorter))
 
-    def centred_on(self, table: TrainingTable, label: str) -> "Classifier":
-        """The model with an intercept that brings its mean score close to the rate of label 1.
+    def calibrated_on(self, table: TrainingTable, label: str) -> "Classifier":
+        """The model with the line that best turns its margins on ``table`` into probabilities.
 
-        Spark starts boosting from even odds rather than from that rate, so without this a short
-        fit overstates the chance of a rare label. The ranking of rows does not change.
+        Spark starts boosting from even odds, with a first tree that is fitted to the labels
+        themselves, so its own probabilities lie too close together. The ranking does not change.
         """
-        rate, mean_score = self.score_packed(table.rows).agg(F.avg(label), F.avg(SCORE)).first()
-        if not 0 < rate < 1:
+        margins = self.with_margin(table.examples())
+        figures = F.count("*"), F.sum(label), F.avg(MARGIN), F.max(MARGIN) > F.min(MARGIN)
+        rows, positives, mean_margin, varies = margins.agg(*figures).first()
+        if not rows:
             return self
-        return replace(self, intercept=self.intercept + _logit(rate) - _logit(mean_score))
+        if varies and 0 < positives < rows:
+            # A penalty worth one row keeps the slope finite where margins separate the classes.
+            platt = LogisticRegression(labelCol=label, regParam=1 / rows, tol=1e-4)
+            line = platt.fit(margins.withColumn("features", array_to_vector(F.array(MARGIN))))
+            if line.coefficients[0] >= _MIN_SLOPE:
+                return replace(self, intercept=line.intercept, slope=float(line.coefficients[0]))
+        log_odds = math.log((positives + 0.5) / (rows - positives + 0.5))
+        return replace(self, intercept=log_odds - _MIN_SLOPE * mean_margin, slope=_MIN_SLOPE)
 
     def save(self, target: Location) -> None:
         """Store everything that scoring needs as a new version under ``target``."""
-        scoring = {"predictors": list(self.predictors), "intercept": self.intercept}
+        line = {"intercept": self.intercept, "slope": self.slope}
+        scoring = {"predictors": list(self.predictors), **line}
         with Versions(target).publish() as version:
             self.trees.save(version.data.path)
             (version.folder / _SCORING_FILE).create(json.dumps(scoring))
@@ -126,9 +170,7 @@ class Classifier:
     @classmethod
     def load(cls, target: Location) -> "Classifier":
         """The newest model stored under ``target``."""
-        version = Versions(target).latest()
-        if version is None:
-            raise FileNotFoundError(f"no model is stored in {target.path}")
+        version = Versions(target).current("model")
         scoring = json.loads((version.folder / _SCORING_FILE).read_text())
         return cls(GBTClassificationModel.load(version.data.path), **scoring)
 
@@ -140,18 +182,17 @@ def grow_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Cla
 
 
 def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
-    """A classifier with all of its rounds, centred on the rows that it was grown on."""
-    return grow_classifier(table, label, boosting).centred_on(table, label)
+    """A classifier with all of its rounds, calibrated on the rows that it was grown on."""
+    return grow_classifier(table, label, boosting).calibrated_on(table, label)
 
 
 def fit_regressor(table: TrainingTable, label: str, boosting: Boosting) -> Regressor:
-    """Grow ``boosting.rounds`` trees on the finite ``label`` with squared error."""
+    """Boost on the finite ``label`` with squared error, until that converges or to the limit."""
     estimator = GBTRegressor(predictionCol=_OUTPUT, **_parameters(label, boosting))
-    return Regressor(estimator.fit(table.examples()))
-
-
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+    rows = table.examples().withColumn(_WATCHED, F.pmod(F.xxhash64(table.key), _WATCH_ONE_IN) == 0)
+    if rows.agg(F.max(_WATCHED) > F.min(_WATCHED)).first()[0]:
+        estimator.setParams(validationIndicatorCol=_WATCHED, validationTol=_MIN_ERROR_GAIN)
+    return Regressor(estimator.fit(rows))
 
 
 def _parameters(label: str, boosting: Boosting) -> dict[str, object]:
@@ -164,5 +205,6 @@ def _parameters(label: str, boosting: Boosting) -> dict[str, object]:
         "subsamplingRate": boosting.row_fraction,
         "featureSubsetStrategy": str(float(boosting.feature_fraction)),
         "minInstancesPerNode": boosting.min_leaf_rows,
+        "minInfoGain": boosting.min_split_gain,
         "seed": boosting.seed,
     }

@@ -1,6 +1,9 @@
 """Fill missing values with the predictions of one regressor per column."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +12,49 @@ from riskloom.models.boosting import Regressor, fit_regressor
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import TrainingTable
 from riskloom.operators.columns import derive, nan_to_null
-from riskloom.runtime.concurrency import map_concurrently
+from riskloom.operators.fitted_parts import UNSAVED, FittedParts
+from riskloom.runtime.concurrency import map_concurrently, run_concurrently
+from riskloom.runtime.files import Location
 
 _ROW = "_row"
 # Beyond this, and for infinities, squared errors overflow. Such values stay but teach nothing.
 _LARGEST_LEARNABLE = 1e100
+_CONTENTS_FILE = "contents.json"
+
+
+@dataclass(frozen=True)
+class Imputer:
+    """One regressor over ``predictors`` for each column that had something to learn from."""
+
+    predictors: Sequence[str]
+    models: Mapping[str, Regressor]
+
+    @classmethod
+    def fit(cls, table: TrainingTable, columns: Sequence[str], boosting: Boosting) -> "Imputer":
+        """Fit all models side by side."""
+        known = {name: f"abs({quote(name)}) < {_LARGEST_LEARNABLE}" for name in columns}
+        checks = {name: f"any({condition})" for name, condition in known.items()}
+        has_values = table.rows.agg(*named(checks)).first()
+        learnable = [name for name in columns if has_values[name]]
+        models = map_concurrently(
+            table.rows.sparkSession,
+            lambda name: fit_regressor(table.where(known[name]), name, boosting),
+            learnable,
+        )
+        return cls(list(table.predictors), dict(zip(learnable, models, strict=True)))
+
+    @classmethod
+    def load(cls, folder: Location) -> "Imputer":
+        """The imputer that was saved to ``folder``."""
+        predictors, columns = json.loads((folder / _CONTENTS_FILE).read_text())
+        models = map_concurrently(folder.spark, lambda name: Regressor.load(folder / name), columns)
+        return cls(predictors, dict(zip(columns, models, strict=True)))
+
+    def save(self, folder: Location) -> None:
+        """Write the imputer to a new folder."""
+        (folder / _CONTENTS_FILE).create(json.dumps([self.predictors, list(self.models)]))
+        saves = (partial(model.save, folder / name) for name, model in self.models.items())
+        run_concurrently(folder.spark, *saves)
 
 
 def impute(
@@ -22,11 +63,11 @@ def impute(
     columns: Sequence[str],
     predictors: Sequence[str],
     boosting: Boosting,
+    parts: FittedParts = UNSAVED,
 ) -> DataFrame:
     """Replace null and NaN in ``columns`` by predictions learned from the rows that have a value.
 
-    Known values stay. A column with nothing missing, or nothing to learn from, gets no model. The
-    input is computed once and all models are fitted side by side.
+    Known values stay, and so does a column with nothing to learn from. The input is computed once.
     """
     leaked = sorted(set(columns) & set(predictors))
     if leaked:
@@ -34,17 +75,11 @@ def impute(
     # The other columns ride along as one struct, which the many passes of a fit need not decode.
     rows = derive(nan_to_null(frame, columns), {_ROW: "struct(*)"})
     table = TrainingTable.prepare(rows, key, predictors, keep=[*columns, _ROW])
-    known = {name: f"abs({quote(name)}) < {_LARGEST_LEARNABLE}" for name in columns}
-    checks = {name: f"any({known[name]}) AND any({quote(name)} IS NULL)" for name in columns}
-    needs_model = table.rows.agg(*named(checks)).first()
-    fillable = [name for name in columns if needs_model[name]]
-
-    def fit(name: str) -> Regressor:
-        return fit_regressor(table.where(known[name]), name, boosting)
+    imputer = parts.get("imputer", Imputer, lambda: Imputer.fit(table, columns, boosting))
 
-    predicted = table.rows
+    predicted = table.narrowed_to(imputer.predictors).rows
     values = {name: f"{_ROW}.{quote(name)}" for name in frame.columns}
-    for name, model in zip(fillable, map_concurrently(frame.sparkSession, fit, fillable)):
+    for name, model in imputer.models.items():
         prediction = f"_predicted_{name}"
         predicted = model.predict_packed(predicted, prediction)
         values[name] = f"coalesce({quote(name)}, {quote(prediction)})"

@@ -1,11 +1,19 @@
 """Hyperparameters of the boosted trees."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+
+from riskloom.runtime.files import Location
+from riskloom.sources.versions import Versions
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow one model. ``rounds`` is a limit where a fit stops early, by ``patience``."""
+    """How to grow one model.
+
+    ``rounds`` is a limit. A classifier that stops early does so after ``patience`` rounds without a
+    better validation AUC, and logs its AUCs every ``report_every`` rounds. A split must lower the
+    variance of its node's residuals by ``min_split_gain``.
+    """
 
     rounds: int
     learning_rate: float
@@ -13,12 +21,14 @@ class Boosting:
     row_fraction: float
     feature_fraction: float
     min_leaf_rows: int = 40
+    min_split_gain: float = 0.0
     patience: int = 200
+    report_every: int = 100
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or self.patience < 1:
-            raise ValueError("rounds and patience must be at least 1")
+        if min(self.rounds, self.patience, self.report_every) < 1:
+            raise ValueError("rounds, patience and report_every must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -28,6 +38,21 @@ class Training:
     classifier: Boosting
     imputer: Boosting
 
+    def with_classifier(self, **changes: float) -> "Training":
+        """The same settings but for these of the classifier."""
+        return replace(self, classifier=replace(self.classifier, **changes))
+
+    def save(self, target: Location) -> None:
+        """Store the settings as a new version under ``target``."""
+        with Versions(target).publish() as version:
+            version.write_settings(asdict(self))
+
+    @classmethod
+    def load(cls, target: Location) -> "Training":
+        """The newest settings stored under ``target``."""
+        stored = Versions(target).current("training settings").settings()
+        return cls(**{model: Boosting(**settings) for model, settings in stored.items()})
+
 
 # Tuned values for the default classifier and for the regressor that fills missing scores. Spark
 # grows trees level by level, so the depths stand for about 32 and 64 leaves.
@@ -48,10 +73,3 @@ FULL = Training(
         seed=3,
     ),
 )
-
-# For interactive use. Every tree level is a pass over the data, and since Spark gives the first
-# tree full weight, a few rounds already rank almost as well as hundreds.
-QUICK = Training(
-    classifier=replace(FULL.classifier, rounds=10, max_depth=4),
-    imputer=replace(FULL.imputer, rounds=8, max_depth=3),
-)

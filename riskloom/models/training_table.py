@@ -50,25 +50,18 @@ class TrainingTable:
 
     @classmethod
     def prepare(
-        cls,
-        frame: DataFrame,
-        key: str,
-        predictors: Sequence[str],
-        keep: Sequence[str],
-        joined_on: Sequence[str] = (),
+        cls, frame: DataFrame, key: str, predictors: Sequence[str], keep: Sequence[str]
     ) -> "TrainingTable":
         """Store ``key``, the ``keep`` columns and the packed predictors in the shared folder.
 
         Boosting samples rows and pairs them with their residuals by position. Storing them in key
-        order makes a fit repeatable, and a lost partition is read again in the same order. If
-        ``frame`` comes from a join, giving its keys as ``joined_on`` saves a second shuffle.
+        order makes a fit repeatable, and a lost partition is read again in the same order.
         """
         if not predictors:
             raise ValueError("a model needs at least one predictor")
         kept = dict.fromkeys([*keep, key, PACKED])
         packed = pack(frame, predictors).selectExpr(*map(quote, kept))
-        layout = joined_on or [key]
-        stored = checkpoint(packed.repartition(*layout).sortWithinPartitions(*layout))
+        stored = checkpoint(packed.repartition(key).sortWithinPartitions(key))
         return cls(stored, key, predictors, stored.count())
 
     def examples(self) -> DataFrame:
@@ -92,6 +85,8 @@ class TrainingTable:
 
     def narrowed_to(self, predictors: Sequence[str]) -> "TrainingTable":
         """The same rows with only some of the predictors."""
+        if list(predictors) == list(self.predictors):
+            return self
         position = {name: index for index, name in enumerate(self.predictors)}
         picked = [position[name] for name in predictors]
         slicer = VectorSlicer(inputCol=_UNSLICED, outputCol=PACKED, indices=picked)

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.imputation import impute
-from riskloom.models.settings import QUICK, Training
+from riskloom.models.settings import FULL, Training
 from riskloom.operators.category_table import CategoryTable
 from riskloom.operators.columns import names_matching, numeric_columns, text_columns
 from riskloom.operators.factorize import apply_codes, fit_codes
 from riskloom.operators.fill import column_means, fill_numbers
+from riskloom.operators.fitted_parts import UNSAVED, WITHOUT_LEVELS, FittedParts
 from riskloom.operators.group_encoding import peer_statistics
-from riskloom.operators.one_hot import fit_vocabulary
 from riskloom.operators.row_statistics import with_row_statistics
 from riskloom.plans.applications.ratios import (
     ALL_RATIOS,
@@ -89,7 +90,10 @@ POOLED_ALL_RATIOS = replace(
 
 
 def build_applications(
-    tables: Tables, recipe: ApplicationRecipe = STANDARD, training: Training = QUICK
+    tables: Tables,
+    recipe: ApplicationRecipe = STANDARD,
+    training: Training = FULL,
+    parts: FittedParts = UNSAVED,
 ) -> DataFrame:
     """One numeric row per kept application. Input columns that no step touches pass through.
 
@@ -98,16 +102,19 @@ def build_applications(
     """
     applications = with_unknowns_as_null(kept_applications(tables))
     if recipe.impute:
-        return _with_score_statistics(_imputed(_encoded(applications, recipe), training), recipe)
+        imputed = _imputed(_encoded(applications, recipe, parts), training, parts)
+        return _with_score_statistics(imputed, recipe)
     # Without imputation many rows have under two scores; they get the mean spread of the others.
     scored = _with_score_statistics(applications, recipe)
     spreads = [name for name, statistic in recipe.scores.items() if statistic == "std"]
-    return _encoded(fill_numbers(scored, column_means(scored, spreads)), recipe)
+    return _encoded(fill_numbers(scored, column_means(scored, spreads)), recipe, parts)
 
 
-def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_features(
+    spark: SparkSession, data_dir: str, *, training: Training = FULL
+) -> DataFrame:
     """The row statistics, median income and imputed scores of the standard applicant table."""
-    return build_applications(lender_tables(spark, data_dir), STANDARD).select(
+    return build_applications(lender_tables(spark, data_dir), STANDARD, training).select(
         *ROW_KEY,
         LABEL,
         "days_employed",
@@ -122,7 +129,7 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and statistics that train and test share in the pooled applicant table."""
-    return build_applications(lender_tables(spark, data_dir), POOLED).select(
+    return build_applications(lender_tables(spark, data_dir), POOLED, parts=WITHOUT_LEVELS).select(
         *ROW_KEY,
         LABEL,
         *CODED_COLUMNS,
@@ -132,13 +139,14 @@ def application_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _encoded(applications: DataFrame, recipe: ApplicationRecipe) -> DataFrame:
+def _encoded(applications: DataFrame, recipe: ApplicationRecipe, parts: FittedParts) -> DataFrame:
     other_text = text_columns(applications, exclude=[SPLIT, *CODED_COLUMNS])
+    fit_own_codes = partial(fit_codes, applications, CODED_COLUMNS, order=_TRAIN_THEN_TEST)
     codes, vocabulary, medians = run_concurrently(
         applications.sparkSession,
-        lambda: fit_codes(applications, CODED_COLUMNS, order=_TRAIN_THEN_TEST),
-        lambda: fit_vocabulary(applications, other_text, missing_level=recipe.missing_level),
-        lambda: _fit_income_medians(applications, recipe),
+        lambda: parts.get("application_codes", CategoryTable, fit_own_codes),
+        lambda: parts.vocabulary("application", applications, other_text, recipe.missing_level),
+        lambda: _income_medians(applications, recipe.income_median_within, parts),
     )
     numeric = numeric_columns(applications)
     documents = names_matching(numeric, "flag_doc")
@@ -155,20 +163,22 @@ def _encoded(applications: DataFrame, recipe: ApplicationRecipe) -> DataFrame:
     return vocabulary.encode(with_ratios(features, recipe.ratios))
 
 
-def _fit_income_medians(applications: DataFrame, recipe: ApplicationRecipe) -> CategoryTable | None:
-    within = recipe.income_median_within
-    if within is None:
-        return None
-    employer = ["organization_type"]
-    medians = peer_statistics(applications, employer, ["amt_income_total"], "median", within)
-    return CategoryTable.compute(medians, employer, within)
+def _income_medians(
+    applications: DataFrame, within: Sequence[str] | None, parts: FittedParts
+) -> CategoryTable | None:
+    def fit() -> CategoryTable:
+        employer = ["organization_type"]
+        medians = peer_statistics(applications, employer, ["amt_income_total"], "median", within)
+        return CategoryTable.compute(medians, employer, within)
+
+    return None if within is None else parts.get("income_medians", CategoryTable, fit)
 
 
-def _imputed(features: DataFrame, training: Training) -> DataFrame:
+def _imputed(features: DataFrame, training: Training, parts: FittedParts) -> DataFrame:
     # Despite its name, the feature counts the scores that are present.
     counted = with_row_statistics(features, OUTSIDE_SCORES, {"sources_count_na": "count"})
     predictors = [name for name in predictors_of(counted) if name not in OUTSIDE_SCORES]
-    return impute(counted, APPLICANT, OUTSIDE_SCORES, predictors, training.imputer)
+    return impute(counted, APPLICANT, OUTSIDE_SCORES, predictors, training.imputer, parts)
 
 
 def _with_score_statistics(features: DataFrame, recipe: ApplicationRecipe) -> DataFrame:

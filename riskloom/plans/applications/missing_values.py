@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.rowwise import row_count
 from riskloom.functions.sql import text
 from riskloom.models.imputation import impute
-from riskloom.models.settings import QUICK, Training
+from riskloom.models.settings import FULL, Training
 from riskloom.operators.columns import derive, nan_to_null
 from riskloom.operators.fill import column_means, fill_numbers
 from riskloom.operators.rows import COLUMN_NAME, fan_out, keep_value
@@ -36,7 +36,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_numbers(counted, fillers).select(*ROW_KEY, *fillers, "missing_count")
 
 
-def model_impute(spark: SparkSession, data_dir: str, *, training: Training = QUICK) -> DataFrame:
+def model_impute(spark: SparkSession, data_dir: str, *, training: Training = FULL) -> DataFrame:
     """Per application and outside score: its ``original`` and ``filled`` value and its ``state``.
 
     The state is "known", "missing", or "hidden" for a known value that the imputer was not shown.

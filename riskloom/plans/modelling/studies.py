@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.boosting import SCORE, Classifier, fit_classifier
-from riskloom.models.early_stopping import auc_by_round
+from riskloom.models.early_stopping import measure_progress
 from riskloom.models.importance import fold_importances, mark_top_features, prune
-from riskloom.models.settings import QUICK, Training
+from riskloom.models.settings import FULL, Training
 from riskloom.models.training_table import PACKED, TrainingTable, pack
 from riskloom.models.validation import FOLD_AUC, cross_validate, fit_on_holdout
 from riskloom.operators.auc import AUC
 from riskloom.operators.one_hot import fit_vocabulary
-from riskloom.operators.splits import FIT, FOLD
+from riskloom.operators.splits import FIT, FOLD, HOLDOUT
 from riskloom.plans.applications.ratios import STANDARD_RATIOS, with_ratios
 from riskloom.plans.evaluation.splits import FOLDS
 from riskloom.plans.lender import APPLICANT, LABEL, ROW_KEY, all_applications, lender_tables
@@ -23,7 +23,7 @@ _CAR_TO_EMPLOYMENT = {"new_car_to_employ_ratio": STANDARD_RATIOS["new_car_to_emp
 
 
 def fit_and_score(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, training: Training = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, training: Training = FULL
 ) -> DataFrame:
     """Fit on all of train, save the model to ``model``, and score both splits from the save."""
     tables, target = lender_tables(spark, data_dir), work_folder(spark, work_dir) / "model"
@@ -34,7 +34,7 @@ def fit_and_score(
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, training: Training = QUICK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, training: Training = FULL
 ) -> DataFrame:
     """The AUC on the fitted and on the held-out rows after every round, up to the stop.
 
@@ -45,17 +45,18 @@ def early_stopping_curve(
     stopped = fit.stopped
     if work_dir is not None:
         stopped.model.save(work_folder(spark, work_dir) / "best_round_model")
-    train_curve = auc_by_round(stopped.all_rounds, fit.table.in_role(FIT), LABEL)
+    parts, rounds = map(fit.table.in_role, (FIT, HOLDOUT)), range(1, stopped.all_rounds.rounds + 1)
+    curve = measure_progress(stopped.all_rounds, *parts, LABEL, rounds, "holdout")
     rows = (
         (round_no, *aucs, round_no == stopped.best_round, boosting.rounds)
-        for round_no, aucs in enumerate(zip(train_curve, stopped.curve, strict=True), start=1)
+        for round_no, aucs in curve.items()
     )
     schema = "round_no int, train_auc double, valid_auc double, is_best boolean, round_limit int"
     return local_frame(spark, rows, schema)
 
 
 def stratified_cross_validate(
-    spark: SparkSession, data_dir: str, *, training: Training = QUICK, folds: int = FOLDS
+    spark: SparkSession, data_dir: str, *, training: Training = FULL, folds: int = FOLDS
 ) -> DataFrame:
     """Out-of-fold scores on folds with equal default rates, with the AUC per fold and overall."""
     table = _train_table(spark, data_dir)
@@ -68,7 +69,7 @@ def fold_ensemble(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    training: Training = QUICK,
+    training: Training = FULL,
     folds: int = 3,
 ) -> DataFrame:
     """Every fold model's score of each test application, and their mean, exported to ``scores``."""
@@ -82,7 +83,7 @@ def fold_ensemble(
 
 
 def fold_feature_importance(
-    spark: SparkSession, data_dir: str, *, training: Training = QUICK, folds: int = FOLDS
+    spark: SparkSession, data_dir: str, *, training: Training = FULL, folds: int = FOLDS
 ) -> DataFrame:
     """How often each fold model splits on each number and category, with the top 40 marked."""
     train = lender_tables(spark, data_dir)["application_train"]
@@ -94,7 +95,7 @@ def fold_feature_importance(
 
 
 def prune_unused_features(
-    spark: SparkSession, data_dir: str, *, training: Training = QUICK
+    spark: SparkSession, data_dir: str, *, training: Training = FULL
 ) -> DataFrame:
     """Every predictor's splits in a holdout fit, and whether pruning ``dropped`` it."""
     tables = lender_tables(spark, data_dir)

@@ -4,13 +4,13 @@ from math import inf, nan
 
 import pytest
 
-from riskloom.models.settings import QUICK
+from riskloom.models.settings import FULL
 from riskloom.models.training_table import TrainingTable
 
 
 @pytest.fixture(scope="package")
 def boosting():
-    return replace(QUICK.classifier, rounds=6, max_depth=2, min_leaf_rows=10, learning_rate=0.2)
+    return replace(FULL.classifier, rounds=6, max_depth=2, min_leaf_rows=10, learning_rate=0.2)
 
 
 @pytest.fixture(scope="package")

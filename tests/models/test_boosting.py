@@ -31,6 +31,35 @@ def test_even_one_tree_scores_the_rate_of_the_label_on_average(table, examples,
     assert scored.score.mean() == pytest.approx(scored.y.mean(), abs=0.01)
 
 
+def test_calibration_spreads_scores_to_their_rates_and_keeps_their_order(model, examples):
+    scored = model.score(examples).select("y", "score").toPandas()
+    thirds = scored.groupby(scored.score.rank(method="first") // 201).mean()
+    assert list(thirds.score) == pytest.approx(list(thirds.y), abs=0.04)
+    uncalibrated = replace(model, intercept=0.0, slope=2.0).score(examples).select("y", "score")
+    assert pairwise_auc(uncalibrated.collect()) == pairwise_auc(scored.itertuples(False))
+
+
+def test_calibration_never_reverses_the_trees_and_copes_with_one_class(model, table):
+    reversed_labels = replace(table, rows=table.rows.withColumn("y", 1 - table.rows.y))
+    assert model.calibrated_on(reversed_labels, "y").slope > 0
+    harmless = model.calibrated_on(table.where("y = 0"), "y").score_packed(table.rows)
+    assert 0 < harmless.groupBy().max("score").first()[0] < 0.01
+
+
+def test_no_split_gains_less_than_the_minimum(model, table, boosting):
+    minimum = 1.5 * model.smallest_gain()
+    strict = fit_classifier(table, "y", replace(boosting, min_split_gain=minimum))
+    assert strict.smallest_gain() >= minimum
+    stump = fit_classifier(table, "y", replace(boosting, rounds=1, min_split_gain=9.0))
+    assert stump.smallest_gain() is None
+
+
+def test_an_unknown_tree_listing_is_not_taken_for_unused_features(model, monkeypatch):
+    monkeypatch.setattr(type(model.trees), "toDebugString", "reworded")
+    with pytest.raises(RuntimeError, match="unknown way"):
+        model.split_counts()
+
+
 def test_importances_count_every_split_and_keep_zeros(model):
     splits = model.split_counts()
     assert splits["constant"] == model.gains()["constant"] == 0

@@ -1,9 +1,10 @@
+from dataclasses import replace
 from math import inf, isfinite, nan
 
 import pytest
 
 from riskloom.models.imputation import impute
-from riskloom.models.settings import QUICK
+from riskloom.models.settings import FULL
 
 
 def test_only_gaps_are_filled_and_better_than_by_the_mean(frame):
@@ -12,7 +13,7 @@ def test_only_gaps_are_filled_and_better_than_by_the_mean(frame):
     rows += [(700, None, None, None, 1.0), (701, 5, inf, None, 1.0), (702, 6, -1e308, None, 1.0)]
     table = frame(rows, "id int, age int, follows_age double, unknown double, complete double")
     columns = ["follows_age", "unknown", "complete"]
-    result = impute(table, "id", columns, ["age"], QUICK.imputer)
+    result = impute(table, "id", columns, ["age"], replace(FULL.imputer, rounds=8))
     filled = {row.id: row for row in result.collect()}
 
     assert result.columns == table.columns and len(filled) == len(rows)
@@ -24,4 +25,4 @@ def test_only_gaps_are_filled_and_better_than_by_the_mean(frame):
 
 def test_a_column_cannot_predict_itself(frame):
     with pytest.raises(ValueError, match="cannot be predictors: a"):
-        impute(frame([], "id int, a double"), "id", ["a"], ["a"], QUICK.imputer)
+        impute(frame([], "id int, a double"), "id", ["a"], ["a"], FULL.imputer)

@@ -1,5 +1,6 @@
 """The full tables behind the headline columns, and what a restart reuses."""
 
+import re
 from itertools import compress
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators.columns import text_columns
+from riskloom.operators.fitted_parts import FittedParts
 from riskloom.operators.summaries import Measures
 from riskloom.plans.applications import features, ratios
 from riskloom.plans.equivalent_sql import equivalent_sql
@@ -19,6 +21,15 @@ from riskloom.plans.schemas import SCHEMAS
 from riskloom.runtime.scratch import materialise
 from riskloom.sources.versions import COMPLETE
 from tests.support.comparison import assert_rows, run_sql
+from tests.support.plans import shuffles
+from tests.support.training import BRIEF
+
+SHARE_PREFIXES = {
+    "bureau": "buro",
+    "previous_application": "prev",
+    "pos_cash_balance": "pos",
+    "credit_card_balance": "cc",
+}
 
 
 @pytest.mark.parametrize(
@@ -38,15 +49,16 @@ def test_the_number_of_statistics_in_each_selection(spec, size):
     assert len(Measures(spec).names) == size
 
 
-def test_the_stored_matrix_is_numeric_and_holds_every_kind_of_feature(spark, tiny_dir, folder):
-    first = store.refresh_feature_store(spark, tiny_dir, folder.path).toPandas()
+def test_the_stored_matrix_is_numeric_and_holds_every_feature(spark, tiny_dir, folder, caplog):
+    first = store.refresh_feature_store(spark, tiny_dir, folder.path, training=BRIEF).toPandas()
     again = store.refresh_feature_store(spark, "/no/inputs", folder.path).toPandas()
     assert (set(first.status), set(again.status), len(again)) == ({"built"}, {"skipped"}, 14)
+    assert caplog.text.count("made with {'rounds': 2,") == 1
 
     matrix = store.feature_matrix(spark, "/no/inputs", folder.path, groups=store.ALL_GROUPS)
-    assert text_columns(matrix) == ["split"]
+    assert text_columns(matrix) == ["split"] and shuffles(matrix) == 0
     assert [name for name in matrix.columns if "flag_document" in name] == ["flag_document_3"]
-    assert set(matrix.columns) > {
+    assert {re.sub("_[0-9a-f]{12}", "", name) for name in matrix.columns} > {
         *ratios.STANDARD_RATIOS,
         "region_flag_urban",
         "name_contract_type_nan",
@@ -65,11 +77,22 @@ def test_the_stored_matrix_is_numeric_and_holds_every_kind_of_feature(spark, tin
         expected.select("sk_id_curr", "share").collect(),
     )
 
+    stored = matrix.toPandas().set_index("sk_id_curr")
+    for table, prefix in SHARE_PREFIXES.items():
+        history = pd.read_parquet(Path(tiny_dir) / f"{table}.parquet")
+        vocabulary = FittedParts(folder / "fitted", frozen=True).vocabulary(table, matrix)
+        assert set(vocabulary.columns) == set(history.select_dtypes(object))
+        for column, category, _, name in vocabulary.levels:
+            has_level = history[column].isna() if category is None else history[column] == category
+            shares = has_level.groupby(history.sk_id_curr).mean().reindex(stored.index)
+            assert list(stored[f"{prefix}_{name}_mean"]) == pytest.approx(list(shares), nan_ok=True)
+
 
 def test_the_pooled_applications_have_ten_ratios_and_no_missing_level(spark, tiny_dir):
     columns = features.build_applications(lender_tables(spark, tiny_dir), features.POOLED).columns
     assert len(set(columns) & set(ratios.ALL_RATIOS)) == 10
-    assert {"new_doc_ind_kurt", "new_live_ind_sum", "name_contract_type_Term_loan"} < set(columns)
+    assert {"new_doc_ind_kurt", "new_live_ind_sum"} < set(columns)
+    assert any(name.startswith("name_contract_type_Term_loan_") for name in columns)
     assert not {"occupation_type_nan", "new_doc_ind_sum", "sources_count_na"} & set(columns)
 
 
@@ -90,14 +113,14 @@ def test_the_wide_pooled_matrix_agrees_with_the_sql_of_its_parts(spark, odd_dir)
 
 
 def test_a_stopped_staged_build_needs_no_inputs_for_its_finished_parts(spark, tiny_dir, folder):
-    built = pooled.resume_staged_matrix(lender_tables(spark, tiny_dir), folder)
+    built = pooled.resume_staged_matrix(lender_tables(spark, tiny_dir), folder, BRIEF)
     assert len(set(built.columns) & set(ratios.ALL_RATIOS)) == 15
     assert "new_inc_by_org" not in built.columns
     checkpoints = Path(folder.path) / "checkpoints"
     assert len(list(checkpoints.glob(f"*/*/{COMPLETE}"))) == 7
 
     (checkpoints / "matrix" / "000001" / COMPLETE).unlink()
-    resumed = pooled.resume_staged_matrix(lender_tables(spark, "/no/inputs"), folder)
+    resumed = pooled.resume_staged_matrix(lender_tables(spark, "/no/inputs"), folder, BRIEF)
     assert_rows(resumed, built.collect())
 
 

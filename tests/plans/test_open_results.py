@@ -14,6 +14,7 @@ from riskloom.plans.histories.installments import approx_distinct_counts
 from riskloom.plans.lender import AMOUNTS, OUTSIDE_SCORES, PEER_CATEGORIES
 from tests.support.comparison import assert_rows, pairwise_auc
 from tests.support.odd_tables import read_rows
+from tests.support.training import BRIEF
 
 
 def load(data_dir, name):
@@ -48,7 +49,7 @@ def test_standard_application_features(spark, odd_dir):
 
 
 def test_learned_values_beat_the_mean_on_hidden_rows(spark, medium_dir):
-    result = model_impute(spark, medium_dir).toPandas()
+    result = model_impute(spark, medium_dir, training=BRIEF).toPandas()
     assert len(result) == 3 * len(pooled(medium_dir)) and np.isfinite(result.filled).all()
     assert (result.original.isna() == (result.state == "missing")).all()
     for _, column in result.groupby("column_name"):

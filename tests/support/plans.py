@@ -23,6 +23,17 @@ def shuffles(frame: DataFrame) -> int:
     return len(re.findall(r"\bExchange\b", physical_plan(frame)))
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a DataFrame that has not been planned yet, and count the rows that its scans read."""
+    with configured(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName()
+    )
+
+
 @contextlib.contextmanager
 def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the block."""
