@@ -4,18 +4,21 @@ A change is written as its own version, so its cost follows its own size and not
 Applying a change whose name is already complete does nothing, which makes retries safe.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import Lookup, matching
+from riskloom.operators.joins import Lookup, matching, not_matching
 from riskloom.operators.rows import stack_tagged
 from riskloom.runtime.files import Location
+from riskloom.sources.sorted_tables import rows_with_keys
 from riskloom.sources.versions import Version, Versions
 
-_SNAPSHOT = "snapshot"
+# A version with this label and a number replaces the versions from that number up to itself.
+_MERGED_FROM = "merged-from-"
 _VERSION, _RECENCY = "_version", "_recency"
 
 
@@ -44,12 +47,12 @@ class _ChangeTable:
                 version.write_parquet(rows)
 
     def _live_versions(self) -> list[Version]:
-        """The versions that make up the table, newest first, back to the last snapshot."""
-        live = []
+        """The versions that make up the table, newest first."""
+        live, replaced_from = [], math.inf
         for version in Versions(self.root).newest_first():
-            live.append(version)
-            if version.label == _SNAPSHOT:
-                break
+            if version.number < replaced_from:
+                live.append(version)
+                replaced_from = _oldest_number_in(version)
         if not live:
             raise FileNotFoundError(f"no table is stored in {self.root.path}")
         return live
@@ -74,8 +77,9 @@ class AppendTable(_ChangeTable):
 class KeyedTable(_ChangeTable):
     """A table with one row per ``keys``.
 
-    The row with the highest ``newest_by`` wins, and among equals the one written last. Reading
-    merges the changes; after ``max_changes`` of them they are compacted into a snapshot.
+    The row with the highest ``newest_by`` wins, and among equals the one written last. Versions
+    are sorted by the first key, so reading a few keys skips the pages of the others. After
+    ``max_changes`` versions the newest are merged.
     """
 
     keys: Sequence[str]
@@ -84,7 +88,7 @@ class KeyedTable(_ChangeTable):
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Update and insert ``rows``, which have each key once, unless this change is applied."""
-        self._write_once(rows, change_id)
+        self._write_once(rows.sortWithinPartitions(self.keys[0]), change_id)
         if len(self._live_versions()) > self.max_changes:
             self.compact()
 
@@ -95,23 +99,49 @@ class KeyedTable(_ChangeTable):
         return rows.withColumn(_RECENCY, recency).where(f"{_RECENCY} = 1").drop(_RECENCY)
 
     def read(self, only: Lookup | None = None) -> DataFrame:
-        """The current rows, or those that match ``only``; the others are dropped unmerged."""
+        """The current rows, or those whose first key is in ``only``."""
         live = self._live_versions()
-        rows = stack_tagged({version.number: version.read_parquet() for version in live}, _VERSION)
         if only is not None:
-            rows = matching(rows, only)
-        if len(live) > 1:
-            rows = self.newest(rows, tie_break=[_VERSION])
-        return rows.drop(_VERSION)
+            return self._merge(rows_with_keys(_stack(live), only))
+        *changes, base = live
+        if not changes:
+            return base.read_parquet()
+        size_bytes = sum(version.data.size() for version in changes)
+        changed = Lookup(_stack(changes).select(*self.keys), self.keys, size_bytes)
+        if not changed.is_small:
+            return self._merge(_stack(live))
+        touched = matching(_stack([base]), changed).unionByName(_stack(changes))
+        untouched = not_matching(base.read_parquet(), changed)
+        return untouched.unionByName(self._merge(touched)).select(*base.schema().names)
 
     def compact(self) -> None:
-        """Write the current rows as one snapshot, after which reading is a plain scan."""
-        current = self.read()
-        with Versions(self.root).publish(_SNAPSHOT) as version:
-            version.write_parquet(current)
+        """Merge the newest versions, sparing those that are over twice their joint size.
+
+        A large table is therefore rewritten only once its changes amount to half of it.
+        """
+        merging, size_bytes = [], 0
+        for version in self._live_versions():
+            if len(merging) >= 2 and version.data.size() > 2 * size_bytes:
+                break
+            merging.append(version)
+            size_bytes += version.data.size()
+        label = f"{_MERGED_FROM}{_oldest_number_in(merging[-1])}"
+        with Versions(self.root).publish(label) as version:
+            version.write_parquet(self._merge(_stack(merging)).orderBy(self.keys[0]))
 
     def superseded(self) -> list[str]:
         """The data folders that no new reader needs, for the owner's retention job to remove."""
-        oldest_live = self._live_versions()[-1].number
-        versions = Versions(self.root).newest_first()
-        return [version.data.path for version in versions if version.number < oldest_live]
+        live, versions = self._live_versions(), Versions(self.root).newest_first()
+        return [version.data.path for version in versions if version not in live]
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self.newest(rows, tie_break=[_VERSION]).drop(_VERSION)
+
+
+def _stack(versions: Sequence[Version]) -> DataFrame:
+    return stack_tagged({version.number: version.read_parquet() for version in versions}, _VERSION)
+
+
+def _oldest_number_in(version: Version) -> int:
+    merged = version.label.startswith(_MERGED_FROM)
+    return int(version.label.removeprefix(_MERGED_FROM)) if merged else version.number

@@ -4,14 +4,14 @@ The fitted parts are stored in the job's folder on the first start and loaded on
 so that all applications of a stream are treated alike.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from riskloom.models.boosting import SCORE, Classifier, fit_classifier
-from riskloom.models.settings import QUICK, Training
+from riskloom.models.settings import FULL, Training
 from riskloom.operators.category_table import CategoryTable
 from riskloom.operators.group_encoding import peer_statistics, with_peer_ratios
+from riskloom.operators.joins import Lookup
+from riskloom.operators.rows import COLUMN_NAME
 from riskloom.operators.summaries import Measures, row_count_as, summarise
 from riskloom.plans.applications.peers import PEER_RATIOS
 from riskloom.plans.histories.installments import with_payment_behaviour
@@ -19,6 +19,7 @@ from riskloom.plans.lender import AMOUNTS, APPLICANT, LABEL, PEER_CATEGORIES, wi
 from riskloom.plans.modelling.scoring import prepare_matrix
 from riskloom.runtime.files import Location
 from riskloom.sources.change_tables import AppendTable
+from riskloom.sources.sorted_tables import rows_with_keys, stored_in_order
 from riskloom.sources.tables import Tables
 from riskloom.sources.versions import Versions
 from riskloom.streaming.job import StreamingJob, on_each_batch
@@ -33,7 +34,8 @@ def append_peer_ratios(applications: DataFrame, tables: Tables, folder: Location
         train = without_unknown_gender(tables["application_train"])
         return peer_statistics(train, PEER_CATEGORIES, AMOUNTS)
 
-    means = CategoryTable.compute(_stored_once(folder / "means", fit), PEER_CATEGORIES)
+    stored = stored_in_order(folder / "means", COLUMN_NAME, fit)
+    means = CategoryTable.compute(stored, PEER_CATEGORIES)
     ratios = AppendTable(folder / "ratios")
 
     def apply(batch: DataFrame, change_id: str) -> None:
@@ -44,7 +46,7 @@ def append_peer_ratios(applications: DataFrame, tables: Tables, folder: Location
 
 
 def append_scores(
-    applications: DataFrame, tables: Tables, folder: Location, training: Training = QUICK
+    applications: DataFrame, tables: Tables, folder: Location, training: Training = FULL
 ) -> StreamingJob:
     """Append each arriving application's payment history and its probability of default."""
 
@@ -52,7 +54,7 @@ def append_scores(
         payments = with_payment_behaviour(tables["installments_payments"])
         return summarise(payments, [APPLICANT], *PAYMENT_HISTORY)
 
-    history = _stored_once(folder / "history", summarise_payments)
+    history = stored_in_order(folder / "history", APPLICANT, summarise_payments)
     if Versions(folder / "model").latest() is None:
         train = prepare_matrix(tables["application_train"].join(history, APPLICANT, "left"))
         fit_classifier(train, LABEL, training.classifier).save(folder / "model")
@@ -60,18 +62,8 @@ def append_scores(
     scores = AppendTable(folder / "scores")
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        # A left join would shuffle the whole history for every batch. Picking the batch's own
-        # applicants first lets Spark broadcast the batch, if it is small, and only scan the rest.
-        theirs = history.join(batch.select(APPLICANT), APPLICANT, "left_semi")
+        theirs = rows_with_keys(history, Lookup.compute(batch.select(APPLICANT), [APPLICANT]))
         scored = model.score(batch.join(theirs, APPLICANT, "left"))
         scores.append(scored.select(*history.columns, SCORE), change_id)
 
     return StreamingJob(on_each_batch(applications, apply), folder, scores.read)
-
-
-def _stored_once(target: Location, build: Callable[[], DataFrame]) -> DataFrame:
-    version = Versions(target).latest()
-    if version is None:
-        with Versions(target).publish() as version:
-            version.write_parquet(build())
-    return version.read_parquet()

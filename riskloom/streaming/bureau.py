@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.sql import named
 from riskloom.operators.columns import derive, nan_to_null
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, matching
 from riskloom.operators.summaries import Measures, summarise
 from riskloom.plans.deliveries.bureau_csv import BUREAU_RECORD
 from riskloom.plans.histories.bureau import FULL_SPEC, IS_ACTIVE, MONTHS_PER_CREDIT
@@ -12,11 +13,18 @@ from riskloom.runtime.files import Location
 from riskloom.runtime.scratch import materialise
 from riskloom.sources.change_tables import KeyedTable
 from riskloom.sources.csv_lines import EXTRACTED_AT, LINE_ID, REASON, parse_records
+from riskloom.sources.sorted_tables import rows_with_keys, stored_in_order
 from riskloom.sources.tables import column_types
 from riskloom.streaming.job import StreamingJob, on_each_batch
 
 _MONTHS_SPEC = {name: FULL_SPEC[name] for name in MONTHS_PER_CREDIT.names}
 MONTHS_PER_APPLICANT = (Measures(_MONTHS_SPEC, "buro"), Measures(_MONTHS_SPEC, "active", IS_ACTIVE))
+# How a credit's stored summary and that of its new reports combine.
+_MERGED_MONTHS = {
+    "months_balance_min": "min(months_balance_min)",
+    "months_balance_max": "max(months_balance_max)",
+    "months_balance_size": "sum(months_balance_size)",
+}
 
 
 def maintain_bureau_table(lines: DataFrame, bureau: DataFrame, folder: Location) -> StreamingJob:
@@ -38,20 +46,23 @@ def maintain_bureau_table(lines: DataFrame, bureau: DataFrame, folder: Location)
 def maintain_bureau_months(reports: DataFrame, bureau: DataFrame, folder: Location) -> StreamingJob:
     """Keep each applicant's summary of monthly ``reports`` on the credits of ``bureau`` current.
 
-    Spark's state store holds the running summary of each credit and emits those that a batch
-    changes. Only their applicants are then summarised again, from the stored credits.
+    A batch is merged into the stored summaries of the credits that it names, and only their
+    applicants are summarised again. Who owns which credit is stored on the first start.
     """
-    credits = KeyedTable(folder / "credits", [CREDIT])
+    credits = KeyedTable(folder / "credits", [APPLICANT, CREDIT])
     applicants = KeyedTable(folder / "applicants", [APPLICANT])
-    owners = bureau.select(CREDIT, APPLICANT, "credit_active")
+    owners = stored_in_order(
+        folder / "owners", CREDIT, lambda: bureau.select(CREDIT, APPLICANT, "credit_active")
+    )
 
-    def apply(changed: DataFrame, change_id: str) -> None:
-        # The batch is computed even if its change is stored, since that commits Spark's state.
-        credits.upsert(owners.join(materialise(changed), CREDIT), change_id)
-        touched = credits.change(change_id).select(APPLICANT).distinct()
-        their_credits = credits.read(only=Lookup.compute(touched, [APPLICANT]))
+    def apply(batch: DataFrame, change_id: str) -> None:
+        reported = Lookup.compute(summarise(batch, [CREDIT], MONTHS_PER_CREDIT), [CREDIT])
+        news = materialise(rows_with_keys(owners, reported).join(reported.table, CREDIT))
+        touched = Lookup.compute(news.select(APPLICANT).distinct(), [APPLICANT])
+        if credits.exists():
+            news = news.unionByName(matching(credits.read(only=touched), reported))
+        credits.upsert(news.groupBy(*owners.columns).agg(*named(_MERGED_MONTHS)), change_id)
+        their_credits = credits.read(only=touched)
         applicants.upsert(summarise(their_credits, [APPLICANT], *MONTHS_PER_APPLICANT), change_id)
 
-    per_credit = summarise(reports, [CREDIT], MONTHS_PER_CREDIT)
-    writer = on_each_batch(per_credit, apply).outputMode("update")
-    return StreamingJob(writer, folder, applicants.read)
+    return StreamingJob(on_each_batch(reports, apply), folder, applicants.read)

@@ -2,9 +2,11 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.operators.joins import Lookup
 from riskloom.sources.change_tables import AppendTable, KeyedTable
 from riskloom.sources.versions import Versions
 from tests.support.comparison import assert_rows
+from tests.support.plans import rows_scanned, shuffles
 
 
 def test_an_unfinished_version_is_neither_read_nor_reused(spark, folder):
@@ -50,6 +52,19 @@ def test_upserts_survive_compaction_and_stay_applied(frame, folder):
     assert not any(name in path for path in table.read().inputFiles() for name in superseded)
 
 
+def test_small_changes_neither_scan_nor_shuffle_nor_rewrite_a_large_table(spark, frame, folder):
+    table = KeyedTable(folder, ["id"], max_changes=2)
+    table.upsert(spark.range(1_000_000).selectExpr("id", "hash(id) AS v").repartition(2), "all")
+    for value in range(3):
+        table.upsert(frame([(7, value), (-value, value)], "id long, v int"), f"small{value}")
+    assert len(table.superseded()) > 2 and not any("change-all" in p for p in table.superseded())
+
+    wanted = Lookup.compute(frame([(7,), (-2,)], "id long"), ["id"])
+    assert_rows(table.read(only=wanted), [(7, 2), (-2, 2)])
+    assert rows_scanned(table.read(only=wanted)) < 50_000
+    assert (shuffles(table.read()), table.read().count()) == (1, 1_000_002)
+
+
 def test_a_later_write_with_an_older_date_loses(frame, folder):
     table = KeyedTable(folder, ["k"], newest_by=["day"])
     table.upsert(frame([(1, 5), (2, None)], "k int, day int"), "first")

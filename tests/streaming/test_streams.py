@@ -9,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 from riskloom.models.boosting import Classifier
 from riskloom.plans.histories.installments import summarise_installments
 from riskloom.plans.lender import lender_tables
+from riskloom.sources.change_tables import KeyedTable
 from riskloom.sources.versions import Versions
 from riskloom.streaming.folders import STREAMS, run_stream
 from riskloom.streaming.installments import maintain_installment_features
+from riskloom.streaming.job import StreamingJob, on_each_batch
 from tests.support.comparison import assert_rows
+from tests.support.training import BRIEF
 
 
 @pytest.fixture
@@ -28,7 +31,7 @@ def replay(spark, tiny_dir, tmp_path, monkeypatch):
 
     def run(name, deliveries, data_dir=tiny_dir, later_data_dir=None):
         def catch_up(tables):
-            return run_stream(spark, tables, str(tmp_path), name=name, inbox=inbox)
+            return run_stream(spark, tables, str(tmp_path), name=name, inbox=inbox, training=BRIEF)
 
         inbox = str(tmp_path / "inbox")
         for delivery in deliveries[:-1]:
@@ -114,6 +117,30 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, tiny_dir, re
     assert_rows(scores, expected.collect())
 
 
+def test_thirty_batches_survive_a_stop_during_compaction(spark, folder, monkeypatch):
+    inbox, publish = (folder / "inbox").path, Versions.publish
+    reports = spark.range(0, 300, numPartitions=30).selectExpr("id % 47 AS key", "id AS day")
+    reports.write.parquet(inbox)
+    stream = spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    table = KeyedTable(folder / "table", ["key"], newest_by=["day"])
+    job = StreamingJob(on_each_batch(stream, table.upsert), folder, table.read)
+
+    @contextmanager
+    def stop_before_a_merge_counts(versions, label=""):
+        with publish(versions, label) as version:
+            yield version
+            if label.startswith("merged"):
+                raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Versions, "publish", stop_before_a_merge_counts)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job.catch_up()
+    job.catch_up()
+    assert len(table.superseded()) > 20
+    assert_rows(job.read(), reports.groupBy("key").max("day").collect())
+
+
 def test_a_stream_can_keep_running(spark, tiny_dir, folder):
     payments = lender_tables(spark, tiny_dir)["installments_payments"]
     inbox = (folder / "inbox").path
