@@ -4,19 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.settings import FULL, QUICK, Training
-from riskloom.plans.deliveries import bureau_csv, previous_csv
+from riskloom.models.settings import FULL, Training
+from riskloom.plans.deliveries import bureau_csv, previous_csv, raw_inputs
 from riskloom.plans.evaluation import ranking
 from riskloom.plans.histories import bureau_months, overview, pos_cash
 from riskloom.plans.matrices import pooled, store
-from riskloom.plans.modelling import pooled_runs, stored_runs, studies
+from riskloom.plans.modelling import deployment, diagnostics, pooled_runs, stored_runs, studies
+from riskloom.runtime.files import Location
 from riskloom.streaming import folders
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "load-inputs": raw_inputs.load_inputs,
     "check-coverage": overview.history_coverage_report,
     "build-features": store.refresh_feature_store,
     "average-bureau-months": bureau_months.bureau_balance_averages,
@@ -29,6 +30,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "prune-and-validate": stored_runs.prune_and_cross_validate,
     "screen-features": stored_runs.sampled_importance_report,
     "compare-groups": stored_runs.feature_group_comparison,
+    "tune": diagnostics.tune_classifier,
+    "watch-validation": diagnostics.cross_validation_progress,
+    "check-calibration": diagnostics.score_calibration_report,
+    "fit-scorer": deployment.fit_scorer,
+    "apply-scorer": deployment.apply_scorer,
     "validate-pooled": pooled_runs.pooled_cross_validate,
     "resume-and-validate": pooled_runs.resume_and_cross_validate,
     "holdout-score": pooled_runs.holdout_score,
@@ -41,12 +47,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # The option for each keyword argument that a job may have. Defaults come from the job.
 _OPTIONS = {
     "force": {"action": "store_true", "help": "rebuild what is already stored"},
-    "buckets": {"type": int, "help": "store groups in this many buckets, to join them in place"},
+    "buckets": {"type": int, "help": "the buckets of each stored group (default: one per core)"},
     "trial": {"action": "store_true", "help": "use only the first few thousand rows"},
     "folds": {"type": int, "help": "the number of folds (default: %(default)s)"},
     "stratified": {"action": "store_true", "help": "give every fold the same default rate"},
     "wide_installments": {"action": "store_true", "help": "35 instalment statistics, not 21"},
     "groups": {"nargs": "+", "choices": store.ALL_GROUPS, "help": "the feature groups to use"},
+    "depths": {"nargs": "+", "type": int, "help": "the tree depths to try"},
+    "min_gains": {"nargs": "+", "type": float, "help": "the minimum split gains to try"},
+    "missing_text": {"nargs": "*", "help": "the spellings that mean missing in text columns"},
     "raw_files": {"action": "store_true", "help": "data_dir holds the delivered CSV files"},
     "delivery_id": {"help": "a name for the delivery; each name is merged only once"},
     "name": {"choices": list(folders.STREAMS), "help": "which stream to run"},
@@ -54,6 +63,13 @@ _OPTIONS = {
     "interval": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
+# The settings of the classifier that every job with a ``training`` argument has an option for.
+_CLASSIFIER_OPTIONS = {
+    "rounds": "the classifier's limit of boosting rounds",
+    "patience": "rounds without gain before it stops",
+    "report_every": "rounds between two reports of its progress",
+}
+
 _SHOWN_ROWS = 50
 # Without this, Spark fuses wide stages into methods that the JVM refuses to compile.
 _JIT_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
@@ -81,12 +97,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names and write its result, or show its first rows."""
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
-    if "quick" in options:
-        options["training"] = _training(*map(options.pop, ["quick", "rounds", "patience"]))
-
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"riskloom {name}").config(*_JIT_LIMIT).getOrCreate()
+    if "settings" in options:
+        saved = options.pop("settings")
+        base = FULL if saved is None else Training.load(Location(spark, saved))
+        given = {key: options.pop(key) for key in _CLASSIFIER_OPTIONS}
+        changes = {key: value for key, value in given.items() if value is not None}
+        options["training"] = base.with_classifier(**changes)
     result = JOBS[name](spark, **options)
     if output is None:
         result.show(_SHOWN_ROWS, truncate=False)
@@ -96,9 +115,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "training":
-        command.add_argument("--quick", action="store_true", help="fit a few shallow trees only")
-        command.add_argument("--rounds", type=int, help="the classifier's limit of boosting rounds")
-        command.add_argument("--patience", type=int, help="rounds without gain before it stops")
+        command.add_argument("--settings", help="start from the settings that 'tune' saved here")
+        for name, meaning in _CLASSIFIER_OPTIONS.items():
+            command.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
         return
     required = parameter.default is parameter.empty
     command.add_argument(
@@ -107,10 +126,3 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         default=None if required else parameter.default,
         **_OPTIONS[parameter.name],
     )
-
-
-def _training(quick: bool, rounds: int | None, patience: int | None) -> Training:
-    base = QUICK if quick else FULL
-    given = {"rounds": rounds, "patience": patience}
-    changes = {name: value for name, value in given.items() if value is not None}
-    return replace(base, classifier=replace(base.classifier, **changes))

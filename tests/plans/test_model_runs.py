@@ -1,17 +1,20 @@
 """Model jobs, checked by held-out accuracy and by the consistency of what they report."""
 
-from dataclasses import replace
+from functools import partial
 from math import ceil
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from riskloom.models.boosting import Classifier
-from riskloom.models.settings import QUICK
-from riskloom.plans.modelling import pooled_runs, stored_runs, studies
+from riskloom.models.boosting import Classifier, fit_classifier
+from riskloom.models.settings import Training
+from riskloom.plans.matrices.store import feature_matrix
+from riskloom.plans.modelling import diagnostics, pooled_runs, stored_runs, studies
+from riskloom.runtime.files import Location
 from tests.support.comparison import pairwise_auc
 from tests.support.exports import read_export
+from tests.support.training import BRIEF
 
 GOOD_AUC = 0.75
 
@@ -33,6 +36,14 @@ def shared_work(tmp_path_factory):
     return tmp_path_factory.mktemp("work")
 
 
+@pytest.fixture(scope="module")
+def run(spark, small_dir):
+    """Runs a job on the small tables, with changes to the brief classifier."""
+    return lambda job, *folders, **changes: job(
+        spark, small_dir, *folders, training=BRIEF.with_classifier(**changes)
+    )
+
+
 def auc_of(rows):
     return pytest.approx(pairwise_auc(zip(rows.target, rows.score)), abs=1e-12)
 
@@ -67,14 +78,14 @@ def assert_safer_applicants_score_lower(scores, test):
     assert len(joined) == len(test) and joined.score.corr(joined.ext_source_2) < -0.2
 
 
-def test_prune_and_cross_validate(spark, small_dir, kept, shared_work):
-    result = stored_runs.prune_and_cross_validate(spark, small_dir, str(shared_work))
+def test_prune_and_cross_validate(run, kept, shared_work):
+    result = run(stored_runs.prune_and_cross_validate, str(shared_work))
     assert_run(result, kept, 3, shared_work)
     assert len(read_export(shared_work / "screening_scores")) == len(kept["test"])
 
 
-def test_sampled_importance_report(spark, small_dir, kept, shared_work):
-    report = stored_runs.sampled_importance_report(spark, small_dir, str(shared_work)).toPandas()
+def test_sampled_importance_report(run, kept, shared_work):
+    report = run(stored_runs.sampled_importance_report, str(shared_work)).toPandas()
     sample = len(kept["train"]) // 10
     assert set(zip(report.sample_rows, report.holdout_rows)) == {(sample, ceil(sample / 4))}
     ranked = report.sort_values(["importance", "feature"], ascending=[False, True])
@@ -84,8 +95,16 @@ def test_sampled_importance_report(spark, small_dir, kept, shared_work):
     assert next((shared_work / "importances").iterdir()).name.endswith(f"{report.auc[0]:.6f}")
 
 
-def test_feature_group_comparison(spark, small_dir, kept, shared_work):
-    result = stored_runs.feature_group_comparison(spark, small_dir, str(shared_work))
+def test_feature_group_comparison(run, kept, shared_work, monkeypatch):
+    fits = {}
+
+    def fit_and_remember(table, *arguments):
+        model = fit_classifier(table, *arguments)
+        fits[len(table.predictors)] = model, table.rows.select("sk_id_curr")
+        return model
+
+    monkeypatch.setattr(stored_runs, "fit_classifier", fit_and_remember)
+    result = run(stored_runs.feature_group_comparison, str(shared_work))
     groups = result.toPandas().set_index("added_group")
     holdout = ceil(len(kept["train"]) / 4)
     assert set(groups.holdout_rows) == {holdout}
@@ -93,25 +112,81 @@ def test_feature_group_comparison(spark, small_dir, kept, shared_work):
     assert groups.predictor_count["peer_ratio"] == groups.predictor_count["none"] + 28
     assert len(groups) == 7 and (groups.auc > GOOD_AUC).all()
 
-
-def test_pooled_cross_validate(spark, small_dir, kept, tmp_path):
-    result = pooled_runs.pooled_cross_validate(spark, small_dir, str(tmp_path))
+    assert {model.rounds for model, _ in fits.values()} == {BRIEF.classifier.rounds}
+    model, fitted = fits[groups.predictor_count["none"]]
+    matrix = run(partial(feature_matrix, groups=["application"]), str(shared_work))
+    held_out = matrix.where("split = 'train'").join(fitted, "sk_id_curr", "left_anti")
+    assert groups.auc["none"] == auc_of(model.score(held_out)["target", "score"].toPandas())
+
+
+def test_a_screening_fit_without_splits_warns_and_drops_nothing(run, shared_work, caplog):
+    job = partial(stored_runs.prune_and_cross_validate, folds=2)
+    assert run(job, str(shared_work), rounds=1, min_leaf_rows=5000).where("score > 0").count() > 0
+    assert "no feature is dropped" in caplog.text
+
+
+def test_tune_classifier(spark, run, kept, shared_work):
+    tried = run(diagnostics.tune_classifier, str(shared_work), rounds=3).toPandas()
+    assert set(zip(tried.max_depth, tried.gain_no)) == {(d, n) for d in (5, 8) for n in (1, 2, 3)}
+    assert set(tried.holdout_rows) == {ceil(len(kept["train"]) / 4)}
+    assert (tried.smallest_gain >= tried.min_split_gain).all() and tried.split_count.nunique() > 2
+    best = tried.sort_values(["auc", "max_depth", "gain_no"], ascending=[False, True, False])
+    assert list(best.is_best) == [True, *[False] * 5] and best.auc.iloc[0] > GOOD_AUC
+    saved = Training.load(Location(spark, str(shared_work)) / "settings").classifier
+    assert [saved.max_depth, saved.min_split_gain] == list(best.iloc[0, [0, 2]])
+
+
+def test_cross_validation_progress(run, kept, shared_work, caplog):
+    caplog.set_level("INFO", "riskloom")
+    job = diagnostics.cross_validation_progress
+    curves = run(job, str(shared_work), rounds=5, report_every=2).toPandas()
+    assert set(curves.fit_rows + curves.valid_rows) == {len(kept["train"])}
+    for fold, curve in curves.set_index("round_no").groupby("fold"):
+        (best,) = set(curve.best_round)
+        assert sorted(curve.index) == sorted({2, 4, 5, best})
+        assert curve.valid_auc[best] == curve.valid_auc.max() > GOOD_AUC
+        assert f"fold {fold}, round 2: train AUC {curve.train_auc[2]}" in caplog.text
+    assert len(pd.read_parquet(shared_work / "curves" / "000001" / "data")) == len(curves)
+
+
+def test_score_calibration_report(run, kept, shared_work):
+    scores = run(diagnostics.score_calibration_report, str(shared_work)).toPandas()
+    scores = scores.sort_values(["score", "sk_id_curr"], ignore_index=True)
+    assert list(scores.band) == list(1 + 10 * scores.index // len(kept["train"]))
+    figures = {"rows": ("score", "size"), "p": ("score", "mean"), "y": ("target", "mean")}
+    bands = scores.groupby("band").agg(**figures)
+    noise = (bands.p * (1 - bands.p) / bands.rows) ** 0.5
+    assert ((bands.p - bands.y).abs() < 0.03 + 3 * noise).all()
+    report = read_export(shared_work / "calibration").set_index("band")
+    assert report.to_numpy() == pytest.approx(bands.to_numpy())
+    assert pairwise_auc(zip(scores.target, scores.score)) > GOOD_AUC
+
+
+def test_a_tenth_of_many_applications_is_enough_to_rank_features(spark, medium_dir):
+    report = stored_runs.sampled_importance_report(
+        spark, medium_dir, training=BRIEF, groups=["application"]
+    ).toPandas()
+    assert report.auc[0] > GOOD_AUC and "ext_source_2" in set(report.feature[report["rank"] <= 5])
+
+
+def test_pooled_cross_validate(run, kept, tmp_path):
+    result = run(pooled_runs.pooled_cross_validate, str(tmp_path))
     assert_run(result, kept, 5, tmp_path)
     top = read_export(tmp_path / "top_importances")
     assert len(top) == 40 * 5 and top.mean_importance.is_monotonic_decreasing
 
 
-def test_resume_and_cross_validate(spark, small_dir, kept, tmp_path):
-    result = pooled_runs.resume_and_cross_validate(spark, small_dir, str(tmp_path))
+def test_resume_and_cross_validate(spark, run, kept, tmp_path):
+    result = run(pooled_runs.resume_and_cross_validate, str(tmp_path))
     assert_run(result, kept, 2, tmp_path)
     features = set(read_export(tmp_path / "fold_importances").feature)
     assert "instal_dpd_std" in features and "instal_payment_perc_sum" not in features
-    resumed = pooled_runs.resume_and_cross_validate(spark, "/no/inputs", str(tmp_path))
+    resumed = pooled_runs.resume_and_cross_validate(spark, "/none", str(tmp_path), training=BRIEF)
     assert resumed.first().auc == pytest.approx(result.first().auc, abs=1e-3)
 
 
-def test_holdout_score(spark, small_dir, kept, tmp_path):
-    result = pooled_runs.holdout_score(spark, small_dir, str(tmp_path)).toPandas()
+def test_holdout_score(run, kept, tmp_path):
+    result = run(pooled_runs.holdout_score, str(tmp_path)).toPandas()
     roles = dict(iter(result.groupby("role")))
     assert len(roles["holdout"]) == ceil(len(kept["train"]) / 4)
     assert len(roles["fit"]) + len(roles["holdout"]) == len(kept["train"])
@@ -121,32 +196,30 @@ def test_holdout_score(spark, small_dir, kept, tmp_path):
     assert "flag_mobile" in set(read_export(tmp_path / "importances").feature)
 
 
-def test_fit_and_score(spark, small_dir, applications):
-    halves = dict(iter(studies.fit_and_score(spark, small_dir).toPandas().groupby("split")))
+def test_fit_and_score(run, applications):
+    halves = dict(iter(run(studies.fit_and_score).toPandas().groupby("split")))
     assert pairwise_auc(zip(halves["train"].target, halves["train"].score)) > GOOD_AUC
     assert_safer_applicants_score_lower(halves["test"], applications["test"])
 
 
-def test_early_stopping_curve(spark, small_dir, folder):
-    impatient = replace(QUICK, classifier=replace(QUICK.classifier, rounds=40, patience=3))
-    result = studies.early_stopping_curve(spark, small_dir, folder.path, training=impatient)
-    curve = result.toPandas()
+def test_early_stopping_curve(run, folder):
+    curve = run(studies.early_stopping_curve, folder.path, rounds=20, patience=3).toPandas()
     (best,) = curve.round_no[curve.is_best]
-    assert list(curve.round_no) == list(range(1, min(best + 3, 40) + 1))
+    assert list(curve.round_no) == list(range(1, min(best + 3, 20) + 1))
     assert curve.round_no[curve.valid_auc.idxmax()] == best
     assert Classifier.load(folder / "best_round_model").rounds == best
     assert GOOD_AUC < curve.valid_auc.max() < curve.train_auc.max()
 
 
-def test_stratified_cross_validate(spark, small_dir):
-    scores = studies.stratified_cross_validate(spark, small_dir).toPandas()
+def test_stratified_cross_validate(run):
+    scores = run(studies.stratified_cross_validate).toPandas()
     assert_cross_validated(scores, 5)
     defaults = scores.groupby("fold").target.sum()
     assert defaults.max() - defaults.min() <= 1
 
 
-def test_fold_ensemble(spark, small_dir, applications, tmp_path):
-    scores = studies.fold_ensemble(spark, small_dir, str(tmp_path)).toPandas()
+def test_fold_ensemble(run, applications, tmp_path):
+    scores = run(studies.fold_ensemble, str(tmp_path)).toPandas()
     per_model = scores.filter(like="score_")
     assert per_model.T.drop_duplicates().shape[0] == 3
     assert list(scores.score) == pytest.approx(list(per_model.mean(axis=1)))
@@ -154,16 +227,16 @@ def test_fold_ensemble(spark, small_dir, applications, tmp_path):
     assert_safer_applicants_score_lower(scores, applications["test"])
 
 
-def test_fold_feature_importance(spark, small_dir):
-    importances = studies.fold_feature_importance(spark, small_dir).toPandas()
+def test_fold_feature_importance(run):
+    importances = run(studies.fold_feature_importance).toPandas()
     features = importances.groupby("feature")
     assert set(features.size()) == {5} and importances.in_top.sum() == 40 * 5
     assert features.in_top.all()["ext_source_2"] and features.importance.sum()["flag_mobile"] == 0
     assert "name_family_status_Single / other" in features.groups
 
 
-def test_prune_unused_features(spark, small_dir):
-    pruned = studies.prune_unused_features(spark, small_dir).toPandas().set_index("feature")
+def test_prune_unused_features(run):
+    pruned = run(studies.prune_unused_features).toPandas().set_index("feature")
     assert pruned.dropped.equals(pruned.importance == 0)
     assert pruned.dropped["flag_document_12"] and not pruned.dropped["ext_source_2"]
 
@@ -177,6 +250,5 @@ def test_prune_unused_features(spark, small_dir):
     ],
 )
 def test_every_odd_application_gets_a_probability(spark, odd_dir, job, rows):
-    brief = replace(QUICK, classifier=replace(QUICK.classifier, rounds=2))
-    scores = job(spark, odd_dir, training=brief).toPandas().score
+    scores = job(spark, odd_dir, training=BRIEF.with_classifier(rounds=2)).toPandas().score
     assert len(scores) == rows and scores.between(0, 1).all()

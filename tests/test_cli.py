@@ -1,11 +1,14 @@
+import inspect
+
 import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.models.settings import FULL, QUICK
+from riskloom.models.settings import FULL
 from riskloom.plans.evaluation.splits import TRIAL_ROWS
 from tests.support.exports import read_export
 from tests.support.odd_tables import read_rows
+from tests.support.training import BRIEF
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -15,8 +18,9 @@ def test_every_job_explains_itself(job, capsys):
     assert "data_dir" in capsys.readouterr().out
 
 
-def test_training_is_full_unless_asked_otherwise(spark, monkeypatch):
+def test_training_is_full_unless_asked_otherwise(spark, folder, monkeypatch):
     seen = []
+    BRIEF.save(folder)
 
     def job(spark, data_dir, work_dir, *, training):
         """Record the settings."""
@@ -24,12 +28,18 @@ def test_training_is_full_unless_asked_otherwise(spark, monkeypatch):
         return spark.range(0)
 
     monkeypatch.setitem(cli.JOBS, "probe", job)
-    for options in ([], ["--quick"], ["--rounds", "7", "--patience", "2"]):
+    for options in ([], ["--settings", folder.path], ["--rounds", "7", "--patience", "2"]):
         cli.main(["probe", "in", "out", *options])
-    assert seen[:2] == [FULL, QUICK]
+    assert seen[:2] == [FULL, BRIEF]
     assert (seen[2].classifier.rounds, seen[2].classifier.patience) == (7, 2)
 
 
+@pytest.mark.parametrize("job", cli.JOBS.values())
+def test_python_has_the_same_default_training(job):
+    training = inspect.signature(job).parameters.get("training")
+    assert training is None or training.default is FULL
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_report_can_be_written_out(tiny_dir, tmp_path):
     cli.main(["check-coverage", tiny_dir, "--output", str(tmp_path / "report")])
@@ -66,7 +76,7 @@ def test_deliveries_can_be_a_folder_of_csv_files(tmp_path):
 @pytest.mark.usefixtures("spark")
 def test_a_trial_on_a_bucketed_store_scores_the_lowest_ids(odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(TRIAL_ROWS, "test", 5)
-    cli.main(["build-features", odd_dir, str(tmp_path), "--quick", "--buckets", "2"])
+    cli.main(["build-features", odd_dir, str(tmp_path), "--buckets", "2"])
     cli.main(["prune-and-validate", odd_dir, str(tmp_path), "--rounds", "2", "--trial"])
     test = read_rows(odd_dir, "application_test")
     kept = sorted(row["sk_id_curr"] for row in test if row["code_gender"] != "XNA")
