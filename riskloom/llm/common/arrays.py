@@ -45,9 +45,36 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys, kind="stable")
         return keys[order], order
     # Sorting values is several times faster than sorting indexes, so the index rides in the value.
-    packed = keys.astype(np.uint64) << index_bits | np.arange(len(keys), dtype=np.uint64)
+    packed, order = keys.astype(np.uint64), np.arange(len(keys), dtype=np.uint64)
+    packed <<= index_bits
+    packed |= order
     packed.sort()
-    return (packed >> index_bits).view(np.int64), (packed & (2**index_bits - 1)).view(np.int64)
+    np.bitwise_and(packed, 2**index_bits - 1, out=order)
+    packed >>= index_bits
+    return packed.view(np.int64), order.view(np.int64)
+
+
+def lexical_order(*columns: np.ndarray) -> np.ndarray:
+    """The permutation that sorts rows by the first column, ties by the second, and so on.
+
+    This is a radix sort whose digits are as wide as ``sort_with_order`` takes at full speed.
+    """
+    digit_bits = 64 - len(columns[0]).bit_length()
+    digits, used = [np.zeros(len(columns[0]), np.int64)], 0
+    for column in reversed(columns):
+        rest = column - column.min()
+        bits = int(rest.max()).bit_length()
+        while bits:
+            if used == digit_bits:
+                digits, used = [*digits, np.zeros_like(rest)], 0
+            taken = min(bits, digit_bits - used)
+            digits[-1] |= (rest & (1 << taken) - 1) << used
+            rest >>= taken
+            bits, used = bits - taken, used + taken
+    _, order = sort_with_order(digits[0])
+    for digit in digits[1:]:
+        order = order[sort_with_order(digit[order])[1]]
+    return order
 
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,7 @@ from riskloom.runtime.scratch import scratch_folder, scratch_scope
 
 # Tasks work on this much text at a time; their arrays take some tens of times more.
 SLICE_BYTES = 4 * 1024 * 1024
+BLOCK = "block"
 
 # Arrays or lists by column name. A column that a step leaves out is null.
 Columns = Mapping[str, Any]
@@ -76,6 +78,23 @@ def map_slices(
     )
 
 
+def map_blocks(
+    frame: DataFrame,
+    step: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    sized_by: str,
+    block_bytes: int,
+) -> DataFrame:
+    """Like ``map_slices``, for a step that packs its slice into one row, numbered in ``block``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        first = TaskContext.get().partitionId() << 32
+        for number, rows in enumerate(slices(batches, sized_by, block_bytes), start=first):
+            yield {BLOCK: [number], **step(rows)}
+
+    return map_partitions(frame, pack, schema)
+
+
 def map_rows(frame: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """The rows that ``step`` returns for each row, where every row is a large block of data."""
     return map_partitions(

@@ -1,182 +1,234 @@
 """Rank suffixes by prefix doubling with discarding (Dementiev et al., JEA 2008).
 
-A suffix's first rank is its first eight bytes. In each pass Spark sorts the positions by the pair
-of their own rank and the rank at an offset, and the sorted pairs are ranked anew, which doubles the
-length that ranks stand for. Positions whose rank is unique drop out. The passes end when none is
-left or ranks cover the window.
-
-The sort splits by range on pair and position, so a very frequent pair spreads over many tasks. Each
-sorted chunk reports its first and last pair, from which groups that span chunks are reunited.
+A suffix's first rank is its first seven bytes. Each pass pairs every position's rank with the rank
+at an offset, sorts the pairs across the cluster and ranks them anew, which doubles the length that
+ranks stand for. Positions whose rank is unique drop out. The passes end when none is left or ranks
+cover the window.
+
+Positions stay in their block of segments. A block sends each of its pairs once, in order, to the
+range of the sort that it belongs to, and gets the answers back in that order. So no position is
+shuffled, and a very frequent pair costs one record per block.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskloom.llm.common import arrays
-from riskloom.llm.common.parcels import DESTINATION, parcel_schema, to_parcels, unpack_integers
-from riskloom.llm.common.tasks import Columns, map_groups, map_partitions, map_slices, store
+from riskloom.llm.common import arrays, tasks
+from riskloom.llm.common.key_ranges import choose_borders, cut_into_ranges
+from riskloom.llm.common.parcels import (
+    DESTINATION,
+    pack_integers,
+    packed_counts,
+    parcel_schema,
+    unpack_integers,
+)
+from riskloom.llm.common.tasks import BLOCK, Columns
 from riskloom.llm.common.texts import Texts
-from riskloom.llm.repeats.segments import MAX_WINDOWS
 
-FIRST_RANK_BYTES = 8
+FIRST_RANK_BYTES = 7
+
+_BLOCK_BYTES = 512 * 1024
+_PAIRS_PER_RANGE = 1_000_000
 
-_ROWS_PER_SORT = 1_500_000
-_ROWS_PER_CHUNK = 1_000_000
-# Ranks return to groups of segments with this many bits of positions, most of them unused.
-_GROUP_BITS = 22
+# Per segment: its number, owner and length. Per run of positions that are still tied: its start
+# and count. Then the ranks of those positions, or before the first pass the segments' content.
+_SEGMENTS = (BLOCK, "segments", "owners", "lengths")
+_BLOCKS = f"""
+    {BLOCK} long, segments binary, owners binary, lengths binary,
+    starts binary, counts binary, ranks binary, content binary
+"""
 
-_PAIRS = "left long, right long, position long, owner long"
-_EDGE = "edge struct<left: long, right: long, rank: long, first_owner: long, tied: long>"
-_RANKS = f"{parcel_schema('position', 'rank', 'owner', 'first_owner')}, {_EDGE}"
+Block = pa.RecordBatch | pa.Table
 
 
 @dataclass(frozen=True)
-class _Ranking:
-    """The ``tied`` positions after a pass, in parcels by segment.
+class _SortedPairs:
+    """The distinct pairs in order. Pair ``i`` is that of ``order[offsets[i]:offsets[i + 1]]``."""
+
+    left: np.ndarray
+    right: np.ndarray
+    order: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, left: np.ndarray, right: np.ndarray) -> "_SortedPairs":
+        order = arrays.lexical_order(left, right)
+        left, right = left[order], right[order]
+        offsets = arrays.run_offsets(left, right)
+        return cls(left[offsets[:-1]], right[offsets[:-1]], order, offsets)
 
-    ``spanning`` has a sorted row for each rank at the edge of a chunk: that rank, and the rank and
-    first owner of its whole group.
-    """
+    def lowest(self, values: np.ndarray) -> np.ndarray:
+        """Per distinct pair, the smallest value among its occurrences."""
+        return np.minimum.reduceat(values[self.order], self.offsets[:-1])
 
-    parcels: DataFrame
-    spanning: np.ndarray
-    tied: int
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Give every occurrence the value of its pair."""
+        spread = np.empty(len(self.order), np.int64)
+        spread[self.order] = np.repeat(values, np.diff(self.offsets))
+        return spread
 
 
 def seen_before(segments: DataFrame, window: int) -> DataFrame:
     """Where windows of a segment also occur in a segment with a smaller ``owner``.
 
-    ``segments`` has a number ``segment``, its ``content`` and its ``owner``. The result has the
-    ``starts`` and ``ends`` of the bytes that such windows cover, per ``segment`` that has any.
+    ``segments`` has a number ``segment``, its ``content`` and its ``owner``; similar ones should be
+    neighbours. The result has the ``starts`` and ``ends`` of the bytes that such windows cover, per
+    ``segment`` that has any.
     """
-    offset_bits = (MAX_WINDOWS + window).bit_length()
-    (_, first_step), *later_steps = arrays.doubling_steps(FIRST_RANK_BYTES, window)
-    pair_bytes = partial(_pair_bytes, step=first_step, offset_bits=offset_bits)
-    pairs = map_slices(segments, pair_bytes, _PAIRS, sized_by="content", slice_bytes=1 << 18)
-    ranking = _rank(pairs, segments.selectExpr("sum(length(content))").first()[0] or 0)
-    for covered, step in later_steps:
-        if not ranking.tied:
+    spark = segments.sparkSession
+    blocks = tasks.store(tasks.map_blocks(segments, _first_block, _BLOCKS, "content", _BLOCK_BYTES))
+    *steps, (_, last_step) = arrays.doubling_steps(FIRST_RANK_BYTES, window)
+    for covered, step in steps:
+        if blocks.isEmpty():
             break
-        pair_ranks = partial(
-            _pair_ranks, spanning=ranking.spanning, step=step, shortest_run=window - covered + 1
-        )
-        ranking = _rank(map_groups(ranking.parcels, DESTINATION, pair_ranks, _PAIRS), ranking.tied)
-    cover = partial(_cover, spanning=ranking.spanning, window=window, offset_bits=offset_bits)
-    schema = "segment long, starts array<long>, ends array<long>"
-    return map_groups(ranking.parcels, DESTINATION, cover, schema)
-
-
-def _rank(pairs: DataFrame, most_rows: int) -> _Ranking:
-    configured = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, 1 + most_rows // _ROWS_PER_SORT)
-    ordered = pairs.repartitionByRange(tasks, "left", "right", "position")
-    ranked = store(map_partitions(ordered.sortWithinPartitions("left", "right"), _rerank, _RANKS))
-
-    edges = ranked.where("edge IS NOT NULL").select("edge.*").collect()
-    groups = defaultdict(list)
-    for edge in edges:
-        groups[edge.left, edge.right].append((edge.rank, edge.first_owner))
-    spanning = []
-    for group in groups.values():
-        lowest = tuple(map(min, zip(*group)))
-        spanning += [(rank, *lowest) for rank, _ in group]
-    parcels = ranked.where("edge IS NULL").drop("edge")
-    return _Ranking(parcels, np.array(sorted(spanning)), sum(edge.tied for edge in edges))
-
-
-def _pair_bytes(segments: pa.RecordBatch, step: int, offset_bits: int) -> Columns:
+        shortest_run = window - (covered + step) + 1
+        blocks = tasks.store_result(spark, partial(_rerank, blocks, step, shortest_run))
+    return tasks.map_cogroups(
+        blocks,
+        _sort_pairs(blocks, last_step, _owner_in_block, _first_owners),
+        BLOCK,
+        partial(_cover, step=last_step, window=window),
+        "segment long, starts array<long>, ends array<long>",
+    )
+
+
+def _rerank(blocks: DataFrame, step: int, shortest_run: int) -> DataFrame:
+    answers = _sort_pairs(blocks, step, _alone_in_block, _ranks_of_ties)
+    sizes = dict(answers.groupBy(DESTINATION).max("largest").collect())
+    bases = arrays.offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    update = partial(_take_ranks, step=step, bases=bases, shortest_run=shortest_run)
+    return tasks.map_cogroups(blocks, answers, BLOCK, update, _BLOCKS).where("length(starts) > 0")
+
+
+def _sort_pairs(
+    blocks: DataFrame,
+    step: int,
+    note: Callable[[Block, int, _SortedPairs], np.ndarray],
+    answer: Callable[[_SortedPairs, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Sort all blocks' pairs, each with its block's ``note``, and store an ``answer`` for each."""
+    borders = choose_borders(blocks, partial(_pairs, step=step), 2, _PAIRS_PER_RANGE)
+
+    def deal(block: pa.RecordBatch) -> Columns:
+        pairs = _SortedPairs.of(*_pairs(block, step))
+        destinations, offsets = cut_into_ranges([pairs.left, pairs.right], borders)
+        rises = np.diff(pairs.left, prepend=0)
+        rises[offsets[:-1]] = pairs.left[offsets[:-1]]
+        return {
+            DESTINATION: destinations,
+            BLOCK: pa.repeat(block[BLOCK][0], len(destinations)),
+            "rises": pack_integers(rises, offsets),
+            "right": pack_integers(pairs.right, offsets),
+            "notes": pack_integers(note(block, step, pairs), offsets),
+        }
+
+    def merge(parcels: pa.Table) -> Columns:
+        counts = packed_counts(parcels["notes"])
+        offsets, sums = map(arrays.offsets_of, (counts, unpack_integers(parcels["rises"])))
+        left = sums[1:] - np.repeat(sums[offsets[:-1]], counts)
+        pairs = _SortedPairs.of(left, unpack_integers(parcels["right"]))
+        answers = answer(pairs, unpack_integers(parcels["notes"]))
+        return {
+            DESTINATION: parcels[DESTINATION],
+            BLOCK: parcels[BLOCK],
+            "answers": pack_integers(pairs.spread(answers), offsets),
+            "largest": np.full(len(parcels), answers.max()),
+        }
+
+    asked = tasks.map_rows(blocks, deal, f"{parcel_schema('rises', 'right', 'notes')}, {BLOCK} long")
+    schema = f"{parcel_schema('answers')}, {BLOCK} long, largest long"
+    return tasks.store(tasks.map_groups(asked, DESTINATION, merge, schema))
+
+
+def _alone_in_block(block: Block, step: int, pairs: _SortedPairs) -> np.ndarray:
+    return np.diff(pairs.offsets) == 1
+
+
+def _ranks_of_ties(pairs: _SortedPairs, alone: np.ndarray) -> np.ndarray:
+    """0 for a pair that occurs once, and 1, 2, ... for the others of a range."""
+    tied = (np.diff(pairs.offsets) > 1) | (alone[pairs.order[pairs.offsets[:-1]]] == 0)
+    return np.cumsum(tied) * tied
+
+
+def _owner_in_block(block: Block, step: int, pairs: _SortedPairs) -> np.ndarray:
+    return pairs.lowest(unpack_integers(block["owners"])[_places(block, step)[1]])
+
+
+def _first_owners(pairs: _SortedPairs, owners: np.ndarray) -> np.ndarray:
+    return pairs.lowest(owners)
+
+
+def _first_block(segments: pa.RecordBatch) -> Columns:
     contents = Texts.of(segments["content"])
-    counts = contents.lengths - (FIRST_RANK_BYTES + step - 1)
-    places = arrays.ranges(contents.offsets[:-1], counts)
-    # Read big-endian and shifted into the signed range, bytes sort as their numbers do.
-    ranks = (arrays.eight_bytes(contents.data, ">u8") ^ np.uint64(2**63)).view(np.int64)
     return {
-        "left": ranks[places],
-        "right": ranks[places + step],
-        "position": arrays.ranges(segments["segment"].to_numpy() << offset_bits, counts),
-        "owner": np.repeat(segments["owner"].to_numpy(), counts),
+        "segments": pack_integers(segments["segment"].to_numpy()),
+        "owners": pack_integers(segments["owner"].to_numpy()),
+        "lengths": pack_integers(contents.lengths),
+        "starts": pack_integers(contents.offsets[:-1]),
+        "counts": pack_integers(contents.lengths - FIRST_RANK_BYTES + 1),
+        "content": [contents.data.tobytes() + bytes(8 - FIRST_RANK_BYTES)],
     }
 
 
-def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    next_rank = TaskContext.get().partitionId() << 32
-    for chunk in _chunks(batches):
-        left, right, positions, owners = (column.to_numpy() for column in chunk.columns)
-        offsets = arrays.run_offsets(left, right)
-        first_owners = np.minimum.reduceat(owners, offsets[:-1])
-        tied = np.diff(offsets) > 1
-        tied[[0, -1]] = True
-        groups = arrays.owners_of(offsets)
-        kept = np.flatnonzero(tied[groups])
-        yield to_parcels(
-            positions[kept] >> _GROUP_BITS,
-            position=positions[kept] % 2**_GROUP_BITS,
-            rank=next_rank + groups[kept],
-            owner=owners[kept],
-            first_owner=first_owners[groups[kept]],
-        )
-        yield {
-            "edge": [
-                (left[row], right[row], next_rank + groups[row], first_owners[groups[row]], count)
-                for row, count in ((0, len(kept)), (-1, 0))
-            ]
-        }
-        next_rank += len(tied)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _ROWS_PER_CHUNK:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
-def _in_text_order(group: pa.Table, spanning: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A group's positions in order, with their final rank, owner and first owner."""
-    positions, order = arrays.sort_with_order(unpack_integers(group["position"]))
-    ranks, owners, first_owners = (
-        unpack_integers(group[name])[order] for name in ("rank", "owner", "first_owner")
-    )
-    rows = np.searchsorted(spanning[:, 0], ranks)
-    at_edge = spanning[rows, 0] == ranks
-    _, ranks[at_edge], first_owners[at_edge] = spanning[rows[at_edge]].T
-    return group[DESTINATION][0].as_py() << _GROUP_BITS | positions, ranks, owners, first_owners
-
-
-def _pair_ranks(group: pa.Table, spanning: np.ndarray, step: int, shortest_run: int) -> Columns:
-    """Pair ranks ``step`` apart, within runs of tied positions long enough to hold a window."""
-    positions, ranks, owners, _ = _in_text_order(group, spanning)
-    runs = arrays.run_offsets(positions - np.arange(len(positions)))
-    long_enough = np.diff(runs) >= shortest_run
-    rows = arrays.ranges(runs[:-1][long_enough], np.diff(runs)[long_enough] - step)
+def _pairs(block: Block, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each position and the one ``step`` later, where that is in the same run."""
+    starts, counts = unpack_integers(block["starts"]), unpack_integers(block["counts"])
+    if block["ranks"][0].is_valid:
+        ranks, starts = unpack_integers(block["ranks"]), arrays.offsets_of(counts)[:-1]
+    else:
+        words = arrays.eight_bytes(Texts.of(block["content"]).data, ">u8")
+        ranks = (words >> 8 * (8 - FIRST_RANK_BYTES)).view(np.int64)
+    rows = arrays.ranges(starts, counts - step)
+    return ranks[rows], ranks[step:][rows]
+
+
+def _places(block: Block, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each of ``_pairs``, and the index of its segment."""
+    starts, counts = unpack_integers(block["starts"]), unpack_integers(block["counts"]) - step
+    ends = np.cumsum(unpack_integers(block["lengths"]))
+    return arrays.ranges(starts, counts), np.repeat(np.searchsorted(ends, starts, "right"), counts)
+
+
+def _runs(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    offsets = arrays.run_offsets(positions - np.arange(len(positions)))
+    return positions[offsets[:-1]], np.diff(offsets)
+
+
+def _take_ranks(
+    block: pa.Table, parcels: pa.Table, step: int, bases: np.ndarray, shortest_run: int
+) -> Columns:
+    """The block with its new ranks, in the runs of tied positions that can still hold a window."""
+    parcels = parcels.sort_by(DESTINATION)
+    own = unpack_integers(parcels["answers"])
+    lower = np.repeat(bases[parcels[DESTINATION].to_numpy()], packed_counts(parcels["answers"]))
+    ranks = _SortedPairs.of(*_pairs(block, step)).spread((lower + own) * (own > 0))
+    tied = np.flatnonzero(ranks)
+    starts, counts = _runs(_places(block, step)[0][tied])
+    long_enough = counts >= shortest_run
     return {
-        "left": ranks[rows],
-        "right": ranks[rows + step],
-        "position": positions[rows],
-        "owner": owners[rows],
+        **{name: block[name] for name in _SEGMENTS},
+        "starts": pack_integers(starts[long_enough]),
+        "counts": pack_integers(counts[long_enough]),
+        "ranks": pack_integers(ranks[tied[np.repeat(long_enough, counts)]]),
     }
 
 
-def _cover(group: pa.Table, spanning: np.ndarray, window: int, offset_bits: int) -> Columns:
-    positions, _, owners, first_owners = _in_text_order(group, spanning)
-    positions = positions[first_owners < owners]
-    runs = arrays.run_offsets(positions - np.arange(len(positions)))
-    segments, starts = np.divmod(positions[runs[:-1]], 2**offset_bits)
-    offsets = arrays.run_offsets(segments)
+def _cover(block: pa.Table, parcels: pa.Table, step: int, window: int) -> Columns:
+    answers = unpack_integers(parcels.sort_by(DESTINATION)["answers"])
+    first_owners = _SortedPairs.of(*_pairs(block, step)).spread(answers)
+    positions, indexes = _places(block, step)
+    starts, counts = _runs(positions[first_owners < unpack_integers(block["owners"])[indexes]])
+
+    beginnings = arrays.offsets_of(unpack_integers(block["lengths"]))
+    indexes = np.searchsorted(beginnings, starts, "right") - 1
+    offsets, starts = arrays.run_offsets(indexes), starts - beginnings[indexes]
     return {
-        "segment": segments[offsets[:-1]],
+        "segment": unpack_integers(block["segments"])[indexes[offsets[:-1]]],
         "starts": pa.LargeListArray.from_arrays(offsets, starts),
-        "ends": pa.LargeListArray.from_arrays(offsets, starts + np.diff(runs) + window - 1),
+        "ends": pa.LargeListArray.from_arrays(offsets, starts + counts + window - 1),
     }

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common.rows import TEXT_HASH, doc_id, text_hash, unwrap, whole_text, wrap
 from riskloom.llm.common.tasks import store, store_result
-from riskloom.llm.repeats.doubling import FIRST_RANK_BYTES, seen_before
+from riskloom.llm.repeats.doubling import seen_before
 from riskloom.llm.repeats.screening import candidate_windows
 from riskloom.llm.repeats.segments import cut_segments
 from riskloom.operators.joins import Lookup, attach
 
 WINDOW_BYTES = 50
 
-_MAX_WINDOW_BYTES = 65_536
+_WINDOW_RANGE = range(8, 65_537)
 _ROW_KEY = ["doc_id", TEXT_HASH]
 
 
@@ -41,8 +41,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    if not FIRST_RANK_BYTES < window <= _MAX_WINDOW_BYTES:
-        raise ValueError(f"the window must have {FIRST_RANK_BYTES + 1} to {_MAX_WINDOW_BYTES} bytes")
+    if window not in _WINDOW_RANGE:
+        raise ValueError(f"a window has {_WINDOW_RANGE[0]} to {_WINDOW_RANGE[-1]} bytes")
     named = docs.where("doc_id IS NOT NULL").select(doc_id(), text_hash(), whole_text())
     spans = store_result(docs.sparkSession, lambda: _repeated_spans(named, window))
     rows = wrap(docs, doc_id=doc_id(), text_hash=text_hash(), text=F.col("text"))
@@ -57,12 +57,12 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     occurrences = store(cut_segments(docs, candidate_windows(docs, window), window))
     segments = store(
         occurrences.groupBy("content")
-        .agg(F.min("doc_id").alias("owner"))
-        .withColumn("segment", F.monotonically_increasing_id())
-    )
-    verdicts = segments.select("segment", "owner", digest).join(
-        seen_before(segments, window), "segment", "left"
+        .agg(F.min("doc_id").alias("owner"), F.min("likeness").alias("likeness"))
+        .orderBy("likeness", "owner")
+        .select("content", "owner", F.monotonically_increasing_id().alias("segment"))
     )
+    earlier = store_result(docs.sparkSession, lambda: seen_before(segments, window))
+    verdicts = segments.select("segment", "owner", digest).join(earlier, "segment", "left")
     judged = attach(
         occurrences.select(*_ROW_KEY, "start", F.length("content").alias("length"), digest),
         Lookup.compute(verdicts.drop("segment"), ["digest"]),

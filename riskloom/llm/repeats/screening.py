@@ -49,6 +49,16 @@ def candidate_windows(docs: DataFrame, window: int) -> DataFrame:
     return store(map_groups(shared, DESTINATION, _join_runs, schema))
 
 
+def gram_hashes(data: np.ndarray, window: int) -> np.ndarray:
+    """The hash of every substring that is half as long as a window."""
+    gram, words = _gram_bytes(window), arrays.eight_bytes(data).copy()
+    hashes = np.zeros(max(len(data) - gram + 1, 0), np.uint64)
+    for offset in (*range(0, gram - 8, 8), gram - 8):
+        hashes += words[offset : offset + len(hashes)]
+        hashes *= MULTIPLIER
+    return hashes
+
+
 def _deal_runs(docs: pa.RecordBatch, window: int, buckets: int) -> Columns:
     """Send each run to its signature's bucket. The lowest bit marks a frequent signature."""
     texts = Texts.of(docs["text"])
@@ -90,12 +100,8 @@ def _signature_runs(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _window_minima(data: np.ndarray, window: int) -> np.ndarray:
-    gram, words = _gram_bytes(window), arrays.eight_bytes(data).copy()
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for offset in (*range(0, gram - 8, 8), gram - 8):
-        hashes += words[offset : offset + len(hashes)]
-        hashes *= MULTIPLIER
-    for _, step in arrays.doubling_steps(1, window - gram + 1):
+    hashes = gram_hashes(data, window)
+    for _, step in arrays.doubling_steps(1, window - _gram_bytes(window) + 1):
         hashes = np.minimum(hashes[:-step], hashes[step:])
     return hashes
 

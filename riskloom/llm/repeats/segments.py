@@ -14,7 +14,7 @@ from riskloom.llm.common import arrays
 from riskloom.llm.common.rows import TEXT_HASH
 from riskloom.llm.common.tasks import Columns, map_slices
 from riskloom.llm.common.texts import Texts, flatten
-from riskloom.llm.repeats.screening import MULTIPLIER
+from riskloom.llm.repeats.screening import MULTIPLIER, gram_hashes
 
 MAX_WINDOWS = 1024
 
@@ -23,11 +23,14 @@ _MIN_WINDOWS = 32
 
 
 def cut_segments(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    """The document, ``start`` and ``content`` of each segment of the candidate windows."""
+    """The document, ``start`` and ``content`` of each segment of the candidate windows.
+
+    Segments that share most of their content probably share their ``likeness``.
+    """
     return map_slices(
         docs.join(candidates, "doc_id"),
         partial(_cut, window=window),
-        f"doc_id long, {TEXT_HASH} long, start long, content binary",
+        f"doc_id long, {TEXT_HASH} long, start long, content binary, likeness long",
         sized_by="text",
         slice_bytes=1 << 20,
     )
@@ -51,11 +54,13 @@ def _cut(docs: pa.RecordBatch, window: int) -> Columns:
 
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
     contents = Texts(texts.data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+    likeness = np.minimum.reduceat(gram_hashes(contents.data, window), contents.offsets[:-1])
     return {
         "doc_id": docs["doc_id"].take(rows),
         TEXT_HASH: docs[TEXT_HASH].take(rows),
         "start": starts - texts.offsets[rows],
         "content": contents.to_arrow(),
+        "likeness": likeness.view(np.int64),
     }
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from riskloom.llm.repeats import doubling, screening
 from riskloom.llm.repeats.removal import find_repeats, remove_repeats
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from tests.support.comparison import assert_rows
@@ -41,8 +42,11 @@ def test_edited_copies_shared_passages_and_odd_rows(frame):
     assert sorted(listed, key=repr) == sorted(plain_repeats(rows, 50), key=repr)
 
 
-@pytest.mark.parametrize("window", [9, 19])
-def test_two_letter_texts_whose_ties_span_every_partition(frame, window):
+@pytest.mark.parametrize("window", [8, 19])
+def test_two_letter_texts_whose_ties_span_many_blocks_and_ranges(frame, window, monkeypatch):
+    monkeypatch.setattr(doubling, "_BLOCK_BYTES", 500)
+    monkeypatch.setattr(doubling, "_PAIRS_PER_RANGE", 300)
+    monkeypatch.setattr(screening, "_RUNS_PER_BUCKET", 300)
     chance = random.Random(window)
     texts = ("".join(chance.choices("aab", k=chance.randrange(120))) for _ in range(150))
     rows = list(enumerate(texts))
@@ -61,4 +65,4 @@ def test_cut_texts_stay_valid_and_keep_their_columns(frame):
 def test_an_empty_table_has_no_repeats_and_tiny_windows_are_refused(frame):
     assert find_repeats(frame([], DOCS)).count() == 0
     with pytest.raises(ValueError, match="window"):
-        find_repeats(frame([], DOCS), window=8)
+        find_repeats(frame([], DOCS), window=7)
