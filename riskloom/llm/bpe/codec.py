@@ -102,7 +102,8 @@ class _Codec:
     def decode(self, ids: pa.Array) -> Columns:
         packed = Texts.of(ids)
         tokens = self._spell(packed.data.view("<u4"))
-        return {"decoded": Texts(tokens.data, tokens.offsets[packed.offsets // ID_BYTES]).to_arrow()}
+        texts = Texts(tokens.data, tokens.offsets[packed.offsets // ID_BYTES])
+        return {"decoded": texts.to_arrow()}
 
     def round_trip(self, texts: pa.Array) -> Columns:
         encoded = self.encode(texts)

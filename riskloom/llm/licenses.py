@@ -56,7 +56,8 @@ _LEAD = r"^[^\pL\pN]*"
 _COPYRIGHT_LINE = rf"{_LEAD}(copyright\s*:?\s*(\(c\)|©|\d|[<\[{{])|©|\(c\)\s*\d)"
 _LIST_MARKER = rf"{_LEAD}(\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)]\s+(\S)"
 _WIDE_SIGN = r"[^\x00-\x7F\pL\pN]"
-_ASCII_SIGNS = byte_set(bytes(range(128))) & ~byte_set(f"{string.ascii_lowercase}{string.digits}&".encode())
+_KEPT_ASCII = byte_set(f"{string.ascii_lowercase}{string.digits}&".encode())
+_ASCII_SIGNS = byte_set(bytes(range(128))) & ~_KEPT_ASCII
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -29,8 +29,9 @@ def encode(values: np.ndarray) -> bytes:
     highs = np.zeros(count + (last >> low_bits) + 2, bool)
     highs[(values >> low_bits) + np.arange(1, count + 1)] = True
     header = np.array([count, last, low_bits], "<i8").tobytes()
-    low_bytes, high_bytes = (np.packbits(bits, bitorder="little").tobytes() for bits in (lows, highs))
-    return header + low_bytes + bytes(8) + high_bytes
+    packed = (np.packbits(bits, bitorder="little").tobytes() for bits in (lows, highs))
+    # The padding lets the last low bits be read as a whole word.
+    return header + bytes(8).join(packed)
 
 
 class EliasFano:

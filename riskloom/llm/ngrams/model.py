@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from riskloom.llm.common import arrays, tasks
+from riskloom.llm.common.key_ranges import choose_borders, cut_into_ranges
 from riskloom.llm.common.parcels import (
     DESTINATION,
     pack_integers,
@@ -28,17 +29,16 @@ from riskloom.llm.common.parcels import (
     unpack_integers,
 )
 from riskloom.llm.common.shared_files import create_file, map_file
-from riskloom.llm.common.tasks import Columns
+from riskloom.llm.common.tasks import BLOCK, Columns
 from riskloom.llm.common.texts import Texts, flatten
 from riskloom.llm.ngrams.trie import PrefixTree, Trie, dequantise, serialise
-from riskloom.llm.ngrams.vocabulary import BLOCK, BOUNDARY, Unigrams, Vocabulary, word_blocks
+from riskloom.llm.ngrams.vocabulary import BOUNDARY, Unigrams, Vocabulary, word_blocks
 from riskloom.runtime.files import Location
 from riskloom.runtime.scratch import scratch_folder, scratch_scope
 
 ORDER = 3
 TOKENS_PER_SHARD = 600_000
 
-_SAMPLES_PER_SHARD = 32
 _DISCOUNT_RANGE = (0.1, 0.95)
 _DESCRIPTION, _VOCABULARY = "model.json", "vocabulary"
 # A shard's first and last node of each level may go on in its neighbours.
@@ -54,7 +54,7 @@ class NgramModel:
     folder: Location
     vocabulary: Vocabulary
     order: int
-    borders: Sequence[Sequence[int]]
+    borders: np.ndarray
     discounts: Sequence[float]
 
     @classmethod
@@ -78,9 +78,10 @@ class NgramModel:
                 words = word_blocks(docs)
                 vocabulary = Vocabulary.fit(words, folder / _VOCABULARY)
                 blocks = tasks.store_at(vocabulary.encode(words).select(BLOCK, "tokens"), encoded)
-            borders = _choose_borders(blocks, order, tokens_per_shard)
+            borders = choose_borders(blocks, partial(_ngrams, order=order), order, tokens_per_shard)
             shards = _count_ngrams(blocks, order, borders)
-            rim, discounts = _combine_summaries(shards.select("rare", "rim").collect(), order)
+            summaries = shards.select("rare", "rim").collect()
+            rim, discounts = _combine_summaries(summaries, order)
             write = partial(_write_shard, folder.uri(), vocabulary.unigrams, discounts, rim)
             tasks.store(tasks.map_rows(shards.drop("rare", "rim"), write, "file string"))
         model = cls(folder, vocabulary, order, borders, discounts)
@@ -93,7 +94,8 @@ class NgramModel:
         stored = json.loads((folder / _DESCRIPTION).read_text())
         table = folder.spark.read.parquet((folder / _VOCABULARY).path)
         vocabulary = Vocabulary(table, stored.pop("buckets"), Unigrams(**stored.pop("unigrams")))
-        return cls(folder, vocabulary, **stored)
+        borders = np.array(stored.pop("borders"), np.int64).reshape(-1, stored["order"])
+        return cls(folder, vocabulary, borders=borders, **stored)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of ``docs``, whatever its id, with the log10 chance of its text.
@@ -130,7 +132,7 @@ class NgramModel:
             "buckets": self.vocabulary.buckets,
             "unigrams": asdict(self.vocabulary.unigrams),
             "order": self.order,
-            "borders": self.borders,
+            "borders": self.borders.tolist(),
             "discounts": self.discounts,
         }
         (self.folder / _DESCRIPTION).create(json.dumps(description))
@@ -152,34 +154,14 @@ def _ngrams(block: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
     return columns
 
 
-def _choose_borders(blocks: DataFrame, order: int, tokens_per_shard: int) -> list[list[int]]:
-    """Evenly spaced n-grams from a sample of a fixed number per shard."""
-
-    def sample(block: pa.RecordBatch) -> Columns:
-        columns = _ngrams(block, order)
-        chance = np.random.default_rng(block[BLOCK][0].as_py()).random(len(columns[0]))
-        drawn = chance < _SAMPLES_PER_SHARD / tokens_per_shard
-        return {"ngram": np.column_stack([column[drawn] for column in columns]).tolist()}
-
-    drawn = tasks.map_rows(blocks, sample, "ngram array<long>").toArrow()
-    ngrams = flatten(drawn["ngram"])[0].to_numpy().reshape(-1, order)
-    spaced = ngrams[np.lexsort(ngrams.T[::-1])][_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
-    return np.unique(spaced, axis=0).tolist()
-
-
-def _deal_ngrams(
-    blocks: DataFrame, order: int, borders: Sequence[Sequence[int]], counted: bool
-) -> DataFrame:
+def _deal_ngrams(blocks: DataFrame, order: int, borders: np.ndarray, counted: bool) -> DataFrame:
     """Each block's distinct n-grams in order, in one parcel per shard."""
-    border_keys = _sort_keys(np.array(borders, np.int64).reshape(-1, order).T)
     names = _word_fields(order) + ["uses"] * counted
 
     def deal(block: pa.RecordBatch) -> Columns:
         tree = PrefixTree.of(_ngrams(block, order))
         paths = tree.paths()
-        cuts = np.r_[0, np.searchsorted(_sort_keys(paths), border_keys), len(paths[0])]
-        shards = np.flatnonzero(np.diff(cuts))
-        offsets = np.r_[0, cuts[shards + 1]]
+        shards, offsets = cut_into_ranges(paths, borders)
         fields = zip(names, [*paths, np.bincount(tree.leaves)])
         return {
             DESTINATION: shards,
@@ -191,20 +173,14 @@ def _deal_ngrams(
     return tasks.map_rows(blocks.select(BLOCK, "tokens"), deal, schema)
 
 
-def _sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Byte strings that sort as the n-grams do."""
-    return np.stack(columns, axis=1, dtype=">i8").view(f"S{8 * len(columns)}").ravel()
-
-
-def _count_ngrams(blocks: DataFrame, order: int, borders: Sequence[Sequence[int]]) -> DataFrame:
+def _count_ngrams(blocks: DataFrame, order: int, borders: np.ndarray) -> DataFrame:
     """One stored row per shard, with its distinct n-grams, their uses and a summary."""
-    next_firsts = np.array(borders, np.int64).reshape(-1, order)
 
     def merge(parcels: pa.Table) -> Columns:
         # The next shard's first n-gram is added unused. Every prefix that an n-gram in this
         # shard's range shares with any training n-gram is then present here.
         shard = parcels[DESTINATION][0].as_py()
-        guest = next_firsts[shard : shard + 1]
+        guest = borders[shard : shard + 1]
         tree, uses, fans = _tally(parcels, order, guest)
         paths = tree.paths()
         rim = []
@@ -289,7 +265,8 @@ def _answer(folder: str, order: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         runs = arrays.run_offsets(batch[DESTINATION].to_numpy())
         for first, end in zip(runs, runs[1:]):
-            trie = Trie(memoryview(map_file(_shard_file(folder, batch[DESTINATION][first].as_py()))))
+            file = _shard_file(folder, batch[DESTINATION][first].as_py())
+            trie = Trie(memoryview(map_file(file)))
             for asked in tasks.slices([batch[first:end]], fields[-1], slice_bytes=1 << 20):
                 codes = trie.look_up([unpack_integers(asked[name]) for name in fields])
                 offsets = codes.shape[1] * arrays.offsets_of(packed_counts(asked[fields[0]]))

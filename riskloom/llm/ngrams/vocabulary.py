@@ -4,27 +4,24 @@ Each block sends its distinct words to the buckets of the vocabulary and gets th
 very frequent word travels once per block. Frequent words get small ids, which pack tightly.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from riskloom.llm.common import tasks
 from riskloom.llm.common.arrays import offsets_of, run_offsets, run_sums, sort_with_order
 from riskloom.llm.common.parcels import DESTINATION, pack_integers, parcel_schema, unpack_integers
 from riskloom.llm.common.rows import doc_id, whole_text
-from riskloom.llm.common.tasks import Columns
+from riskloom.llm.common.tasks import BLOCK, Columns
 from riskloom.llm.common.texts import Texts, flatten, number_distinct, split_words
 from riskloom.runtime.files import Location
 
 # Stands between documents: as a token it ends one, and as a context it begins the next.
 BOUNDARY = 0
-BLOCK = "block"
 
 _UNKNOWN, _FIRST_WORD = 1, 2
 _BLOCK_BYTES = 6 * 1024 * 1024
@@ -80,41 +77,40 @@ class Vocabulary:
         )
         translate = partial(_translate, unigrams=self.unigrams)
         schema = f"{_BLOCKS}, n_known array<long>, base_scores array<double>"
-        return tasks.map_cogroups(blocks.drop("words"), tasks.store(answers), BLOCK, translate, schema)
+        numbered = blocks.drop("words")
+        return tasks.map_cogroups(numbered, tasks.store(answers), BLOCK, translate, schema)
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
     """Stored blocks of whole documents, whose ``tokens`` number the block's distinct ``words``."""
     schema = f"{_BLOCKS}, words binary, types long"
-    return tasks.store(tasks.map_partitions(docs.select(doc_id(), whole_text()), _blocks, schema))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    first = TaskContext.get().partitionId() << 32
-    for number, docs in enumerate(tasks.slices(batches, "text", _BLOCK_BYTES), start=first):
-        words, offsets = split_words(pc.ascii_lower(docs["text"]))
-        distinct, tokens = number_distinct(words)
-        yield {
-            BLOCK: [number],
-            "doc_ids": [docs["doc_id"].to_pylist()],
-            "lengths": pack_integers(np.diff(offsets)),
-            "tokens": pack_integers(tokens),
-            "words": _join(distinct, [0, len(distinct)]),
-            "types": [len(distinct)],
-        }
+    texts = docs.select(doc_id(), whole_text())
+    return tasks.store(tasks.map_blocks(texts, _block, schema, "text", _BLOCK_BYTES))
+
+
+def _block(docs: pa.RecordBatch) -> Columns:
+    words, offsets = split_words(pc.ascii_lower(docs["text"]))
+    distinct, tokens = number_distinct(words)
+    return {
+        "doc_ids": [docs["doc_id"].to_pylist()],
+        "lengths": pack_integers(np.diff(offsets)),
+        "tokens": pack_integers(tokens),
+        "words": _join(distinct, [0, len(distinct)]),
+        "types": [len(distinct)],
+    }
 
 
 def _deal_words(blocks: DataFrame, buckets: int) -> DataFrame:
     def deal(block: pa.RecordBatch) -> Columns:
         words, _ = split_words(block["words"])
         destinations, numbers = sort_with_order(Texts.of(words).hashes() % buckets)
-        offsets = run_offsets(destinations)
+        offsets, counts = run_offsets(destinations), np.bincount(unpack_integers(block["tokens"]))
         return {
             DESTINATION: destinations[offsets[:-1]],
             BLOCK: pa.repeat(block[BLOCK][0], len(offsets) - 1),
             "words": _join(words.take(numbers), offsets),
             "numbers": pack_integers(numbers, offsets),
-            "counts": pack_integers(np.bincount(unpack_integers(block["tokens"]))[numbers], offsets),
+            "counts": pack_integers(counts[numbers], offsets),
         }
 
     schema = f"{parcel_schema('words', 'numbers', 'counts')}, {BLOCK} long"
@@ -150,7 +146,8 @@ def _answer(asked: pa.Table, bucket: pa.Table, buckets: int) -> Columns:
 def _translate(block: pa.Table, answers: pa.Table, unigrams: Unigrams) -> Columns:
     _, order = sort_with_order(unpack_integers(answers["numbers"]))
     ids, counts = (unpack_integers(answers[name])[order] for name in ("ids", "counts"))
-    tokens, offsets = unpack_integers(block["tokens"]), offsets_of(unpack_integers(block["lengths"]))
+    tokens = unpack_integers(block["tokens"])
+    offsets = offsets_of(unpack_integers(block["lengths"]))
     word_scores = np.log10(unigrams.probability(counts))
     end_score = np.log10(unigrams.probability(unigrams.documents))
     return {

@@ -49,7 +49,6 @@ def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = No
         "coalesce(original.response, response).payload_sha256 AS payload_digest",
         "response.record_type",
         f"bigint(original.metadata[0].{page_id}) AS refers_to",
-        "requests[0].target_uri AS requested_uri",
     )
 
 

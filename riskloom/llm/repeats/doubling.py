@@ -42,6 +42,9 @@ _BLOCKS = f"""
     {BLOCK} long, segments binary, owners binary, lengths binary,
     starts binary, counts binary, ranks binary, content binary
 """
+# Left ranks are sorted, so they travel as the rise from one to the next.
+_PAIRS = f"{parcel_schema('rises', 'right', 'notes')}, {BLOCK} long"
+_ANSWERS = f"{parcel_schema('answers')}, {BLOCK} long, largest long"
 
 Block = pa.RecordBatch | pa.Table
 
@@ -140,9 +143,8 @@ def _sort_pairs(
             "largest": np.full(len(parcels), answers.max()),
         }
 
-    asked = tasks.map_rows(blocks, deal, f"{parcel_schema('rises', 'right', 'notes')}, {BLOCK} long")
-    schema = f"{parcel_schema('answers')}, {BLOCK} long, largest long"
-    return tasks.store(tasks.map_groups(asked, DESTINATION, merge, schema))
+    asked = tasks.map_rows(blocks, deal, _PAIRS)
+    return tasks.store(tasks.map_groups(asked, DESTINATION, merge, _ANSWERS))
 
 
 def _alone_in_block(block: Block, step: int, pairs: _SortedPairs) -> np.ndarray:

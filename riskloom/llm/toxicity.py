@@ -110,7 +110,8 @@ class ClassifierChain:
         for place, link in enumerate(self.links):
             earlier = [F.col(quote(name)) for name in names]
             names.append(f"{link.category}_probability")
-            scored = scored.withColumn(names[-1], link.probability(F.col("margins")[place], earlier))
+            chance = link.probability(F.col("margins")[place], earlier)
+            scored = scored.withColumn(names[-1], chance)
         return unwrap(scored, *names)
 
     def save(self, file: Location) -> None:
@@ -190,8 +191,8 @@ def _fit_link(
         odds = (positives + 0.5) / (negatives + 0.5)
         return Link(category, float(np.log(odds)), weights.tolist(), [0.0] * place)
     if indexes:
-        training = VectorSlicer(inputCol="vector", outputCol="own", indices=indexes).transform(training)
-        inputs.append("own")
+        slicer = VectorSlicer(inputCol="vector", outputCol="own", indices=indexes)
+        training, inputs = slicer.transform(training), [*inputs, "own"]
     training = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
     model = LogisticRegression(labelCol=label, **_PENALTY).fit(training)
     earlier_weights, weights[indexes] = np.split(model.coefficients.toArray(), [place])
@@ -264,7 +265,8 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, l
     runs = arrays.run_offsets(pairs)
     variants, dash, nothing = [words], *(pa.scalar(mark, words.type) for mark in ("-", ""))
     for length in AFFIX_LENGTHS:
-        head, tail = pc.utf8_slice_codeunits(words, 0, length), pc.utf8_slice_codeunits(words, -length)
+        head = pc.utf8_slice_codeunits(words, 0, length)
+        tail = pc.utf8_slice_codeunits(words, -length)
         variants.append(pc.binary_join_element_wise(head, dash, nothing))
         variants.append(pc.binary_join_element_wise(dash, tail, nothing))
     return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] % 2**32, np.diff(runs), variants

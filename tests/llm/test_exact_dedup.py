@@ -27,7 +27,8 @@ def test_dropping_leaves_one_row_per_text_with_its_own_columns(frame):
 
 
 def test_a_later_delivery_loses_what_the_index_holds_and_may_be_repeated(frame, folder):
-    assert drop_copies(frame([(1, "a"), (2, "b")], DOCS), DigestIndex.open(folder, 3), 1).count() == 2
+    first = frame([(1, "a"), (2, "b")], DOCS)
+    assert drop_copies(first, DigestIndex.open(folder, 3), 1).count() == 2
     index, later = DigestIndex.open(folder), frame([(3, "A"), (4, "c"), (5, "c")], DOCS)
     assert_rows(drop_copies(later, index, 1), [(5, "c")])
     index.merge_segments()

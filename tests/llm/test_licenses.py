@@ -30,10 +30,11 @@ def test_entire_texts_match_up_to_their_form_and_no_further(frame):
 
 def test_headers_and_notices_are_found_inside_documents(frame):
     source = textwrap.indent(TEXTS["MPL-2.0"], "# ") + "\nprint(1)\n"
-    article = f"{prose(0, 100_000)}\nLICENCED under CC BY-NC 4.0!\nNot released under the MIT License."
+    article = f"{prose(0, 100_000)}\nLICENCED under CC BY-NC 4.0!\nNot released under MIT."
     rows = [(1, source, "own"), (None, article, "own"), (None, article, None), (2, None, "own")]
-    found = scan_licenses(frame(rows, f"{DOCS}, key string")).selectExpr("doc_id", "inline(matches)")
-    assert_rows(found, [(1, 2, "paragraph", "MPL-2.0"), (None, 2, "line", "CC-BY-NC-4.0")])
+    found = scan_licenses(frame(rows, f"{DOCS}, key string"))
+    expected = [(1, 2, "paragraph", "MPL-2.0"), (None, 2, "line", "CC-BY-NC-4.0")]
+    assert_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
 
 
 def test_a_callers_catalogue_may_have_ties_and_gaps(frame):

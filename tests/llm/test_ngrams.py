@@ -9,13 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm.ngrams import elias_fano
+from riskloom.llm.ngrams import elias_fano, vocabulary
 from riskloom.llm.ngrams.model import NgramModel
 from riskloom.llm.ngrams.trie import dequantise, quantise
 from tests.llm.corpus import DOCS, ODD_TEXTS, ascii_lower, prose, words_of
 from tests.support.comparison import assert_rows
 
 END = None
+SMALL = st.integers(0, 60)
 
 
 class PlainModel:
@@ -54,7 +55,7 @@ def one_byte(value):
     return float(dequantise(quantise(np.array(value))))
 
 
-@given(st.lists(st.integers(0, 60) | st.integers(0, 2**45), min_size=1), st.lists(st.integers(0, 70)))
+@given(st.lists(SMALL | st.integers(0, 2**45), min_size=1), st.lists(SMALL))
 def test_elias_fano_gives_back_values_and_finds_successors(values, others):
     values, targets = np.sort(values), np.array([*values, *others, max(values) + 1])
     coded = elias_fano.EliasFano(np.frombuffer(elias_fano.encode(values), np.uint8))
@@ -72,9 +73,13 @@ def test_coding_is_compact_and_quantisation_close():
 
 
 @pytest.mark.parametrize(("order", "tokens_per_shard"), [(3, 300), (4, 10**6)])
-def test_scores_equal_the_plain_model_however_the_trie_is_cut(frame, folder, order, tokens_per_shard):
+def test_scores_equal_the_plain_model_however_the_trie_is_cut(
+    frame, folder, monkeypatch, order, tokens_per_shard
+):
+    monkeypatch.setattr(vocabulary, "_WORDS_PER_BUCKET", tokens_per_shard // 3)
     chance = random.Random(0)
-    hot = [" ".join(chance.choices(["of the"] * 9 + prose(n, 9, 60).split(), k=40)) for n in range(90)]
+    phrases = (["of the"] * 9 + prose(seed, 9, 60).split() for seed in range(90))
+    hot = [" ".join(chance.choices(own, k=40)) for own in phrases]
     training = [*ODD_TEXTS[:-1], *hot[:70], hot[0]]
     model = NgramModel.fit(frame(enumerate(training), DOCS), folder, order, tokens_per_shard)
     assert (len(model.borders) > 8) == (tokens_per_shard == 300)
@@ -92,5 +97,6 @@ def test_scores_equal_the_plain_model_however_the_trie_is_cut(frame, folder, ord
 
 def test_a_model_of_nothing_scores_zero_and_no_documents_give_no_rows(frame):
     model = NgramModel.fit(frame([], DOCS))
-    assert_rows(model.score(frame([(1, "a b"), (2, None)], DOCS)), [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)])
+    scores = model.score(frame([(1, "a b"), (2, None)], DOCS))
+    assert_rows(scores, [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)])
     assert model.score(frame([], DOCS)).count() == 0

@@ -37,12 +37,14 @@ def test_bins_fill_as_in_a_plain_best_fit_that_closes_the_fullest(lengths, limit
 def test_only_long_documents_are_cut_and_the_first_piece_takes_the_rest(spark, frame, name):
     file = queries.tokenizer_file(spark, name)
     tokenizer, expected = Tokenizer.from_str(file.read_text()), []
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 3000), " a" * 63, " a" * 64]), (None, "x"), (None, "x")]
+    texts = [*ODD_TEXTS, prose(0, 3000), " a" * 63, " a" * 64]
+    rows = [*enumerate(texts), (None, "x"), (None, "x")]
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         ends = range(len(ids), 0, -64)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, np.uint32(ids[start:end]).tobytes()))
+            own = np.array(ids[start:end], "<u4")
+            expected.append((doc_id, piece, start, len(own), own.tobytes()))
     assert_rows(cut_pieces(frame(rows, DOCS), file, capacity=64), expected)
 
 

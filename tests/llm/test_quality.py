@@ -19,7 +19,8 @@ def plain_measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in repeated for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),

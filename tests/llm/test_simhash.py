@@ -56,7 +56,7 @@ def test_splitting_crowded_cells_loses_no_link(frame):
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(frame):
     first, second, third = (prose(seed, 50) for seed in range(3))
-    staying = [(2, first, "own", 1), (None, second, None, 2), (2, third, "own", 3), (4, None, "", 4)]
+    staying = [(2, first, "own", 1), (None, second, None, 2), (2, third, "", 3), (4, None, "", 4)]
     leaving = [staying[0], (None, first, "x", 5), (7, first.upper(), "x", 6), (5, " ", "x", 7)]
     docs = frame(staying + leaving, f"{DOCS}, fingerprint string, first int")
     assert_rows(drop_near_copies(docs), staying)

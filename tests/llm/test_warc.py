@@ -18,7 +18,7 @@ PAGES = "page_id long, url string, html string"
 def test_odd_pages_read_back_whole_and_copies_become_revisits(frame, folder):
     # Made-up pages, one of which imitates a record and one a header.
     lookalike, shared = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00", "é" * 50
-    rows = [(9, "u", shared), (3, "u", shared), (None, "u", shared), (4, None, None), (4, None, None)]
+    rows = [(9, "u", shared), (3, "u", shared), (None, "u", shared), *[(4, None, None)] * 2]
     rows += [(5, "u", "x" * 99), (6, "u", "x" * 99), (7, "a\r\nWARC-Type: revisit", lookalike)]
     rows += [(8, "u", "long " * 1_000_000)]
     pages = frame([(*row, "own") for row in rows], f"{PAGES}, digest string").coalesce(1)
@@ -44,8 +44,8 @@ def test_links_are_followed_both_ways_through_requests_and_across_archives(folde
         more = "".join(f"WARC-Concurrent-To:\r\n {link}\r\n" for link in links).encode()
         return head.replace(b"Content-Length", more + b"Content-Length")
 
-    first = [("warcinfo", "i"), ("request", "q1", "r1"), ("request", "q2"), ("response", "r2", "q2")]
-    first += [("metadata", "m2", "q2"), ("request", "lost", "absent")]
+    first = [("warcinfo", "i"), ("request", "q1", "r1"), ("request", "q2")]
+    first += [("response", "r2", "q2"), ("metadata", "m2", "q2"), ("request", "lost", "absent")]
     second = [("response", "r1"), ("metadata", "m1", "r2", "r1"), ("metadata", "m0", "r1")]
     second += [("revisit", "r3"), ("metadata", None, "r3"), first[1]]
     Path(folder.path, "a.warc").write_bytes(b"".join(record(*entry) for entry in first))
@@ -58,7 +58,7 @@ def test_links_are_followed_both_ways_through_requests_and_across_archives(folde
     assert_rows(found, [*expected, (None, ["lost"], [])])
 
 
-@pytest.mark.parametrize("damaged", [b"<html>", format_record({}, b"0123456789")[:-8], b"WARC/1.0\r\n"])
+@pytest.mark.parametrize("damaged", [b"<html>", format_record({}, b"01234")[:-6], b"WARC/1.0\r\n"])
 def test_damage_is_reported(damaged):
     with pytest.raises(ValueError, match="expected a WARC record|cut short"):
         list(parse_records(io.BytesIO(damaged)))
