@@ -65,7 +65,7 @@ _OPTIONS = {
 
 # The settings of the classifier that every job with a ``training`` argument has an option for.
 _CLASSIFIER_OPTIONS = {
-    "rounds": "the classifier's limit of boosting rounds",
+    "rounds": "the limit of boosting rounds, also for imputers",
     "patience": "rounds without gain before it stops",
     "report_every": "rounds between two reports of its progress",
 }
@@ -105,7 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         base = FULL if saved is None else Training.load(Location(spark, saved))
         given = {key: options.pop(key) for key in _CLASSIFIER_OPTIONS}
         changes = {key: value for key, value in given.items() if value is not None}
-        options["training"] = base.with_classifier(**changes)
+        limited = base.limited_to(changes["rounds"]) if "rounds" in changes else base
+        options["training"] = limited.with_classifier(**changes)
     result = JOBS[name](spark, **options)
     if output is None:
         result.show(_SHOWN_ROWS, truncate=False)

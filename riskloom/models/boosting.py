@@ -1,33 +1,30 @@
 """Boosted-tree models that know their predictors by name and accept missing values."""
 
 import json
-import math
 import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.calibration import Calibration
 from riskloom.models.settings import Boosting
 from riskloom.models.training_table import PACKED, TrainingTable, pack
 from riskloom.runtime.files import Location
 from riskloom.runtime.scratch import scratch_folder, scratch_scope
 from riskloom.sources.versions import Versions
 
-SCORE, MARGIN = "score", "margin"
+SCORE, MARGIN = "score", "_margin"
 
-_OUTPUT, _LEAVES, _WATCHED = "_output", "_leaves", "_watched"
+_OUTPUT, _LEAVES = "_output", "_leaves"
 _SCORING_FILE = "scoring.json"
 # Calibration never reverses or erases the order in which the trees rank rows.
 _MIN_SLOPE = 0.01
-# A regressor holds out one row in so many, and stops once a round lowers their error by less than
-# this share. At a rate of 0.05, all further rounds together would gain about ten times as much.
-_WATCH_ONE_IN, _MIN_ERROR_GAIN = 8, 0.001
 
 # PySpark shows the nodes of a model only as text, with each tree's leaves in index order.
 _TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
@@ -57,12 +54,11 @@ class Regressor:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted binary classifier. Its log-odds are a straight line over the trees' margin."""
+    """A fitted binary classifier: trees that give a margin, and what that margin means."""
 
     trees: GBTClassificationModel
     predictors: Sequence[str]
-    intercept: float = 0.0
-    slope: float = 2.0
+    calibration: Calibration = Calibration()
 
     def __post_init__(self) -> None:
         self.trees.setFeaturesCol(PACKED).setRawPredictionCol(_OUTPUT).setLeafCol(_LEAVES)
@@ -79,9 +75,8 @@ class Classifier:
 
     def score_packed(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of label 1 to rows whose predictors are packed."""
-        log_odds = self.slope * vector_to_array(_OUTPUT)[1] + self.intercept
-        scored = self.trees.transform(rows).withColumn(name, 1 / (1 + F.exp(-log_odds)))
-        return scored.drop(_OUTPUT, _LEAVES)
+        chance = self.calibration.probability(F.col(MARGIN))
+        return self.with_margin(rows).withColumn(name, chance).drop(MARGIN)
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add, for packed rows, the ``margin``: the weighted sum of the trees' outputs."""
@@ -140,29 +135,13 @@ class Classifier:
         return replace(self, trees=GBTClassificationModel(shorter))
 
     def calibrated_on(self, table: TrainingTable, label: str) -> "Classifier":
-        """The model with the line that best turns its margins on ``table`` into probabilities.
-
-        Spark starts boosting from even odds, with a first tree that is fitted to the labels
-        themselves, so its own probabilities lie too close together. The ranking does not change.
-        """
-        margins = self.with_margin(table.examples())
-        figures = F.count("*"), F.sum(label), F.avg(MARGIN), F.max(MARGIN) > F.min(MARGIN)
-        rows, positives, mean_margin, varies = margins.agg(*figures).first()
-        if not rows:
-            return self
-        if varies and 0 < positives < rows:
-            # A penalty worth one row keeps the slope finite where margins separate the classes.
-            platt = LogisticRegression(labelCol=label, regParam=1 / rows, tol=1e-4)
-            line = platt.fit(margins.withColumn("features", array_to_vector(F.array(MARGIN))))
-            if line.coefficients[0] >= _MIN_SLOPE:
-                return replace(self, intercept=line.intercept, slope=float(line.coefficients[0]))
-        log_odds = math.log((positives + 0.5) / (rows - positives + 0.5))
-        return replace(self, intercept=log_odds - _MIN_SLOPE * mean_margin, slope=_MIN_SLOPE)
+        """The model with scores that match the rates in ``table``. Their order does not change."""
+        margins = self.with_margin(table.rows)
+        return replace(self, calibration=Calibration.fit(margins, MARGIN, label))
 
     def save(self, target: Location) -> None:
         """Store everything that scoring needs as a new version under ``target``."""
-        line = {"intercept": self.intercept, "slope": self.slope}
-        scoring = {"predictors": list(self.predictors), **line}
+        scoring = {"predictors": list(self.predictors), "knots": self.calibration.knots}
         with Versions(target).publish() as version:
             self.trees.save(version.data.path)
             (version.folder / _SCORING_FILE).create(json.dumps(scoring))
@@ -172,7 +151,8 @@ class Classifier:
         """The newest model stored under ``target``."""
         version = Versions(target).current("model")
         scoring = json.loads((version.folder / _SCORING_FILE).read_text())
-        return cls(GBTClassificationModel.load(version.data.path), **scoring)
+        trees = GBTClassificationModel.load(version.data.path)
+        return cls(trees, scoring["predictors"], Calibration(scoring["knots"]))
 
 
 def grow_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Classifier:
@@ -187,12 +167,9 @@ def fit_classifier(table: TrainingTable, label: str, boosting: Boosting) -> Clas
 
 
 def fit_regressor(table: TrainingTable, label: str, boosting: Boosting) -> Regressor:
-    """Boost on the finite ``label`` with squared error, until that converges or to the limit."""
+    """Grow ``boosting.rounds`` trees on the finite ``label`` with squared error."""
     estimator = GBTRegressor(predictionCol=_OUTPUT, **_parameters(label, boosting))
-    rows = table.examples().withColumn(_WATCHED, F.pmod(F.xxhash64(table.key), _WATCH_ONE_IN) == 0)
-    if rows.agg(F.max(_WATCHED) > F.min(_WATCHED)).first()[0]:
-        estimator.setParams(validationIndicatorCol=_WATCHED, validationTol=_MIN_ERROR_GAIN)
-    return Regressor(estimator.fit(rows))
+    return Regressor(estimator.fit(table.examples()))
 
 
 def _parameters(label: str, boosting: Boosting) -> dict[str, object]:

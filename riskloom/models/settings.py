@@ -42,6 +42,11 @@ class Training:
         """The same settings but for these of the classifier."""
         return replace(self, classifier=replace(self.classifier, **changes))
 
+    def limited_to(self, rounds: int) -> "Training":
+        """The same settings with this round limit for the classifier, and no more for imputers."""
+        imputer = replace(self.imputer, rounds=min(rounds, self.imputer.rounds))
+        return replace(self.with_classifier(rounds=rounds), imputer=imputer)
+
     def save(self, target: Location) -> None:
         """Store the settings as a new version under ``target``."""
         with Versions(target).publish() as version:

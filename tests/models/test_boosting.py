@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from riskloom.models.boosting import Classifier, fit_classifier
+from riskloom.models.calibration import Calibration
 from riskloom.models.training_table import TrainingTable
 from riskloom.runtime.scratch import materialise, scratch_scope
 from tests.support.comparison import pairwise_auc
@@ -35,13 +36,15 @@ def test_calibration_spreads_scores_to_their_rates_and_keeps_their_order(model,
     scored = model.score(examples).select("y", "score").toPandas()
     thirds = scored.groupby(scored.score.rank(method="first") // 201).mean()
     assert list(thirds.score) == pytest.approx(list(thirds.y), abs=0.04)
-    uncalibrated = replace(model, intercept=0.0, slope=2.0).score(examples).select("y", "score")
+    uncalibrated = replace(model, calibration=Calibration()).score(examples).select("y", "score")
     assert pairwise_auc(uncalibrated.collect()) == pairwise_auc(scored.itertuples(False))
 
 
 def test_calibration_never_reverses_the_trees_and_copes_with_one_class(model, table):
     reversed_labels = replace(table, rows=table.rows.withColumn("y", 1 - table.rows.y))
-    assert model.calibrated_on(reversed_labels, "y").slope > 0
+    misled = model.calibrated_on(reversed_labels, "y")
+    ranked = (each.score_packed(table.rows)["y", "score"].collect() for each in (model, misled))
+    assert len(set(map(pairwise_auc, ranked))) == 1
     harmless = model.calibrated_on(table.where("y = 0"), "y").score_packed(table.rows)
     assert 0 < harmless.groupBy().max("score").first()[0] < 0.01
 

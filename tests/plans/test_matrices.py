@@ -72,15 +72,17 @@ def test_the_stored_matrix_is_numeric_and_holds_every_feature(spark, tiny_dir, f
     }
     shares = bureau.bureau_status_shares(spark, tiny_dir).where("status = 'OK'")
     expected = matrix.select("sk_id_curr").join(shares, "sk_id_curr", "left")
+    fitted = FittedParts(folder / "fitted", frozen=True)
+    statuses = {of.category: of.name for of in fitted.vocabulary("bureau_balance", matrix).levels}
     assert_rows(
-        matrix.select("sk_id_curr", "buro_status_OK_mean_mean"),
+        matrix.select("sk_id_curr", f"buro_{statuses['OK']}_mean_mean"),
         expected.select("sk_id_curr", "share").collect(),
     )
 
     stored = matrix.toPandas().set_index("sk_id_curr")
     for table, prefix in SHARE_PREFIXES.items():
         history = pd.read_parquet(Path(tiny_dir) / f"{table}.parquet")
-        vocabulary = FittedParts(folder / "fitted", frozen=True).vocabulary(table, matrix)
+        vocabulary = fitted.vocabulary(table, matrix)
         assert set(vocabulary.columns) == set(history.select_dtypes(object))
         for column, category, _, name in vocabulary.levels:
             has_level = history[column].isna() if category is None else history[column] == category

@@ -202,6 +202,13 @@ def test_fit_and_score(run, applications):
     assert_safer_applicants_score_lower(halves["test"], applications["test"])
 
 
+def test_every_decile_of_scores_defaults_at_its_own_rate(spark, medium_dir):
+    scored = studies.fit_and_score(spark, medium_dir, training=BRIEF).where("split = 'train'")
+    rows = scored.toPandas().sort_values(["score", "sk_id_curr"], ignore_index=True)
+    deciles = rows.groupby(10 * rows.index // len(rows))[["score", "target"]].mean()
+    assert list(deciles.score) == pytest.approx(list(deciles.target), abs=0.03)
+
+
 def test_early_stopping_curve(run, folder):
     curve = run(studies.early_stopping_curve, folder.path, rounds=20, patience=3).toPandas()
     (best,) = curve.round_no[curve.is_best]

@@ -28,7 +28,8 @@ def pooled(data_dir):
 
 def test_standard_application_features(spark, odd_dir):
     key = ["split", "sk_id_curr"]
-    found = application_features(spark, odd_dir).toPandas().set_index(key).sort_index()
+    features = application_features(spark, odd_dir, training=BRIEF)
+    found = features.toPandas().set_index(key).sort_index()
     given = pooled(odd_dir).query("code_gender != 'XNA'").set_index(key).sort_index()
     documents, scores = given.filter(like="flag_doc"), list(OUTSIDE_SCORES)
     by_employer = given.groupby(["split", "organization_type"]).amt_income_total

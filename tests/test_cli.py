@@ -76,7 +76,7 @@ def test_deliveries_can_be_a_folder_of_csv_files(tmp_path):
 @pytest.mark.usefixtures("spark")
 def test_a_trial_on_a_bucketed_store_scores_the_lowest_ids(odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(TRIAL_ROWS, "test", 5)
-    cli.main(["build-features", odd_dir, str(tmp_path), "--buckets", "2"])
+    cli.main(["build-features", odd_dir, str(tmp_path), "--rounds", "2", "--buckets", "2"])
     cli.main(["prune-and-validate", odd_dir, str(tmp_path), "--rounds", "2", "--trial"])
     test = read_rows(odd_dir, "application_test")
     kept = sorted(row["sk_id_curr"] for row in test if row["code_gender"] != "XNA")
