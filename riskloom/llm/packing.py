@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.bpe import chunks
 from riskloom.llm.bpe.chunks import ID_BYTES
+from riskloom.llm.common.arrays import run_offsets
 from riskloom.llm.common.rows import ROW, doc_id, unwrap, whole_text, wrap
 from riskloom.llm.common.tasks import Columns, column_function, map_partitions
 from riskloom.runtime.files import Location
@@ -22,6 +24,8 @@ OPEN_BINS = 1024
 # Lanes are packed independently, and each ends with some bins that are not full.
 DOCUMENTS_PER_LANE = 32_768
 
+# Pieces arrive in groups of this many per open bin, and each group is placed longest first.
+_ARRIVALS_PER_BIN = 2
 _BINS_PER_LANE = 2**32
 
 
@@ -83,14 +87,14 @@ def cut_pieces(
         chunks.ENCODING_SLICE_BYTES,
     )
     ids = F.concat(tokenise(whole_text())["ids"], F.lit(end_id.to_bytes(ID_BYTES, "little")))
-    tokens = f"(length(ids) DIV {ID_BYTES})"
+    tokens = f"(length(whole) DIV {ID_BYTES})"
     ends = f"sequence(({tokens} - 1) % {capacity} + 1, {tokens}, {capacity})"
     start, length = f"greatest(stop - {capacity}, 0)", f"least(stop, {capacity})"
-    own_ids = f"substring(ids, int({ID_BYTES} * {start} + 1), int({ID_BYTES} * {length}))"
+    own_ids = f"substring(whole, int({ID_BYTES} * {start} + 1), int({ID_BYTES} * {length}))"
     piece = f"struct(piece, {start} AS start, {length} AS length, {own_ids} AS ids)"
-    return docs.select(doc_id(), ids.alias("ids")).selectExpr(
-        "doc_id", f"inline(transform({ends}, (stop, piece) -> {piece}))"
-    )
+    # Bound as a lambda's argument, the ids are read once and not once per piece.
+    pieces = f"transform(array(ids), whole -> transform({ends}, (stop, piece) -> {piece}))[0]"
+    return docs.select(doc_id(), ids.alias("ids")).selectExpr("doc_id", f"inline({pieces})")
 
 
 def lanes_for(docs: DataFrame) -> int:
@@ -104,7 +108,8 @@ def pack(
     """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
 
     A hash of its identity gives each piece a lane and a turn, so the result does not depend on
-    partitioning, and a lost task is repeated exactly. Pieces stream through their lane's open bins.
+    partitioning, and a lost task is repeated exactly. Pieces stream through their lane's open bins,
+    with a bounded look ahead.
     """
     if lanes < 1 or open_bins < 1:
         raise ValueError("lanes and open_bins must be at least 1")
@@ -145,16 +150,33 @@ def _lowest_bit(bits: int) -> int:
 def _fill_lanes(
     capacity: int, open_bins: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    current_lane, bins = None, None
+    for lane, runs in groupby(_runs_of_lanes(batches), lambda run: run["lane"][0].as_py()):
+        bins = OpenBins(capacity, open_bins)
+        for arrivals in _in_groups(runs, _ARRIVALS_PER_BIN * open_bins):
+            lengths = arrivals["length"].fill_null(0).to_numpy()
+            numbers, offsets = np.empty((2, len(lengths)), np.int64)
+            for row in np.argsort(-lengths, kind="stable"):
+                numbers[row], offsets[row] = bins.place(int(lengths[row]))
+            sequences = lane * _BINS_PER_LANE + numbers
+            yield {ROW: arrivals[ROW], "sequence_id": sequences, "offset": offsets}
+
+
+def _runs_of_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end in pairwise(run_offsets(batch["lane"].to_numpy())):
+            yield batch[first:end]
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Groups of exactly ``size`` rows and then the rest, however the rows were batched."""
+    waiting = []
     for batch in batches:
-        places = np.empty((len(batch), 2), np.int64)
-        lanes, lengths = batch["lane"].to_numpy(), batch["length"].fill_null(0).to_numpy()
-        for row, (lane, length) in enumerate(zip(lanes.tolist(), lengths.tolist())):
-            if lane != current_lane:
-                current_lane, bins = lane, OpenBins(capacity, open_bins)
-            places[row] = bins.place(length)
-        numbers, offsets = places.T
-        yield {ROW: batch[ROW], "sequence_id": lanes * _BINS_PER_LANE + numbers, "offset": offsets}
+        rows = pa.Table.from_batches([*waiting, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows[first : first + size] for first in range(0, whole, size))
+        waiting = rows[whole:].to_batches() if whole < len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 class _CachedTokenizer:

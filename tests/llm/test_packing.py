@@ -66,7 +66,7 @@ def test_packing_is_tight_and_ignores_partitioning_and_clashing_columns(frame):
     pieces = frame(rows, f"{PIECES}, lane int, offset int")
     placed = pack(pieces, lanes=1).collect()
     assert sorted(placed) == sorted(pack(pieces.repartition(5), lanes=1).collect())
-    assert len({row.sequence_id for row in placed}) < 1.005 * sum(row[2] for row in rows) / 2048
+    assert len({row.sequence_id for row in placed}) < 1.001 * sum(row[2] for row in rows) / 2048
     assert {row.lane for row in placed} == {7}
 
 
