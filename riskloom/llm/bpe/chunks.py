@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.llm.common.texts import Texts, byte_set, flatten, number_distinct
 
@@ -16,7 +17,7 @@ ALL_BYTES = bytes(range(256))
 
 ID_BYTES = 4
 # The cache is probed once per slice, so larger slices than usual pay.
-ENCODING_SLICE_BYTES = 8 * 1024 * 1024
+ENCODING_SLICE_BYTES = 6 * 1024 * 1024
 
 _CACHED_CHUNKS = 1_000_000
 _LONGEST_CACHED_CHUNK = 32
@@ -48,22 +49,36 @@ class ChunkEncoder:
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, offsets = flatten(self._look_up(Texts(texts.data, cuts).to_arrow()))
+        pa.default_memory_pool().release_unused()
         packed = ids.to_numpy().astype("<u4", copy=False).view(np.uint8)
         return Texts(packed, ID_BYTES * offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
-        cached = len(self._chunks)
-        distinct, numbers = number_distinct(pa.concat_arrays([self._chunks, chunks]))
+        distinct, numbers = number_distinct(chunks)
+        # The cache probes the slice and not the other way round, which keeps the hash table small.
+        matches = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._chunks) + np.arange(len(new))
+        self._add(distinct.take(new))
+        self._uses[entries] += np.bincount(numbers)
+        ids = self._ids.take(entries).take(numbers)
+        self._evict()
+        return ids
+
+    def _add(self, chunks: pa.Array) -> None:
         lists = [self._ids]
-        for first in range(cached, len(distinct), _CHUNKS_PER_CALL):
-            new = distinct[first : first + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
-            lists.append(pa.array(self._encode_chunks(new.tolist()), _ID_LISTS))
-        ids = pa.concat_arrays(lists)
-        uses = np.bincount(numbers[cached:], minlength=len(distinct))
-        uses[:cached] += self._uses
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            texts = chunks[first : first + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
+            lists.append(pa.array(self._encode_chunks(texts.tolist()), _ID_LISTS))
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays(lists)
+        self._uses = np.r_[self._uses, np.zeros(len(chunks), np.int64)]
 
-        kept = np.flatnonzero(Texts.of(distinct).lengths <= _LONGEST_CACHED_CHUNK)
+    def _evict(self) -> None:
+        kept = np.flatnonzero(Texts.of(self._chunks).lengths <= _LONGEST_CACHED_CHUNK)
         if len(kept) > _CACHED_CHUNKS:
-            kept = np.sort(kept[np.argpartition(-uses[kept], _CACHED_CHUNKS)[:_CACHED_CHUNKS]])
-        self._chunks, self._ids, self._uses = distinct.take(kept), ids.take(kept), uses[kept]
-        return ids.take(numbers[cached:])
+            most_used = np.argpartition(-self._uses[kept], _CACHED_CHUNKS)[:_CACHED_CHUNKS]
+            kept = np.sort(kept[most_used])
+        self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept]
