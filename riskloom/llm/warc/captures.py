@@ -31,11 +31,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     named = keyed.select("key", F.explode(f"{ROW}.concurrent_to").alias("other"))
     links = named.selectExpr("stack(2, key, other, other, key) AS (key, other)")
     members = keyed.where(is_answer).select("key", F.col("key").alias("capture_id")).distinct()
+    record_count = keyed.count()
     for _ in range(_LINK_HOPS):
         loose = links.join(members, "key", "left_anti")
         reached = loose.join(members.withColumnRenamed("key", "other"), "other")
         joining = reached.groupBy("key").agg(F.min("capture_id").alias("capture_id"))
         members = store(members.unionByName(joining))
+        if members.count() == record_count:
+            break
 
     return (
         keyed.dropDuplicates(["key"])
