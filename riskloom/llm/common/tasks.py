@@ -1,6 +1,6 @@
 """Run Arrow functions on executors in bounded slices, and keep results where they survive."""
 
-import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -164,13 +164,13 @@ def supply_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(riskloom.__file__).parent
     if context in _supplied_contexts or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark serves added files itself, also to executors that start later, and removes this folder.
+    target = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "riskloom-tasks.zip")
+    target.parent.mkdir()
+    with zipfile.ZipFile(target, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(spark, "library", scoped=False) / "riskloom-tasks.zip"
-    target.create(content.getvalue())
-    context.addPyFile(target.uri())
+    context.addPyFile(str(target))
     _supplied_contexts.add(context)
 
 

@@ -17,7 +17,7 @@ from riskloom.llm.common.arrays import offsets_of, run_offsets, run_sums, sort_w
 from riskloom.llm.common.parcels import DESTINATION, pack_integers, parcel_schema, unpack_integers
 from riskloom.llm.common.rows import doc_id, whole_text
 from riskloom.llm.common.tasks import BLOCK, Columns
-from riskloom.llm.common.texts import Texts, flatten, number_distinct, split_words
+from riskloom.llm.common.texts import Texts, number_distinct, split_words
 from riskloom.runtime.files import Location
 
 # Stands between documents: as a token it ends one, and as a context it begins the next.

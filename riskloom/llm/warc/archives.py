@@ -137,13 +137,13 @@ def _capture(page: Mapping[str, Any], date: str) -> bytes:
     if own_id == original_id:
         answer = record("response", headers, http_head + payload)
     else:
-        reference = {
+        pointer = {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
             "WARC-Refers-To": original_id,
             "WARC-Refers-To-Target-URI": _as_uri(page["original"]["url"]),
             "WARC-Refers-To-Date": date,
         }
-        answer = record("revisit", {**headers, **reference}, http_head)
+        answer = record("revisit", {**headers, **pointer}, http_head)
     asked = f"GET {uri} HTTP/1.0\r\n\r\n".encode()
     about = records.format_fields({PAGE_ID_FIELD: page["page_id"]})
     request = companion("request", f"{records.HTTP_TYPE}; msgtype=request", asked)
