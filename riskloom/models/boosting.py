@@ -23,8 +23,6 @@ SCORE, MARGIN = "score", "_margin"
 
 _OUTPUT, _LEAVES = "_output", "_leaves"
 _SCORING_FILE = "scoring.json"
-# Calibration never reverses or erases the order in which the trees rank rows.
-_MIN_SLOPE = 0.01
 
 # PySpark shows the nodes of a model only as text, with each tree's leaves in index order.
 _TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
