@@ -23,7 +23,7 @@ from riskloom.llm.common.rows import (
     text_hash,
     whole_text,
 )
-from riskloom.llm.common.tasks import Columns, column_function, map_slices, store, store_result
+from riskloom.llm.common.tasks import Columns, map_slices, store, store_result
 from riskloom.llm.common.texts import flatten
 from riskloom.operators.joins import Lookup, attach
 
@@ -45,10 +45,11 @@ def fingerprints_of(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     """
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashed = F.transform(
-            starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words)))
-        )
+        def shingle(start: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        hashed = F.transform(starts, lambda start: F.xxhash64(shingle(start)))
         return F.when(F.size(words) > 0, hashed)
 
     # Bound as a lambda's argument, the words are split once however the plan is rewritten.
