@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common.rows import ROW, wrap
 from riskloom.llm.common.tasks import store
-from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.joins import Lookup, attach, matching
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 
@@ -58,8 +58,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     candidates = rows.select(
         F.col("capture_id").alias("original_id"), F.struct(*captures.columns).alias("original")
     )
-    originals = candidates.join(rows.select("original_id").distinct(), "original_id", "left_semi")
-    return attach(rows, Lookup.compute(originals, ["original_id"])).drop("original_id")
+    referred = Lookup.compute(rows.select("original_id").dropna().distinct(), ["original_id"])
+    originals = Lookup.compute(matching(candidates, referred), ["original_id"])
+    return attach(rows, originals).drop("original_id")
 
 
 def _records_in_order(chosen: Column) -> Column:
