@@ -46,7 +46,8 @@ def ascii_lower(text: Column) -> Column:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``chosen``."""
-    rows = wrap(docs, key=F.struct(doc_id(), text_hash()))
-    keys = chosen.select(F.struct("doc_id", TEXT_HASH).alias("key"))
-    return unwrap(rows.join(keys, "key", "left_semi").dropDuplicates(["key"]))
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``chosen``, by one shuffle."""
+    # Inside an array, a null id matches itself.
+    rows = wrap(docs, key=F.array(doc_id(), text_hash()))
+    keys = chosen.select(F.array("doc_id", TEXT_HASH).alias("key"))
+    return unwrap(rows.dropDuplicates(["key"]).join(keys, "key"))

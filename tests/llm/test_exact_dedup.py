@@ -5,7 +5,7 @@ import re
 from riskloom.llm.exact_dedup import DigestIndex, drop_copies, find_copies, text_digests
 from tests.llm.corpus import DOCS
 from tests.support.comparison import assert_rows
-from tests.support.plans import physical_plan, shuffles
+from tests.support.plans import broadcasts, physical_plan, shuffles
 
 LONG = "Long " * 200_000
 
@@ -19,11 +19,14 @@ def test_the_largest_id_stays_and_only_ascii_case_is_ignored(frame):
     assert_rows(find_copies(frame(rows, DOCS), batches=3).drop("text_sha256"), expected)
 
 
-def test_dropping_leaves_one_row_per_text_with_its_own_columns(frame):
+def test_dropping_leaves_one_row_per_text_with_its_own_columns(spark, frame):
     rows = [(1, "a", "x", 0), (2, "A", None, 1), (2, "A", None, 1), (2, "b", "y", 2)]
     rows += [(None, "c", "z", 3), (3, None, "w", 4)]
     docs = frame(rows, f"{DOCS}, digest string, key int")
-    assert_rows(drop_copies(docs), rows[2:])
+    with broadcasts(spark, allowed=False):
+        kept = drop_copies(docs)
+        assert shuffles(kept) == 2
+        assert_rows(kept, rows[2:])
 
 
 def test_a_later_delivery_loses_what_the_index_holds_and_may_be_repeated(frame, folder):
