@@ -8,17 +8,21 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
+from riskloom.operators.sizes import memory_bytes
 from riskloom.runtime.scratch import materialise_with_size
 
 # A lookup is broadcast only if its measured Parquet size is within this setting of the session.
 # Where that is off, usually because estimated sizes mislead, a measured megabyte still is.
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 ALWAYS_BROADCAST_BYTES = 1024 * 1024
+# Decoded, it may take this many times that limit. Nulls and repeated texts can take far more.
+MAX_EXPANSION = 16
 # A key with more rows than this is spread over several tasks of a shuffled join.
 HEAVY_KEY_ROWS = 50_000
 # Keys beyond the heaviest thousand each hold under 0.1% of the rows and are joined unsalted.
@@ -44,8 +48,13 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        allowed = _in_bytes(self.table.sparkSession.conf.get(BROADCAST_SETTING))
-        return self.size_bytes <= max(allowed, ALWAYS_BROADCAST_BYTES)
+        setting = _in_bytes(self.table.sparkSession.conf.get(BROADCAST_SETTING))
+        allowed = max(setting, ALWAYS_BROADCAST_BYTES)
+        return self.size_bytes <= allowed and self._memory_bytes <= MAX_EXPANSION * allowed
+
+    @cached_property
+    def _memory_bytes(self) -> int:
+        return memory_bytes(self.table)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -110,7 +119,8 @@ def _join(rows: DataFrame, lookup: Lookup, how: str, weigh_keys_in: DataFrame) -
     # Salting by input partition also separates identical rows, and repeats when a task is retried.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*lookup.keys, _SALT], how).drop(_SALT)
+    # Left to itself, Spark would judge the lookup by its files and might broadcast it after all.
+    return salted.join(copies.hint("merge"), [*lookup.keys, _SALT], how).drop(_SALT)
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:

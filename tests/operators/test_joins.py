@@ -39,6 +39,16 @@ def test_only_a_small_lookup_is_broadcast(spark, skewed, doubles, megabytes, lim
     assert "BroadcastHashJoin" in plan if broadcast else "_salt" in plan
 
 
+def test_a_small_file_that_decodes_to_much_is_not_broadcast(spark, skewed):
+    notes = spark.range(0, 3000, 1, 1).selectExpr("id AS k", "repeat('x', 10000) AS note")
+    lookup = Lookup.compute(notes, ["k"])
+    assert lookup.size_bytes < joins.ALWAYS_BROADCAST_BYTES
+    with configured(spark, joins.BROADCAST_SETTING, "-1"):
+        assert "Broadcast" not in physical_plan(attach(skewed, lookup))
+    with configured(spark, joins.BROADCAST_SETTING, "1MB"):
+        assert "BuildRight" not in physical_plan(attach(skewed, lookup))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_salting_changes_no_result(skewed, doubles):
     assert "Broadcast" not in physical_plan(attach(skewed, doubles))
