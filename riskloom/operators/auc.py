@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import log_cell, number
 from riskloom.functions.sql import named, quote
 from riskloom.operators.joins import Lookup, matching
-from riskloom.operators.ordering import SLICE, ordered_slices
+from riskloom.operators.ordering import SLICE, value_slices
+from riskloom.runtime.scratch import materialise, materialise_result
 
 AUC = "auc"
 ALL_FOLDS = 0
@@ -35,11 +36,14 @@ def roc_auc(
     that are known to fit one task are not sliced.
     """
     ties = _scored(frame, label, score, by).groupBy(*by, _SCORE).agg(*named(_CLASS_COUNTS))
-    runs = ties.withColumn("wins", F.expr(f"{_PAIRS} / 2"))
     if group_rows is not None and group_rows <= MAX_UNSLICED_ROWS:
-        return _with_auc(_merge_runs(runs, by, _SCORE))
-    slices = _merge_runs(ordered_slices(runs, [*by, _SCORE]), [*by, SLICE], _SCORE)
-    return _with_auc(_merge_runs(slices, by, SLICE))
+        return _with_auc(_merge_ties(ties, by))
+
+    def merge_in_slices() -> DataFrame:
+        slices = _merge_ties(value_slices(materialise(ties), _SCORE), [*by, SLICE])
+        return _merge_runs(slices, by, SLICE)
+
+    return _with_auc(materialise_result(frame.sparkSession, merge_in_slices))
 
 
 def with_all_folds(frame: DataFrame, fold: str) -> DataFrame:
@@ -80,6 +84,10 @@ def roc_auc_bounds(
     return _merge_cells(scored, by, _CELL).select(*by, *named(shares))
 
 
+def _merge_ties(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _merge_runs(ties.withColumn("wins", F.expr(f"{_PAIRS} / 2")), keys, _SCORE)
+
+
 def _merge_cells(scored: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
     """Pairs inside a cell count half; the ``doubt`` says by how many wins that can be wrong."""
     cells = scored.groupBy(*by, F.expr(cell).alias(_CELL)).agg(

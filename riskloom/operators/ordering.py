@@ -1,7 +1,9 @@
 """Work along a global order without sending a whole group to one task."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ SLICE = "_slice"
 # A table whose measured Parquet size is at most this fits one task, whatever its groups are.
 MAX_UNSLICED_BYTES = 16 * 1024 * 1024
 
+# Slices are dealt to tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 4
+
 
 def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into evenly sized runs along ``order`` and number the runs in ``_slice``.
@@ -22,6 +27,18 @@ def ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def value_slices(stored: DataFrame, column: str) -> DataFrame:
+    """Number in ``_slice`` the evenly filled ranges of a ``column`` that has no null or NaN.
+
+    One pass over that column fits the cuts. Unlike ``ordered_slices``, this shuffles no row.
+    """
+    slices = _SLICES_PER_TASK * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = stored.approxQuantile(column, [step / slices for step in range(1, slices)], 0.5 / slices)
+    splits = sorted({-math.inf, *cuts, 0.0, math.inf})
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(stored)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+
+
 def number_rows(frame: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the rows of each non-null key 0, 1, ... by ``order``, which must have no ties."""
     stored, size_bytes = materialise_with_size(frame)

@@ -35,6 +35,10 @@ def test_ties_count_half(frame):
     assert_rows(roc_auc(table, "y", "s"), [(2, 2, 0.875)])
 
 
+def test_no_scored_row_gives_no_group(frame):
+    assert roc_auc(frame([("a", 1, None)], SCHEMA), "y", "s", ["g"]).count() == 0
+
+
 @pytest.mark.parametrize("group_rows", [None, 602], ids=["sliced", "whole"])
 def test_merged_runs_equal_comparing_all_pairs(spark, scored, groups, group_rows):
     with many_partitions(spark):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskloom.plans.encodings.targets import oof_target_encode
+from riskloom.plans.evaluation.ranking import roc_auc_by_fold
 from riskloom.plans.histories.installments import aggregate_by_spec
 from riskloom.plans.histories.pos_cash import pos_cash_features
 from riskloom.plans.matrices.pooled import pooled_lean_matrix
@@ -17,6 +18,7 @@ from tests.support.plans import broadcasts, configured, physical_plan, shuffles
         (oof_target_encode, "application_train", 1, 3),
         (pos_cash_features, "pos_cash_balance", 1, 2),
         (pooled_lean_matrix, "bureau_balance", 1, 10),
+        (roc_auc_by_fold, "application_train", 1, 5),
     ],
 )
 def test_scans_and_shuffles(spark, tiny_dir, monkeypatch, job, table, scans, most_shuffles):
