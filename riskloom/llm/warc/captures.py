@@ -3,24 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.common.components import connected_components
 from riskloom.llm.common.rows import ROW, wrap
 from riskloom.llm.common.tasks import store
 from riskloom.operators.joins import Lookup, attach, matching
 
 ANSWER_TYPES = ("response", "revisit", "resource")
+# A capture with more records than this continues in further rows; no record is left out.
+RECORDS_PER_ROW = 1000
 
 # Crawlers link a record to the response, or to a request that is linked to the response.
-_LINK_HOPS = 2
+_NEAR_HOPS = 2
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, and lists ``requests`` and ``metadata``.
 
     Each nested record has all columns of ``records``. A capture is a response, revisit or resource
-    with the records that are linked to it in either direction, directly or through one other. A
-    record linked to several joins the one with the smallest id. One that reaches none is a capture
-    of its own with a null ``response``, and one without an id is known by its content. Repeated
-    records count once; only ``warcinfo`` records are left out.
+    with the records that are linked to it in either direction, through any number of others. A
+    record within two links of several joins the nearest, and among equals or from further away the
+    one with the smallest id. Linked records that reach none are a capture with a null ``response``,
+    and one without an id is known by its content. Repeated records count once; only ``warcinfo``
+    records are left out.
+
+    ``part`` is 0, unless a capture has over ``records_per_row`` records. These are then dealt over
+    parts of about that size, and part 0 has the response.
     """
     key = F.coalesce("record_id", F.sha2(F.to_json(F.struct("*")), 256))
     kind = F.col(f"{ROW}.record_type")
@@ -28,22 +35,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_answer = F.coalesce(kind.isin(*ANSWER_TYPES), F.lit(False))
     is_request = kind.eqNullSafe("request")
 
-    named = keyed.select("key", F.explode(f"{ROW}.concurrent_to").alias("other"))
-    links = named.selectExpr("stack(2, key, other, other, key) AS (key, other)")
-    members = keyed.where(is_answer).select("key", F.col("key").alias("capture_id")).distinct()
-    record_count = keyed.count()
-    for _ in range(_LINK_HOPS):
-        loose = links.join(members, "key", "left_anti")
-        reached = loose.join(members.withColumnRenamed("key", "other"), "other")
-        joining = reached.groupBy("key").agg(F.min("capture_id").alias("capture_id"))
-        members = store(members.unionByName(joining))
-        if members.count() == record_count:
-            break
-
+    members = _with_parts(_capture_members(keyed, is_answer), records_per_row)
     return (
         keyed.dropDuplicates(["key"])
         .join(members, "key", "left")
-        .groupBy(F.coalesce("capture_id", "key").alias("capture_id"))
+        .fillna(0, ["part"])
+        .groupBy(F.coalesce("capture_id", "key").alias("capture_id"), "part")
         .agg(
             F.first(F.when(is_answer, F.col(ROW)), ignorenulls=True).alias("response"),
             _records_in_order(is_request).alias("requests"),
@@ -55,7 +52,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add the ``original`` capture that a revisit refers to; null for others or if it is absent."""
     rows = store(captures).withColumn("original_id", F.col("response.refers_to"))
-    candidates = rows.select(
+    candidates = rows.where("part = 0").select(
         F.col("capture_id").alias("original_id"), F.struct(*captures.columns).alias("original")
     )
     referred = Lookup.compute(rows.select("original_id").dropna().distinct(), ["original_id"])
@@ -63,6 +60,53 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return attach(rows, originals).drop("original_id")
 
 
+def _capture_members(keyed: DataFrame, is_answer: Column) -> DataFrame:
+    """The ``capture_id`` of every ``key`` that is an answer or one end of a link."""
+    named = keyed.select("key", F.explode(f"{ROW}.concurrent_to").alias("other")).dropna()
+    # An id that is only linked to may belong to no record, so it does not count as seen.
+    links = named.selectExpr("stack(2, key, other, true, other, key, false) AS (key, other, seen)")
+    answers = keyed.where(is_answer).select("key").distinct()
+    members = answers.selectExpr("key", "key AS capture_id", "true AS seen")
+    record_count = keyed.count()
+    for _ in range(_NEAR_HOPS):
+        reached = _loose_links(links, members).where("capture_id IS NOT NULL")
+        members = store(members.unionByName(_smallest_captures(reached)))
+        if members.where("seen").count() == record_count:
+            return members.drop("seen")
+    return members.drop("seen").unionByName(_far_members(store(_loose_links(links, members))))
+
+
+def _loose_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links of keys without a capture, with the ``capture_id`` of the other end, if any."""
+    others = members.selectExpr("key AS other", "capture_id")
+    return links.join(members.select("key"), "key", "left_anti").join(others, "other", "left")
+
+
+def _smallest_captures(loose: DataFrame) -> DataFrame:
+    smallest = F.min("capture_id").alias("capture_id")
+    return loose.groupBy("key").agg(smallest, F.bool_or("seen").alias("seen"))
+
+
+def _far_members(loose: DataFrame) -> DataFrame:
+    """Each connected group of loose keys joins a capture that it touches, or else becomes one."""
+    between = loose.where("capture_id IS NULL").selectExpr("key AS left", "other AS right")
+    roots = connected_components(between).withColumnRenamed("node", "key")
+    rooted = _smallest_captures(loose).join(roots, "key", "left")
+    keys = store(rooted.withColumn("root", F.coalesce("root", "key")))
+    name = F.expr("coalesce(min(capture_id), min(if(seen, key, NULL))) AS capture_id")
+    names = Lookup.compute(keys.groupBy("root").agg(name), ["root"])
+    return attach(keys.select("key", "root"), names).drop("root")
+
+
+def _with_parts(members: DataFrame, records_per_row: int) -> DataFrame:
+    """Add a ``part`` to the members of crowded captures, except the one that names the capture."""
+    parts = F.ceil(F.count("*") / records_per_row).alias("parts")
+    crowded = members.groupBy("capture_id").agg(parts).where("parts > 1")
+    return attach(members, Lookup.compute(crowded, ["capture_id"])).selectExpr(
+        "key", "capture_id", "if(key != capture_id, pmod(xxhash64(key), parts), NULL) AS part"
+    )
+
+
 def _records_in_order(chosen: Column) -> Column:
     listed = F.collect_list(F.when(chosen, F.struct("key", ROW)))
     ordered = F.array_sort(listed, lambda a, b: F.when(a.key < b.key, -1).otherwise(1))

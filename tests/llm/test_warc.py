@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from tests.llm.corpus import prose
 from tests.support.comparison import assert_rows
 
 PAGES = "page_id long, url string, html string"
+LINKED = "record_type string, record_id string, concurrent_to array<string>"
 
 
 def test_odd_pages_read_back_whole_and_copies_become_revisits(frame, folder):
@@ -58,6 +60,37 @@ def test_links_are_followed_both_ways_through_requests_and_across_archives(folde
     assert_rows(found, [*expected, (None, ["lost"], [])])
 
 
+def test_a_link_to_an_absent_record_does_not_end_the_search(frame):
+    rows = [("response", "r", ["absent"]), ("request", "q", ["r"]), ("metadata", "m", ["q"])]
+    captures = assemble_captures(frame(rows, LINKED))
+    found = captures.select("capture_id", "requests.record_id", "metadata.record_id")
+    assert_rows(found, [("r", ["q"], ["m"])])
+
+
+def test_long_chains_and_records_that_lost_their_response_stay_together(frame):
+    chain = [f"m{number}" for number in range(7)]
+    rows = [("metadata", own, [before]) for before, own in pairwise(["r", *chain])]
+    rows += [("response", "r", None), ("request", "y", ["absent", None])]
+    rows += [("metadata", "x", ["absent"]), ("request", "alone", [None])]
+    captures = assemble_captures(frame(rows, LINKED))
+    found = captures.select("capture_id", "requests.record_id", "metadata.record_id")
+    assert_rows(found, [("r", [], chain), ("x", ["y"], ["x"]), ("alone", ["alone"], [])])
+
+
+def test_a_crowded_capture_continues_in_further_rows(frame):
+    names = [f"m{number}" for number in range(299)]
+    rows = [("metadata", name, ["hub"], None) for name in names]
+    rows += [("response", "hub", [], None), ("revisit", "again", [], "hub")]
+    captures = assemble_captures(frame(rows, f"{LINKED}, refers_to string"), records_per_row=50)
+    resolved = resolve_revisits(captures)
+    parts = resolved.where("capture_id = 'hub'").orderBy("part").collect()
+    assert [row.response is not None for row in parts] == [True, *[False] * 5]
+    assert sorted(record.record_id for row in parts for record in row.metadata) == sorted(names)
+    assert max(len(row.metadata) for row in parts) < 75
+    revisits = resolved.where("capture_id = 'again'")
+    assert_rows(revisits.select("part", "original.response.record_id"), [(0, "hub")])
+
+
 @pytest.mark.parametrize("damaged", [b"<html>", format_record({}, b"01234")[:-6], b"WARC/1.0\r\n"])
 def test_damage_is_reported(damaged):
     with pytest.raises(ValueError, match="expected a WARC record|cut short"):
