@@ -100,6 +100,30 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The ``canonical_sha256`` that a scan reports for each long licence as Debian ships it. A second
+# entry is for the text up to "END OF TERMS AND CONDITIONS", without the advice that follows.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "4426a547b4264070f686c0df9978fb807565f4df7c5d752101e55e4b893dfee4"),
+    ("Apache-2.0", "2c46a310bf49ee6562249dce3315af02734b9487d52d8267c3644481cc0a67c7"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "985946756731d3cc669d63febcdf02b8dd049d92d16f0e70af6888f66093641d"),
+    ("GFDL-1.2-only", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3-only", "a557373828f434bc405dcea804e6f3066c86c13469ccc10fa778b9a2af2856e0"),
+    ("GPL-1.0-only", "d828d70838f7937ae3f952000f5d230fbd5428a1459337149419ff080fe0b027"),
+    ("GPL-1.0-only", "0939bd7518c3a8cb44a4d826eef82f243b88534aaa69624ef4d05835e92bd7f5"),
+    ("GPL-2.0-only", "ec3d209b9612d76b180bad8548b562940324fefab479f689a90769fd1ac99d7f"),
+    ("GPL-2.0-only", "2e01bf56372714460693056fa3528848dc6354fcbdd16191c3d6980161d6cbb0"),
+    ("GPL-3.0-only", "a5eb962472ce66f97408775f36cee1db114647784a50b9f63aa121cfb16c459e"),
+    ("GPL-3.0-only", "907eeae0147de1368df9acfca3c6a6452a985622ad09e65e904be9a74ed46396"),
+    ("LGPL-2.0-only", "b52c52caeeec187e542bb72773615124aa970146f02b339eeaad118bab3e330a"),
+    ("LGPL-2.0-only", "49d9ceecefca00eb05373c1f66d5826a0c3071ce469ac27ff7dfb50153e9d098"),
+    ("LGPL-2.1-only", "fd58a1b985a3221582f02cc210ab8762404c72903d1bd4150b0fce9d7f153132"),
+    ("LGPL-2.1-only", "dd627a46666a800d1e9068037baf2f4d6c8dd28f161bc00b316426563d51136d"),
+    ("LGPL-3.0-only", "3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"),
+    ("MPL-1.1", "df646b29db3efc49233c5c1c4f8db11f4b4b0cf6a18eb114957370370828260b"),
+    ("MPL-2.0", "0b11ecc14fb234ea3fef0528c8ab0e150dc0027204d0980e90a48525f8bd757b"),
+)
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",

@@ -19,7 +19,7 @@ from riskloom.llm.common.arrays import owners_of, run_offsets
 from riskloom.llm.common.rows import doc_id, text_hash, whole_text
 from riskloom.llm.common.tasks import Columns, map_slices
 from riskloom.llm.common.texts import Texts, as_strings, byte_set, flatten
-from riskloom.llm.license_texts import known_texts
+from riskloom.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from riskloom.operators.joins import Lookup, attach
 from riskloom.runtime.local import local_frame
 
@@ -54,15 +54,23 @@ EQUIVALENTS = {
 
 _LEAD = r"^[^\pL\pN]*"
 _COPYRIGHT_LINE = rf"{_LEAD}(copyright\s*:?\s*(\(c\)|©|\d|[<\[{{])|©|\(c\)\s*\d)"
-_LIST_MARKER = rf"{_LEAD}(\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)]\s+(\S)"
+_ITEM = r"(\d{1,2}|[a-z]|[ivx]{2,4})"
+_LIST_MARKER = rf"{_LEAD}{_ITEM}[.)]\s+(\S)"
+# Rewrapping moves a marker such as "(ii)" to or from the start of a line, so it goes everywhere.
+_INLINE_MARKER = rf"(^|\s)\({_ITEM}\)"
 _WIDE_SIGN = r"[^\x00-\x7F\pL\pN]"
 _KEPT_ASCII = byte_set(f"{string.ascii_lowercase}{string.digits}&".encode())
 _ASCII_SIGNS = byte_set(bytes(range(128))) & ~_KEPT_ASCII
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue of ``license_id`` and ``text``, which callers may extend."""
-    return local_frame(spark, known_texts(), "license_id string, text string")
+    """The built-in catalogue, which callers may extend.
+
+    Each ``license_id`` comes with a ``text``, or with the ``canonical_sha256`` of one.
+    """
+    rows = [(identifier, text, None) for identifier, text in known_texts()]
+    rows += [(identifier, None, digest) for identifier, digest in LONG_TEXT_DIGESTS]
+    return local_frame(spark, rows, "license_id string, text string, canonical_sha256 string")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -74,19 +82,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     with the same form the smallest identifier counts; those with a null are ignored.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.select(F.col("license_id").alias("key"), "text").dropna()
-    digests = (
-        _canonical_digests(entries, ["text"])
-        .where("length > 0")
-        .groupBy("digest")
-        .agg(F.min("key").alias("license_id"))
-    )
     keyed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), whole_text())
     parts = _canonical_digests(keyed, ["text", "paragraph", "line"])
     entire, known = F.col("scope") == "text", F.col("license_id").isNotNull()
     matches = F.collect_set(F.when(known, F.struct("line", "scope", "license_id")))
     return (
-        attach(parts, Lookup.compute(digests, ["digest"]))
+        attach(parts, Lookup.compute(_known_digests(catalogue), ["digest"]))
         .where(entire | known)
         .groupBy("key")
         .agg(
@@ -98,6 +99,15 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """The ``license_id`` of each ``digest`` that a catalogue gives or has a text for."""
+    entries = catalogue.selectExpr("license_id AS key", "text").dropna()
+    digests = _canonical_digests(entries, ["text"]).where("length > 0").select("key", "digest")
+    if "canonical_sha256" in catalogue.columns:
+        digests = digests.union(catalogue.select("license_id", "canonical_sha256").dropna())
+    return digests.groupBy("digest").agg(F.min("key").alias("license_id"))
+
+
 def _canonical_digests(texts: DataFrame, scopes: list[str]) -> DataFrame:
     """Each ``key`` with the ``digest`` and ``length`` of its text's parts in these scopes."""
     key_type = texts.schema["key"].dataType.simpleString()
@@ -135,6 +145,7 @@ def _canonical_parts(batch: pa.RecordBatch, scopes: list[str]) -> Columns:
 
 def _reduce_lines(lines: pa.Array) -> Texts:
     lines = pc.if_else(pc.match_substring_regex(lines, _COPYRIGHT_LINE), "", lines)
+    lines = pc.replace_substring_regex(lines, _INLINE_MARKER, " ")
     lines = pc.replace_substring_regex(lines, _LIST_MARKER, r"\2")
     narrow = Texts.of(pc.replace_substring_regex(lines, _WIDE_SIGN, ""))
     return narrow.without(_ASCII_SIGNS[narrow.data])

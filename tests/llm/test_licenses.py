@@ -1,6 +1,9 @@
 """Licences are found however they are dressed, and not once their terms are changed."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from riskloom.llm.license_texts import TEXTS
 from riskloom.llm.licenses import scan_licenses
@@ -8,6 +11,23 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from tests.support.comparison import assert_rows
 from tests.support.plans import physical_plan
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSE_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2-only": "GFDL-1.2",
+    "GFDL-1.3-only": "GFDL-1.3",
+    "GPL-1.0-only": "GPL-1",
+    "GPL-2.0-only": "GPL-2",
+    "GPL-3.0-only": "GPL-3",
+    "LGPL-2.0-only": "LGPL-2",
+    "LGPL-2.1-only": "LGPL-2.1",
+    "LGPL-3.0-only": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 # Made-up copyright holders.
 MIT_FILE = "The MIT License (MIT)\r\n\r\nCopyright © 2020 A. Person\r\n" + textwrap.fill(
     TEXTS["MIT"].replace('"', "“").replace("sublicense", "Sub-Licence").replace(" and ", " & "), 50
@@ -28,6 +48,28 @@ def test_entire_texts_match_up_to_their_form_and_no_further(frame):
     assert_rows(found.select("doc_id", "license_id"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs Debian's licence texts")
+def test_long_licences_are_known_by_their_digests(frame):
+    cases = []
+    for identifier, name in LONG_LICENSE_FILES.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(text, identifier), (textwrap.indent(terms.upper(), "# "), identifier)]
+        cases += [(text.replace(" not ", " ", 1), None)]
+    apache = (SYSTEM_LICENSES / "Apache-2.0").read_text().partition("APPENDIX")[0].split("\n\n")
+    for width in (40, 61, 5000):
+        cases += [("\n\n".join(textwrap.fill(part, width) for part in apache), "Apache-2.0")]
+    found = scan_licenses(frame(enumerate(text for text, _ in cases), DOCS))
+    assert_rows(found.select("doc_id", "license_id"), enumerate(known for _, known in cases))
+
+
+def test_a_reported_digest_can_stand_for_its_text_in_a_catalogue(frame):
+    reported = scan_licenses(frame([(1, "Ours alone.")], DOCS))
+    catalogue = reported.selectExpr("'A' AS license_id", "string(NULL) AS text", "canonical_sha256")
+    found = scan_licenses(frame([(1, "OURS\nALONE"), (2, "Yours")], DOCS), catalogue)
+    assert_rows(found.select("doc_id", "license_id"), [(1, "A"), (2, None)])
+
+
 def test_headers_and_notices_are_found_inside_documents(frame):
     source = textwrap.indent(TEXTS["MPL-2.0"], "# ") + "\nprint(1)\n"
     article = f"{prose(0, 100_000)}\nLICENCED under CC BY-NC 4.0!\nNot released under MIT."
