@@ -1,6 +1,8 @@
 """Parquet tables in the order of a key, of which a few keys can be read without scanning all."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from riskloom.operators.joins import Lookup, matching
 from riskloom.runtime.files import Location
 from riskloom.sources.versions import Versions
 
-# More scattered keys than this touch most pages anyway, so only their range reaches the scan.
+# More keys than this reach the scan as the ranges in which they cluster.
 _MAX_LISTED_KEYS = 200
+_MAX_RANGES = 64
 
 
 def stored_in_order(target: Location, key: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -28,5 +31,10 @@ def rows_with_keys(table: DataFrame, wanted: Lookup) -> DataFrame:
     listed = [value for (value,) in wanted.table.select(key).take(_MAX_LISTED_KEYS + 1)]
     if len(listed) <= _MAX_LISTED_KEYS:
         return matching(table.where(key.isin(listed)), wanted)
-    lowest, highest = wanted.table.agg(F.min(key), F.max(key)).first()
-    return matching(table.where(key.between(lowest, highest)), wanted)
+    both_ends = F.min(key), F.max(key)
+    lowest, highest = wanted.table.agg(*both_ends).first()
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, int):
+        cell = F.width_bucket(key, F.lit(lowest), F.lit(highest), _MAX_RANGES - 1)
+        ranges = [ends for _, *ends in wanted.table.groupBy(cell).agg(*both_ends).collect()]
+    return matching(table.where(reduce(or_, (key.between(*ends) for ends in ranges))), wanted)
