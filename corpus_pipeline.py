@@ -1,5 +1,10 @@
-"""From raw documents to packed training sequences, in five stages that each shrink the work."""
+"""From raw documents to packed training sequences, in five stages that each shrink the work.
 
+Every stage reads whole texts of any length and gives no rows for an empty table. All but the last
+return the columns that they were given, also extra ones, whatever these are named.
+"""
+
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +21,46 @@ from riskloom.sources.tables import Tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a source that mostly does."""
+    """Drop the documents that break a quality rule or come from a source that mostly does.
+
+    Null and empty texts are too short and go. A row with a null source is judged on its text
+    alone. Ids play no part, and repeated rows stay or go together.
+    """
     return drop_rejected(docs, host="source")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for ASCII case, keep the one with the largest id."""
+    """Of texts that are equal but for ASCII case, keep the one with the largest id.
+
+    A null text equals an empty one, and a null id loses to any other. Of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Texts without words, null included, are near copies of each other. A null id loses to any
+    other, a hash of the text settles equal ids, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds; drop documents with nothing else."""
+    """Cut out the passages that an earlier document holds; drop documents with nothing else.
+
+    ``n_chars`` is counted anew. Null and empty texts, and rows with a null id, stay as they are.
+    Rows that share an id take nothing from each other.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is the end token alone. Repeated rows and null ids are packed like any
+    other, and of a document's columns only ``doc_id`` is kept.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(spark, TOKENIZER_FILE))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), packing.lanes_for(docs))
 
@@ -56,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the table of documents")
+    parser.add_argument("output", help="the new Parquet folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    packing.assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

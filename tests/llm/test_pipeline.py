@@ -1,11 +1,31 @@
 """Each stage of the corpus pipeline removes what it is for, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from riskloom.llm.common.tasks import store
 from tests.llm.corpus import prose
 from tests.llm.test_simhash import plain_fingerprint
+from tests.support.comparison import assert_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING = "row key host kept measures text_hash digest fingerprint starts ids piece length".split()
+
+
+@pytest.fixture(scope="module")
+def odd_rows():
+    texts = [(1, None), (2, ""), (None, prose(1, 40)), *[(3, prose(2, 40))] * 2]
+    texts += [(4, prose(3, 40)), (4, prose(4, 40)), (5, prose(5, 50_000))]
+    return [(key, text, None, None, _length(text), *CLASHING) for key, text in texts]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(frame, odd_rows):
+    return frame(odd_rows, ", ".join([DOCUMENTS, *(f"{name} string" for name in CLASHING)]))
+
+
+def _length(text):
+    return None if text is None else len(text)
 
 
 def test_each_stage_takes_out_its_own_cases(spark, frame):
@@ -29,6 +49,28 @@ def test_each_stage_takes_out_its_own_cases(spark, frame):
     assert {piece.doc_id for piece in pack(spark, docs, "unused").collect()} == set(left)
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [2, 3, 4, 5, 6, 7]),
+        ("exact_dedup", [1, 2, 3, 5, 6, 7]),
+        ("simhash_near_dedup", [0, 2, 3, 5, 6, 7]),
+        ("suffix_array_dedup", range(8)),
+    ],
+)
+def test_filters_take_odd_rows_and_clashing_columns(spark, odd_rows, odd_docs, name, staying):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "unused")
+    assert kept.dtypes == odd_docs.dtypes
+    assert_rows(kept, [odd_rows[place] for place in staying])
+
+
+def test_packing_takes_odd_rows_and_clashing_columns(spark, odd_docs):
+    pieces = corpus_pipeline.best_fit_packing(spark, odd_docs, "unused").collect()
+    assert sum(piece.piece == 0 for piece in pieces) == odd_docs.count()
+    assert [piece.ids for piece in pieces if piece.doc_id in (1, 2)] == [bytes(4)] * 2
+    assert all(piece.offset + piece.length <= 2048 for piece in pieces)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, frame, tmp_path):
     frame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
