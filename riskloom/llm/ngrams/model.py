@@ -77,7 +77,8 @@ class NgramModel:
             with scratch_scope():
                 words = word_blocks(docs)
                 vocabulary = Vocabulary.fit(words, folder / _VOCABULARY)
-                blocks = tasks.store_at(vocabulary.encode(words).select(BLOCK, "tokens"), encoded)
+                tokens = vocabulary.encode(words).select(BLOCK, "tokens")
+                blocks = tasks.store_at(tokens, encoded, tasks.BLOCK_LAYOUT)
             borders = choose_borders(blocks, partial(_ngrams, order=order), order, tokens_per_shard)
             shards = _count_ngrams(blocks, order, borders)
             summaries = shards.select("rare", "rim").collect()
@@ -107,7 +108,9 @@ class NgramModel:
         spark = docs.sparkSession
 
         def look_up_and_sum() -> DataFrame:
-            blocks = tasks.store_result(spark, lambda: self.vocabulary.encode(word_blocks(docs)))
+            blocks = tasks.store_result(
+                spark, lambda: self.vocabulary.encode(word_blocks(docs)), tasks.BLOCK_LAYOUT
+            )
             # Any task can map any shard, so Spark may split a shard that is asked too much.
             questions = (
                 _deal_ngrams(blocks, self.order, self.borders, counted=False)
@@ -200,7 +203,7 @@ def _count_ngrams(blocks: DataFrame, order: int, borders: np.ndarray) -> DataFra
 
     parcels = _deal_ngrams(blocks, order, borders, counted=True).drop(BLOCK)
     schema = f"{parcel_schema(*_word_fields(order), 'uses')}, {_SUMMARY}"
-    return tasks.store(tasks.map_groups(parcels, DESTINATION, merge, schema))
+    return tasks.store(tasks.map_groups(parcels, DESTINATION, merge, schema), tasks.BLOCK_LAYOUT)
 
 
 def _tally(

@@ -85,7 +85,8 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     """Stored blocks of whole documents, whose ``tokens`` number the block's distinct ``words``."""
     schema = f"{_BLOCKS}, words binary, types long"
     texts = docs.select(doc_id(), whole_text())
-    return tasks.store(tasks.map_blocks(texts, _block, schema, "text", _BLOCK_BYTES))
+    blocks = tasks.map_blocks(texts, _block, schema, "text", _BLOCK_BYTES)
+    return tasks.store(blocks, tasks.BLOCK_LAYOUT)
 
 
 def _block(docs: pa.RecordBatch) -> Columns:

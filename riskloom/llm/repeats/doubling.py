@@ -84,13 +84,15 @@ def seen_before(segments: DataFrame, window: int) -> DataFrame:
     ``segment`` that has any.
     """
     spark = segments.sparkSession
-    blocks = tasks.store(tasks.map_blocks(segments, _first_block, _BLOCKS, "content", _BLOCK_BYTES))
+    packed = tasks.map_blocks(segments, _first_block, _BLOCKS, "content", _BLOCK_BYTES)
+    blocks = tasks.store(packed, tasks.BLOCK_LAYOUT)
     *steps, (_, last_step) = arrays.doubling_steps(FIRST_RANK_BYTES, window)
     for covered, step in steps:
         if blocks.isEmpty():
             break
         shortest_run = window - (covered + step) + 1
-        blocks = tasks.store_result(spark, partial(_rerank, blocks, step, shortest_run))
+        rerank = partial(_rerank, blocks, step, shortest_run)
+        blocks = tasks.store_result(spark, rerank, tasks.BLOCK_LAYOUT)
     return tasks.map_cogroups(
         blocks,
         _sort_pairs(blocks, last_step, _owner_in_block, _first_owners),
