@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from riskloom.llm.common import tasks
 from riskloom.llm.common.parcels import DESTINATION
 from riskloom.llm.ngrams import vocabulary
@@ -44,3 +45,10 @@ def test_blocks_of_ranks(frame, group_sizes):
 def test_blocks_of_words(frame, group_sizes):
     vocabulary.word_blocks(frame(ROWS, DOCS).coalesce(1))
     assert sum(group_sizes) == len(ROWS) and max(group_sizes) <= 4
+
+
+def test_blocks_of_the_pipeline_stage_that_cuts_passages(spark, frame, group_sizes):
+    cut = corpus_pipeline.suffix_array_dedup(spark, frame(ROWS, DOCS), "").collect()
+    expected = [(key, rest.decode(), len(rest)) for key, _, rest in plain_repeats(ROWS, 50)]
+    assert sorted(cut) == expected
+    assert sum(group_sizes) > 30 and max(group_sizes) <= 4
