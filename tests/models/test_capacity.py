@@ -2,9 +2,13 @@
 
 from dataclasses import replace
 
+import pytest
+
 from riskloom.models import training_table
 from riskloom.models.training_table import TrainingTable
+from riskloom.models.validation import cross_validate
 from riskloom.runtime import capacity
+from tests.support.fits import count_overlapping_fits
 from tests.support.plans import many_partitions
 
 
@@ -19,3 +23,20 @@ def test_a_fit_has_one_task_per_core_until_tasks_grow_too_large(spark, monkeypat
     assert table.examples().count() == 600
     larger = replace(table, stored_rows=cores * capacity.MAX_ROWS_PER_TASK + 1)
     assert larger.examples().rdd.getNumPartitions() == 2 * cores
+
+
+@pytest.mark.parametrize(("room", "at_once"), [(0.5, 1), (2.5, 2)])
+def test_folds_overlap_only_as_far_as_memory_allows(table, boosting, monkeypatch, room, at_once):
+    unhindered = cross_validate(table, "y", boosting, 3, stop_early=False)
+    overlaps = count_overlapping_fits(monkeypatch)
+    monkeypatch.setattr(capacity, "cache_bytes", lambda spark: room * table.cached_bytes)
+    in_turns = cross_validate(table, "y", boosting, 3, stop_early=False)
+    assert (len(overlaps), max(overlaps)) == (3, at_once)
+    assert in_turns.out_of_fold_scores().collect() == unhindered.out_of_fold_scores().collect()
+
+
+def test_a_failed_fit_gives_its_room_back(spark):
+    everything = capacity.cache_bytes(spark)
+    with pytest.raises(ZeroDivisionError), capacity.room_to_cache(spark, everything):
+        raise ZeroDivisionError
+    assert everything > 0 and not capacity._reserved
