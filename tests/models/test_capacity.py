@@ -40,3 +40,10 @@ def test_a_failed_fit_gives_its_room_back(spark):
     with pytest.raises(ZeroDivisionError), capacity.room_to_cache(spark, everything):
         raise ZeroDivisionError
     assert everything > 0 and not capacity._reserved
+
+
+def test_rows_that_compress_well_are_still_spread_over_enough_tasks(examples, monkeypatch):
+    monkeypatch.setattr(capacity, "MAX_ROWS_PER_TASK", 8)
+    table = TrainingTable.prepare(examples, "id", ["constant"], ["y"])
+    sizes = table.rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert sizes["count"].sum() == table.stored_rows == 600 and sizes["count"].max() <= 24
