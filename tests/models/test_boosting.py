@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.models.boosting import Classifier, fit_classifier
 from riskloom.models.calibration import Calibration
@@ -49,6 +50,18 @@ def test_calibration_never_reverses_the_trees_and_copes_with_one_class(model, ta
     assert 0 < harmless.groupBy().max("score").first()[0] < 0.01
 
 
+def test_calibration_reads_each_row_once(spark, model, table):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(label):
+        reads.add(1)
+        return label
+
+    watched = replace(table, rows=table.rows.withColumn("y", F.udf(counted, "int")("y")))
+    assert model.calibrated_on(watched, "y").calibration == model.calibration
+    assert reads.value == table.stored_rows
+
+
 def test_no_split_gains_less_than_the_minimum(model, table, boosting):
     minimum = 1.5 * model.smallest_gain()
     strict = fit_classifier(table, "y", replace(boosting, min_split_gain=minimum))
