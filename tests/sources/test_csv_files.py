@@ -82,6 +82,30 @@ def test_a_file_of_numbers_is_split_over_tasks(spark, tmp_path):
         assert_rows(loans, zip(range(2000)))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["a\nb", '"\n\n1,"', "\r", "x\r\ny", "id,note\n" * 900]])
+def test_a_large_file_with_text_is_split_over_tasks(spark, tmp_path, ending, breaks):
+    # Made up for the test: texts that resemble the syntax around them.
+    notes = ["plain", 'say "hi"', "a,b", " é ", "\\", '"', "#", *breaks]
+    rows = [(number, notes[number % len(notes)] if number < 60 else "x") for number in range(2000)]
+    with (tmp_path / "notes.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=ending).writerows([("id", "note"), *rows, (), rows[0]])
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2048"):
+        table = read_csv(spark, str(tmp_path), "id int, note string")
+        assert max(table.rdd.glom().map(len).collect()) < len(rows) / 4
+        assert sorted(table.collect()) == sorted([*rows, rows[0]])
+
+
+@pytest.mark.parametrize("line", ['7,5" nail', '7,5"x6"', '7,"open', " ", "7", "7,a,b", "7,a\rb"])
+def test_irregular_lines_read_the_same_in_a_large_file(spark, tmp_path, line):
+    # Made up for the test: a damaged line among sound ones.
+    sound = [f"{number},x" for number in range(500)]
+    (tmp_path / "notes.csv").write_text("\n".join(["id,note", *sound, line, *sound]), newline="")
+    whole = read_csv(spark, str(tmp_path), "id string, note string").collect()
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2048"):
+        assert_rows(read_csv(spark, str(tmp_path), "id string, note string"), whole)
+
+
 def test_the_caller_chooses_what_is_missing_in_text(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,note\nNA,NA\n2,""\n3,\n4,?\n')
     notes = read_csv(spark, str(tmp_path), "id int, note string", missing_text=["?"])
