@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.common.tasks import BLOCK, Columns, map_rows
+from riskloom.llm.common.tasks import BLOCK, Columns, lean_execution, map_rows
 from riskloom.llm.common.texts import flatten
 
 _SAMPLES_PER_RANGE = 32
@@ -26,7 +26,8 @@ def choose_borders(
         drawn = chance < _SAMPLES_PER_RANGE / tuples_per_range
         return {"tuple": np.column_stack([column[drawn] for column in columns]).tolist()}
 
-    drawn = map_rows(blocks, sample, "tuple array<long>").toArrow()
+    with lean_execution(blocks.sparkSession):
+        drawn = map_rows(blocks, sample, "tuple array<long>").toArrow()
     tuples = flatten(drawn["tuple"])[0].to_numpy().reshape(-1, width)
     spaced = tuples[np.lexsort(tuples.T[::-1])][_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
     return np.unique(spaced, axis=0)

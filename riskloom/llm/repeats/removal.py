@@ -9,7 +9,7 @@ with a null id is left whole and is earlier than none.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common.rows import TEXT_HASH, doc_id, text_hash, unwrap, whole_text, wrap
+from riskloom.llm.common.rows import ROW, TEXT_HASH, doc_id, text_hash, unwrap, whole_text, wrap
 from riskloom.llm.common.tasks import store, store_result
 from riskloom.llm.repeats.doubling import seen_before
 from riskloom.llm.repeats.screening import candidate_windows
@@ -45,11 +45,10 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError(f"a window has {_WINDOW_RANGE[0]} to {_WINDOW_RANGE[-1]} bytes")
     named = docs.where("doc_id IS NOT NULL").select(doc_id(), text_hash(), whole_text())
     spans = store_result(docs.sparkSession, lambda: _repeated_spans(named, window))
-    rows = wrap(docs, doc_id=doc_id(), text_hash=text_hash(), text=F.col("text"))
+    rows = wrap(docs, doc_id=doc_id(), text_hash=text_hash())
     none = F.array().cast("array<long>")
-    return rows.join(spans, _ROW_KEY, "left").withColumns(
-        {name: F.coalesce(name, none) for name in ("starts", "ends")}
-    )
+    edges = {name: F.coalesce(name, none) for name in ("starts", "ends")}
+    return rows.join(spans, _ROW_KEY, "left").withColumns({**edges, "text": F.col(ROW)["text"]})
 
 
 def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
