@@ -43,3 +43,7 @@ def keys_of(rows):
 def test_new_applications_are_scored_by_saved_binned_models(run, keys):
     scored = run(deployment.score_new_applications).where("score > 0 AND score < 1").collect()
     assert sorted(row.sk_id_curr for row in scored) == [key for half, key in keys if half == "test"]
+
+
+def test_a_holdout_fit_scores_every_application(run, work, keys):
+    assert keys_of(run(pooled_runs.holdout_score, work).where("score > 0 AND score < 1")) == keys
