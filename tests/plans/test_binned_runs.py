@@ -47,3 +47,8 @@ def test_new_applications_are_scored_by_saved_binned_models(run, keys):
 
 def test_a_holdout_fit_scores_every_application(run, work, keys):
     assert keys_of(run(pooled_runs.holdout_score, work).where("score > 0 AND score < 1")) == keys
+
+
+def test_resumed_folds_score_every_application(run, keys):
+    scored = run(pooled_runs.resume_and_cross_validate)
+    assert keys_of(scored.where("score > 0 AND score < 1")) == keys
