@@ -52,3 +52,8 @@ def test_a_holdout_fit_scores_every_application(run, work, keys):
 def test_resumed_folds_score_every_application(run, keys):
     scored = run(pooled_runs.resume_and_cross_validate)
     assert keys_of(scored.where("score > 0 AND score < 1")) == keys
+
+
+def test_the_stored_matrix_has_no_missing_outside_score(run, work, keys):
+    matrix = run(store.feature_matrix, work, groups=["application", "pos_cash"])
+    assert keys_of(matrix.dropna(subset=OUTSIDE_SCORES)) == keys
