@@ -57,3 +57,10 @@ def test_resumed_folds_score_every_application(run, keys):
 def test_the_stored_matrix_has_no_missing_outside_score(run, work, keys):
     matrix = run(store.feature_matrix, work, groups=["application", "pos_cash"])
     assert keys_of(matrix.dropna(subset=OUTSIDE_SCORES)) == keys
+
+
+def test_a_sampled_fit_ranks_every_predictor(run, work):
+    report = run(stored_runs.sampled_importance_report, work, groups=["application", "pos_cash"])
+    ranks = dict(report.select("feature", "rank").collect())
+    assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))
+    assert {*OUTSIDE_SCORES, "pos_count"} < set(ranks)
