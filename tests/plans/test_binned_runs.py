@@ -64,3 +64,7 @@ def test_a_sampled_fit_ranks_every_predictor(run, work):
     ranks = dict(report.select("feature", "rank").collect())
     assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))
     assert {*OUTSIDE_SCORES, "pos_count"} < set(ranks)
+
+
+def test_every_application_gets_its_outside_scores(run, keys):
+    assert keys_of(run(features.application_features).dropna(subset=OUTSIDE_SCORES)) == keys
