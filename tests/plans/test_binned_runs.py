@@ -68,3 +68,7 @@ def test_a_sampled_fit_ranks_every_predictor(run, work):
 
 def test_every_application_gets_its_outside_scores(run, keys):
     assert keys_of(run(features.application_features).dropna(subset=OUTSIDE_SCORES)) == keys
+
+
+def test_the_checkpointed_matrix_keeps_every_application(run, work, keys):
+    assert keys_of(run(pooled.checkpointed_matrix_build, work)) == keys
