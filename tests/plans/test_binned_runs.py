@@ -72,3 +72,9 @@ def test_every_application_gets_its_outside_scores(run, keys):
 
 def test_the_checkpointed_matrix_keeps_every_application(run, work, keys):
     assert keys_of(run(pooled.checkpointed_matrix_build, work)) == keys
+
+
+def test_every_fold_reports_the_splits_of_its_trees(run):
+    report = run(studies.fold_feature_importance, folds=2).toPandas()
+    per_fold = report.groupby("fold")[["importance", "in_top"]].sum()
+    assert list(per_fold.in_top) == [40, 40] and per_fold.importance.between(2, 6).all()
